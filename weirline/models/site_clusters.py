@@ -35,8 +35,9 @@ def _standardised(profiles: DataFrame) -> tuple[DataFrame, int]:
 
 def _fit(training: DataFrame, clusters: int, seed: int) -> tuple[tuple, KMeansModel]:
     """One k-means start, behind a key by which better starts sort first."""
-    kmeans = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-3)
-    model = kmeans.fit(training)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, solver="row", maxIter=100, tol=1e-3)
+    model = kmeans.setWeightCol("count").setPredictionCol("cluster_id").fit(training)
     empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
     return (empty, round(model.summary.trainingCost, 6), seed), model
 
