@@ -122,6 +122,13 @@ def test_records(spark, data_dir, delivered):
     assert_rows(files.read_csv_records(spark, data_dir), [record for file in sound for record in records_of(file)])
 
 
+def test_large_files_give_the_same_results_in_pieces(spark, data_dir, delivered, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2)
+    monkeypatch.setattr(csv_files, "PIECE_RECORDS", 4)
+    test_records(spark, data_dir, delivered)
+    test_profiles(spark, data_dir, delivered)
+
+
 def test_manifest(spark, data_dir, delivered):
     expected = [row for entries in manifests(delivered).values() for _, row in entries]
     assert_rows(files.source_manifest(spark, data_dir), expected)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from tests.comparing import assert_rows
+from weirline.functions.geo import sphere_point
 from weirline.operators.statistics import describe
 from weirline.scaling.components import with_component
 from weirline.scaling.execution import shared_folder
@@ -84,6 +85,17 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(members.values(), key=min) == [set(range(201)), set(range(300, 400)), {500}, {600}]
 
 
+def test_mirrored_targets_tie_and_the_least_id_wins(spark):
+    def at(id_, latitude, longitude):
+        place = snapped(sphere_point(latitude, longitude)).alias("place")
+        return spark.range(20).select(id_.alias("id"), place)
+
+    n = F.col("id")
+    targets = at(n + 100, 50 + n, F.lit(-3.001)).union(at(n + 200, 50 + n, F.lit(-2.999)))
+    found = neighbours_within(at(n, 50 + n, F.lit(-3.0)), targets, 500.0)
+    assert_rows(found.drop("distance"), [(query, query + 100) for query in range(20)])
+
+
 def test_nearest_neighbours_in_and_around_dense_clusters(spark):
     draw = random.Random(3)
 

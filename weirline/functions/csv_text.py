@@ -40,7 +40,8 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, ","))
 
 
 def unquoted(field: Column) -> Column:

@@ -13,7 +13,7 @@ from weirline.operators.identity import identified, with_payload_digest
 from weirline.operators.records import COPY_ORDER, IDENTITY, finish, first_copies, standardise
 from weirline.operators.screening import screen
 from weirline.scaling.execution import keep, materialise
-from weirline.scaling.joins import lookup
+from weirline.scaling.joins import lookup, prefilter
 
 OBSERVATION = ("point_code", "sample_id", "test_code")
 
@@ -26,9 +26,11 @@ def refresh_diff(frozen: DataFrame, later: DataFrame) -> DataFrame:
 
     Only the newest download of a record on each side is compared, whatever came between.
     """
+    id_hash = F.xxhash64("record_id")
+    frozen = prefilter(frozen, id_hash, later.select(id_hash).distinct())
     rows = frozen.withColumn("is_later", F.lit(False)).unionByName(later.withColumn("is_later", F.lit(True)))
     version = F.struct("downloaded_at", "row_id", "payload_digest", "source_file", "raw_result")
-    newest = with_payload_digest(identified(rows)).groupBy(F.xxhash64("record_id"), "record_id").agg(
+    newest = with_payload_digest(identified(rows)).groupBy(id_hash, "record_id").agg(
         F.max(F.when(~F.col("is_later"), version)).alias("old"), F.max(F.when(F.col("is_later"), version)).alias("new")
     )
     kinds = [(F.isnull("old"), "added"), (F.col("old.payload_digest") == F.col("new.payload_digest"), "unchanged")]

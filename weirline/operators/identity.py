@@ -11,7 +11,7 @@ from weirline.functions.text import composed, empty_as_null, is_filled
 from weirline.operators.adapters import API_COLUMNS, LEGACY_COLUMNS
 from weirline.operators.records import IDENTITY
 from weirline.scaling.execution import keep, materialise
-from weirline.scaling.joins import lookup
+from weirline.scaling.joins import lookup, prefilter
 
 GATES = ("blank_record_ids", "identity_conflicts", "no_surviving_rows", "record_hash_collisions")
 
@@ -60,9 +60,16 @@ def _disagree(name: str) -> Column:
     return F.min(name) != F.max(name)
 
 
+def digest_possible_copies(canonical: DataFrame) -> DataFrame:
+    """The identified rows with their digest. Most records occur once, and those need not even be parsed."""
+    id_hash = F.xxhash64("record_id")
+    repeated = canonical.groupBy(id_hash).count().where(F.col("count") > 1).drop("count")
+    return with_payload_digest(identified(prefilter(canonical, id_hash, repeated)))
+
+
 def repeated_identities(canonical: DataFrame) -> DataFrame:
     """Records with more than one raw row: their files, and how many different things their copies say."""
-    copies = with_payload_digest(identified(canonical)).groupBy(F.xxhash64(*IDENTITY).alias("_hash"), *IDENTITY)
+    copies = digest_possible_copies(canonical).groupBy(F.xxhash64(*IDENTITY).alias("_hash"), *IDENTITY)
     variants = F.count_distinct("payload_digest")
     summary = copies.agg(
         F.count("*").alias("copy_count"),
@@ -74,10 +81,13 @@ def repeated_identities(canonical: DataFrame) -> DataFrame:
     return summary.where(F.col("copy_count") > 1).drop("_hash")
 
 
-def conflict_diff(canonical: DataFrame) -> DataFrame:
-    """For each record whose copies conflict, the fields that differ, with up to three of their values."""
-    digests = with_payload_digest(identified(canonical)).groupBy(*IDENTITY)
-    conflicts = digests.agg(_disagree("payload_digest").alias("differs")).where("differs").select(*IDENTITY)
+def conflict_diff(canonical: DataFrame, digested: DataFrame | None = None) -> DataFrame:
+    """For each record whose copies conflict, the fields that differ, with up to three of their values.
+
+    `digested` may give the same rows with their `payload_digest`, if that has already been computed.
+    """
+    copies = (digest_possible_copies(canonical) if digested is None else identified(digested)).groupBy(*IDENTITY)
+    conflicts = copies.agg(_disagree("payload_digest").alias("differs")).where("differs").select(*IDENTITY)
     payload = _payload_of(canonical)
     as_text = {
         name: F.col(name).cast("string") if name in _TYPED else composed(empty_as_null(F.col(name))) for name in payload

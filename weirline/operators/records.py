@@ -118,11 +118,14 @@ def _finishing_touches() -> dict[str, Column]:
     }
 
 
+def categorised(rows: DataFrame, workbook: DataFrame | None) -> DataFrame:
+    """Add `category`, if there is a workbook and screening hasn't added it already."""
+    return rows if workbook is None or "category" in rows.columns else with_category(rows, workbook)
+
+
 def finish(kept: DataFrame, workbook: DataFrame | None = None) -> DataFrame:
     """Derive the published values of kept canonical rows, with a `category` if there is a workbook.
 
     The category is that of the name as the source spelt it, so it is looked up before the name is repaired.
     """
-    if workbook is not None and "category" not in kept.columns:
-        kept = with_category(kept, workbook)
-    return standardise(kept).withColumns(_finishing_touches())
+    return seam(standardise(categorised(kept, workbook))).withColumns(_finishing_touches())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from weirline.operators import audit, statistics
 from weirline.operators.categories import audit_workbooks
 from weirline.operators.identity import GATES, conflict_diff, gate_totals, with_payload_digest
-from weirline.operators.records import COPY_ORDER, IDENTITY, VALUE_COLUMNS, finish, first_copies, locate
+from weirline.operators.records import COPY_ORDER, IDENTITY, VALUE_COLUMNS, categorised, finish, first_copies, locate
 from weirline.operators.screening import CUTOVER_REASONS, DROP_REASONS
 from weirline.plans.publication import Release, Reports, ReportTables, counts_table, plain, release_store
 from weirline.plans.snapshot import Snapshot
@@ -27,11 +27,14 @@ def freeze_screened(screened: DataFrame, *extra: str) -> DataFrame:
     return materialise_columns(digested.select(*(name for name in digested.columns if name in wanted)))
 
 
-def freeze_in_order(records: DataFrame, *scope: str) -> DataFrame:
-    """Sort located records once, for both file formats to be written from."""
-    wanted = {*scope, *datasets.HEADINGS, *datasets.ROW_ORDER}
-    narrow = records.select(*(name for name in records.columns if name in wanted))
-    return materialise(datasets.in_published_order(narrow, scope))
+def freeze_records(ordered_copies: DataFrame, *extra: str) -> DataFrame:
+    """Derive the published values of sorted first copies once, for both file formats to be written from.
+
+    Deriving them after the sort spares the pass in which Spark samples its range bounds.
+    """
+    records = locate(finish(ordered_copies))
+    wanted = {*datasets.HEADINGS, *datasets.ROW_ORDER, *extra}
+    return materialise(records.select(*(name for name in records.columns if name in wanted)))
 
 
 def _check_workbook(release: Release, snapshot: Snapshot) -> None:
@@ -58,13 +61,14 @@ def _check_gates(release: Release, snapshot: Snapshot, screened: DataFrame) -> d
     for gate in GATES:
         release.check(gate, totals[gate] == 0, f"{totals[gate]} found")
     if totals["identity_conflicts"]:
-        release.run.replace("identity_conflicts", conflict_diff(snapshot.canonical))
+        release.run.replace("identity_conflicts", conflict_diff(snapshot.canonical, screened))
     return totals
 
 
 def _stage_dataset(release: Release, snapshot: Snapshot, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write both forms of the dataset. Returns its records and their one-row coverage."""
-    records = freeze_in_order(locate(finish(first_copies(screened), snapshot.workbook)))
+    copies = categorised(first_copies(screened), snapshot.workbook)
+    records = freeze_records(copies.orderBy(datasets.published_order()))
     years = records.selectExpr("min(source_year)", "max(source_year)").first()
     stem = "_".join(["clean", snapshot.settings.mode, *(str(year) for year in years if year)])
     coverage, _ = in_parallel(

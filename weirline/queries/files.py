@@ -19,8 +19,8 @@ def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each source file's header, with the columns at fault."""
-    pieces = csv_files.pieces_of(Tables(spark, data_dir).files.where(csv_files.is_source_file()))
-    return csv_files.check_headers(pieces).select("file_id", "verdict", "problem_columns")
+    files = csv_files.with_header(Tables(spark, data_dir).files.where(csv_files.is_source_file()))
+    return csv_files.check_headers(files).select("file_id", "verdict", "problem_columns")
 
 
 def fingerprint_files(spark: SparkSession, data_dir: str) -> DataFrame:

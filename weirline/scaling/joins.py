@@ -72,6 +72,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return LookupTable(table).join_to(rows, on, how)
 
 
+def prefilter(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Skip rows whose `key` isn't in the one column of `wanted`, provided that this costs no shuffle.
+
+    Only for saving work on rows that can't affect a result: with too many wanted keys, all rows are returned.
+    """
+    table = LookupTable(wanted.toDF("_wanted"))
+    return rows.join(F.broadcast(table.rows), key == F.col("_wanted"), "semi") if table.fits_broadcast else rows
+
+
 def with_membership(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add the column `name`, true where a row's values occur among the distinct `keys`, else false or null.
 

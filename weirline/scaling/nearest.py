@@ -19,12 +19,18 @@ from weirline.scaling.joins import LookupTable, lookup
 CELL_POINTS = 32
 _SUBDIVISIONS = 4
 _AXES = "xyz"
+
+# Distances count to the micrometre, so that equally distant targets tie. Places are kept a hundred times finer.
 _MICROMETRE = 1e-6
 
 
+def _rounded(length: Column, step: float) -> Column:
+    return F.floor(length / step + 0.5) * step
+
+
 def snapped(place: Column) -> Column:
-    """A Cartesian place rounded to a micrometre, which bounds how often a cell can need dividing."""
-    return F.struct(*((F.floor(place[axis] / _MICROMETRE + 0.5) * _MICROMETRE).alias(axis) for axis in _AXES))
+    """A Cartesian place on a very fine lattice, which bounds how often a cell can need dividing."""
+    return F.struct(*(_rounded(place[axis], _MICROMETRE / 100).alias(axis) for axis in _AXES))
 
 
 def cell_of(place: Column, side: float) -> Column:
@@ -55,7 +61,8 @@ def _cell_samples(members: DataFrame, per: Sequence[str]) -> LookupTable:
 
 def _closest_target() -> Column:
     def measured(target: Column) -> Column:
-        return F.struct(chord(target["place"], F.col("place")).alias("distance"), target["id"].alias("neighbour"))
+        distance = _rounded(chord(target["place"], F.col("place")), _MICROMETRE)
+        return F.struct(distance.alias("distance"), target["id"].alias("neighbour"))
 
     return F.array_min(F.transform(F.filter("targets", lambda target: target["id"] != F.col("id")), measured))
 

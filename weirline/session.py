@@ -2,12 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+# The jobs run under any session; these settings only make them quicker and tidier.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A release runs more distinct generated classes than the default cache holds, and many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def get_session() -> SparkSession:
     """The active session, or a new one. Master, memory and `spark.checkpoint.dir` are left to spark-submit."""
-    builder = (
-        SparkSession.builder.appName("weirline")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.appName("weirline").config(map=SETTINGS).getOrCreate()

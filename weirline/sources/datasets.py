@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, TimestampNTZType
 
+from weirline.functions.text import empty_as_null
 from weirline.scaling.execution import in_parallel
 from weirline.scaling.joins import lookup
 from weirline.sources.store import Run, View
@@ -48,9 +49,10 @@ ROW_ORDER = ("sampled_at", "point_code", "sample_id", "test_code", "source_forma
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def in_published_order(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Sort records into the published order, within each scope."""
-    return records.orderBy(*scope, *map(F.asc_nulls_last, ROW_ORDER))
+def published_order(scope: Sequence[str] = ()) -> list[Column]:
+    """The sort keys of a dataset, within each scope. Empty codes count as null."""
+    keys = (empty_as_null(F.col(name)) if name.endswith("_code") else F.col(name) for name in ROW_ORDER)
+    return [*map(F.asc, scope), *(key.asc_nulls_last() for key in keys)]
 
 
 def with_headings(records: DataFrame, headings: Mapping[str, str], scope: Sequence[str] = ()) -> DataFrame:

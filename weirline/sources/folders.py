@@ -32,7 +32,7 @@ _WHOLE_LINES = re.compile(rb"(?:" + _LINE + rb")*+")
 # No real record is this long; only a quote that is never closed makes one.
 _LONGEST_RECORD = 256 << 20
 
-_LISTING = "file_id bigint, archive_id bigint, folder string, file_name string, path string"
+_LISTING = pa.schema([("file_id", pa.int64()), ("folder", pa.utf8()), ("file_name", pa.utf8()), ("path", pa.utf8())])
 _SCAN = "struct<size_bytes: bigint, sha256: string, encoding: string, head: binary, cuts: array<bigint>>"
 
 
@@ -112,8 +112,10 @@ def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
             raise SourceValidationError(f"the folder {path} does not exist")
         base = inner if isinstance(filesystem, LocalFileSystem) else path.rstrip("/")
         names = sorted(entry.base_name for entry in filesystem.get_file_info(FileSelector(inner)) if entry.is_file)
-        listed += [(FOLDER_ARCHIVE, role, name, f"{base}/{name}") for name in names]
-    return spark.createDataFrame([(file_id, *entry) for file_id, entry in enumerate(listed, 1)], _LISTING)
+        for name in names:
+            listed.append({"file_id": len(listed) + 1, "folder": role, "file_name": name, "path": f"{base}/{name}"})
+    files = spark.createDataFrame(pa.Table.from_pylist(listed, _LISTING))
+    return files.withColumn("archive_id", F.lit(FOLDER_ARCHIVE).cast("long"))
 
 
 def _per_file(files: DataFrame, inspect, result_type: str) -> DataFrame:
