@@ -34,7 +34,10 @@ def test_kaplan_meier_mean(spark, either_route):
     upper = sum(value for value, _ in results) / 300
     assert_rows(
         censoring.censored_statistics(rows.records(spark, given)).drop("unit"),
-        [("Zinc", len(detected), 300 - len(detected), sum(detected) / 300, upper, mean), ("Never", 0, 1, 0.0, 1.0, None)],
+        [
+            ("Zinc", len(detected), 300 - len(detected), sum(detected) / 300, upper, mean),
+            ("Never", 0, 1, 0.0, 1.0, None),
+        ],
     )
 
 
@@ -52,13 +55,13 @@ def test_the_censored_fit_is_the_maximum_of_the_likelihood(spark, either_route):
     truth = [math.exp(NormalDist(-7, 1.5).inv_cdf((n + 0.5) / 400)) for n in range(400)]
     limits = [round(random.Random(n).uniform(5e-4, 2e-3), 5) for n in range(400)]
     measures = {
-        "Typical": [(limit, "<") if v < limit else (0.02, ">") if v > 0.02 else (v, None) for v, limit in zip(truth, limits)],
+        "Typical": [(low, "<") if v < low else (0.02, ">") if v > 0.02 else (v, None) for v, low in zip(truth, limits)],
         "Far bounds": [(100 + n / 100, None) for n in range(20)] + [(1e-6, "<")] * 50,
         "Constant": [(1.0, None)] * 30 + [(1.0, "<")],
         "Uncensored": [(value, None) for value in truth],
         "Too few": [(value, None) for value in truth[:19]] + [(1.0, "<")],
     }
-    given = [{"test_name": name, "result_value": v, "qualifier": s} for name, pairs in measures.items() for v, s in pairs]
+    given = [{"test_name": k, "result_value": v, "qualifier": s} for k, pairs in measures.items() for v, s in pairs]
     fits = {row.test_name: row for row in censoring.lognormal_fit(rows.records(spark, given)).collect()}
     assert set(fits) == {"Typical", "Far bounds"}
     assert (math.log(fits["Typical"].geometric_mean), fits["Typical"].log_sigma) == pytest.approx((-7, 1.5), abs=0.1)
@@ -81,7 +84,8 @@ def test_clipping(spark, either_route):
         left, trims = np.log(values), 0
         while trims < 10 and (far := abs(left - left.mean()) > 3 * left.std(ddof=1) + 1e-9).any():
             left, trims = left[~far], trims + 1
-        expected.append((name, len(values), len(left), trims, *np.exp(left.mean() + left.std(ddof=1) * np.array([0, -3, 3]))))
+        typical_and_limits = np.exp(left.mean() + left.std(ddof=1) * np.array([0, -3, 3]))
+        expected.append((name, len(values), len(left), trims, *typical_and_limits))
     assert [row[3] for row in expected[1:]] == [10, 0]
     given = [{"test_name": name, "result_value": v} for name, values in measures.items() for v in values] + [{}] * 19
     assert_rows(baselines.clipped_baselines(rows.records(spark, given)).drop("material", "unit"), expected)
@@ -89,7 +93,8 @@ def test_clipping(spark, either_route):
 
 def test_anomalies_are_scored_against_their_own_series(spark, either_route):
     values = [1 + n / 50 for n in range(40)] + [1400.0]
-    given = [{"result_value": v} for v in values] + [{"point_code": "flat", "result_value": v} for v in [5.0] * 20 + [9e9]]
+    given = [{"result_value": value} for value in values]
+    given += [{"point_code": "flat", "result_value": value} for value in [5.0] * 20 + [9e9]]
     levels = np.log(values)
     score = (levels[-1] - np.median(levels)) / (1.4826 * np.median(abs(levels - np.median(levels))))
     found = series.site_anomalies(rows.records(spark, given)).select("result_value", "usual_value", "robust_score")
@@ -100,7 +105,8 @@ def test_trends_use_yearly_medians_and_ignore_noise(spark, either_route):
     years = {2001: [0.3] * 20 + [99.0], 2002: [0.1 + 0.2], 2004: [1.0, 2.0], 2005: [0.9], 2010: [2.1]}
     given = [{"source_year": year, "result_value": value} for year, values in years.items() for value in values]
     slopes = [0, 1.2 / 3, 0.6 / 4, 1.8 / 9, 1.2 / 2, 0.6 / 3, 1.8 / 8, -0.6, 0.6 / 6, 1.2 / 5]
-    assert_rows(series.site_trends(rows.records(spark, given)), [("P1", "Zinc", "mg/l", 5, 2001, 2010, 7, np.median(slopes))])
+    trends = series.site_trends(rows.records(spark, given))
+    assert_rows(trends, [("P1", "Zinc", "mg/l", 5, 2001, 2010, 7, np.median(slopes))])
 
 
 def test_a_year_is_365_days(spark):
@@ -118,10 +124,18 @@ def test_correlations_over_shared_samples(spark, either_route):
     a = [draw.lognormvariate(0, 1) for _ in range(80)]
     b = [value * draw.lognormvariate(9, 0.5) for value in a[:50]]
     measures = {"A": a, "B": b, "Constant": [2.0] * 40, "Rare": a[:29]}
-    given = [{"test_name": k, "sample_id": str(n), "result_value": v} for k, vs in measures.items() for n, v in enumerate(vs)]
+    given = [
+        {"test_name": name, "sample_id": str(sample), "result_value": value}
+        for name, values in measures.items()
+        for sample, value in enumerate(values)
+    ]
     assert_rows(
         samples.correlations(rows.records(spark, given + given[:5])).drop("unit_a", "unit_b"),
-        [("A", "B", 50, np.corrcoef(np.log(a[:50]), np.log(b))[0, 1]), ("A", "Constant", 40, None), ("B", "Constant", 40, None)],
+        [
+            ("A", "B", 50, np.corrcoef(np.log(a[:50]), np.log(b))[0, 1]),
+            ("A", "Constant", 40, None),
+            ("B", "Constant", 40, None),
+        ],
     )
 
 
@@ -135,7 +149,8 @@ def test_colocation_follows_chains_through_dense_places(spark):
     draw = random.Random(4)
 
     def cluster(size, north, spread):
-        return [(52 + draw.uniform(north, north + spread) * METRE, draw.uniform(0, spread) * METRE) for _ in range(size)]
+        offsets = ((north + draw.uniform(0, spread), draw.uniform(0, spread)) for _ in range(size))
+        return [(52 + y * METRE, x * METRE) for y, x in offsets]
 
     places = cluster(150, 0, 10) + cluster(150, 109.5, 10) + cluster(100, 220, 10) + cluster(150, 500, 1800)
     places += [(10.0, 179.9999), (10.0, -179.9999), (90.0, 0.0), (90.0, 77.0)] + [(50.0, 1.0)] * 60
@@ -160,7 +175,8 @@ def test_effluent_is_paired_with_the_next_reading_at_the_nearest_river(spark, ei
             "result_value": float(value),
         }
 
-    river = [ammonia("near", 500, days, value) for days, value in [(0, 1), (0, 2), (40, 3), *((200 + n, 9) for n in range(30))]]
+    river = [ammonia("near", 500, days, value) for days, value in [(0, 1), (0, 2), (40, 3)]]
+    river += [ammonia("near", 500, days, 9) for days in range(200, 230)]
     effluent = [ammonia("works", 0, days, days, stations.EFFLUENT) for days in (0, 9.5, 10, 41)]
     others = [ammonia("far", 900, 42, 7), ammonia("remote", 9000, 0, -1, stations.EFFLUENT)]
     pairs = stations.outfall_river_pairs(rows.records(spark, river + effluent + others))

@@ -141,6 +141,14 @@ def test_spelling_does_not_make_copies_conflict_but_content_does(spark):
     )
 
 
+def test_a_snapshot_without_rows_fails_only_for_having_none(spark):
+    screened = Snapshot(rows.legacy(spark, {}), rows.api(spark), settings=EVERY_TEST).screened
+    labelled = identity.with_payload_digest(screened).selectExpr("*", "'filled' AS snapshot")
+    gates = identity.release_gates(labelled, ["filled", "empty"]).collect()
+    assert len(gates) == 8
+    assert [gate for gate in gates if not gate.passed] == [("empty", "no_surviving_rows", 1, False)]
+
+
 def test_equal_workbook_entries_collapse_and_others_invalidate_it(spark):
     sheet = rows.workbook(spark, ("pH", "a"), ("PH ", "a "), ("Zinc", "a"), ("zinc", "A"), (" ", "a"), ("Iron", None))
     assert_rows(audit_workbooks(sheet), [("sheet", 6, 2, 2, 4, 1, 0, False)])

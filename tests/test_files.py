@@ -48,7 +48,7 @@ def delivered(medium_dir) -> list[PlainFile]:
     loose = [
         PlainFile(-101, -2, "legacy_raw", "2001.csv", b""),
         PlainFile(-102, -2, "legacy_raw", "2001 copy.csv", b"a\nb\n"),
-        PlainFile(-103, -3, "legacy_raw", "2002_x.csv", rows.csv_bytes(LEGACY, {}, {}).replace(b",result,", b",Result,")),
+        PlainFile(-103, -3, "legacy_raw", "2002_x.csv", rows.csv_bytes(LEGACY, {}, {}).replace(b"result,", b"Result,")),
         PlainFile(-104, -4, "notes", "2003.csv", b"a\nb\n"),
     ]
     return plain_csv.stored_files(medium_dir) + odd + loose
@@ -67,7 +67,7 @@ def data_dir(delivered, medium_dir, tmp_path_factory) -> str:
 
 def records_of(file: PlainFile) -> list[tuple]:
     columns = (file.column(file.layout.headers.get(name)) for name in csv_files.RECORD_COLUMNS)
-    return [(file.file_id, number, file.layout.source_format, *values) for number, values in enumerate(zip(*columns), 1)]
+    return [(file.file_id, n, file.layout.source_format, *values) for n, values in enumerate(zip(*columns), 1)]
 
 
 def manifests(delivered) -> dict[int, list]:
@@ -96,7 +96,8 @@ def database_of(archive_files: list[PlainFile], data_dir: str, medium_dir: str):
     for table, layout in (("legacy_measurements", LEGACY), ("api_observations", API), ("api_refresh", None)):
         raw = []
         for file in (file for file in archive_files if file.layout is layout):
-            headers = layout.headers | ({} if file.lines[:1] and "result" in file.lines[0] else {"raw_result": "Result"})
+            result_header = "result" if file.lines and "result" in file.lines[0] else "Result"
+            headers = layout.headers | {"raw_result": result_header}
             for values in zip(*map(file.column, headers.values())):
                 raw.append({"row_id": len(raw), "source_file": file.file_name, **dict(zip(headers, values))})
         database.register(table, pa.Table.from_pylist(raw, _record_schema(medium_dir, table)))

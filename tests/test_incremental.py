@@ -70,5 +70,6 @@ def test_a_late_old_version_neither_replaces_nor_revives_a_record(spark, store):
     table.merge(corrections, generation=1)
     table.merge(rows.api(spark, *({"record_id": name} for name in ("updated", "deleted", "inserted", "tied"))))
     table.merge(corrections, generation=1)
-    assert_rows(table.records().select("record_id", "result_value"), [("updated", 8.0), ("tied", 9.0), ("inserted", 7.4)])
+    stored = table.records().select("record_id", "result_value")
+    assert_rows(stored, [("updated", 8.0), ("tied", 9.0), ("inserted", 7.4)])
     assert table.quarantine().count() == 1

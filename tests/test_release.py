@@ -57,7 +57,7 @@ def test_refused_and_failed_runs_leave_the_earlier_release_in_place(spark, tmp_p
     sheet = rows.workbook(spark, ("pH", "a"), ("PH", "b"))
     refused = publish_release(replace(sound, legacy=no_rows, api=api, workbook=sheet), output, DATASET_ONLY)
     assert set(refused.failures) == {"blank_record_ids", "identity_conflicts", "no_surviving_rows", "invalid_workbook"}
-    assert {row.field_name for row in refused.run.read("identity_conflicts").collect()} == {"raw_result", "result_value"}
+    assert_rows(refused.run.read("identity_conflicts").select("field_name"), [("raw_result",), ("result_value",)])
     assert "blank_record_ids" in refused.run.read_text(LOG_FILE)
     assert datasets.with_file_position(datasets.read_parquet(refused.run)).isEmpty()
     with pytest.raises(SourceIdentityConflictError):
@@ -82,7 +82,8 @@ def test_contaminants_need_a_complete_workbook_that_names_some(spark, tmp_path):
 
 def test_report_tables_equal_the_queries_of_their_names(spark, small_dir, tmp_path):
     counts = dict(releases.release_report_tables(spark, small_dir, str(tmp_path)).collect())
-    published, database, sql = release_store(spark, str(tmp_path), "full").published(), open_tables(small_dir), Statements()
+    published = release_store(spark, str(tmp_path), "full").published()
+    database, sql = open_tables(small_dir), Statements()
     assert counts.pop("dataset") == len(csv_lines(published)) - 1 == len(database.sql(sql["final_records"]))
     assert len(counts) == 13
     for name, count in counts.items():
@@ -124,7 +125,8 @@ def project(tmp_path) -> Path:
 
 
 def command(name: str, folder: Path, *more: str) -> list[str]:
-    return [name, "--input-dir", str(folder), "--start-year", "2024", "--end-year", "2025", "--min-test-count", "0", *more]
+    selection = ["--start-year", "2024", "--end-year", "2025", "--min-test-count", "0"]
+    return [name, "--input-dir", str(folder), *selection, *more]
 
 
 def test_the_command_line_publishes_an_ordered_dataset(spark, project, capsys):
@@ -150,15 +152,17 @@ def test_every_bad_file_is_named(spark, project):
     assert "b.csv (unknown), legacy 2023.csv (missing)" in release.failures["source_rejected"]
 
 
-def test_a_file_that_changes_during_the_run_blocks_it(spark, project, monkeypatch):
-    stage, file = folder_release.stage, project / "api_raw/a.csv"
+def test_inputs_that_change_during_the_run_block_it(spark, project, monkeypatch):
+    stage, download, workbook = folder_release.stage, project / "api_raw/a.csv", project / "categories.csv"
 
     def stage_then_edit(*args):
         stage(*args)
-        file.write_bytes(file.read_bytes().replace(b"<1", b"<2"))
+        for file in (download, workbook):
+            file.write_bytes(file.read_bytes().replace(b"pH", b"Ph"))
 
     monkeypatch.setattr(folder_release, "stage", stage_then_edit)
-    assert set(cli.run(command("release", project, "--no-stats", "--no-qa"), spark).failures) == {"input_changed"}
+    arguments = command("release", project, "--no-stats", "--no-qa", "--categories-file", str(workbook))
+    assert set(cli.run(arguments, spark).failures) == {"input_changed", "workbook_changed"}
 
 
 @pytest.mark.parametrize(
@@ -177,5 +181,5 @@ def test_the_first_generation_command_carries_unknown_columns_through(spark, pro
     header, *lines = csv_lines(release.run)
     assert header[7:] == ["SourceYear", "Unit (source)", "lab.note", "Latitude", "Longitude"]
     assert sorted([line[0], *line[8:10]] for line in lines) == [[" padded ", "x", "a, b"], ["Site 1", "", ""]]
-    assert release.summary["drop_counts"]["duplicates_removed"] == 2
+    assert release.summary["duplicates_removed"] == 2
     assert [row.season for row in release.run.read("season_statistics").collect()] == ["Winter", "Spring"]

@@ -32,6 +32,12 @@ def with_steps(rows: DataFrame, steps: Steps) -> DataFrame:
     return reduce(lambda frame, step: frame.withColumns(step), steps, rows)
 
 
+def select_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Select, once each, those of the named columns that the rows have."""
+    present = set(rows.columns)
+    return rows.select(*(name for name in dict.fromkeys(names) if name in present))
+
+
 def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """The value of the first (condition, value) case that holds. A null condition doesn't hold."""
     chain = None

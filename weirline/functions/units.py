@@ -95,7 +95,8 @@ def v1_converted(value: Column, unit: Column) -> dict[str, Column]:
     """New `result_value` and `unit` for a unit that has been through `v1_spelling`."""
     lowered = F.lower(unit)
     matches = [((lowered if rule.any_case else unit) == rule.source, rule) for rule in V1_CONVERSIONS]
+    scaled = ((match, value * rule.multiplier / rule.divisor) for match, rule in matches)
     return {
-        "result_value": first_match(((match, value * rule.multiplier / rule.divisor) for match, rule in matches), value),
+        "result_value": first_match(scaled, value),
         "unit": first_match(((match, rule.unit) for match, rule in matches), unit),
     }

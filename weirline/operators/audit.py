@@ -81,18 +81,22 @@ def unit_crosswalk(canonical: DataFrame) -> DataFrame:
 def file_yield() -> list[Column]:
     """Aggregates of screened rows: how many were read, how many kept, and the share."""
     raw_rows, clean_rows = F.count("*"), F.count_if(F.isnull("drop_reason"))
-    return [raw_rows.alias("raw_rows"), clean_rows.alias("clean_rows"), percent(clean_rows, raw_rows).alias("kept_percent")]
+    share = percent(clean_rows, raw_rows)
+    return [raw_rows.alias("raw_rows"), clean_rows.alias("clean_rows"), share.alias("kept_percent")]
 
 
 def source_file_summary(screened: DataFrame, settings: Settings) -> DataFrame:
     """How much of each file survives cleaning, before copies are removed, and its earliest requested year."""
     first_requested = F.min(F.when(in_years(F.col("sampled_at"), settings.years), F.col("sampled_at")))
-    return screened.groupBy("source_format", "source_file").agg(F.year(first_requested).alias("year_hint"), *file_yield())
+    files = screened.groupBy("source_format", "source_file")
+    return files.agg(F.year(first_requested).alias("year_hint"), *file_yield())
 
 
 def dedup_summary(screened: DataFrame) -> DataFrame:
     """One row: records with several raw rows, and the kept rows before and after copies are removed."""
-    records = screened.groupBy(*IDENTITY).agg(F.count("*").alias("copies"), F.count_if(F.isnull("drop_reason")).alias("kept"))
+    records = screened.groupBy(*IDENTITY).agg(
+        F.count("*").alias("copies"), F.count_if(F.isnull("drop_reason")).alias("kept")
+    )
     has_id = is_filled(F.col("record_id"))
     clean_rows, final_rows = count_of(F.lit(True), "kept"), F.count_if(has_id & (F.col("kept") > 0))
     return records.agg(
@@ -108,7 +112,8 @@ def unreviewed_analytes(screened: DataFrame, workbooks: DataFrame) -> DataFrame:
 
     Any of them might be a contaminant, so the contaminants dataset isn't complete while one is left.
     """
-    analytes = keep(screened, reached("test_filter")).groupBy("test_code", "test_name").agg(F.count("*").alias("row_count"))
+    retained = keep(screened, reached("test_filter"))
+    analytes = retained.groupBy("test_code", "test_name").agg(F.count("*").alias("row_count"))
     decided = category_dimension(workbooks).where(F.isnotnull("category"))
     deciding = decided.groupBy("test_key").agg(F.collect_set("workbook").alias("deciding"))
     every_workbook = workbooks.agg(F.collect_set("workbook")).scalar()
@@ -122,5 +127,7 @@ def unitless_review(screened: DataFrame, rules: Rules) -> DataFrame:
     unitless = keep(screened, is_unitless() & reached("unitless_value_not_allowlisted"))
     status = F.when(is_allowlisted(rules), "EXPLICIT_UNITLESS_ALLOWLIST").otherwise("UNITLESS_REVIEW_REQUIRED")
     return with_test_key(unitless).groupBy("test_code", "test_key", status.alias("review_status")).agg(
-        F.count("*").alias("row_count"), F.min("result_value").alias("min_value"), F.max("result_value").alias("max_value")
+        F.count("*").alias("row_count"),
+        F.min("result_value").alias("min_value"),
+        F.max("result_value").alias("max_value"),
     )

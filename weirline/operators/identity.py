@@ -102,7 +102,9 @@ def conflict_diff(canonical: DataFrame, digested: DataFrame | None = None) -> Da
     null_copies = F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0))
     examples = F.array_distinct(F.array(F.min("value"), F.max("value"), F.when(null_copies > 0, "<null>")))
     fields = values.groupBy(*IDENTITY, "field_name").agg(
-        F.count("*").alias("value_count"), null_copies.alias("null_copies"), F.array_join(examples, " | ").alias("examples")
+        F.count("*").alias("value_count"),
+        null_copies.alias("null_copies"),
+        F.array_join(examples, " | ").alias("examples"),
     )
     return fields.where(F.col("value_count") > 1)
 
@@ -148,9 +150,11 @@ def gate_totals(screened: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def release_gates(screened: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per scope and gate, with its `violations` and whether it `passed`."""
-    gates = gate_totals(screened, scope).unpivot(list(scope), list(GATES), "gate", "violations")
+def release_gates(screened: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+    """For each gate and each named value of `snapshot`, even one without rows, the `violations` and if it `passed`."""
+    names = screened.sparkSession.tvf.explode(F.lit(list(snapshots))).toDF("snapshot")
+    totals = names.join(gate_totals(screened, ["snapshot"]), "snapshot", "left")
+    gates = totals.fillna({"no_surviving_rows": 1}).fillna(0).unpivot("snapshot", list(GATES), "gate", "violations")
     return gates.withColumn("passed", F.col("violations") == 0)
 
 

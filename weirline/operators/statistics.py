@@ -29,10 +29,9 @@ def describe(records: DataFrame, keys: Sequence[str], figures: Sequence[str] = F
     levels = {name: level for name, level in QUANTILES.items() if name in figures}
 
     def summarise(values: DataFrame, groups: Groups) -> DataFrame:
+        totalled = groups.with_totals(values, weighted=F.sum(value * weight), size=size)
         return groups.quantiles(
-            groups.with_totals(values, weighted=F.sum(value * weight), size=size).withColumn(
-                "mean", F.col("weighted") / F.col("size")
-            ),
+            totalled.withColumn("mean", F.col("weighted") / F.col("size")),
             levels,
             size.alias("row_count"),
             lowest.alias("min_value"),
@@ -67,7 +66,8 @@ def rows_per_year(records: DataFrame) -> DataFrame:
 def rows_per_category(records: DataFrame) -> DataFrame:
     """The number and share of records in each of the workbook's few categories."""
     counts = records.groupBy("category").agg(F.count("*").alias("row_count"))
-    return counts.withColumn("percent_of_rows", percent(F.col("row_count"), F.sum("row_count").over(Window.partitionBy())))
+    all_rows = F.sum("row_count").over(Window.partitionBy())
+    return counts.withColumn("percent_of_rows", percent(F.col("row_count"), all_rows))
 
 
 def flags_by_test(records: DataFrame) -> DataFrame:
@@ -106,6 +106,7 @@ def top_values(records: DataFrame, limits: Mapping[str, int] = TOP_COUNTS) -> Da
     counts = fields.groupBy("field_name", "field_value").agg(F.count("*").alias("row_count"))
     order = [F.desc("row_count"), F.asc_nulls_last("field_value")]
     leaders = top_per_key(counts, ["field_name"], order, max(limits.values()), "place")
+    # Only the few leaders are left by now, so one window can hold them all.
     share = percent(F.col("row_count"), F.max("row_count").over(Window.partitionBy()))
     limit = first_match((F.col("field_name") == name, count) for name, count in limits.items())
     listed = leaders.select("field_name", "place", "field_value", "row_count", share.alias("percent_of_rows"))

@@ -5,7 +5,7 @@ import platform
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import weirline
 from weirline.errors import SourceIdentityConflictError, SourceValidationError
 from weirline.scaling.execution import in_parallel
+from weirline.sources.datasets import read_parquet
 from weirline.sources.store import Run, Store
 
 logger = logging.getLogger(__name__)
@@ -120,7 +121,13 @@ class Release:
                 raise
 
         in_parallel(self.run.spark, *(partial(write, name) for name in tables))
-        self.summary["reports"] += tables
+        self.summary["reports"].extend(tables)
+
+    def table_sizes(self) -> DataFrame:
+        """The rows found when the dataset and each report table are read back."""
+        tables = {"dataset": read_parquet(self.run)} | {name: self.run.read(name) for name in self.summary["reports"]}
+        sizes = (rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items())
+        return reduce(DataFrame.union, sizes).toDF("table_name", "row_count")
 
     def publish(self) -> "Release":
         """Make everything staged visible at once, unless a check failed."""

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from weirline.functions.building import select_present
 from weirline.operators import audit, statistics
 from weirline.operators.categories import audit_workbooks
 from weirline.operators.identity import GATES, conflict_diff, gate_totals, with_payload_digest
@@ -12,7 +13,7 @@ from weirline.operators.records import COPY_ORDER, IDENTITY, VALUE_COLUMNS, cate
 from weirline.operators.screening import CUTOVER_REASONS, DROP_REASONS
 from weirline.plans.publication import Release, Reports, ReportTables, counts_table, plain, release_store
 from weirline.plans.snapshot import Snapshot
-from weirline.scaling.execution import in_parallel, materialise, materialise_columns
+from weirline.scaling.execution import in_parallel, materialise, staged
 from weirline.sources import datasets
 from weirline.sources.layouts import API, LEGACY
 
@@ -20,11 +21,10 @@ _AUDITED = ("raw_unit", "unit_status", "drop_reason", "payload_digest")
 _DEDUP_FIGURES = ("repeated_identities", "clean_rows", "final_rows", "duplicates_removed")
 
 
-def freeze_screened(screened: DataFrame, *extra: str) -> DataFrame:
-    """Parse and judge the raw rows once. The dataset, the checks and the audits all read this one table."""
-    wanted = {*IDENTITY, *COPY_ORDER, *VALUE_COLUMNS, *_AUDITED, "category", *extra}
-    digested = with_payload_digest(screened)
-    return materialise_columns(digested.select(*(name for name in digested.columns if name in wanted)))
+def audit_trail(screened: DataFrame, *extra: str) -> DataFrame:
+    """All that the dataset, the checks and the audits need of each screened row, so that it is parsed only once."""
+    wanted = [*IDENTITY, *COPY_ORDER, *VALUE_COLUMNS, *_AUDITED, "category", *extra]
+    return select_present(with_payload_digest(screened), wanted)
 
 
 def freeze_records(ordered_copies: DataFrame, *extra: str) -> DataFrame:
@@ -32,9 +32,8 @@ def freeze_records(ordered_copies: DataFrame, *extra: str) -> DataFrame:
 
     Deriving them after the sort spares the pass in which Spark samples its range bounds.
     """
-    records = locate(finish(ordered_copies))
-    wanted = {*datasets.HEADINGS, *datasets.ROW_ORDER, *extra}
-    return materialise(records.select(*(name for name in records.columns if name in wanted)))
+    wanted = [*datasets.HEADINGS, *datasets.ROW_ORDER, *extra]
+    return materialise(select_present(locate(finish(ordered_copies)), wanted))
 
 
 def _check_workbook(release: Release, snapshot: Snapshot) -> None:
@@ -105,17 +104,9 @@ def _quality_tables(summary: dict, snapshot: Snapshot, screened: DataFrame, data
     }
 
 
-def stage(release: Release, snapshot: Snapshot, reports: Reports) -> None:
-    """Write a snapshot's dataset and reports into a release, and run every check on them.
-
-    Afterwards the summary holds "drop_counts", "integration_counts" and "data_quality".
-    """
-    spark = release.run.spark
-    _, screened = in_parallel(
-        spark, lambda: _check_workbook(release, snapshot), lambda: freeze_screened(snapshot.screened)
-    )
+def _stage_outputs(release: Release, snapshot: Snapshot, screened: DataFrame, reports: Reports) -> None:
     (dataset, coverage), totals, reasons, integration, _ = in_parallel(
-        spark,
+        release.run.spark,
         lambda: _stage_dataset(release, snapshot, screened),
         lambda: _check_gates(release, snapshot, screened),
         lambda: dict(screened.groupBy("drop_reason").count().collect()),
@@ -139,6 +130,16 @@ def stage(release: Release, snapshot: Snapshot, reports: Reports) -> None:
     release.write_tables(tables)
 
 
+def stage(release: Release, snapshot: Snapshot, reports: Reports) -> None:
+    """Validate a snapshot, write its dataset and reports into a release, and run every check on them.
+
+    Afterwards the summary holds "drop_counts", "integration_counts" and "data_quality".
+    """
+    _, judged = in_parallel(release.run.spark, lambda: _check_workbook(release, snapshot), lambda: snapshot.screened)
+    with staged(audit_trail(judged)) as screened:
+        _stage_outputs(release, snapshot, screened, reports)
+
+
 def stage_release(
     snapshot: Snapshot, output: str, reports: Reports = Reports(), snapshot_id: str | None = None
 ) -> Release:

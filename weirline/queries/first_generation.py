@@ -38,6 +38,13 @@ def v1_release_contaminants(spark: SparkSession, data_dir: str, output: str | No
     return _published_rows(V1Snapshot.from_tables(spark, data_dir, workbook="reviewed", mode="contaminants"), output)
 
 
+def v1_report_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the first-generation dataset with all its reports, and return the rows found in each table."""
+    snapshot = V1Snapshot.from_tables(spark, data_dir, workbook="routine")
+    release, _ = v1_release.publish_v1_release(snapshot, output or fresh_folder(spark, "release"))
+    return release.table_sizes()
+
+
 def v1_release_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the first-generation dataset of every delivered archive, and return each one's figures."""
     tables, output = Tables(spark, data_dir), output or fresh_folder(spark, "archives")

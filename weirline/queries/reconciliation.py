@@ -30,9 +30,10 @@ def conflict_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that guard publication, for the frozen snapshot and for it with the later downloads added."""
     tables = Tables(spark, data_dir)
-    snapshots = F.when(F.col("is_later"), F.lit(["refreshed"])).otherwise(F.lit(["frozen", "refreshed"]))
-    rows = identity.with_payload_digest(_with_later_downloads(tables)).withColumn("snapshot", F.explode(snapshots))
-    return identity.release_gates(screen(rows, tables.rules, Settings(), scope=["snapshot"]), ["snapshot"])
+    frozen, refreshed = "frozen", "refreshed"
+    member_of = F.when(F.col("is_later"), F.lit([refreshed])).otherwise(F.lit([frozen, refreshed]))
+    rows = identity.with_payload_digest(_with_later_downloads(tables)).withColumn("snapshot", F.explode(member_of))
+    return identity.release_gates(screen(rows, tables.rules, Settings(), scope=["snapshot"]), [frozen, refreshed])
 
 
 def observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:

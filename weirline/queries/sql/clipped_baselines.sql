@@ -1,7 +1,8 @@
 -- uses: final_records
 WITH RECURSIVE remaining AS (
     SELECT material, test_name, unit, ln(result_value) AS x, 0 AS step FROM final_records
-    WHERE NOT plausibility_flag AND qualifier IS NULL AND result_value > 0 AND test_name IS NOT NULL AND unit IS NOT NULL
+    WHERE NOT plausibility_flag AND qualifier IS NULL AND result_value > 0
+        AND test_name IS NOT NULL AND unit IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY material, test_name, unit) >= 20
     UNION ALL
     SELECT material, test_name, unit, x, step + 1 FROM remaining WHERE step < 10

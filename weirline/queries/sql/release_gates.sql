@@ -9,9 +9,9 @@ WITH members AS (
 ), gates AS (
     SELECT snapshot, coalesce(sum(copies) FILTER (id IS NULL), 0)::BIGINT AS blank_record_ids,
         count(*) FILTER (variants > 1) AS identity_conflicts,
-        (NOT bool_or(is_final))::BIGINT AS no_surviving_rows,
+        (count(*) FILTER (is_final) = 0)::BIGINT AS no_surviving_rows,
         count(*) FILTER (is_final) - count(DISTINCT sha256(source_format || '|' || id)) FILTER (is_final)
             AS record_hash_collisions
-    FROM records GROUP BY 1
+    FROM unnest(['frozen', 'refreshed']) names(snapshot) LEFT JOIN records USING (snapshot) GROUP BY 1
 )
 SELECT *, violations = 0 AS passed FROM gates UNPIVOT (violations FOR gate IN (COLUMNS(* EXCLUDE (snapshot))))

@@ -1,8 +1,9 @@
 """Control over when and where a plan's work is done."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -10,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.sources.filesystem import Folder
+
 _setup = Lock()
 
 
@@ -41,14 +44,20 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise_columns(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Like `materialise`, but as Parquet: for wide tables of which each consumer wants only a few columns.
+@contextmanager
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like `materialise`, but as Parquet, for wide tables of which each consumer wants only a few columns.
 
-    The result belongs to the session `reader`, if one is given.
+    The table belongs to the session `reader`, if one is given. It lives in a folder
+    that is created here, and that is removed again when the block ends.
     """
-    path = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    own_folder = Folder(spark, fresh_folder(spark, "stage"))
+    rows.write.parquet(own_folder.path, mode="errorifexists")
+    try:
+        yield (reader or spark).read.schema(rows.schema).parquet(own_folder.path)
+    finally:
+        own_folder.remove()
 
 
 def keep(rows: DataFrame, condition: Column) -> DataFrame:

@@ -32,7 +32,7 @@ def _bytes(value: Column, kind: DataType) -> Column:
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
-    """At most 1/share values, among them every one that holds more than `share` of the rows. One pass, no key shuffle."""
+    """At most 1/share values, among them all that hold more than `share` of the rows. One pass, no shuffle by key."""
     return rows.select(value.alias("value")).freqItems(["value"], share).collect()[0][0]
 
 

@@ -14,4 +14,5 @@ SETTINGS = {
 
 def get_session() -> SparkSession:
     """The active session, or a new one. Master, memory and `spark.checkpoint.dir` are left to spark-submit."""
-    return SparkSession.getActiveSession() or SparkSession.builder.appName("weirline").config(map=SETTINGS).getOrCreate()
+    builder = SparkSession.builder.appName("weirline").config(map=SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, TimestampNTZType
 
+from weirline.functions.building import select_present
 from weirline.functions.text import empty_as_null
 from weirline.scaling.execution import in_parallel
 from weirline.scaling.joins import lookup
@@ -57,8 +58,7 @@ def published_order(scope: Sequence[str] = ()) -> list[Column]:
 
 def with_headings(records: DataFrame, headings: Mapping[str, str], scope: Sequence[str] = ()) -> DataFrame:
     """Keep those published columns that the records have, under their public headings."""
-    present = set(records.columns)
-    return records.select(*scope, *(F.col(name).alias(heading) for name, heading in headings.items() if name in present))
+    return select_present(records, [*scope, *headings]).withColumnsRenamed(dict(headings))
 
 
 def without_headings(dataset: DataFrame, headings: Mapping[str, str] = HEADINGS) -> DataFrame:
@@ -98,8 +98,9 @@ def read_csv(view: View) -> DataFrame:
 
 def with_file_position(dataset: DataFrame) -> DataFrame:
     """Number the rows of a Parquet scan from 1 as they lie in its part files, without sorting them again."""
-    placed = dataset.select(F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"), "*")
+    placed = dataset.selectExpr("_metadata.file_name AS _file", "_metadata.row_index AS _index", "*")
     part_number = F.regexp_extract("_file", r"part-(\d+)", 1).cast("long")
+    # The window holds one row for each part file.
     earlier_files = Window.orderBy(part_number, F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("count").over(earlier_files), F.lit(0))
     offsets = placed.groupBy("_file").count().select("_file", rows_before.alias("_before"))

@@ -56,3 +56,7 @@ class Folder:
         self.write_text(pending, text)
         if self.exists(name) or not self._fs.rename(self._at(pending), self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def remove(self) -> None:
+        """Delete the folder. Only for scratch folders that the caller has itself just created."""
+        self._fs.delete(self._at(""), True)

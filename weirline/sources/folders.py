@@ -83,7 +83,14 @@ def _scan_file(path: str, piece_bytes: int) -> dict:
     }
 
 
-def _hash_file(path: str) -> dict:
+def is_file(path: str) -> bool:
+    """Whether a path names a single file."""
+    filesystem, inner = open_location(path)
+    return filesystem.get_file_info(inner).is_file
+
+
+def hash_file(path: str) -> dict:
+    """A file's `size_bytes` and `sha256`; both are None if it is gone."""
     digest, size = hashlib.sha256(), 0
     try:
         for block in _blocks(path, PIECE_BYTES):
@@ -137,7 +144,7 @@ def scan_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
 
 def hash_files(files: DataFrame) -> DataFrame:
     """The `size_bytes` and `sha256` that listed files have now; both are null for a file that is gone."""
-    return _per_file(files.select("file_id", "path"), _hash_file, "struct<size_bytes: bigint, sha256: string>")
+    return _per_file(files.select("file_id", "path"), hash_file, "struct<size_bytes: bigint, sha256: string>")
 
 
 def with_header(scanned: DataFrame) -> DataFrame:

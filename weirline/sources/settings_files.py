@@ -58,11 +58,13 @@ def read_rules(spark: SparkSession, paths: Mapping[str, str]) -> Rules:
     return Rules(**lists)
 
 
-def read_workbook(spark: SparkSession, path: str) -> DataFrame:
-    """A category workbook from CSV, Parquet or (if openpyxl is installed) XLSX.
+def read_workbook(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """A category workbook from CSV, Parquet or (if openpyxl is installed) XLSX; None without a path.
 
     It is read once, at the start, so an edit during the run can't give the run two versions of it.
     """
+    if not path:
+        return None
     if path.endswith(".xlsx"):
         cells = pd.read_excel(path, dtype=str, keep_default_na=False)
         sheet = spark.createDataFrame(cells, ", ".join(f"`{name}` string" for name in cells.columns))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.scaling.execution import materialise_columns
+from weirline.scaling.execution import staged
 from weirline.sources.store import Run, Store
 from weirline.sources.tables import API_SCHEMA, FILE_SCHEMA
 
@@ -36,12 +36,12 @@ class StreamJob:
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             # Even a skipped batch is computed, exactly once, because that is what saves the stream's state.
-            rows = materialise_columns(batch, store.spark)
-            run = store.begin()
-            if batch_id > run.info.get("batch_id", -1):
-                self.apply(rows, run)
-                run.info["batch_id"] = batch_id
-                run.commit()
+            with staged(batch, store.spark) as rows:
+                run = store.begin()
+                if batch_id > run.info.get("batch_id", -1):
+                    self.apply(rows, run)
+                    run.info["batch_id"] = batch_id
+                    run.commit()
 
         writer = self.changes.writeStream.outputMode("update").foreachBatch(commit_batch)
         checkpointed = writer.option("checkpointLocation", f"{store.folder.path}/stream")

@@ -33,14 +33,15 @@ WATER_TYPES = (
     "TRADE EFFLUENT - SALINE WATER RETURNED ABSTRACTED",
 )
 
-# Words that rule a material out even when someone has listed it as a water type.
+# Text that rules a material out, anywhere in its name, even when someone has listed it as a water type.
 DENIED_WORDS = (
-    "AIR", "ALGAE", "ANY AGRICULTURAL", "ANY NON-AQUEOUS LIQUID", "ANY OIL", "ANY SEWAGE SLUDGE", "ANY TIPPED",
-    "ANY WATER", "ASH", "BIOTA", "BRYOPHYTE", "CALIBRATION WATER", "COCKLE", "CONSTRUCTION", "DAB", "DIGESTIVE GLAND",
-    "EEL", "FISH", "FLOUNDER", "FONTINALIS", "GAS", "HIGHER PLANT", "INVERTEBRATE", "LIVER", "MOSS", "MUSCLE",
-    "MUSSEL", "OYSTER", "PLAICE", "POTABLE WATER", "PRECIPITATION", "RANUNCULUS", "ROACH", "SCALLOP", "SEAWEED",
-    "SEDIMENT", "SHRIMP", "SOIL", "SOLE", "TELLIN", "TROUT", "UNCODED", "WASTE", "WHITEBAIT", "WHOLE ANIMAL",
-    "WHOLE PLANT", "WORM", "WRACK",
+    "AIR", "ALGAE", "ANY AGRICULTURAL", "ANY BIOTA", "ANY NON-AQUEOUS LIQUID", "ANY OIL", "ANY SEWAGE SLUDGE",
+    "ANY TIPPED", "ANY WATER", "ASH", "BIOTA", "BOREHOLE GAS", "BRYOPHYTE", "CALIBRATION WATER", "COCKLE",
+    "CONSTRUCTION", "DAB", "DIGESTIVE GLAND", "EEL", "FISH", "FLATFISH", "FLOUNDER", "FONTINALIS", "GAS",
+    "HIGHER PLANT", "INVERTEBRATE", "LIVER", "MOSS", "MUSCLE", "MUSSEL", "OYSTER", "PLAICE", "POTABLE WATER",
+    "PRECIPITATION", "RANUNCULUS", "ROACH", "SCALLOP", "SEAWEED", "SEDIMENT", "SHRIMP", "SOIL", "SOLE",
+    "SOLID/SEDIMENT", "TELLIN", "TROUT", "UNCODED", "WASTE", "WHITEBAIT", "WHOLE ANIMAL", "WHOLE PLANT", "WORM",
+    "WRACK",
 )
 
 # Lower-case units whose values are codes, clock times or bare amounts, not measurements of the water.
@@ -52,13 +53,13 @@ NON_QUANTITATIVE_UNITS = (
 ADMINISTRATIVE_FRAGMENTS = (
     "24 hour Oyster", "Bathers per 100", "Bathing Water Profile", "Biological examination", "Borehole RefPt",
     "Carbohydrate as Glucose", "Cohesive strength", "Colour (1/0)", "Colour : Abnormal", "Data Handling",
-    "Dummy determinand", "Equiv Carbon", "Equiv.carbo", "Foam Visible", "Grain Size", "Laboratory Sample Number",
-    "Length of fish", "Miscellaneous Identification", "Mitochondrial Marker", "Mitochrondrial Marker",
-    "MST Filtration", "National Grid Reference", "No flow", "No sample", "Number of bathers",
+    "Dummy determinand", "Equiv Carbon", "Equiv.carbo", "Equiv.Carbon", "Foam Visible", "Grain Size",
+    "Laboratory Sample Number", "Length of fish", "Miscellaneous Identification", "Mitochondrial Marker",
+    "Mitochrondrial Marker", "MST Filtration", "National Grid Reference", "No flow", "No sample", "Number of bathers",
     "Number of beach users", "Number of birds", "Number of dogs", "OilTypeQual", "Pass/Fail", "Photo Taken",
     "Population Equivalent", "Present/Not found", "Sample Depth", "Sampling Frequency", "Sewage debris",
-    "Site Inspection", "Size range", "Soli proportion", "State tide", "Stone size", "Tarry residues", "Tars/Floatg",
-    "Time of high tide", "Type of flow", "Warning Sign", "Weather :", "WEATHER FLAG", "WQMS :",
+    "Site Inspection", "Size Range", "Size range", "Soli proportion", "State tide", "Stone size", "Tarry residues",
+    "Tars/Floatg", "Time of high tide", "Type of flow", "Warning Sign", "Weather :", "WEATHER FLAG", "WQMS :",
 )
 
 # The tests of the electrochemistry dataset: metals, then ions and field readings.
@@ -82,18 +83,9 @@ CONTAMINANTS_CATEGORY = "microplastics, nanoplastic, pfas, insecticide, pesticid
 
 # The API's spelt-out unit names, in upper case, and their short forms.
 UNIT_LABELS = {
-    **{
-        f"{prefix}{gram} PER {per}": f"{symbol}g/{per_symbol}"
-        for prefix, symbol in (("", ""), ("MILLI", "m"), ("MICRO", "u"), ("NANO", "n"), ("PICO", "p"))
-        for gram in ("GRAM", "GRAMS")
-        for per, per_symbol in (("LITRE", "l"), ("KILOGRAM", "kg"))
-    },
-    **{
-        f"{prefix}{metre}": f"{symbol}m"
-        for prefix, symbol in (("", ""), ("CENTI", "c"), ("MILLI", "m"), ("MICRO", "u"))
-        for metre in ("METRE", "METER")
-    },
     "CELSIUS": "cel",
+    "CENTIMETER": "cm",
+    "CENTIMETRE": "cm",
     "CODED RESULT": "coded",
     "COLONY FORMING UNITS / 100ML": "cfu/100ml",
     "COLONY FORMING UNITS PER 100 MILLILITRE": "cfu/100ml",
@@ -104,16 +96,38 @@ UNIT_LABELS = {
     "FORMAZIN TURBIDITY UNITS": "FTU",
     "GARBER SURVEY ASSESSMENT SCALE CODE": "garber c",
     "GRAM": "g",
+    "GRAM PER KILOGRAM": "g/kg",
+    "GRAM PER LITRE": "g/l",
+    "GRAMS PER KILOGRAM": "g/kg",
+    "GRAMS PER LITRE": "g/l",
     "HOUR (HH.MM)": "hh.mm",
     "LITRE PER SECOND": "l/s",
     "LITRES PER SECOND": "l/s",
+    "METER": "m",
+    "METRE": "m",
     "MICROGRAM": "ug",
+    "MICROGRAM PER KILOGRAM": "ug/kg",
+    "MICROGRAM PER LITRE": "ug/l",
+    "MICROGRAMS PER KILOGRAM": "ug/kg",
+    "MICROGRAMS PER LITRE": "ug/l",
+    "MICROMETER": "um",
+    "MICROMETRE": "um",
     "MICROSIEMENS PER CENTIMETER": "uS/cm",
     "MICROSIEMENS PER CENTIMETRE": "uS/cm",
     "MILLIGRAM": "mg",
+    "MILLIGRAM PER KILOGRAM": "mg/kg",
+    "MILLIGRAM PER LITRE": "mg/l",
+    "MILLIGRAMS PER KILOGRAM": "mg/kg",
+    "MILLIGRAMS PER LITRE": "mg/l",
+    "MILLIMETER": "mm",
+    "MILLIMETRE": "mm",
     "MILLISIEMENS PER CENTIMETER": "mS/cm",
     "MILLISIEMENS PER CENTIMETRE": "mS/cm",
     "MOST PROBABLE NUMBER PER 100 MILLILITRE": "mpn/100ml",
+    "NANOGRAM PER KILOGRAM": "ng/kg",
+    "NANOGRAM PER LITRE": "ng/l",
+    "NANOGRAMS PER KILOGRAM": "ng/kg",
+    "NANOGRAMS PER LITRE": "ng/l",
     "NATIONAL GRID REFERENCE (METRIC)": "ngr",
     "NEPHELOMETRIC TURBIDITY UNIT": "NTU",
     "NEPHELOMETRIC TURBIDITY UNITS": "NTU",
@@ -130,6 +144,10 @@ UNIT_LABELS = {
     "PARTS PER THOUSAND": "ppt",
     "PERCENTAGE": "%",
     "PH UNITS": "phunits",
+    "PICOGRAM PER KILOGRAM": "pg/kg",
+    "PICOGRAM PER LITRE": "pg/l",
+    "PICOGRAMS PER KILOGRAM": "pg/kg",
+    "PICOGRAMS PER LITRE": "pg/l",
     "PRACTICAL SALINITY UNIT": "psu",
     "PRESENT / NOT FOUND": "pres/nf",
     "PRESENT/NOT FOUND": "pres/nf",
