@@ -1,6 +1,7 @@
 """Reading arrivals as a stream, and applying each micro-batch to a `Store` exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,18 @@ def read_deliveries(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.readStream.schema(FILE_SCHEMA).options(**options).parquet(path)
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting just long enough for a starting stream to take its copy of the session."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of `changes`, and how to `apply` one batch of them to the next version of a store."""
@@ -28,10 +41,12 @@ class StreamJob:
     changes: DataFrame
     apply: Callable[[DataFrame, Run], None]
 
-    def start(self, store: Store, **trigger) -> StreamingQuery:
+    def start(self, store: Store, state_partitions: int | None = None, **trigger) -> StreamingQuery:
         """Start or resume the job. Without a `trigger` it handles what has arrived and then stops.
 
         A batch's tables and its number are committed together, so a batch that Spark repeats after a stop is skipped.
+        `state_partitions` replaces the session's shuffle partitions for the stream's state. Each of them writes
+        a file per batch, and their number is fixed by the first start.
         """
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -45,4 +60,5 @@ class StreamJob:
 
         writer = self.changes.writeStream.outputMode("update").foreachBatch(commit_batch)
         checkpointed = writer.option("checkpointLocation", f"{store.folder.path}/stream")
-        return checkpointed.trigger(**(trigger or {"availableNow": True})).start()
+        with _shuffle_partitions(self.changes.sparkSession, state_partitions):
+            return checkpointed.trigger(**(trigger or {"availableNow": True})).start()
