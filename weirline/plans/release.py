@@ -36,13 +36,16 @@ def freeze_records(ordered_copies: DataFrame, *extra: str) -> DataFrame:
     return materialise(select_present(locate(finish(ordered_copies)), wanted))
 
 
+def _sheet(snapshot: Snapshot) -> DataFrame:
+    """The snapshot's categories under one workbook name, as the audits expect them."""
+    return snapshot.workbook.selectExpr("'categories' AS workbook", "test_name", "category")
+
+
 def _check_workbook(release: Release, snapshot: Snapshot) -> None:
     if snapshot.workbook is None:
         return
-    sheets = audit_workbooks(snapshot.workbook).take(2)
-    if len(sheets) > 1:
-        raise ValueError("a release takes the rows of a single workbook")
-    figures = release.summary["workbook"] = plain(sheets[0]) if sheets else {}
+    audited = audit_workbooks(_sheet(snapshot)).first()
+    figures = release.summary["workbook"] = plain(audited) if audited else {}
     release.check("invalid_workbook", figures.get("is_valid", False), f"empty, blank or contradictory: {figures}")
     if snapshot.settings.mode == "contaminants":
         release.check("no_contaminants", figures.get("contaminant_keys", 0) > 0, "the workbook names no contaminant")
@@ -51,7 +54,7 @@ def _check_workbook(release: Release, snapshot: Snapshot) -> None:
 def _check_review(release: Release, snapshot: Snapshot, screened: DataFrame) -> None:
     if snapshot.settings.mode == "contaminants":
         name = "unreviewed_analytes"
-        left = release.run.replace(name, audit.unreviewed_analytes(screened, snapshot.workbook)).count()
+        left = release.run.replace(name, audit.unreviewed_analytes(screened, _sheet(snapshot))).count()
         release.check(name, left == 0, f"{left} analytes have no category; see the table of this name")
 
 

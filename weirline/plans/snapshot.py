@@ -28,8 +28,9 @@ def final_records(screened: DataFrame, workbook: DataFrame | None = None) -> Dat
 
 @dataclass(frozen=True, eq=False)
 class Snapshot:
-    """Both raw sources, as text, with the rules, settings and optional category workbook to apply.
+    """Both raw sources, as text, with the rules and settings to apply, and an optional category workbook.
 
+    The workbook has the columns `test_name` and `category`.
     Each table is a lazy plan that reads only the columns its consumer needs. Only the small
     lookups that a plan depends on, such as the frequent tests, are computed when it is first asked for.
     """

@@ -9,6 +9,9 @@ SETTINGS = {
     # A release runs more distinct generated classes than the default cache holds, and many of them twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The cleaning plans are large, and describing them for the UI or tagging each expression takes noticeable time.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

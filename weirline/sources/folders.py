@@ -6,9 +6,9 @@ On the way it notes where records end, and from then on many tasks parse the sam
 
 import codecs
 import hashlib
-import os
 import re
 from collections.abc import Iterator, Mapping
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from weirline.errors import SourceValidationError
 from weirline.functions.csv_text import LATIN_1, UTF_8, decoded, file_text, header_names, split_records
 from weirline.scaling.execution import materialise
+from weirline.sources.filesystem import Folder
 
 PIECE_BYTES = 8 << 20
 
@@ -37,10 +38,11 @@ _SCAN = "struct<size_bytes: bigint, sha256: string, encoding: string, head: bina
 
 
 def open_location(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and inner path for a local path or a URI."""
-    if "://" not in path:
-        return LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-    return FileSystem.from_uri(re.sub(r"^s3a://", "s3://", path))
+    """The Arrow file system and inner path for a path that Hadoop has qualified with its scheme."""
+    if path.startswith("file:"):
+        return LocalFileSystem(), path.removeprefix("file:")
+    scheme, authority, inner = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(inner)}")
 
 
 def _blocks(path: str, size: int) -> Iterator[bytes]:
@@ -83,14 +85,7 @@ def _scan_file(path: str, piece_bytes: int) -> dict:
     }
 
 
-def is_file(path: str) -> bool:
-    """Whether a path names a single file."""
-    filesystem, inner = open_location(path)
-    return filesystem.get_file_info(inner).is_file
-
-
-def hash_file(path: str) -> dict:
-    """A file's `size_bytes` and `sha256`; both are None if it is gone."""
+def _hash_file(path: str) -> dict:
     digest, size = hashlib.sha256(), 0
     try:
         for block in _blocks(path, PIECE_BYTES):
@@ -114,10 +109,10 @@ def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The files directly inside each folder, given as {role: path}. The role becomes their `folder`."""
     listed = []
     for role, path in folders.items():
-        filesystem, inner = open_location(path)
+        base = Folder(spark, path).path
+        filesystem, inner = open_location(base)
         if filesystem.get_file_info(inner).type != FileType.Directory:
             raise SourceValidationError(f"the folder {path} does not exist")
-        base = inner if isinstance(filesystem, LocalFileSystem) else path.rstrip("/")
         names = sorted(entry.base_name for entry in filesystem.get_file_info(FileSelector(inner)) if entry.is_file)
         for name in names:
             listed.append({"file_id": len(listed) + 1, "folder": role, "file_name": name, "path": f"{base}/{name}"})
@@ -144,7 +139,16 @@ def scan_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
 
 def hash_files(files: DataFrame) -> DataFrame:
     """The `size_bytes` and `sha256` that listed files have now; both are null for a file that is gone."""
-    return _per_file(files.select("file_id", "path"), hash_file, "struct<size_bytes: bigint, sha256: string>")
+    return _per_file(files.select("file_id", "path"), _hash_file, "struct<size_bytes: bigint, sha256: string>")
+
+
+def hash_small_file(spark: SparkSession, path: str | None) -> dict | None:
+    """The size and SHA-256 of a settings file, without a job. None unless the path names a single file."""
+    if not path:
+        return None
+    qualified = Folder(spark, path).path
+    filesystem, inner = open_location(qualified)
+    return _hash_file(qualified) if filesystem.get_file_info(inner).is_file else None
 
 
 def with_header(scanned: DataFrame) -> DataFrame:

@@ -75,4 +75,4 @@ def read_workbook(spark: SparkSession, path: str | None) -> DataFrame | None:
     if missing:
         raise SchemaValidationError(f"the workbook {path} lacks the columns {', '.join(missing)}")
     order = F.col("row_id") if "row_id" in sheet.columns else F.monotonically_increasing_id()
-    return materialise(sheet.select(order.alias("row_id"), F.lit(path).alias("workbook"), "test_name", "category"))
+    return materialise(sheet.select(order.alias("row_id"), "test_name", "category"))

@@ -97,13 +97,18 @@ class Run(View):
         self._register(name, rows.schema, {_WHOLE: earlier + self._parts(name)[_WHOLE]})
         return added
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column, replaced: Iterable = ()) -> None:
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column, replaced: Iterable = (), carried: DataFrame | None = None
+    ) -> None:
         """Divide `rows` by `part`, an integer or a date, and put them in place of those parts of a table.
 
         Parts listed in `replaced` go even if no row falls into them. The files of other parts aren't touched.
+        `carried` are further rows that come straight from the stored parts, and so need no shuffle to be divided.
         """
         home = f"{self._home}/{name}"
         divided = rows.withColumn("part", part).hint("rebalance", "part")
+        if carried is not None:
+            divided = divided.unionByName(carried.withColumn("part", part))
         divided.write.partitionBy("part").parquet(f"{self.folder.path}/{home}", compression="zstd")
         entries = (entry for entry in self.folder.names(home) if entry.startswith("part="))
         written = {entry.removeprefix("part="): [f"{home}/{entry}"] for entry in entries}
