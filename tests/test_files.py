@@ -1,7 +1,10 @@
 """CSV files, as bytes and on disk, against the standard library's reader."""
 
 import codecs
+import csv
 import hashlib
+import io
+import random
 from dataclasses import astuple
 from functools import cache
 
@@ -42,6 +45,20 @@ ODD_FILES = {
 }
 
 
+def _random_file(seed: int) -> bytes:
+    """A sound file of gibberish, made up for the test from the characters that matter to a CSV reader."""
+    draw, text = random.Random(seed), io.StringIO()
+    writer = csv.writer(text, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    writer.writerow(draw.sample(list(API.headers.values()), len(API.headers)))
+    for _ in range(30):
+        fields = (draw.choices('",\n\r é\\a', k=draw.randrange(5)) for _ in range(draw.randrange(20)))
+        writer.writerow(map("".join, fields))
+    return text.getvalue().encode(draw.choice(["utf-8", "utf-8-sig", "latin-1"]))
+
+
+ODD_FILES |= {f"random {seed}.csv": _random_file(seed) for seed in range(12)}
+
+
 @pytest.fixture(scope="module")
 def delivered(medium_dir) -> list[PlainFile]:
     odd = [PlainFile(-n, -1, "api_raw", name, content) for n, (name, content) in enumerate(ODD_FILES.items(), 1)]

@@ -1,12 +1,14 @@
 """Every ready-made query that has a SQL version, against that version."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql, open_tables
 from weirline.queries import analyses, cleaning, first_generation, reconciliation, releases, reports
 from weirline.queries.sql import Statements
+from weirline.scaling.execution import materialise
 
 SQL = Statements()
 QUERIES = {
@@ -22,9 +24,19 @@ def database(medium_dir):
     return open_tables(medium_dir)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, medium_dir):
+    """The selected queries, computed side by side, because on small tables each of them is mostly planning."""
+    tests = (item for item in request.session.items if item.originalname == "test_query_matches_sql")
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda query: materialise(query(spark, medium_dir)), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_sql(spark, medium_dir, database, name):
-    result = QUERIES[name](spark, medium_dir)
+def test_query_matches_sql(results, database, name):
+    result = results[name].result()
     # The SQL converts grid positions by another route, which agrees to well under a millimetre.
     slack = 1e-3 if "distance_m" in result.columns else 2e-9 if "latitude" in result.columns else 1e-15
     assert_matches_sql(result, database, SQL[name], slack=slack)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weirline.analysis.selection import MEASURE, is_plausible
 from weirline.functions.building import all_present, first_match
 from weirline.functions.parsing import LOWER_BOUNDS, UPPER_BOUNDS
+from weirline.functions.units import significant
 from weirline.scaling.execution import keep
 from weirline.scaling.fitting import Fit, fit_groups
 from weirline.scaling.groups import Groups, by_group_size
@@ -55,8 +56,7 @@ def censored_statistics(records: DataFrame) -> DataFrame:
     tallied = _concentrations(records, _EXACT, _BELOW).groupBy(*MEASURE, "result_value").agg(
         F.count_if(F.col("side") == _EXACT).alias("detects"), F.count("*").alias("rows")
     )
-    # Twelve significant digits reunite equal concentrations that unit conversion has set a last bit apart.
-    rounded = F.format_string("%.11e", "result_value").cast("double").alias("value")
+    rounded = significant(F.col("result_value")).alias("value")
     values = tallied.groupBy(*MEASURE, rounded).agg(*(F.sum(name).alias(name) for name in ("detects", "rows")))
     return by_group_size(values, MEASURE, _kaplan_meier)
 

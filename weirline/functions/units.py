@@ -86,6 +86,11 @@ def converted(value: Column, unit: Column, code: Column) -> dict[str, Column]:
     }
 
 
+def significant(value: Column) -> Column:
+    """A value to twelve significant digits, which reunites equal results that conversion has set a last bit apart."""
+    return F.when(value.isNotNull(), F.format_string("%.11e", value).cast("double"))
+
+
 def v1_spelling(unit: Column) -> Column:
     """A stripped unit as the first-generation conversions expect it."""
     return _replaced(ascii_micro(unit), ("US/CM", "Us/cm", "us/cm"), "uS/cm")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirline.analysis import baselines, censoring, samples, series, sketches, stations, synonyms
+from weirline.analysis import baselines, censoring, comparability, samples, series, sketches, stations, synonyms
 from weirline.plans.snapshot import Snapshot
 from weirline.scaling.execution import fresh_folder
 from weirline.sources.store import Store
@@ -85,6 +85,26 @@ def determinand_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return synonyms.determinand_synonyms(Snapshot.from_tables(spark, data_dir).canonical)
 
 
+def detection_limit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test's usual detection limit by year, to tell a change of laboratory method from a trend."""
+    return comparability.detection_limit_history(Snapshot.from_tables(spark, data_dir).records)
+
+
+def mixed_unit_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tests that are still reported in several units, and how far the main one dominates."""
+    return comparability.mixed_unit_tests(Snapshot.from_tables(spark, data_dir).records)
+
+
+def replicate_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the reruns and twin samples of each test agree."""
+    return comparability.replicate_agreement(Snapshot.from_tables(spark, data_dir).records)
+
+
+def station_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how far sampling points moved, over their whole record."""
+    return comparability.station_moves(Snapshot.from_tables(spark, data_dir).located_records)
+
+
 def approx_test_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick quantiles for every test and unit, for when exact ones cost too much."""
     return sketches.approximate_quantiles(Snapshot.from_tables(spark, data_dir).records)
