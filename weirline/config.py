@@ -32,7 +32,8 @@ class Rules:
         for field in fields(self):
             entries = getattr(self, field.name)
             entries = entries.items() if isinstance(entries, Mapping) else entries
-            object.__setattr__(self, field.name, tuple(sorted(set(entries))))
+            distinct = {entry if isinstance(entry, str) else tuple(map(str, entry)) for entry in entries}
+            object.__setattr__(self, field.name, tuple(sorted(distinct)))
 
     @property
     def accepted_materials(self) -> list[str]:

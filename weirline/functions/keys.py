@@ -12,6 +12,9 @@ _SAMPLE_ID = {"legacy": r"-([0-9]+)-[^-/?#]+$", "api": r"/sample/([^/]+)/observa
 
 def sample_id(record_id: Column, source_format: str) -> Column:
     """The sample number inside a record id, or null if the id has another form."""
+    if source_format == "legacy":
+        # The pattern can only match within the last three parts, and searching a whole URI is slow.
+        record_id = F.substring_index(record_id, "-", -3)
     return empty_as_null(F.regexp_extract(record_id, _SAMPLE_ID[source_format], 1))
 
 

@@ -52,7 +52,7 @@ def is_allowlisted(rules: Rules) -> Column:
     """Whether the row's test code and name match one allow-list entry, however that was typed. Never null."""
     # A test key holds no tab, so the joined text identifies the pair.
     entries = [
-        " ".join(name.split()).casefold() + "\t" + re.sub(CODE_PADDING, "", str(code).strip(WHITE_SPACE))
+        " ".join(name.split()).casefold() + "\t" + re.sub(CODE_PADDING, "", code.strip(WHITE_SPACE))
         for code, name in rules.unitless_allowlist
     ]
     return F.coalesce(F.concat(name_key(F.col("test_name")), F.lit("\t"), "test_code").isin(entries), F.lit(False))

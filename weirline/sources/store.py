@@ -91,7 +91,7 @@ class Run(View):
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table, and return just them as stored."""
+        """Add `rows` to a table, and return just them as stored. Replacing a table with its own rows compacts it."""
         earlier = self._parts(name).get(_WHOLE, [])
         added = self.replace(name, rows)
         self._register(name, rows.schema, {_WHOLE: earlier + self._parts(name)[_WHOLE]})

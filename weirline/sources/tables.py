@@ -38,11 +38,11 @@ class Tables:
         return reader.parquet(f"{self.folder.path}/{name}.parquet")
 
     def _spread(self, name: str, key: str, schema: str | None = None) -> DataFrame:
-        """Read a table, and share it out by a unique key if it is too small for its splits to occupy all cores."""
+        """Read a table, and share it out by a unique key if it is so small that most cores would stay idle."""
         rows, size = self._read(name, schema), self.folder.size(f"{name}.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SMALLEST_SPLIT else rows
+        splits = size // _SMALLEST_SPLIT + 1
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+        return rows.repartition(tasks, key) if tasks >= 2 * splits else rows
 
     # The record tables keep their stored schema, so that a missing column is reported and not read as null.
 
