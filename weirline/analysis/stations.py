@@ -88,7 +88,8 @@ def colocated_stations(register: DataFrame, within_m: float = 100.0) -> DataFram
 
     places = points.where(F.isnotnull("place")).groupBy("cube", "place").agg(F.min("id").alias("code"))
     places = places.select(F.struct("code", "cube").alias("id"), "place", "cube")
-    near = neighbours_within(places.drop("cube"), places, reach, per=["cube"], nearest=False)
+    one_way = F.col("id.cube") < F.col("cube")
+    near = neighbours_within(places.drop("cube"), places, reach, per=["cube"], wanted=one_way, nearest=False)
     links = near.select(F.col("id.cube").alias("a"), F.col("cube").alias("b"))
     grouped = materialise(with_component(points, "cube", links))
     groups = grouped.groupBy("component").agg(

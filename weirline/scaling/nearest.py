@@ -68,13 +68,19 @@ def _closest_target() -> Column:
 
 
 def neighbours_within(
-    queries: DataFrame, targets: DataFrame, reach: float, per: Sequence[str] = (), nearest: bool = True
+    queries: DataFrame,
+    targets: DataFrame,
+    reach: float,
+    per: Sequence[str] = (),
+    wanted: Column | str = "true",
+    nearest: bool = True,
 ) -> DataFrame:
     """For each query, the nearest other target at most `reach` away, as `neighbour` and `distance`.
 
     Both tables have a unique `id` and a `snapped` `place`. Ties go to the least id, and a query without a
     neighbour gives no row. With `per`, there is one neighbour for each value of those target columns, of
-    which only a few may occur near any place. If `nearest` is false, any target within reach will do.
+    which only a few may occur near any place; `wanted` can narrow them down by the query's `id`.
+    If `nearest` is false, any target within reach will do.
     """
     side, place = 4 * reach, F.col("place")
     # Of the targets at one place only the two least ids can ever be chosen: one of them may be the query itself.
@@ -84,7 +90,7 @@ def neighbours_within(
     while True:
         cells = _cell_samples(members, per)
         is_near = _gap(place, F.col("cell"), side) <= F.col("bound") + _MICROMETRE
-        visits = cells.join_to(frontier, keys, "inner").where(is_near)
+        visits = cells.join_to(frontier, keys, "inner").where(wanted).where(is_near)
         visits = visits.select("id", *per, "place", "cell", "bound", "crowded", _closest_target().alias("best"))
         is_last = cells.rows.where("crowded").isEmpty()
         visits = visits if is_last else materialise(visits)
