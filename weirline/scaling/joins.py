@@ -1,6 +1,7 @@
 """Many-to-one joins that broadcast only what has been measured, and salt hot keys otherwise."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from weirline.scaling.execution import materialise
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_LITERALS = 5_000
+BITMAP_WORDS = 1 << 20
 
-# A key with more than this share of the rows counts as hot and is spread over this many tasks.
-HOT_SHARE = 0.001
-SALTS = 512
+# A key can count as hot once it holds one in this many rows.
+TRACKED_KEYS = 1_000
 
 _FIELD_BYTES = 16
 
@@ -36,13 +37,33 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
     return rows.select(value.alias("value")).freqItems(["value"], share).collect()[0][0]
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join in which each hot key of `rows` is split over many tasks, and only its `table` rows are copied."""
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that would crowd a shuffle partition, with the number of tasks to spread it over.
+
+    Takes one pass over the key columns and no shuffle by key. At most `TRACKED_KEYS` keys are found.
+    """
+    commonest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(TRACKED_KEYS), F.lit(2 * TRACKED_KEYS))
+    count, found = rows.agg(F.count("*"), commonest).first()
+    fair_share = count / min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), TRACKED_KEYS)
+    return {key: math.ceil(2 * rows_of_key / fair_share) for key, rows_of_key in found or () if rows_of_key > fair_share}
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Mapping[int, int] | None = None
+) -> DataFrame:
+    """A shuffle join in which each hot key of `rows` is split over many tasks, and only its `table` rows are copied.
+
+    Finding the hot keys reads `rows` once more, unless they are passed as `hot`.
+    """
+    hot = hot_keys(rows, on) if hot is None else hot
+    if not hot:
+        return rows.join(table, list(on), how)
     key = F.xxhash64(*on)
-    is_hot = key.isin(frequent_values(rows, key, HOT_SHARE))
+    spread = F.expr("map(" + ", ".join(f"{hashed}L, {tasks}" for hashed, tasks in hot.items()) + ")")
+    salts = F.when(key.isin(list(hot)), spread[key]).otherwise(1)
     # The input partition is the salt: a retried task sends its rows to the same place as before.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -73,12 +94,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def prefilter(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Skip rows whose `key` isn't in the one column of `wanted`, provided that this costs no shuffle.
+    """Skip, without a shuffle, most rows whose 64-bit hash `key` isn't in the one column of `wanted`.
 
-    Only for saving work on rows that can't affect a result: with too many wanted keys, all rows are returned.
+    The wanted hashes are folded into a bitmap of at most `BITMAP_WORDS` words, so the broadcast is bounded however
+    many there are. No wanted row is lost, but others slip through, and more of them as the bitmap fills up.
     """
-    table = LookupTable(wanted.toDF("_wanted"))
-    return rows.join(F.broadcast(table.rows), key == F.col("_wanted"), "semi") if table.fits_broadcast else rows
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS)
+
+    def bit(hashed: Column) -> Column:
+        return F.pmod(hashed, 64).cast("int")
+
+    hashed = F.col("hash")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(hashed))).alias("_bits")
+    bitmap = materialise(wanted.toDF("hash").groupBy(word(hashed).alias("_word")).agg(bits))
+    return rows.join(F.broadcast(bitmap), (word(key) == F.col("_word")) & (F.getbit("_bits", bit(key)) == 1), "semi")
 
 
 def with_membership(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
