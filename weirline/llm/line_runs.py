@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.llm.columns import NOT_SPACE, Carried
-from weirline.llm.prefix_sums import PrefixSums
 from weirline.llm.suffix_array import SuffixArray, with_rank
 from weirline.scaling.execution import materialise, staged
 from weirline.scaling.joins import hot_keys, salted_join
@@ -25,8 +24,8 @@ def _lines(rows: DataFrame, text: Column) -> DataFrame:
 def _repeated_lines(lines: DataFrame, min_chars: int) -> DataFrame:
     """The lines that occur more than once. The others can't be part of a repeat, and are left as gaps.
 
-    `span` is the number of lines from here that first reach `min_chars`, or null if a gap comes sooner.
-    `last_line` is where that span ends.
+    `needed` is the number of lines from here that it takes to reach `min_chars`. If a gap comes sooner, it is one more
+    than there are. Any line of a long enough run lies in a part of it that is long enough and no longer than some `needed`.
     """
     repeated = lines.groupBy(*_LINE_ID).count().where(F.col("count") > 1).select(*_LINE_ID)
     symbols = with_rank(lines, repeated, "rank0").drop(*_LINE_ID).distinct()
@@ -34,25 +33,17 @@ def _repeated_lines(lines: DataFrame, min_chars: int) -> DataFrame:
     stretch = F.col("at") - F.row_number().over(in_document)
     symbols = symbols.withColumns({"stretch": stretch, "offset": F.sum("chars").over(in_document) - F.col("chars")})
     ahead = Window.partitionBy("doc", "stretch").orderBy("offset").rangeBetween(0, min_chars - 1)
-    span = F.when(F.sum("chars").over(ahead) >= min_chars, F.count("*").over(ahead))
-    return symbols.select("doc", "at", "line", "rank0", span.alias("span"), F.max("line").over(ahead).alias("last_line"))
+    needed = F.count("*").over(ahead) + (F.sum("chars").over(ahead) < min_chars).cast("int")
+    return symbols.select("doc", "at", "line", "rank0", needed.alias("needed"))
 
 
-def _first_occurrences(suffixes: SuffixArray) -> DataFrame:
-    """The earliest suffix of each interval of the array whose common prefix is long enough to count as a repeat."""
-    opens = F.when(F.col("lcp") >= F.col("first.span"), 0).otherwise(1)
-    entries = materialise(suffixes.entries(carry=["span"]).select("slot", "first", opens.alias("opens")))
-    intervals = PrefixSums(entries, ["slot"], "opens", entries).rows.groupBy(F.col("amount_before") + F.col("opens"))
-    return intervals.agg(F.min("first").alias("first")).select("first.doc", "first.at")
-
-
-def _maximal_runs(spans: DataFrame) -> DataFrame:
-    """Merge each document's overlapping and adjoining spans into `runs` of lines from `start` up to `end`."""
+def _maximal_runs(matched: DataFrame) -> DataFrame:
+    """Merge each document's long enough matches into `runs` of lines from `start` up to `end`."""
     in_document = Window.partitionBy("doc").orderBy("at")
-    reached = F.max(F.col("at") + F.col("span")).over(in_document.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", F.when(F.col("at") <= reached, 0).otherwise(1))
-    numbered = marked.withColumn("number", F.sum("opens").over(in_document))
-    extent = F.struct(F.min("line").alias("start"), (F.max("last_line") + 1).alias("end"))
+    match_end = F.when(F.col("match") >= F.col("needed"), F.col("at") + F.col("match"))
+    copied = matched.withColumn("reached", F.max(match_end).over(in_document)).where(F.col("reached") > F.col("at"))
+    numbered = copied.withColumn("number", F.col("at") - F.row_number().over(in_document))
+    extent = F.struct(F.min("line").alias("start"), (F.max("line") + 1).alias("end"))
     runs = numbered.groupBy("doc", "number").agg(extent.alias("run"))
     return runs.groupBy("doc").agg(F.sort_array(F.collect_list("run")).alias("runs"))
 
@@ -74,9 +65,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     stays. A short line goes only as part of a longer run. `removed_runs` lists the deleted ranges of line numbers,
     counted from 0 with exclusive ends.
 
-    The suffixes of all documents' line sequences are sorted until each is known to `min_chars` characters; a deeper
-    order could not move a suffix out of its interval. In each interval with such a common prefix, all suffixes but
-    the earliest start a later copy, and their union gives the maximal runs, however long those are.
+    A suffix array over all documents' line ids tells for each line how far the lines from there repeat earlier ones.
+    Prefix doubling stops once the sorted prefixes span `min_chars` everywhere. A longer run is the union of its
+    overlapping parts of that depth, so the maximal runs come out whole, however long they are.
 
     Lines end at line feeds and are compared exactly. Blank lines neither count nor interrupt a run, and go only from
     inside one. A text that loses nothing is returned as it is, also if null; one that loses everything becomes empty.
@@ -89,9 +80,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     with staged(_lines(rows, carried.text)) as lines:
         symbols = materialise(_repeated_lines(lines, min_chars))
         repeated_rows = hot_keys(lines.where(F.col("at") == 0), ["doc"])
-    suffixes = SuffixArray(symbols, depth=symbols.agg(F.max("span")).first()[0] or 1)
-    later = symbols.where(F.isnotnull("span")).join(_first_occurrences(suffixes), ["doc", "at"], "anti")
-    marked = salted_join(rows, materialise(_maximal_runs(later)), ["doc"], "left", repeated_rows)
+    matched = SuffixArray(symbols, depth=symbols.agg(F.max("needed")).first()[0] or 1).with_earlier_match()
+    marked = salted_join(rows, materialise(_maximal_runs(matched)), ["doc"], "left", repeated_rows)
     runs = F.col("runs")
     return carried.restore(
         marked,

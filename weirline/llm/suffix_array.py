@@ -1,7 +1,5 @@
 """A suffix array over many sequences of symbols, built by prefix doubling with DataFrame operations alone."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,32 +26,55 @@ class SuffixArray:
 
     def __init__(self, symbols: DataFrame, depth: int):
         self._rounds = (depth - 1).bit_length()
-        in_sequence = Window.partitionBy("doc").orderBy("at")
+        in_sequence, symbols = Window.partitionBy("doc").orderBy("at"), symbols.withColumn("ranked", F.lit(1))
         for level in range(self._rounds):
             half, rank = 1 << level, f"rank{level}"
             continues = F.lead("at", half).over(in_sequence) == F.col("at") + half
-            second_half = F.when(continues, F.lead(rank, half).over(in_sequence)).otherwise(-1)
-            paired = materialise(symbols.withColumn("second_half", second_half))
+            doubled = {
+                "second_half": F.when(continues, F.lead(rank, half).over(in_sequence)).otherwise(-1),
+                "ranked": F.col("ranked") + F.when(continues, F.lead("ranked", half).over(in_sequence)).otherwise(0),
+            }
+            paired = materialise(symbols.withColumns(doubled))
             symbols = with_rank(paired, paired.select(rank, "second_half").distinct(), f"rank{level + 1}")
         self._suffixes = materialise(symbols.drop("second_half")) if self._rounds else symbols
 
-    def entries(self, carry: Sequence[str] = ()) -> DataFrame:
+    def entries(self) -> DataFrame:
         """One row for each group of suffixes that are equal as far as they were sorted.
 
         `slot` is its place in the order, and `lcp` the number of symbols that it shares with the slot before. `first`
-        holds `doc`, `at` and the `carry` columns of the group's earliest suffix.
+        holds the `doc` and `at` of the group's earliest suffix.
         """
         top, lower = f"rank{self._rounds}", [f"rank{level}" for level in range(self._rounds)]
-        groups = self._suffixes.groupBy(top, *lower).agg(F.min(F.struct("doc", "at", *carry)).alias("first"))
+        groups = self._suffixes.groupBy(top, *lower).agg(F.min(F.struct("doc", "at")).alias("first"))
         groups = materialise(groups.withColumn("one", F.lit(1)))
-        slots = PrefixSums(groups, [top], "one", groups).rows.select(F.col("rows_before").alias("slot"), "first", *lower)
+        slots = PrefixSums(groups, [top], "one", groups).rows.withColumnRenamed("rows_before", "slot")
         if not lower:
-            return slots.withColumn("lcp", F.lit(0))
-        slots = materialise(slots)
-        previous = slots.select((F.col("slot") + 1).alias("slot"), F.struct("first.doc", "first.at", *lower).alias("other"))
+            return slots.select("slot", "first", F.lit(0).alias("lcp"))
+        slots = materialise(slots.select("slot", "first", *lower))
+        other = F.struct("first.doc", "first.at", *lower).alias("other")
+        pairs = slots.join(slots.select((F.col("slot") + 1).alias("slot"), other), "slot", "left")
         shared = (F.when(F.col(rank) == F.col("other")[rank], 1 << level) for level, rank in enumerate(lower))
-        pairs = slots.join(previous, "slot", "left").select("slot", "first", "other", F.greatest(F.lit(0), *shared).alias("lcp"))
-        return self._extended(pairs).select("slot", "first", "lcp")
+        pairs = pairs.select("slot", "first", "other", F.greatest(F.lit(0), *shared).alias("lcp"))
+        return self._extended(pairs).drop("other")
+
+    def with_earlier_match(self) -> DataFrame:
+        """The symbols with `match`: how far, up to the sorted depth, the suffix there agrees with some earlier suffix.
+
+        The slots that share their first d symbols form an interval of depth d. A suffix matches an earlier one in each
+        of the nested intervals around it, down to the first in which it is itself the earliest.
+        """
+        entries = materialise(self.entries())
+        following = entries.select((F.col("slot") - 1).alias("slot"), F.col("lcp").alias("next_lcp"))
+        entries = entries.join(following, "slot", "left").withColumn("deepest", F.greatest("lcp", "next_lcp"))
+        # One level below its deepest shared prefix, a slot is an interval of its own.
+        members = entries.withColumn("depth", F.explode(F.sequence(F.lit(1), F.col("deepest") + 1)))
+        opens = (F.col("lcp") < F.col("depth")).cast("int").alias("opens")
+        members = materialise(members.select("depth", "slot", "first", opens))
+        numbered = PrefixSums(members, ["depth", "slot"], "opens", members).rows
+        earliest = numbered.groupBy("depth", F.col("amount_before") + F.col("opens")).agg(F.min("first").alias("first"))
+        limits = earliest.select("first.*", "depth").groupBy("doc", "at").agg((F.min("depth") - 1).alias("limit"))
+        matched = self._suffixes.join(limits, ["doc", "at"], "left")
+        return matched.withColumn("match", F.least("ranked", "limit")).drop("ranked", "limit")
 
     def _extended(self, pairs: DataFrame) -> DataFrame:
         """Turn the highest bit of each common prefix's length into the whole length, by ever shorter steps."""
