@@ -1,9 +1,10 @@
 """Token ids for many texts at once, the same as the `tokenizers` library gives for each text on its own."""
 
+import codecs
 import json
 import re
-from array import array
-from functools import cached_property
+import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +18,34 @@ _REMEMBERED_CHUNKS = 1 << 19
 
 # Byte-level vocabularies write printable bytes as themselves, and the others as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+_BYTE_SPELLING = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 # An optional space and then ASCII or Latin-1 letters, in UTF-8: byte-level splitting leaves this in one piece.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
 
+# Punctuation that ends a word. An apostrophe can start a contraction, and special tokens are written with the others.
+_IS_STOP = bytes(chr(byte) in set(string.punctuation) - set("'<>|_[]") for byte in range(256))
+
+# Plain words are merged many at a time, kept apart by a byte that no merge involves.
+_DIVIDER = b"\0"
+_WORDS_PER_CALL = 32
+
+
+def _spelt(content: bytes) -> str:
+    return codecs.charmap_decode(content, "strict", _BYTE_SPELLING)[0]
+
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """True before each byte at which byte-level splitting starts a piece, and splits either side as it would alone."""
     is_ascii_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     starts_word = is_ascii_letter | (data - np.uint8(0xC3) < 0xE0 - 0xC3)
-    is_stop, is_newline = (data == ord(".")) | (data == ord(",")), data == ord("\n")
+    ends_letter = is_ascii_letter.copy()
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    is_stop, is_newline = np.frombuffer(data.tobytes().translate(_IS_STOP), bool), data == ord("\n")
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = (data[:-1] == ord(" ")) & starts_word[1:]
-    cuts[1:-1] |= is_ascii_letter[:-1] & (is_stop[1:] | is_newline[1:])
-    cuts[2:-1] |= (is_stop[:-2] | is_ascii_letter[:-2]) & is_newline[1:-1] & starts_word[2:]
+    cuts[1:-1] |= ends_letter[:-1] & (is_stop[1:] | is_newline[1:] | (data[1:] == ord(" ")))
+    cuts[2:-1] |= (is_stop[:-2] | ends_letter[:-2]) & is_newline[1:-1] & starts_word[2:]
     return cuts
 
 
@@ -45,8 +59,13 @@ def _allows_cuts(settings: dict) -> bool:
         is_cut = _safe_cuts(np.frombuffer(b"a" + content + b"a", np.uint8))[2:-2].any()
         return is_cut or content.strip().decode().isalpha() or token["lstrip"] or token["rstrip"] or token["single_word"]
 
-    is_random = settings["model"].get("dropout")
-    return is_plain and not (settings.get("normalizer") or is_random or any(map(is_fragile, settings["added_tokens"])))
+    model = settings["model"]
+    variants = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    if not is_plain or settings.get("normalizer") or model.get("type") != "BPE" or any(map(model.get, variants)):
+        return False
+    divider = _spelt(_DIVIDER)
+    has_divider = [token for token in model["vocab"] if divider in token] == [divider]
+    return has_divider and not any(map(is_fragile, settings["added_tokens"]))
 
 
 class Encoder:
@@ -57,30 +76,35 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
         self._may_cut = _allows_cuts(json.loads(definition))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._merger = Tokenizer(self._tokenizer.model)
         self._known: dict[bytes, bytes] = {}
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        return tokenizer
-
-    def _encode_chunks(self, chunks: np.ndarray) -> list[bytes]:
-        tokenizer, known = self._tokenizer, self._known
-        merge, is_plain = tokenizer.model.tokenize, _PLAIN_WORD.fullmatch
-        encoded = list(map(known.get, chunks))
-        for index in [index for index, ids in enumerate(encoded) if ids is None]:
-            chunk = chunks[index]
-            if self._may_cut and is_plain(chunk):
-                ids = [token.id for token in merge(chunk.decode("latin-1").translate(_BYTE_SPELLING))]
-            else:
-                ids = tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
-            encoded[index] = array("I", ids).tobytes()
-            if len(known) < _REMEMBERED_CHUNKS and len(chunk) < 32:
-                known[chunk] = encoded[index]
+    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words that need no further splitting, which spares them most of the tokenizer's work."""
+        groups = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        calls = ([_spelt(_DIVIDER.join(group) + _DIVIDER)] for group in groups)
+        ids = np.fromiter(chain.from_iterable(self._merger.encode_batch_fast(call)[0].ids for call in calls), TOKEN)
+        is_divider = ids == self._merger.token_to_id(_spelt(_DIVIDER))
+        bounds = np.append(0, np.flatnonzero(is_divider) - np.arange(len(words)))
+        return cut(ids[~is_divider].view(np.uint8), bounds * TOKEN.itemsize).to_numpy(zero_copy_only=False).tolist()
+
+    def _encode_whole(self, chunk: bytes) -> bytes:
+        return np.array(self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids, TOKEN).tobytes()
+
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        encoded = list(map(self._known.get, chunks))
+        missing = [index for index, ids in enumerate(encoded) if ids is None]
+        plain = [index for index in missing if _PLAIN_WORD.fullmatch(chunks[index])] if self._may_cut else []
+        for index, ids in zip(plain, self._encode_plain([chunks[index] for index in plain])):
+            encoded[index] = ids
+        for index in set(missing).difference(plain):
+            encoded[index] = self._encode_whole(chunks[index])
+        if len(self._known) < _REMEMBERED_CHUNKS:
+            self._known.update((chunks[index], encoded[index]) for index in missing if len(chunks[index]) < 32)
         return encoded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,9 +114,9 @@ class Encoder:
         cuts[text_bounds] = True
         edges = np.flatnonzero(cuts)
         chunks = cut(data, edges).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
         which = chunks.indices.to_numpy().astype(np.int64)
         lengths = sizes[which]
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds_of(sizes)[which], lengths)]
-        return ids.astype(TOKEN, copy=False), bounds_of(lengths)[np.searchsorted(edges, text_bounds)]
+        ids = np.frombuffer(b"".join(encoded), TOKEN)[ranges(bounds_of(sizes)[which], lengths)]
+        return ids, bounds_of(lengths)[np.searchsorted(edges, text_bounds)]
