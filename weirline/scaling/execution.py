@@ -4,17 +4,21 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from threading import Lock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.sources.filesystem import Folder
 
 _setup = Lock()
 
+# The checkpoint folders that have been written inside the innermost open `checkpoint_scope`.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -41,7 +45,33 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where losing an executor can't lose them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (written := _written.get()) is not None:
+        written.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
+
+
+def materialise_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialise` the rows, and return some aggregates of them too, which then cost no job of their own."""
+    observation = Observation()
+    stored = materialise(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
+@contextmanager
+def checkpoint_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what `materialise` writes inside the block when the block ends.
+
+    Yields a function that materialises a result so that it outlives the block.
+    """
+    outside, written = copy_context(), []
+    token = _written.set(written)
+    try:
+        yield lambda rows: outside.copy().run(materialise, rows)
+    finally:
+        _written.reset(token)
+        for path in written:
+            Folder(spark, path).remove()
 
 
 @contextmanager
@@ -81,5 +111,5 @@ def seam(rows: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

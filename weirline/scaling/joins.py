@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from weirline.functions.building import total
-from weirline.scaling.execution import materialise
+from weirline.scaling.execution import materialise, materialise_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_LITERALS = 5_000
@@ -37,15 +37,21 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
     return rows.select(value.alias("value")).freqItems(["value"], share).collect()[0][0]
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, on: Sequence[str], counted: str | None = None) -> dict[int, int]:
     """The hash of each key that would crowd a shuffle partition, with the number of tasks to spread it over.
 
-    Takes one pass over the key columns and no shuffle by key. At most `TRACKED_KEYS` keys are found.
+    Takes one pass over the key columns and no shuffle by key. If the keys have been counted already, `rows` can be
+    that table, with the counts in the column `counted`. At most `TRACKED_KEYS` keys are found.
     """
-    commonest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(TRACKED_KEYS), F.lit(2 * TRACKED_KEYS))
-    count, found = rows.agg(F.count("*"), commonest).first()
+    key = F.xxhash64(*on)
+    if counted:
+        count = rows.agg(F.sum(counted)).first()[0] or 0
+        found = rows.select(key, counted).orderBy(F.desc(counted)).take(TRACKED_KEYS)
+    else:
+        commonest = F.call_function("approx_top_k", key, F.lit(TRACKED_KEYS), F.lit(2 * TRACKED_KEYS))
+        count, found = rows.agg(F.count("*"), commonest).first()
     fair_share = count / min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), TRACKED_KEYS)
-    return {key: math.ceil(2 * rows_of_key / fair_share) for key, rows_of_key in found or () if rows_of_key > fair_share}
+    return {hashed: math.ceil(2 * size / fair_share) for hashed, size in found or () if size > max(fair_share, 1)}
 
 
 def salted_join(
@@ -55,7 +61,7 @@ def salted_join(
 
     Finding the hot keys reads `rows` once more, unless they are passed as `hot`.
     """
-    hot = hot_keys(rows, on) if hot is None else hot
+    hot = hot_keys(rows, on) if hot is None and not rows.isStreaming else hot
     if not hot:
         return rows.join(table, list(on), how)
     key = F.xxhash64(*on)
@@ -71,18 +77,28 @@ class LookupTable:
     """A table with few rows per key, computed and measured at once so that it can be joined to skewed rows."""
 
     def __init__(self, table: DataFrame):
-        self.rows = materialise(table)
-        row_bytes = total(_bytes(self.rows[field.name], field.dataType) for field in self.rows.schema)
-        self.size = self.rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+        row_bytes = total(_bytes(table[field.name], field.dataType) for field in table.schema)
+        self.rows, measured = materialise_measured(table, size=F.sum(row_bytes))
+        self.size = measured["size"] or 0
         limit = table.sparkSession.conf.get("spark.weirline.maxBroadcastBytes", str(MAX_BROADCAST_BYTES))
         self.fits_broadcast = self.size <= int(limit)
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left", names: Sequence[str] = ()) -> DataFrame:
-        """Join `rows` to the table, whose columns may be given other `names` first. See `lookup`."""
+    def join_to(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "left",
+        names: Sequence[str] = (),
+        hot: Mapping[int, int] | None = None,
+    ) -> DataFrame:
+        """Join `rows` to the table, whose columns may be given other `names` first. See `lookup`.
+
+        `hot` spares a large table the search for the `hot_keys` of `rows`. It is empty if their keys are unique.
+        """
         table = self.rows.toDF(*names) if names else self.rows
         if self.fits_broadcast:
             return rows.join(F.broadcast(table), list(on), how)
-        return salted_join(rows, table, on, how)
+        return salted_join(rows, table, on, how, hot)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -93,23 +109,53 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return LookupTable(table).join_to(rows, on, how)
 
 
-def prefilter(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Skip, without a shuffle, most rows whose 64-bit hash `key` isn't in the one column of `wanted`.
+class HashBitmap:
+    """The 64-bit hashes in a one-column table, folded into at most `BITMAP_WORDS` words.
 
-    The wanted hashes are folded into a bitmap of at most `BITMAP_WORDS` words, so the broadcast is bounded however
-    many there are. No wanted row is lost, but others slip through, and more of them as the bitmap fills up.
+    It can therefore be broadcast however many hashes there are. None of them is ever missed, but others pass for one
+    of them too, and more as the bitmap fills up.
     """
 
-    def word(hashed: Column) -> Column:
-        return F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS)
+    def __init__(self, hashes: DataFrame):
+        word, bit = self._place(F.col("hash"))
+        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+        self._words = materialise(hashes.toDF("hash").groupBy(word.alias("_word")).agg(bits.alias("_bits")))
+
+    @staticmethod
+    def _place(hashed: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
+
+    def _join(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
+        word, bit = self._place(key)
+        return rows.join(F.broadcast(self._words), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), how)
+
+    def filter(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows whose `key` may be one of the hashes."""
+        return self._join(rows, key, "semi")
+
+    def mark(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add the column `name`, which is false only where `key` is certainly none of the hashes."""
+        return self._join(rows, key, "left").withColumn(name, F.isnotnull("_word")).drop("_word", "_bits")
+
+
+def prefilter(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Skip, without a shuffle, most rows whose hash `key` isn't in the one column of `wanted`. See `HashBitmap`."""
+    return HashBitmap(wanted).filter(rows, key)
+
+
+def repeated_hashes(rows: DataFrame, key: Column) -> DataFrame:
+    """Each value of a hash `key` that more than one row has, as `_hash`, with its number of `_rows`."""
+    return rows.groupBy(key.alias("_hash")).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
 
-    def bit(hashed: Column) -> Column:
-        return F.pmod(hashed, 64).cast("int")
 
-    hashed = F.col("hash")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(hashed))).alias("_bits")
-    bitmap = materialise(wanted.toDF("hash").groupBy(word(hashed).alias("_word")).agg(bits))
-    return rows.join(F.broadcast(bitmap), (word(key) == F.col("_word")) & (F.getbit("_bits", bit(key)) == 1), "semi")
+def with_repeated_hash(rows: DataFrame, key: Column) -> DataFrame:
+    """Only those rows whose hash `key` another row has too, at any size. Finding them shuffles eight bytes a row."""
+    repeated = LookupTable(repeated_hashes(rows, key))
+    if repeated.fits_broadcast:
+        return rows.join(F.broadcast(repeated.rows), key == F.col("_hash"), "semi")
+    likely = prefilter(rows, key, repeated.rows.select("_hash")).withColumn("_hash", key)
+    hot = hot_keys(repeated.rows, ["_hash"], "_rows")
+    return salted_join(likely, repeated.rows, ["_hash"], "semi", hot).drop("_hash")
 
 
 def with_membership(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
