@@ -1,17 +1,40 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterable, Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.scaling.execution import materialise
+from weirline.scaling.execution import materialise, materialise_measured
+from weirline.scaling.groups import max_group_rows
 from weirline.scaling.joins import LookupTable
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialise(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    ends = (F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node")) for end in "ab")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("component"), F.least(*ends).alias("offer"))
+    return offers.groupBy("component").agg(F.min("offer")["node"].alias("leader"))
+
+
+def _roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of the edges, and the root that union-find gives it."""
+    edges = pa.Table.from_batches(list(batches))
+    ends, first_places = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]), {}
+    places = [first_places.setdefault(repr(node), place) for place, node in enumerate(ends.to_pylist())]
+    parents = list(range(len(places)))
+
+    def root(place: int) -> int:
+        while parents[place] != place:
+            parents[place] = parents[parents[place]]
+            place = parents[place]
+        return place
+
+    for one, other in zip(places, places[edges.num_rows :]):
+        parents[root(one)] = root(other)
+    nodes = list(first_places.values())
+    yield pa.record_batch({"a": ends.take(nodes), "b": ends.take(list(map(root, nodes)))})
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -19,18 +42,22 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into whichever of itself and its neighbours has the least hash. A constant
     share of the linked nodes disappears each time, so even a long chain takes only logarithmically many passes.
+    Once no more than `spark.weirline.maxGroupRows` edges are left, one task spares them the remaining passes.
     """
     labelled = nodes.withColumn("component", F.col(node))
     for step in count():
-        edges = _simplified(edges)
-        if edges.isEmpty():
+        proper = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges, measured = materialise_measured(proper.distinct(), edges=F.count("*"))
+        if not measured["edges"]:
             return labelled
-        ends = (F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node")) for end in "ab")
-        offers = edges.select(F.explode(F.array("a", "b")).alias("component"), F.least(*ends).alias("offer"))
-        leaders = LookupTable(offers.groupBy("component").agg(F.min("offer")["node"].alias("leader")))
+        is_last = measured["edges"] <= max_group_rows(edges)
+        merges = edges.coalesce(1).mapInArrow(_roots, edges.schema) if is_last else _least_neighbours(edges, step)
+        leaders = LookupTable(merges.toDF("component", "leader"))
 
         labelled = leaders.join_to(labelled, ["component"])
         labelled = labelled.withColumn("component", F.coalesce("leader", "component")).drop("leader")
+        if is_last:
+            return labelled
         if not leaders.fits_broadcast:
             labelled = materialise(labelled)
         for end in "ab":

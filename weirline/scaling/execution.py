@@ -42,13 +42,24 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes. For a plain scan it is that of the files."""
+    return int(str(rows._jdf.logicalPlan().stats().sizeInBytes()))
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where losing an executor can't lose them."""
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
+    files = stored._jdf.logicalPlan().rdd()
     if (written := _written.get()) is not None:
-        written.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
-    return stored
+        written.append(files.getCheckpointFile().get())
+    if estimated_bytes(stored) < 1 << 63:
+        return stored
+    # A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides. In a loop the digits
+    # of that number multiply with every pass, until working it out stalls the planner and fills its memory.
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(files, stored._jdf.schema(), False), spark)
 
 
 def materialise_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
