@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirline.llm.columns import NOT_SPACE, Carried
 from weirline.llm.suffix_array import SuffixArray, with_rank
-from weirline.scaling.execution import materialise, staged
+from weirline.scaling.execution import checkpoint_scope, materialise_measured, staged
 from weirline.scaling.joins import hot_keys, salted_join
 
 _LINE_ID = ("id_high", "id_low")
@@ -77,11 +77,12 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
         raise ValueError("min_chars must be at least 1")
     carried = Carried(docs)
     rows = carried.rows.withColumn("doc", carried.key)
-    with staged(_lines(rows, carried.text)) as lines:
-        symbols = materialise(_repeated_lines(lines, min_chars))
-        repeated_rows = hot_keys(lines.where(F.col("at") == 0), ["doc"])
-    matched = SuffixArray(symbols, depth=symbols.agg(F.max("needed")).first()[0] or 1).with_earlier_match()
-    marked = salted_join(rows, materialise(_maximal_runs(matched)), ["doc"], "left", repeated_rows)
+    with checkpoint_scope(docs.sparkSession) as retain:
+        with staged(_lines(rows, carried.text)) as lines:
+            symbols, measured = materialise_measured(_repeated_lines(lines, min_chars), depth=F.max("needed"))
+            repeated_rows = hot_keys(lines.where(F.col("at") == 0), ["doc"])
+        deletions = retain(_maximal_runs(SuffixArray(symbols, measured["depth"] or 1).with_earlier_match()))
+    marked = salted_join(rows, deletions, ["doc"], "left", repeated_rows)
     runs = F.col("runs")
     return carried.restore(
         marked,

@@ -18,7 +18,7 @@ from weirline.llm.arrays import slices, utf8
 from weirline.llm.columns import Carried, first_of_each
 from weirline.llm.probminhash import REGISTER, probability_jaccard, shingle_bags, signature
 from weirline.scaling.components import with_component
-from weirline.scaling.execution import materialise, staged
+from weirline.scaling.execution import checkpoint_scope, materialise, staged
 from weirline.scaling.joins import hot_keys, prefilter, salted_join
 
 _ROUNDING = 1e-9
@@ -223,13 +223,15 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
         return F.when(~F.col(f"{row}.doc.unnumbered"), F.col(f"{row}.doc.id"))
 
     kept = F.col("row") == F.col("first")
-    classes = _classes(Carried(docs), likeness)
-    return classes.select(doc_id("row").alias("doc_id"), doc_id("first").alias("class_id"), "class_size", kept.alias("kept"))
+    columns = doc_id("row").alias("doc_id"), doc_id("first").alias("class_id"), "class_size", kept.alias("kept")
+    with checkpoint_scope(docs.sparkSession) as retain:
+        return retain(_classes(Carried(docs), likeness).select(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, unchanged. Ties go by a hash of the row."""
     carried = Carried(docs)
-    kept = _classes(carried, likeness).where(F.col("row") == F.col("first")).select("row.doc")
+    with checkpoint_scope(docs.sparkSession) as retain:
+        kept = retain(_classes(carried, likeness).where(F.col("row") == F.col("first")).select("row.doc"))
     distinct = first_of_each(carried.rows.withColumn("doc", carried.key), "doc", carried.tiebreak)
-    return carried.restore(distinct.join(materialise(kept), "doc"))
+    return carried.restore(distinct.join(kept, "doc"))
