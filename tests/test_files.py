@@ -141,7 +141,6 @@ def test_records(spark, data_dir, delivered):
 
 
 def test_large_files_give_the_same_results_in_pieces(spark, data_dir, delivered, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2)
     monkeypatch.setattr(csv_files, "PIECE_RECORDS", 4)
     test_records(spark, data_dir, delivered)
     test_profiles(spark, data_dir, delivered)
@@ -232,3 +231,24 @@ def test_files_on_disk_read_alike_wherever_they_are_cut(spark, tmp_path, piece_b
     read = csv_files.read_records(pieces).orderBy("file_id", "record_no").collect()
     expected = [record for file in plain if file.layout and file.verdict[0] == "ok" for record in records_of(file)]
     assert [row[2:] for row in read] == [record[2:] for record in expected]
+
+
+def test_stray_and_unclosed_quotes_read_alike_at_every_size(spark, tmp_path):
+    # Broken files, made up for the test: one with a quote that never closes, and others with quotes anywhere.
+    contents = [rows.csv_bytes(API, {}, {"point_label": "MARK"}, *[{}] * 40).replace(b"MARK", b'"open')]
+    contents += [f'"{API_HEADER}\n1\n2\n'.encode()]
+    contents += [(API_HEADER + "\n" + "".join(random.Random(seed).choices('",,\n\n\raaaa', k=150))).encode() for seed in range(25)]
+    named = {f"{index:02}.csv": content for index, content in enumerate(contents)}
+    for name, content in named.items():
+        (tmp_path / name).write_bytes(content)
+
+    def outcome(pieces) -> tuple:
+        records = csv_files.read_records(pieces).orderBy("file_id", "record_no").drop("record_no")
+        return sorted(csv_files.profile(pieces).collect()), records.collect()
+
+    whole = outcome(csv_files.pieces_of(rows.files(spark, *((0, "api_raw", *file) for file in named.items()))))
+    assert whole[0][0].raw_rows == 42
+    for piece_bytes in (5, 300):
+        scanned = folders.scan_files(folders.list_files(spark, {"api_raw": str(tmp_path)}), piece_bytes)
+        assert outcome(folders.read_pieces(scanned)) == whole
+        assert len(scanned.where("file_id = 1").first().cuts) > 10

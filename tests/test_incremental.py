@@ -1,10 +1,14 @@
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import rows
 from tests.comparing import assert_rows
 from weirline.config import Settings
+from weirline.operators import records
 from weirline.plans.incremental import RECORDS, CorrectedRecords, GrowingDataset, replace_years
 from weirline.plans.snapshot import Snapshot
 from weirline.sources.store import Run, Store
@@ -73,3 +77,49 @@ def test_a_late_old_version_neither_replaces_nor_revives_a_record(spark, store):
     stored = table.records().select("record_id", "result_value")
     assert_rows(stored, [("updated", 8.0), ("tied", 9.0), ("inserted", 7.4)])
     assert table.quarantine().count() == 1
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, store):
+    table = CorrectedRecords(store)
+    table.merge(rows.api(spark, *[{}] * 1000))
+    table.merge(rows.api(spark, *[{"raw_result": "8"}] * 30), generation=1)
+    published = store.published()
+    assert [spark.read.parquet(path).count() for path in published.paths("versions")] == [1000, 30]
+    assert_rows(table.records().groupBy("result_value").count(), [(7.4, 970), (8.0, 30)])
+    table.compact()
+    assert store.published().read("versions").count() == 1000
+    assert_rows(table.records().groupBy("result_value").count(), [(7.4, 970), (8.0, 30)])
+
+
+def test_a_small_append_needs_only_the_index_of_other_years_copies(spark, store):
+    dataset = GrowingDataset(store, settings=Settings(min_test_count=0))
+    dataset.add(rows.legacy(spark, {}), rows.api(spark, {}))
+    # If the append read this year's wide columns, it would trip over the wrong type that they are given here.
+    for part in Path(store.published().paths("copies", [2024])[0].removeprefix("file:")).glob("part-*"):
+        copies = pq.ParquetFile(part).read()
+        spoilt = {name: copies[name] if name in ("id_hash", "ledger_year") else [[0]] for name in copies.column_names}
+        pq.write_table(pa.table(spoilt), part.with_name("spoilt.parquet"))
+    dataset.add(rows.legacy(spark), rows.api(spark, {"source_file": "b.csv"}))
+    assert_rows(dataset.records().select("source_year", "source_files"), [(2024, "2024.csv"), (2025, "a.csv;b.csv")])
+
+
+def test_rebuilding_a_year_traces_only_the_records_with_a_copy_in_it(spark, store, monkeypatch):
+    raw = rows.legacy(spark, {"record_id": "x"}, {"record_id": "x", "sample_time": "2010-01-01"}, {"sample_time": "2011-01-01"})
+    replace_years(store, Snapshot(raw, rows.api(spark), settings=Settings(years=[2011], min_test_count=0)))
+    traced, trace = [], records.repeated_copies
+    monkeypatch.setattr(records, "repeated_copies", lambda copies: traced.extend(copies.collect()) or trace(copies))
+    replace_years(store, Snapshot(raw, rows.api(spark), settings=Settings(years=[2024], min_test_count=0)))
+    assert [copy.record_id for copy in traced] == ["x", "x"]
+    assert_rows(store.published().read(RECORDS).select("source_year", "copy_count"), [(2011, 1), (2024, 2)])
+
+
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("weirline.sources.store.MERGE_FOLDERS", 3)
+    folders = []
+    for number in range(20):
+        run = store.begin()
+        assert run.append("numbers", spark.range(number, number + 1, numPartitions=1)).first().id == number
+        run.commit()
+        folders.append(len(run.paths("numbers")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4]
+    assert_rows(store.published().read("numbers"), [(number,) for number in range(20)])

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
-from weirline.operators import statistics
+from tests import rows as made_up
+from tests.comparing import assert_rows
+from weirline.operators import identity, statistics
+from weirline.operators.records import repeated_copies
 from weirline.plans.snapshot import Snapshot
+from weirline.queries.files import read_csv_records
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +53,19 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, snapshot, tabl
     execution.toRdd().count()
     code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(execution.executedPlan())
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_only_repeated_ids_have_their_files_gathered_and_payloads_compared(spark, either_route):
+    copies = [{"record_id": "x", "source_file": f"{number % 2}.csv", "raw_result": str(number % 3)} for number in range(60)]
+    snapshot = Snapshot(made_up.legacy(spark, {"record_id": "x"}), made_up.api(spark, *copies, *[{}] * 100))
+    assert_rows(repeated_copies(snapshot.canonical).groupBy("source_format", "record_id").count(), [("api", "x", 60)])
+    assert "collect_set" not in plan_of(snapshot.final_records)
+
+    repeated = identity.repeated_identities(snapshot.canonical)
+    assert_rows(repeated, [("api", "x", 60, "0.csv", "0.csv;1.csv", 3, True)])
+    top_down = repeated._jdf.queryExecution().optimizedPlan().toString()
+    assert top_down.rindex("collect_set") < top_down.rindex("sha2") < top_down.rindex("LeftSemi")
+
+
+def test_the_bytes_of_files_are_scanned_once(spark, small_dir):
+    assert len(re.findall(r"ReadSchema: .*file_bytes", plan_of(read_csv_records(spark, small_dir)))) == 1

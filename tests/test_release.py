@@ -3,6 +3,7 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import rows
@@ -11,15 +12,16 @@ from weirline import cli
 from weirline.config import Settings
 from weirline.errors import SourceIdentityConflictError, SourceValidationError
 from weirline.operators import statistics
+from weirline.operators.identity import RepeatedRecords
 from weirline.plans import folder_release
 from weirline.plans.publication import DATASET_ONLY, LOG_FILE, Reports, release_store
-from weirline.plans.release import publish_release
+from weirline.plans.release import audit_trail, publish_release, stage_release
 from weirline.plans.snapshot import Snapshot
 from weirline.queries import releases
 from weirline.queries.sql import Statements
 from weirline.sources import datasets
 from weirline.sources.layouts import API, LEGACY
-from weirline.sources.store import Store
+from weirline.sources.store import Run, Store
 
 AWKWARD_LABEL = 'Weir, "old"\nsluice'
 
@@ -105,6 +107,35 @@ def test_a_restart_publishes_the_stopped_runs_work(spark, small_dir, tmp_path):
     assert "resumed" in (tmp_path / "full/runs" / restarted["run_id"] / LOG_FILE).read_text()
 
 
+def test_only_a_run_on_the_same_rows_is_resumed_and_it_keeps_its_reports(spark, tmp_path):
+    def snapshot(result: str) -> Snapshot:
+        raw, sheet = rows.legacy(spark, {"raw_result": result}), rows.workbook(spark, ("pH", "physical"))
+        return Snapshot(raw, rows.api(spark), settings=Settings(min_test_count=0), workbook=sheet)
+
+    output = str(tmp_path)
+    stopped = stage_release(snapshot("7"), output, resumable=True)
+    resumed = publish_release(snapshot("7"), output, resumable=True)
+    assert resumed.run.version.run_id == stopped.run.version.run_id
+    assert len(release_store(spark, output, "full").published().info["reports"]) == resumed.table_sizes().count() - 1 == 13
+
+    stage_release(snapshot("7"), output, DATASET_ONLY, resumable=True)
+    changed = publish_release(snapshot("8"), output, DATASET_ONLY, resumable=True)
+    assert_rows(datasets.read_parquet(changed.run).select("result"), [(8.0,)])
+
+
+def test_a_release_stages_dropped_rows_narrow_and_leaves_nothing_in_the_shared_folder(spark, tmp_path):
+    raw = rows.legacy(spark, {}, {"material": "SOIL"}, *[{"record_id": "twice", "material": "SOIL"}] * 2)
+    snapshot = Snapshot(raw, rows.api(spark), settings=Settings(min_test_count=1))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    publish_release(snapshot, str(tmp_path), DATASET_ONLY).raise_if_refused()
+    assert set(shared.glob("*/*")) <= before
+
+    trail = audit_trail(RepeatedRecords(snapshot.canonical).mark(snapshot.screened))
+    staged = trail.selectExpr("record_id", "point_label", "payload_digest IS NOT NULL")
+    assert_rows(staged, [("id-1", "Site 1", False), (None, None, False), ("twice", None, True), ("twice", None, True)])
+
+
 @pytest.fixture
 def project(tmp_path) -> Path:
     """A project folder for 2024 and 2025."""
@@ -137,7 +168,12 @@ def test_the_command_line_publishes_an_ordered_dataset(spark, project, capsys):
     assert "test_statistics" not in summary["tables"]
 
     header, *lines = csv_lines(release_store(spark, f"{project}/releases", "full").published())
-    assert header == list(datasets.HEADINGS.values())
+    assert header == [
+        "Sampling Point", "Type", "Date", "Test", "result", "ResultQualifier", "Unit", "Season", "SourceYear",
+        "Latitude", "Longitude", "PlausibilityFlag", "Category",
+    ]
+    parts = Path(summary["tables"]["clean_full_2024_2025.parquet"].removeprefix("file:")).glob("part-*")
+    assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
     assert [line[header.index("result")] for line in lines] == ["1.0", "2.0", "3.0", "0.5", "1.0"]
     assert lines[-1] == [
         AWKWARD_LABEL, rows.RIVER, "2025-11-02 09:30:00", "pH", "1.0", "<", "phunits", "Autumn", "2025", "50.5", "-3.0",
@@ -145,6 +181,21 @@ def test_the_command_line_publishes_an_ordered_dataset(spark, project, capsys):
     ]
 
 
+@pytest.mark.parametrize("is_edited", [False, True])
+def test_the_folder_job_resumes_only_if_no_file_has_changed(spark, project, monkeypatch, is_edited):
+    arguments = command("release", project, "--no-stats", "--no-qa")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Run, "commit", lambda run: 1 / 0)
+        cli.run(arguments, spark)
+    if is_edited:
+        yearly = project / "legacy_raw/2025.csv"
+        yearly.write_bytes(yearly.read_bytes().replace(b",500,", b",600,"))
+    release = cli.run(arguments, spark).raise_if_refused()
+    assert (release.summary["unfinished_runs"] == [release.run.version.run_id]) != is_edited
+    published = datasets.read_parquet(release.run).where("Unit = 'mg/l'").select("result", "Category")
+    assert_rows(published, [(0.6 if is_edited else 0.5, "physical")])
+
+
 def test_every_bad_file_is_named(spark, project):
     (project / "api_raw/b.csv").write_text("what,is,this\n")
     release = cli.run([*command("release", project), "--start-year", "2023"], spark)
@@ -169,6 +220,7 @@ def test_inputs_that_change_during_the_run_block_it(spark, project, monkeypatch)
     "bad", [["--mode", "all"], ["--end-year", "2000"], ["--mode", "contaminants"], ["--input-dir", "/no/such/folder"]]
 )
 def test_bad_arguments_end_with_a_usage_error(spark, project, bad):
+    (project / "categories.csv").rename(project / "notes.csv")
     with pytest.raises(SystemExit, match="2"):
         cli.run(command("release", project, *bad), spark)
 

@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -16,6 +17,7 @@ from weirline.functions.geo import sphere_point
 from weirline.operators.statistics import describe
 from weirline.scaling.components import with_component
 from weirline.scaling.execution import shared_folder
+from weirline.scaling.execution import checkpoint_scope, estimated_bytes, in_parallel, materialise
 from weirline.scaling.groups import by_group_size
 from weirline.scaling.joins import lookup
 from weirline.scaling.nearest import neighbours_within, snapped
@@ -111,3 +113,20 @@ def test_nearest_neighbours_in_and_around_dense_clusters(spark):
     }
     expected = [(query, *best) for query, best in nearest.items() if best[0] <= 100]
     assert_rows(neighbours_within(points, points, 100.0), expected, slack=1e-6)
+
+
+def test_size_estimates_do_not_compound_over_checkpoints(spark):
+    numbers = spark.range(5)
+    for _ in range(7):
+        numbers = materialise(numbers.join(numbers, "id"))
+    assert estimated_bytes(numbers) < 1 << 63 and numbers.count() == 5
+
+
+def test_a_scope_removes_its_checkpoints_but_for_the_retained_one(spark):
+    def folder_of(stored) -> Path:
+        return Path(stored._jdf.logicalPlan().rdd().getCheckpointFile().get().removeprefix("file:"))
+
+    with checkpoint_scope(spark) as retain:
+        (step,) = in_parallel(spark, lambda: materialise(spark.range(5)))
+        result = retain(step.where("id > 1"))
+    assert not folder_of(step).exists() and result.count() == 3

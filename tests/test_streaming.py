@@ -59,7 +59,8 @@ def test_a_late_reading_joins_two_episodes(spark, landing, deliver):
         return {"row_id": row_id, "record_id": str(row_id), "sample_time": f"2026-01-{day}", "raw_result": "99", **more}
 
     def spans(published):
-        return published.read("episodes").selectExpr("day(first_at)", "day(last_at)", "flagged_rows", "test_count")
+        episodes = summaries.read_episodes(published)
+        return episodes.selectExpr("day(first_at)", "day(last_at)", "flagged_rows", "test_count")
 
     job = summaries.plausibility_alerts(read_downloads(spark, landing))
     assert_rows(spans(deliver(job, rows.api(spark, {}))), [])
@@ -73,7 +74,7 @@ def test_an_older_reading_that_arrives_late_is_not_the_latest(spark, landing, de
     job = summaries.latest_readings(read_downloads(spark, landing))
     deliver(job, rows.api(spark, {"record_id": "new", "sample_time": "2026-05-01"}, {"sample_time": "2052-01-01"}))
     late = rows.api(spark, {"row_id": 3, "record_id": "old"}, {"row_id": 4, "record_id": "other", "point_code": "P2"})
-    assert_rows(deliver(job, late).read("latest_readings").select("record_id"), [("new",), ("other",)])
+    assert_rows(summaries.read_latest_readings(deliver(job, late)).select("record_id"), [("new",), ("other",)])
 
 
 def test_late_records_count_once_in_their_own_month(spark, landing, deliver):
@@ -130,3 +131,23 @@ def test_files_are_loaded_once_and_bad_ones_set_aside(spark, landing, deliver):
     )
     assert_rows(published.read("raw_records").groupBy("file_id").count(), [(3, 2), (5, 2)])
     assert_rows(published.read("quarantine").select("file_id", "reason"), [(2, "unknown"), (6, "wrong_folder")])
+
+
+def test_state_is_kept_in_rocksdb_and_a_contradiction_with_a_smaller_row_id_still_alerts(spark, landing, tmp_path):
+    job, store = conflicts.watch_conflicts([read_downloads(spark, landing)]), Store(spark, str(tmp_path / "store"))
+    for row_id, result in ((9, "1"), (2, "5")):
+        rows.api(spark, {"row_id": row_id, "raw_result": result}).write.mode("append").parquet(landing)
+        query = job.start(store)
+        query.awaitTermination()
+    assert store.published().read("alerts").count() == 1
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert list((tmp_path / "store/stream/state").rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_late_copy_with_a_smaller_file_id_is_still_a_duplicate(spark, landing, deliver):
+    files = rows.files(spark, *((1, "api_raw", name, rows.csv_bytes(API, {})) for name in ("a.csv", "b.csv")))
+    job = intake.take_in_files(read_deliveries(spark, landing))
+    deliver(job, files.where("file_id = 2"))
+    log = deliver(job, files.where("file_id = 1")).read("intake_log")
+    assert_rows(log.select("file_id", "intake_status", "duplicate_of"), [(2, "loaded", None), (1, "duplicate", 2)])

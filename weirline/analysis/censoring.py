@@ -129,7 +129,7 @@ def _newton_step(state: _Lognormal, sums: np.ndarray) -> _Lognormal:
     offset, slope = best + step
     settled = abs(step[0]) < 1e-9 and abs(step[1]) < 1e-9 * slope
     if not settled and state.steps >= _MAX_STEPS:
-        raise ArithmeticError(f"the censored fit has not converged: {state}")
+        return state._replace(done=True, slope=0.0)
     return state._replace(done=settled, offset=offset, slope=slope, steps=state.steps + 1)
 
 
@@ -138,6 +138,7 @@ def lognormal_fit(records: DataFrame) -> DataFrame:
 
     Exact values enter only through their count, mean and deviation, and bounds through a tally of
     the distinct limits. So one pass over the records serves all iterations.
+    A measure whose fit doesn't settle is listed with its counts and null estimates.
     """
     level = F.log("result_value")
     limit = F.when(F.col("side") != _EXACT, F.col("result_value"))
@@ -149,7 +150,7 @@ def lognormal_fit(records: DataFrame) -> DataFrame:
     )
     fit = Fit(_Lognormal(), _measure_bounds, _newton_step)
     fitted = fit_groups(points, MEASURE, ["side", "rows", "level", "deviation", "ratio"], fit)
-    sigma = F.col("scale") / F.col("slope")
+    sigma = F.try_divide("scale", "slope")
     return keep(fitted, F.col("scale") > 0).select(
         *MEASURE,
         F.col("exact_rows").cast("long"),

@@ -1,10 +1,16 @@
 """What a run is asked to do (`Settings`) and the word lists it judges rows by (`Rules`)."""
 
-from collections.abc import Iterable, Mapping
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from weirline import vocabulary
+from weirline.functions.csv_text import LATIN_1, single_byte_table
+
+logger = logging.getLogger(__name__)
 
 MODES = ("full", "electrochemistry", "contaminants")
 
@@ -18,6 +24,10 @@ class Rules:
 
     `unit_labels` maps upper-case API unit names to short ones. `unitless_allowlist` holds the
     (test code, test name) pairs of unitless API tests that are accepted as quantitative.
+    Either can also be a DataFrame of those two columns and of any size, which is then joined.
+
+    `time_formats` are Spark datetime patterns, such as "d MMM yyyy", that are tried in order on a time that is neither
+    ISO 8601 nor a slash date. `fallback_encoding` is the single-byte character set of files that aren't UTF-8.
     """
 
     water_types: Iterable[str] = vocabulary.WATER_TYPES
@@ -25,15 +35,23 @@ class Rules:
     non_quantitative_units: Iterable[str] = vocabulary.NON_QUANTITATIVE_UNITS
     administrative_fragments: Iterable[str] = vocabulary.ADMINISTRATIVE_FRAGMENTS
     electrochemistry_tests: Iterable[str] = vocabulary.ELECTROCHEMISTRY_TESTS
-    unit_labels: Mapping[str, str] | Iterable[tuple[str, str]] = tuple(vocabulary.UNIT_LABELS.items())
-    unitless_allowlist: Iterable[tuple[str, str]] = ()
+    unit_labels: Mapping[str, str] | Iterable[tuple[str, str]] | DataFrame = tuple(vocabulary.UNIT_LABELS.items())
+    unitless_allowlist: Iterable[tuple[str, str]] | DataFrame = ()
+    time_formats: Sequence[str] = ()
+    fallback_encoding: str = LATIN_1
 
     def __post_init__(self) -> None:
+        single_byte_table(self.fallback_encoding)
+        object.__setattr__(self, "time_formats", tuple(self.time_formats))
         for field in fields(self):
             entries = getattr(self, field.name)
+            if isinstance(entries, DataFrame) or field.name in ("time_formats", "fallback_encoding"):
+                continue
             entries = entries.items() if isinstance(entries, Mapping) else entries
             distinct = {entry if isinstance(entry, str) else tuple(map(str, entry)) for entry in entries}
             object.__setattr__(self, field.name, tuple(sorted(distinct)))
+        if denied := sorted(set(self.water_types) - set(self.accepted_materials)):
+            logger.warning("these listed water types contain a denied word, so their rows are dropped: %s", denied)
 
     @property
     def accepted_materials(self) -> list[str]:

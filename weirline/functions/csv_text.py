@@ -17,20 +17,36 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
-def encoding_of(content: Column) -> Column:
-    """UTF-8 if every byte is valid as such, else Latin-1. Guessing from a prefix would corrupt a late 'µg/l'."""
-    return F.when(F.is_valid_utf8(content.cast("string")), UTF_8).otherwise(LATIN_1)
+def single_byte_table(encoding: str) -> str:
+    """The character for each byte. A byte that the character set leaves undefined reads as it does in Latin-1."""
+    try:
+        decoder = codecs.getincrementaldecoder(encoding)
+    except LookupError as error:
+        raise ValueError(f"{encoding!r} is not a known character set") from error
+    characters = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
+    if any(len(character) != 1 for character in characters) or characters[:128] != list(map(chr, range(128))):
+        raise ValueError(f"{encoding!r} is not a single-byte extension of ASCII")
+    return "".join(chr(byte) if character == "\ufffd" else character for byte, character in enumerate(characters))
 
 
-def decoded(content: Column, encoding: Column) -> Column:
-    """The text of bytes in one of the two encodings."""
-    return F.when(encoding == UTF_8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
+def encoding_of(content: Column, fallback: str = LATIN_1) -> Column:
+    """UTF-8 if every byte is valid as such, else the `fallback`. Guessing from a prefix would corrupt a late 'µg/l'."""
+    return F.when(F.is_valid_utf8(content.cast("string")), UTF_8).otherwise(fallback)
 
 
-def file_text(content: Column, encoding: Column) -> Column:
+def decoded(content: Column, encoding: Column, fallback: str = LATIN_1) -> Column:
+    """The text of bytes that are in UTF-8 or else in the single-byte `fallback`."""
+    text = F.decode(content, "ISO-8859-1")
+    if changes := {chr(byte): own for byte, own in enumerate(single_byte_table(fallback)) if own != chr(byte)}:
+        text = F.translate(text, "".join(changes), "".join(changes.values()))
+    return F.when(encoding == UTF_8, content.cast("string")).otherwise(text)
+
+
+def file_text(content: Column, encoding: Column, fallback: str = LATIN_1) -> Column:
     """The text of bytes from the start of a file, without a byte-order mark."""
     marked = (encoding == UTF_8) & F.startswith(content, F.lit(codecs.BOM_UTF8))
-    return decoded(F.when(marked, F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(content), encoding)
+    unmarked = F.when(marked, F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(content)
+    return decoded(unmarked, encoding, fallback)
 
 
 def split_records(text: Column) -> Column:

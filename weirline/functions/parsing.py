@@ -1,5 +1,6 @@
 """Strict readers for numbers, times and qualified results. They take stripped text and give null for the rest."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -24,8 +25,17 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), F.when(F.abs(value) < float("inf"), value))
 
 
-def parse_time(text: Column) -> Column:
-    """A zoneless time from an ISO date, a month-first slash date or else a day-first one, with an optional clock."""
+def _by_pattern(text: Column, pattern: str) -> Column:
+    """Read as UTC and counted from the epoch, so that the session's time zone can't move or skip an hour."""
+    moment = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), wall_clock(datetime(1970, 1, 1)))
+
+
+def parse_time(text: Column, more_formats: Sequence[str] = ()) -> Column:
+    """A zoneless time from an ISO date, a month-first slash date or else a day-first one, with an optional clock.
+
+    Text of any other shape is tried against the Spark datetime patterns in `more_formats`.
+    """
     month_first, day_first = (
         F.regexp_replace(text, _SLASH_DAY, iso).try_cast("timestamp_ntz") for iso in ("$3-$1-$2", "$3-$2-$1")
     )
@@ -33,7 +43,8 @@ def parse_time(text: Column) -> Column:
         [
             (text.rlike(_ISO_DAY + _CLOCK), text.try_cast("timestamp_ntz")),
             (text.rlike(_SLASH_DAY + _CLOCK), F.coalesce(month_first, day_first)),
-        ]
+        ],
+        F.coalesce(*(_by_pattern(text, pattern) for pattern in more_formats)) if more_formats else None,
     )
 
 

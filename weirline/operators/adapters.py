@@ -12,6 +12,7 @@ from weirline.functions.keys import sample_id
 from weirline.functions.parsing import leading_qualifier, parse_number, parse_time, without_qualifier
 from weirline.functions.text import normalised_code, stripped
 from weirline.scaling.execution import seam
+from weirline.scaling.joins import lookup
 from weirline.sources.layouts import API, LEGACY, Layout
 
 SHARED_COLUMNS = (
@@ -30,21 +31,21 @@ def _stripped_text(layout: Layout) -> dict[str, Column]:
     return {name: stripped(F.col(name)) for name in layout.headers}
 
 
-def _shared_values(layout: Layout) -> dict[str, Column]:
+def _shared_values(layout: Layout, rules: Rules) -> dict[str, Column]:
     return {
         "source_format": F.lit(layout.source_format),
         "sample_id": sample_id(F.col("record_id"), layout.source_format),
-        "sampled_at": parse_time(F.col("sample_time")),
+        "sampled_at": parse_time(F.col("sample_time"), rules.time_formats),
         "test_code": normalised_code(F.col("test_code")),
     }
 
 
 @built_once
-def _legacy_steps() -> Steps:
+def _legacy_steps(rules: Rules) -> Steps:
     return [
         _stripped_text(LEGACY),
         {
-            **_shared_values(LEGACY),
+            **_shared_values(LEGACY, rules),
             "result_value": parse_number(F.col("raw_result")),
             "easting": parse_number(F.col("easting")),
             "northing": parse_number(F.col("northing")),
@@ -55,10 +56,16 @@ def _legacy_steps() -> Steps:
     ]
 
 
+def _short_label(rules: Rules) -> Column:
+    if isinstance(rules.unit_labels, DataFrame):
+        return F.col("_short_label")
+    labels = F.create_map(*(F.lit(text) for pair in rules.unit_labels for text in pair)).cast("map<string,string>")
+    return F.try_element_at(labels, F.upper("raw_unit"))
+
+
 @built_once
 def _api_steps(rules: Rules) -> Steps:
     raw_unit, unit = F.col("raw_unit"), F.col("unit")
-    labels = F.create_map(*(F.lit(text) for pair in rules.unit_labels for text in pair)).cast("map<string,string>")
     status = [
         (F.lower(unit).isin(*rules.non_quantitative_units), "NON_QUANTITATIVE"),
         (F.upper(raw_unit) == "UNITLESS VALUE", "UNITLESS_REVIEW_REQUIRED"),
@@ -67,12 +74,12 @@ def _api_steps(rules: Rules) -> Steps:
     return [
         _stripped_text(API),
         {
-            **_shared_values(API),
+            **_shared_values(API, rules),
             "qualifier": leading_qualifier(F.col("raw_result")),
             "result_value": without_qualifier(F.col("raw_result")),
             "latitude": parse_number(F.col("latitude")),
             "longitude": parse_number(F.col("longitude")),
-            "unit": F.coalesce(F.try_element_at(labels, F.upper(raw_unit)), raw_unit),
+            "unit": F.coalesce(_short_label(rules), raw_unit),
         },
         {
             "result_value": parse_number(F.col("result_value")),
@@ -88,16 +95,21 @@ def _adapt(raw: DataFrame, steps: Steps) -> DataFrame:
     return seam(raw)
 
 
-def adapt_legacy(raw: DataFrame) -> DataFrame:
+def adapt_legacy(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Type the legacy layout. Its qualifier has a column of its own, so a result such as '<3' is not a number."""
-    return _adapt(LEGACY.conform(raw), _legacy_steps())
+    return _adapt(LEGACY.conform(raw), _legacy_steps(rules))
 
 
 def adapt_api(raw: DataFrame, rules: Rules) -> DataFrame:
     """Type the API layout, splitting qualifiers from results and shortening the spelt-out unit names."""
-    return _adapt(API.conform(raw), _api_steps(rules))
+    raw = API.conform(raw)
+    if not isinstance(rules.unit_labels, DataFrame):
+        return _adapt(raw, _api_steps(rules))
+    labels = rules.unit_labels.toDF("_long_label", "short").groupBy("_long_label").agg(F.min("short").alias("_short_label"))
+    labelled = lookup(raw.withColumn("_long_label", F.upper(stripped(F.col("raw_unit")))), labels, ["_long_label"])
+    return _adapt(labelled, _api_steps(rules)).drop(*labels.columns)
 
 
 def union_sources(legacy: DataFrame, api: DataFrame, rules: Rules) -> DataFrame:
     """Both raw sources as one canonical table, with null in the columns that a layout lacks."""
-    return adapt_legacy(legacy).unionByName(adapt_api(api, rules), allowMissingColumns=True)
+    return adapt_legacy(legacy, rules).unionByName(adapt_api(api, rules), allowMissingColumns=True)

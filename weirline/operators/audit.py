@@ -17,7 +17,7 @@ from weirline.functions.text import is_filled, stripped
 from weirline.operators.categories import category_dimension, with_test_key
 from weirline.operators.identity import count_of
 from weirline.operators.records import IDENTITY, is_publishable
-from weirline.operators.screening import DROP_REASONS, in_years, is_allowlisted, is_unitless, reached
+from weirline.operators.screening import DROP_REASONS, in_years, is_allowlisted, is_unitless, reached, with_allowlist
 from weirline.scaling.execution import keep, seam
 from weirline.scaling.joins import lookup
 
@@ -59,17 +59,22 @@ def drop_audit(screened: DataFrame) -> DataFrame:
     return steps.unpivot([], None, "qa_step", "row_count")
 
 
-def integration_counts(canonical: DataFrame, settings: Settings) -> DataFrame:
-    """One row: what the cutover takes from each source, and how many API results are bounds."""
+def integration_figures(settings: Settings) -> list[Column]:
+    """Aggregates of canonical rows: what the cutover takes from each source, and how many API results are bounds."""
     is_api, moment, cutover = F.col("source_format") == "api", F.col("sampled_at"), wall_clock(settings.cutover)
     sign = F.when(is_api & F.isnotnull("result_value"), F.col("qualifier"))
-    return canonical.agg(
+    return [
         F.count_if(~is_api & (moment >= cutover)).alias("legacy_rows_excluded_at_cutover"),
         F.count_if(is_api & (moment < cutover)).alias("api_rows_before_cutover"),
         F.count(sign).alias("qualified_numeric_results"),
         F.count_if(sign.isin(*UPPER_BOUNDS)).alias("less_than_results"),
         F.count_if(sign.isin(*LOWER_BOUNDS)).alias("greater_than_results"),
-    )
+    ]
+
+
+def integration_counts(canonical: DataFrame, settings: Settings) -> DataFrame:
+    """The `integration_figures` as one row."""
+    return canonical.agg(*integration_figures(settings))
 
 
 def unit_crosswalk(canonical: DataFrame) -> DataFrame:
@@ -124,7 +129,7 @@ def unreviewed_analytes(screened: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 def unitless_review(screened: DataFrame, rules: Rules) -> DataFrame:
     """The unitless API tests of water samples: which the allow-list admits, and the range of their values."""
-    unitless = keep(screened, is_unitless() & reached("unitless_value_not_allowlisted"))
+    unitless = with_allowlist(keep(screened, is_unitless() & reached("unitless_value_not_allowlisted")), rules)
     status = F.when(is_allowlisted(rules), "EXPLICIT_UNITLESS_ALLOWLIST").otherwise("UNITLESS_REVIEW_REQUIRED")
     return with_test_key(unitless).groupBy("test_code", "test_key", status.alias("review_status")).agg(
         F.count("*").alias("row_count"),

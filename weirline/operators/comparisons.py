@@ -95,7 +95,7 @@ def compare_generations(legacy: DataFrame, api: DataFrame, rules: Rules, old: V1
 
     Each row is judged twice in the same pass, so the raw rows are read only once.
     """
-    first = v1.screen(v1.adapt(legacy.withColumn("raw", F.struct("*"))), rules, old)
+    first = v1.screen(v1.adapt(legacy.withColumn("raw", F.struct("*")), rules), rules, old)
     first_verdict = F.struct(*v1.NATURAL_KEY, "drop_reason", "unit", "outlier_flag").alias("v1")
     judged_once = v1.flag_outliers(v1.standardise(first)).select("raw.*", first_verdict)
     second = screen(union_sources(judged_once, api, rules), rules, new).where(F.col("source_format") == "legacy")

@@ -9,9 +9,9 @@ from weirline.functions.building import Steps, built_once, with_steps
 from weirline.functions.keys import identity_sha256, observation_key
 from weirline.functions.text import composed, empty_as_null, is_filled
 from weirline.operators.adapters import API_COLUMNS, LEGACY_COLUMNS
-from weirline.operators.records import IDENTITY
+from weirline.operators.records import IDENTITY, provenance, repeated_copies
 from weirline.scaling.execution import keep, materialise
-from weirline.scaling.joins import lookup, prefilter
+from weirline.scaling.joins import HashBitmap, lookup, repeated_hashes
 
 GATES = ("blank_record_ids", "identity_conflicts", "no_surviving_rows", "record_hash_collisions")
 
@@ -37,63 +37,65 @@ def _payload_of(rows: DataFrame) -> tuple[str, ...]:
 
 
 @built_once
-def _digest_steps(payload: tuple[str, ...]) -> Steps:
-    names = [name for name in payload if name not in _IMPLIED]
-    text = {f"_{name}": F.coalesce(composed(F.col(name)), F.lit("")) for name in names if name not in _TYPED}
-    # The hash skips nulls and ignores the sign of zero, so both are fed to it separately.
-    typed = [part for name in names if name in _TYPED for part in (name, F.isnull(name))]
-    zeros = [F.when(F.col(name) == 0, F.col(name).cast("string")) for name in names if name in _NUMBERS]
-    return [text, {"payload_digest": F.xxhash64(*text, *typed, *zeros)}]
+def _digest_steps(payload: tuple[str, ...], only_where: str | None) -> Steps:
+    def as_text(name: str) -> Column:
+        # A number's text tells every two values apart, even the two zeros.
+        return F.coalesce(F.col(name).cast("string") if name in _TYPED else composed(F.col(name)), F.lit(""))
 
+    fields = F.to_json(F.array(*(as_text(name) for name in payload if name not in _IMPLIED)))
+    wanted = F.when(F.col(only_where), fields) if only_where else fields
+    return [{"payload_digest": wanted}, {"payload_digest": F.unhex(F.sha2("payload_digest", 256))}]
 
-def with_payload_digest(canonical: DataFrame) -> DataFrame:
-    """Add `payload_digest`, so that copies can be compared by shuffling eight bytes and not whole rows.
 
-    Text counts in Unicode normal form C with empty equal to null, and numbers count bit for bit. Digests are
-    only compared among copies of one record, where two different payloads collide with a chance of 2^-64.
+def with_payload_digest(canonical: DataFrame, only_where: str | None = None) -> DataFrame:
+    """Add `payload_digest`, a SHA-256 by which copies are compared without shuffling whole rows.
+
+    Text counts in Unicode normal form C with empty equal to null, and numbers count bit for bit.
+    If a column is named as `only_where`, the rows in which it is false get null.
     """
-    steps = _digest_steps(_payload_of(canonical))
-    return with_steps(canonical, steps).drop(*steps[0])
+    return with_steps(canonical, _digest_steps(_payload_of(canonical), only_where))
 
 
 def _disagree(name: str) -> Column:
     return F.min(name) != F.max(name)
 
 
-def digest_possible_copies(canonical: DataFrame) -> DataFrame:
-    """The identified rows with their digest. Most records occur once, and those need not even be parsed."""
-    id_hash = F.xxhash64("record_id")
-    repeated = canonical.groupBy(id_hash).count().where(F.col("count") > 1).drop("count")
-    return with_payload_digest(identified(prefilter(canonical, id_hash, repeated)))
+class RepeatedRecords:
+    """Which records may have several copies, found by one narrow count. Records whose hashes collide are among them."""
+
+    def __init__(self, canonical: DataFrame, scope: Sequence[str] = ()):
+        self._key = F.xxhash64(*scope, identity_sha256())
+        self._bitmap = HashBitmap(repeated_hashes(canonical, self._key).select("_hash"))
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add `has_id`, `may_repeat` and, only where that is true, `payload_digest`. No row is shuffled."""
+        marked = self._bitmap.mark(rows, self._key, "may_repeat").withColumn("has_id", is_filled(F.col("record_id")))
+        return with_payload_digest(marked, "may_repeat")
 
 
 def repeated_identities(canonical: DataFrame) -> DataFrame:
     """Records with more than one raw row: their files, and how many different things their copies say."""
-    copies = digest_possible_copies(canonical).groupBy(F.xxhash64(*IDENTITY).alias("_hash"), *IDENTITY)
-    variants = F.count_distinct("payload_digest")
-    summary = copies.agg(
-        F.count("*").alias("copy_count"),
+    variants, (copy_count, source_files) = F.count_distinct("payload_digest"), provenance()
+    summary = with_payload_digest(repeated_copies(canonical)).groupBy(*IDENTITY).agg(
+        copy_count,
         F.min("source_file").alias("chosen_file"),
-        F.array_join(F.sort_array(F.collect_set("source_file")), ";").alias("source_files"),
+        source_files,
         variants.alias("payload_variants"),
         (variants > 1).alias("is_conflict"),
     )
-    return summary.where(F.col("copy_count") > 1).drop("_hash")
+    return summary.where(F.col("copy_count") > 1)
 
 
-def conflict_diff(canonical: DataFrame, digested: DataFrame | None = None) -> DataFrame:
-    """For each record whose copies conflict, the fields that differ, with up to three of their values.
-
-    `digested` may give the same rows with their `payload_digest`, if that has already been computed.
-    """
-    copies = (digest_possible_copies(canonical) if digested is None else identified(digested)).groupBy(*IDENTITY)
-    conflicts = copies.agg(_disagree("payload_digest").alias("differs")).where("differs").select(*IDENTITY)
+def conflict_diff(canonical: DataFrame) -> DataFrame:
+    """For each record whose copies conflict, the fields that differ, with up to three of their values."""
     payload = _payload_of(canonical)
+    copies = materialise(with_payload_digest(repeated_copies(canonical).select(*IDENTITY, *payload)))
+    conflicts = copies.groupBy(*IDENTITY).agg(_disagree("payload_digest").alias("differs")).where("differs")
     as_text = {
         name: F.col(name).cast("string") if name in _TYPED else composed(empty_as_null(F.col(name))) for name in payload
     }
     values = (
-        lookup(canonical, conflicts, IDENTITY, "semi")
+        lookup(copies, conflicts, IDENTITY, "semi")
         .withColumns(as_text)
         .unpivot(list(IDENTITY), list(payload), "field_name", "value")
         .groupBy(*IDENTITY, "field_name", "value")
@@ -116,34 +118,38 @@ def count_of(condition: Column | str, weight: str) -> Column:
 
 
 def gate_totals(screened: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per scope, the violations of each of the `GATES` and the row counts around deduplication, in one shuffle.
+    """Per scope, the violations of each of the `GATES` and the row counts around deduplication.
 
-    The rows need a `payload_digest`. They are grouped by record hash, which finds copies and hash collisions at once.
+    The rows need the marks of `RepeatedRecords`. Those that may repeat are grouped by record hash, which finds copies
+    and hash collisions at once. All the others are just counted, before the shuffle.
     """
-    kept = F.isnull("drop_reason")
+    kept, has_id = F.isnull("drop_reason"), F.col("has_id")
     narrow = screened.select(
         *scope,
-        F.when(is_filled(F.col("record_id")), F.unhex(identity_sha256())).alias("hash"),
-        F.when(kept, F.xxhash64(*IDENTITY)).alias("kept_identity"),
-        "payload_digest",
+        has_id,
+        F.when(has_id & F.col("may_repeat"), F.unhex(identity_sha256())).alias("hash"),
+        F.when(has_id, F.col("payload_digest")).alias("payload_digest"),
+        F.when(has_id & F.col("may_repeat") & kept, F.xxhash64(*IDENTITY)).alias("kept_identity"),
+        kept.alias("is_kept"),
     )
-    records = narrow.groupBy(*scope, "hash").agg(
-        F.count("*").alias("copies"),
-        F.count("kept_identity").alias("kept"),
+    variants = narrow.groupBy(*narrow.columns).agg(F.count("*").alias("rows"))
+    records = variants.groupBy(*scope, "has_id", "hash").agg(
+        F.sum("rows").alias("copies"),
+        count_of("is_kept", "rows").alias("kept"),
         _disagree("payload_digest").alias("conflicts"),
         _disagree("kept_identity").alias("collides"),
     )
-    has_id = F.isnotnull("hash")
-    collisions = F.count_if(has_id & F.col("collides"))
-    final_rows = F.count_if(has_id & (F.col("kept") > 0)) + collisions
+    is_one_record = F.isnotnull("hash")
+    collisions = F.count_if("collides")
+    final_rows = count_of(has_id & ~is_one_record, "kept") + F.count_if(is_one_record & (F.col("kept") > 0)) + collisions
     clean_rows = count_of(F.lit(True), "kept")
     return records.groupBy(*scope).agg(
         count_of(~has_id, "copies").alias("blank_record_ids"),
-        F.count_if(has_id & F.col("conflicts")).alias("identity_conflicts"),
+        F.count_if("conflicts").alias("identity_conflicts"),
         (final_rows == 0).cast("long").alias("no_surviving_rows"),
         collisions.alias("record_hash_collisions"),
         count_of(F.lit(True), "copies").alias("raw_rows"),
-        F.count_if(has_id & (F.col("copies") > 1)).alias("repeated_identities"),
+        F.count_if(is_one_record & (F.col("copies") > 1)).alias("repeated_identities"),
         clean_rows.alias("clean_rows"),
         final_rows.alias("final_rows"),
         (clean_rows - final_rows).alias("duplicates_removed"),

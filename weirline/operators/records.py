@@ -15,6 +15,7 @@ from weirline.functions.units import ascii_micro, converted, respelled
 from weirline.operators.categories import with_category
 from weirline.scaling.execution import keep, seam
 from weirline.scaling.groups import first_per_key
+from weirline.scaling.joins import LookupTable, with_repeated_hash
 
 # A legacy row and an API row are never copies of each other; only the cutover keeps the sources from overlapping.
 IDENTITY = ("source_format", "record_id")
@@ -37,28 +38,28 @@ def first_copies(screened: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return first_per_key(keep(screened, is_publishable()), [*scope, *IDENTITY], COPY_ORDER)
 
 
-def trace_copies(screened: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """One row per source format and id: the `columns` of the copy that `first_copies` takes, and its provenance.
+def identity_hash() -> Column:
+    """Eight bytes that all copies of a record share, and hardly any two records."""
+    return F.xxhash64(*IDENTITY)
 
-    `copy_count` and `source_files` cover dropped copies too, and `kept_copies` counts the others. Where no
-    copy is taken, `row_id` and all values are null, as are the values that `columns` leaves out.
-    """
-    candidate = F.when(is_publishable(), F.struct(*COPY_ORDER, *columns))
-    narrow = screened.select(*IDENTITY, "source_file", F.isnull("drop_reason").alias("kept"), candidate.alias("copy"))
-    traced = narrow.groupBy(F.xxhash64(*IDENTITY), *IDENTITY).agg(
-        F.min("copy").alias("copy"),
-        F.count("*").alias("copy_count"),
-        F.count_if("kept").alias("kept_copies"),
-        F.array_join(F.sort_array(F.collect_set("source_file")), ";").alias("source_files"),
-    )
-    left_out = [field for field in screened.schema if field.name in VALUE_COLUMNS and field.name not in columns]
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in left_out)
-    return traced.select(*IDENTITY, "copy.*", *nulls, "copy_count", "kept_copies", "source_files")
+
+def repeated_copies(rows: DataFrame) -> DataFrame:
+    """The copies of the records that have several. Most records have one, and those need not even be parsed."""
+    return keep(with_repeated_hash(rows, identity_hash()), is_filled(F.col("record_id")))
+
+
+def provenance() -> list[Column]:
+    """Aggregates of a record's copies: how many there are, and which files hold them."""
+    files = F.array_join(F.sort_array(F.collect_set("source_file")), ";")
+    return [F.count("*").alias("copy_count"), files.alias("source_files")]
 
 
 def traced_first_copies(screened: DataFrame) -> DataFrame:
-    """The rows of `first_copies` with `copy_count` and `source_files`, in a single shuffle."""
-    return trace_copies(screened).where(F.isnotnull("row_id"))
+    """The rows of `first_copies` with `copy_count` and `source_files`, which cover dropped copies too."""
+    repeated = repeated_copies(screened.select(*IDENTITY, "source_file")).groupBy(*IDENTITY).agg(*provenance())
+    traced = LookupTable(repeated).join_to(first_copies(screened), IDENTITY, hot={})
+    files = F.coalesce("source_files", "source_file", F.lit(""))
+    return traced.withColumns({"copy_count": F.coalesce("copy_count", F.lit(1)), "source_files": files})
 
 
 @built_once

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from weirline.config import Rules, Settings
 from weirline.functions.building import built_once, first_match
 from weirline.functions.parsing import wall_clock
-from weirline.functions.text import CODE_PADDING, WHITE_SPACE, contains_any, name_key
+from weirline.functions.text import CODE_PADDING, WHITE_SPACE, contains_any, name_key, normalised_code, stripped
 from weirline.operators.categories import with_category
-from weirline.scaling.joins import with_membership
+from weirline.scaling.joins import lookup, with_membership
 from weirline.vocabulary import CONTAMINANTS_CATEGORY
 
 CUTOVER_REASONS = ("legacy_rows_excluded_at_cutover", "api_rows_before_cutover")
@@ -48,14 +48,30 @@ def is_unitless() -> Column:
     return (F.col("source_format") == "api") & (F.lower("unit") == "unitless")
 
 
-def is_allowlisted(rules: Rules) -> Column:
-    """Whether the row's test code and name match one allow-list entry, however that was typed. Never null."""
+def _test_entry(code: Column, name: Column) -> Column:
     # A test key holds no tab, so the joined text identifies the pair.
+    return F.concat(name_key(name), F.lit("\t"), code)
+
+
+def with_allowlist(canonical: DataFrame, rules: Rules) -> DataFrame:
+    """The rows with what `is_allowlisted` needs: nothing for a list, and a mark from a join for a table."""
+    if not isinstance(rules.unitless_allowlist, DataFrame):
+        return canonical
+    listed = _test_entry(normalised_code(stripped(F.col("code"))), F.col("name"))
+    entries = rules.unitless_allowlist.toDF("code", "name").select(listed.alias("_entry"), F.lit(True).alias("_listed"))
+    own = F.when(is_unitless(), _test_entry(F.col("test_code"), F.col("test_name")))
+    return lookup(canonical.withColumn("_entry", own), entries.distinct(), ["_entry"]).drop("_entry")
+
+
+def is_allowlisted(rules: Rules) -> Column:
+    """Whether a unitless row's test code and name match one allow-list entry, however that was typed. Never null."""
+    if isinstance(rules.unitless_allowlist, DataFrame):
+        return F.isnotnull("_listed")
     entries = [
         " ".join(name.split()).casefold() + "\t" + re.sub(CODE_PADDING, "", code.strip(WHITE_SPACE))
         for code, name in rules.unitless_allowlist
     ]
-    return F.coalesce(F.concat(name_key(F.col("test_name")), F.lit("\t"), "test_code").isin(entries), F.lit(False))
+    return F.coalesce(_test_entry(F.col("test_code"), F.col("test_name")).isin(entries), F.lit(False))
 
 
 def in_years(moment: Column, years: Sequence[int]) -> Column:
@@ -136,9 +152,9 @@ def screen(
     `scope` names columns that separate independent datasets, whose tests are counted apart.
     Contaminants mode also adds the `category` it selected by, null where the workbook has no decision.
     """
-    marked = _mark_selected_tests(canonical, rules, settings, workbook, scope)
+    marked = _mark_selected_tests(with_allowlist(canonical, rules), rules, settings, workbook, scope)
     return (
         marked.withColumn("_lower_name", F.lower("test_name"))
         .withColumn("drop_reason", _drop_reason(rules, settings, "easting" in canonical.columns))
-        .drop("_selected", "_lower_name")
+        .drop("_selected", "_listed", "_lower_name")
     )

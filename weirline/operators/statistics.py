@@ -76,8 +76,8 @@ def flags_by_test(records: DataFrame) -> DataFrame:
     return counts.where(F.col("flagged_rows") > 0)
 
 
-def coverage(records: DataFrame, *more: Column) -> DataFrame:
-    """One row on what a dataset covers, with any `more` aggregates. Rows whose values are all null don't count."""
+def coverage(records: DataFrame) -> DataFrame:
+    """One row on what a dataset covers."""
     return records.agg(
         F.count("sampled_at").alias("final_rows"),
         F.count_distinct("point_code").alias("point_count"),
@@ -89,7 +89,6 @@ def coverage(records: DataFrame, *more: Column) -> DataFrame:
         F.count_if(all_present("latitude", "longitude")).alias("located_rows"),
         F.count("qualifier").alias("qualified_rows"),
         F.count_if("plausibility_flag").alias("flagged_rows"),
-        *more,
     )
 
 

@@ -46,7 +46,7 @@ def read_text(text: Column) -> Column:
 
 
 @built_once
-def _adapt_steps() -> Steps:
+def _adapt_steps(rules: Rules) -> Steps:
     file_year = F.regexp_extract("source_file", r"\A[0-9]{4}", 0).try_cast("int")
     return [
         {
@@ -55,7 +55,7 @@ def _adapt_steps() -> Steps:
             "unit": F.when(read_text(F.col("raw_unit")).isNotNull(), stripped(F.col("raw_unit"))),
         },
         {
-            "sampled_at": parse_time(F.col("sample_time")),
+            "sampled_at": parse_time(F.col("sample_time"), rules.time_formats),
             "result_value": parse_number(F.col("raw_result")),
             "easting": parse_number(F.col("easting")),
             "northing": parse_number(F.col("northing")),
@@ -64,9 +64,9 @@ def _adapt_steps() -> Steps:
     ]
 
 
-def adapt(raw: DataFrame) -> DataFrame:
+def adapt(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Type raw legacy rows. One without a readable time takes its year from the name of its file."""
-    for step in _adapt_steps():
+    for step in _adapt_steps(rules):
         raw = seam(raw).withColumns(step)
     return raw
 

@@ -73,9 +73,9 @@ class Release:
         resumed = next((run for run in staged if run.info["work_id"] == work_id), None)
         release = cls(resumed or store.begin(from_scratch=True), reports.log)
         versions = {"weirline": weirline.__version__, "spark": store.spark.version, "python": platform.python_version()}
-        release.summary.update(
-            settings=settings, work_id=work_id, versions=versions, unfinished_runs=unfinished, reports=[], failures={}
-        )
+        release.summary.update(settings=settings, work_id=work_id, versions=versions, unfinished_runs=unfinished)
+        if not resumed:
+            release.summary.update(reports=[], failures={})
         release.note(f"{'resumed' if resumed else 'started'} with {settings}")
         for run_id in unfinished:
             release.note(f"run {run_id} was never published; its work is kept", logging.WARNING)

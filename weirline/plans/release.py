@@ -1,39 +1,52 @@
 """The release job: validate a snapshot, write the ordered dataset and its reports, and publish them together."""
 
 import hashlib
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from weirline.config import Rules, Settings
 from weirline.functions.building import select_present
 from weirline.operators import audit, statistics
 from weirline.operators.categories import audit_workbooks
-from weirline.operators.identity import GATES, conflict_diff, gate_totals, with_payload_digest
+from weirline.operators.identity import GATES, RepeatedRecords, conflict_diff, gate_totals
 from weirline.operators.records import COPY_ORDER, IDENTITY, VALUE_COLUMNS, categorised, finish, first_copies, locate
 from weirline.operators.screening import CUTOVER_REASONS, DROP_REASONS
 from weirline.plans.publication import Release, Reports, ReportTables, counts_table, plain, release_store
 from weirline.plans.snapshot import Snapshot
-from weirline.scaling.execution import in_parallel, materialise, staged
+from weirline.scaling.execution import checkpoint_scope, in_parallel, materialise, materialise_measured, staged
 from weirline.sources import datasets
 from weirline.sources.layouts import API, LEGACY
 
-_AUDITED = ("raw_unit", "unit_status", "drop_reason", "payload_digest")
+_AUDITED = (
+    "source_format", "source_file", "sampled_at", "test_code", "test_name", "raw_unit", "unit", "unit_status",
+    "drop_reason", "has_id", "may_repeat", "payload_digest",
+)
 _DEDUP_FIGURES = ("repeated_identities", "clean_rows", "final_rows", "duplicates_removed")
 
 
-def audit_trail(screened: DataFrame, *extra: str) -> DataFrame:
-    """All that the dataset, the checks and the audits need of each screened row, so that it is parsed only once."""
-    wanted = [*IDENTITY, *COPY_ORDER, *VALUE_COLUMNS, *_AUDITED, "category", *extra]
-    return select_present(with_payload_digest(screened), wanted)
+def audit_trail(marked: DataFrame, *scope: str) -> DataFrame:
+    """All that the dataset, the checks and the audits need of screened and marked rows, so that each is parsed once.
 
+    A dropped row keeps only what the audits count it by, and its id only if it may have copies.
+    """
+    rows = select_present(marked, [*IDENTITY, *COPY_ORDER, *VALUE_COLUMNS, "category", *_AUDITED, *scope])
+    kept = F.isnull("drop_reason")
+    narrowed = {name: F.when(kept, F.col(name)) for name in rows.columns if name not in (*_AUDITED, *scope)}
+    return rows.withColumns(narrowed | {"record_id": F.when(kept | F.col("may_repeat"), F.col("record_id"))})
 
-def freeze_records(ordered_copies: DataFrame, *extra: str) -> DataFrame:
-    """Derive the published values of sorted first copies once, for both file formats to be written from.
 
-    Deriving them after the sort spares the pass in which Spark samples its range bounds.
-    """
-    wanted = [*datasets.HEADINGS, *datasets.ROW_ORDER, *extra]
-    return materialise(select_present(locate(finish(ordered_copies)), wanted))
+def surviving_rows(trail: DataFrame, *scope: str) -> DataFrame:
+    """The `first_copies` in a stored audit trail. Only the rows that may have copies are shuffled to find them."""
+    only_copies = trail.where(~F.col("may_repeat") & F.col("has_id") & F.isnull("drop_reason"))
+    return only_copies.unionByName(first_copies(trail.where("may_repeat"), scope))
+
+
+def published_values(ordered_copies: DataFrame, *extra: str) -> DataFrame:
+    """The published values of sorted first copies. Deriving them after the sort spares Spark's sampling pass the work."""
+    return select_present(locate(finish(ordered_copies)), [*datasets.HEADINGS, *datasets.ROW_ORDER, *extra])
 
 
 def _sheet(snapshot: Snapshot) -> DataFrame:
@@ -63,16 +76,15 @@ def _check_gates(release: Release, snapshot: Snapshot, screened: DataFrame) -> d
     for gate in GATES:
         release.check(gate, totals[gate] == 0, f"{totals[gate]} found")
     if totals["identity_conflicts"]:
-        release.run.replace("identity_conflicts", conflict_diff(snapshot.canonical, screened))
+        release.run.replace("identity_conflicts", conflict_diff(snapshot.canonical))
     return totals
 
 
 def _stage_dataset(release: Release, snapshot: Snapshot, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write both forms of the dataset. Returns its records and their one-row coverage."""
-    copies = categorised(first_copies(screened), snapshot.workbook)
-    records = freeze_records(copies.orderBy(datasets.published_order()))
-    years = records.selectExpr("min(source_year)", "max(source_year)").first()
-    stem = "_".join(["clean", snapshot.settings.mode, *(str(year) for year in years if year)])
+    ordered = categorised(surviving_rows(screened), snapshot.workbook).orderBy(datasets.published_order())
+    records, years = materialise_measured(published_values(ordered), first=F.min("source_year"), last=F.max("source_year"))
+    stem = "_".join(["clean", snapshot.settings.mode, *(str(years[end]) for end in ("first", "last") if years[end])])
     coverage, _ = in_parallel(
         records.sparkSession,
         lambda: materialise(statistics.coverage(records)),
@@ -107,17 +119,16 @@ def _quality_tables(summary: dict, snapshot: Snapshot, screened: DataFrame, data
     }
 
 
-def _stage_outputs(release: Release, snapshot: Snapshot, screened: DataFrame, reports: Reports) -> None:
-    (dataset, coverage), totals, reasons, integration, _ = in_parallel(
+def _stage_outputs(release: Release, snapshot: Snapshot, screened: DataFrame, counts: dict, reports: Reports) -> None:
+    (dataset, coverage), totals, _ = in_parallel(
         release.run.spark,
         lambda: _stage_dataset(release, snapshot, screened),
         lambda: _check_gates(release, snapshot, screened),
-        lambda: dict(screened.groupBy("drop_reason").count().collect()),
-        lambda: plain(audit.integration_counts(screened, snapshot.settings).first()),
         lambda: _check_review(release, snapshot, screened),
     )
     duplicates, raw_rows = totals["duplicates_removed"], totals["raw_rows"]
-    drops = {reason: reasons.get(reason, 0) for reason in DROP_REASONS} | {"duplicates_removed": duplicates}
+    drops = {reason: counts[reason] for reason in DROP_REASONS} | {"duplicates_removed": duplicates}
+    integration = {name: count for name, count in counts.items() if name not in DROP_REASONS}
     quality = totals | plain(coverage.first())
     release.summary.update(drop_counts=drops, integration_counts=integration, data_quality=quality)
     release.note(f"dropped {drops}; at the change of source {integration}; quality {quality}")
@@ -138,25 +149,45 @@ def stage(release: Release, snapshot: Snapshot, reports: Reports) -> None:
 
     Afterwards the summary holds "drop_counts", "integration_counts" and "data_quality".
     """
-    _, judged = in_parallel(release.run.spark, lambda: _check_workbook(release, snapshot), lambda: snapshot.screened)
-    with staged(audit_trail(judged)) as screened:
-        _stage_outputs(release, snapshot, screened, reports)
-
-
-def stage_release(
-    snapshot: Snapshot, output: str, reports: Reports = Reports(), snapshot_id: str | None = None
-) -> Release:
+    # A copy, so that the caller's snapshot doesn't remember lookups that end with this job.
+    spark, snapshot, counts = release.run.spark, replace(snapshot), Observation()
+    with checkpoint_scope(spark):
+        canonical = snapshot.canonical
+        judged, repeats, _ = in_parallel(
+            spark, lambda: snapshot.screened, lambda: RepeatedRecords(canonical), lambda: _check_workbook(release, snapshot)
+        )
+        drops = (F.count_if(F.col("drop_reason") == reason).alias(reason) for reason in DROP_REASONS)
+        counted = repeats.mark(judged).observe(counts, *drops, *audit.integration_figures(snapshot.settings))
+        with staged(audit_trail(counted)) as screened:
+            _stage_outputs(release, snapshot, screened, counts.get, reports)
+
+
+def _content_of(table: DataFrame) -> str:
+    """Stands for a table's columns and rows, in any order. Takes one pass and no shuffle."""
+    row = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    sums = (F.sum(F.xxhash64(F.lit(seed), "row").cast("decimal(20, 0)")) for seed in range(2))
+    return repr((table.dtypes, *table.select(row.alias("row")).agg(F.count("*"), *sums).first()))
+
+
+def work_id(settings: Settings, rules: Rules, reports: Reports, *inputs) -> str:
+    """A name that two runs share only if their choices and the content of their `inputs` are the same."""
+    parts = (settings, reports, *vars(rules).values(), *inputs)
+    contents = [_content_of(part) if isinstance(part, DataFrame) else part for part in parts]
+    return hashlib.sha256(repr(contents).encode()).hexdigest()
+
+
+def stage_release(snapshot: Snapshot, output: str, reports: Reports = Reports(), resumable: bool = False) -> Release:
     """Do all the work of a release under `output`, short of publishing it.
 
-    `snapshot_id` is the caller's name for these exact raw rows and this workbook. With it, a run
-    that was stopped after staging is taken up where it stopped, and its work isn't repeated.
+    A `resumable` run first fingerprints its inputs, which costs one more pass over them. If such a run on the very
+    same inputs was stopped after staging, it is taken up where it stopped, and its work isn't repeated.
     """
     LEGACY.conform(snapshot.legacy)
     API.conform(snapshot.api)
-    choices = repr((snapshot_id, snapshot.settings, snapshot.rules, reports, snapshot.workbook is None))
-    work_id = hashlib.sha256(choices.encode()).hexdigest() if snapshot_id else None
+    inputs = snapshot.legacy, snapshot.api, snapshot.workbook
+    work = work_id(snapshot.settings, snapshot.rules, reports, *inputs) if resumable else None
     store = release_store(snapshot.legacy.sparkSession, output, snapshot.settings.mode)
-    release = Release.begin(store, snapshot.settings.as_record(), reports, work_id)
+    release = Release.begin(store, snapshot.settings.as_record(), reports, work)
     if not release.is_staged:
         stage(release, snapshot, reports)
         if not release.failures:
@@ -164,8 +195,6 @@ def stage_release(
     return release
 
 
-def publish_release(
-    snapshot: Snapshot, output: str, reports: Reports = Reports(), snapshot_id: str | None = None
-) -> Release:
+def publish_release(snapshot: Snapshot, output: str, reports: Reports = Reports(), resumable: bool = False) -> Release:
     """Stage a release and publish it if every check passes. Otherwise the earlier release stays in place."""
-    return stage_release(snapshot, output, reports, snapshot_id).publish()
+    return stage_release(snapshot, output, reports, resumable).publish()

@@ -97,7 +97,7 @@ class V1Snapshot:
     @cached_property
     def adapted(self) -> DataFrame:
         """Every raw row, typed."""
-        return v1.adapt(self.legacy)
+        return v1.adapt(self.legacy, self.rules)
 
     @cached_property
     def screened(self) -> DataFrame:

@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators import audit, statistics
-from weirline.operators.records import finish, locate, trace_copies
 from weirline.plans.snapshot import Snapshot
 
-_COVERED = (
-    "point_code", "material", "sampled_at", "test_name", "result_value", "qualifier", "unit", "easting", "northing",
-    "latitude", "longitude",
-)
-
 
 def test_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of clean results for each test and unit, with exact quantiles."""
@@ -41,9 +35,9 @@ def rows_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on what the clean dataset covers."""
     snapshot = Snapshot.from_tables(spark, data_dir)
-    identities = locate(finish(trace_copies(snapshot.screened, _COVERED)))
-    figures = statistics.coverage(identities, F.coalesce(F.sum("kept_copies"), F.lit(0)).alias("kept"))
-    return statistics.with_run_facts(figures, F.col("kept") - F.col("final_rows"), snapshot.settings.mode).drop("kept")
+    kept = snapshot.screened.agg(F.count_if(F.isnull("drop_reason"))).scalar()
+    figures = statistics.coverage(snapshot.located_records)
+    return statistics.with_run_facts(figures, kept - F.col("final_rows"), snapshot.settings.mode)
 
 
 def flags_by_test(spark: SparkSession, data_dir: str) -> DataFrame:

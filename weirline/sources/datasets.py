@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from weirline.functions.building import select_present
 from weirline.functions.text import empty_as_null
@@ -66,22 +66,25 @@ def without_headings(dataset: DataFrame, headings: Mapping[str, str] = HEADINGS)
     return dataset.withColumnsRenamed({heading: name for name, heading in headings.items()})
 
 
-def write_dataset(run: Run, stem: str, dataset: DataFrame, scope: Sequence[str] = ()) -> None:
+def write_dataset(run: Run, stem: str, *parts: DataFrame, scope: Sequence[str] = ()) -> None:
     """Write materialised rows as `<stem>.csv` and `<stem>.parquet`, with a subfolder for each scope.
 
     Both are folders of part files. Read in the order of their names, these give the rows in their present order.
+    Scopes with different columns come as separate `parts`. The Parquet form then reads as one table with all columns.
     """
-    as_text = {
-        field.name: F.to_json(field.name) if isinstance(field.dataType, MapType) else F.col(field.name).cast("string")
-        for field in dataset.schema
-        if isinstance(field.dataType, MapType | TimestampNTZType)
-    }
-    csv_path, parquet_path = (run.claim(f"{stem}.{form}", dataset.schema) for form in ("csv", "parquet"))
-    in_parallel(
-        run.spark,
-        lambda: dataset.withColumns(as_text).write.partitionBy(*scope).csv(csv_path, **CSV_OPTIONS),
-        lambda: dataset.write.partitionBy(*scope).parquet(parquet_path, compression="zstd"),
-    )
+    fields = {field.name.lower(): field for part in parts for field in part.schema}
+    csv_path, parquet_path = (run.claim(f"{stem}.{form}", StructType(list(fields.values()))) for form in ("csv", "parquet"))
+
+    def write_csv() -> None:
+        for part in parts:
+            as_text = part.withColumn("Date", F.col("Date").cast("string"))
+            as_text.write.partitionBy(*scope).csv(csv_path, mode="append", **CSV_OPTIONS)
+
+    def write_parquet() -> None:
+        for part in parts:
+            part.write.partitionBy(*scope).parquet(parquet_path, mode="append", compression="zstd")
+
+    in_parallel(run.spark, write_csv, write_parquet)
     run.info["dataset"] = stem
 
 
@@ -91,7 +94,7 @@ def read_parquet(view: View) -> DataFrame:
 
 
 def read_csv(view: View) -> DataFrame:
-    """The CSV form of the dataset in a published or staged version, as text."""
+    """The CSV form of the dataset in a published or staged version, as text. Its scopes must have the same columns."""
     schema = ", ".join(f"`{name}` string" for name in read_parquet(view).columns)
     return view.spark.read.csv(view.paths(f"{view.info['dataset']}.csv"), schema, multiLine=True, **CSV_OPTIONS)
 

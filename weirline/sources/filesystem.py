@@ -30,10 +30,6 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith("."))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a subfolder."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))

@@ -1,22 +1,27 @@
 """CSV files of any size on a shared file system, as the pieces that `csv_files` works on.
 
-A SHA-256 can only be computed front to back, so one task streams through each file in constant memory.
-On the way it notes where records end, and from then on many tasks parse the same file side by side.
+A SHA-256 can only be computed front to back, so one task streams through each file for that. All else is shared out.
+A block of whole lines begins either at a record or inside a quoted field. Its task works out both cases, and one
+short pass over a file's block summaries then tells which holds, and so where records end.
 """
 
 import codecs
 import hashlib
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from weirline.config import Rules
 from weirline.errors import SourceValidationError
-from weirline.functions.csv_text import LATIN_1, UTF_8, decoded, file_text, header_names, split_records
+from weirline.functions.csv_text import UTF_8, decoded, file_text, header_names, split_records
 from weirline.scaling.execution import materialise
 from weirline.sources.filesystem import Folder
 
@@ -25,16 +30,22 @@ PIECE_BYTES = 8 << 20
 # The id under which the files of a folder form one archive.
 FOLDER_ARCHIVE = 0
 
-# A record with its line end, under the quoting rules of `csv_text`.
-_LINE = rb'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n'
-_HEADER = re.compile(rb"(?:\r?\n)*+" + _LINE)
-_WHOLE_LINES = re.compile(rb"(?:" + _LINE + rb")*+")
+# The quoting rules of `csv_text`, on bytes. `_LINE` and `_UNTIL_OPEN_QUOTE` stop at a quote that isn't closed.
+_REST_OF_QUOTE = rb'(?:[^"]++|"")*+"'
+_QUOTES = rb'(?<![^,\n])"' + _REST_OF_QUOTE + rb'|(?<=[^,\n])"'
+_CLOSING = re.compile(_REST_OF_QUOTE)
+_LINE = re.compile(rb'(?:[^"\n]++|' + _QUOTES + rb")*+\n")
+_UNTIL_OPEN_QUOTE = re.compile(rb'(?:[^"]++|' + _QUOTES + rb")*+")
+_RECORD = re.compile(rb'(?:[^"\r\n]++|' + _QUOTES + rb'|"|\r(?!\n))++')
 
-# No real record is this long; only a quote that is never closed makes one.
-_LONGEST_RECORD = 256 << 20
+_LINE_SEARCH_BYTES = 64 << 10
 
-_LISTING = pa.schema([("file_id", pa.int64()), ("folder", pa.utf8()), ("file_name", pa.utf8()), ("path", pa.utf8())])
-_SCAN = "struct<size_bytes: bigint, sha256: string, encoding: string, head: binary, cuts: array<bigint>>"
+_LISTING = pa.schema(
+    {"file_id": pa.int64(), "folder": pa.utf8(), "file_name": pa.utf8(), "path": pa.utf8(), "size_rank": pa.int32()}
+)
+_BLOCK = (
+    "struct<start: bigint, is_utf8: boolean, opens: boolean, closes: boolean, record_end: bigint, stays_open: boolean>"
+)
 
 
 def open_location(path: str) -> tuple[FileSystem, str]:
@@ -52,39 +63,80 @@ def _blocks(path: str, size: int) -> Iterator[bytes]:
             yield block
 
 
-def _is_utf8(decoder: codecs.IncrementalDecoder, block: bytes) -> bool:
+def _next_line(file: pa.NativeFile, start: int, limit: int) -> int:
+    """Where the first line from `start` on begins, or `limit` if none begins before that."""
+    for offset in range(start - 1, limit, _LINE_SEARCH_BYTES):
+        if (found := file.read_at(_LINE_SEARCH_BYTES, offset).find(b"\n")) >= 0:
+            return min(offset + found + 1, limit)
+    return limit
+
+
+def _is_utf8(content: bytes) -> bool:
     try:
-        decoder.decode(block, final=not block)
+        content.decode()
     except UnicodeDecodeError:
         return False
     return True
 
 
-def _scan_file(path: str, piece_bytes: int) -> dict:
-    """Hash a file, and find `cuts`: the offsets where its header and then each piece ends."""
-    digest, decoder, utf8 = hashlib.sha256(), codecs.getincrementaldecoder("utf-8")(), True
-    size, head, cuts, pending = 0, None, [], b""
-    for block in _blocks(path, piece_bytes):
-        digest.update(block)
-        utf8 = utf8 and _is_utf8(decoder, block)
-        size, pending = size + len(block), pending + block
-        if head is None and (found := _HEADER.match(unmarked := pending.removeprefix(codecs.BOM_UTF8))):
-            end = len(pending) - len(unmarked) + found.end()
-            head, pending, cuts = pending[:end], pending[end:], [end]
-        if head is not None and len(block) == piece_bytes:
-            pending = pending[_WHOLE_LINES.match(pending).end() :]
-            cuts.append(size - len(pending))
-        if len(pending) > _LONGEST_RECORD + piece_bytes:
-            raise ValueError(f"{path}: a quote after byte {size - len(pending)} is never closed")
+def _summarise_block(path: str, start: int, end: int, size: int) -> dict | None:
+    """What the lines that begin between two offsets do to the state of quoting. None if there is no such line.
+
+    If they begin at a record, `opens` tells whether they end inside a quoted field. If they begin inside one, `closes`
+    tells whether it ends, `record_end` where its record does (or 0), and `stays_open` whether they end inside any.
+    """
+    filesystem, inner = open_location(path)
+    with filesystem.open_input_file(inner) as file:
+        if start and (start := _next_line(file, start, end)) == end:
+            return None
+        lines = file.read_at(_next_line(file, end, size) - start, start)
+    if start == 0:
+        lines = lines.removeprefix(codecs.BOM_UTF8)
+
+    def ends_open(offset: int) -> bool:
+        return _UNTIL_OPEN_QUOTE.match(lines, offset).end() < len(lines)
+
+    closing = _CLOSING.match(lines)
+    record = closing and _LINE.match(lines, closing.end())
     return {
-        "size_bytes": size,
-        "sha256": digest.hexdigest(),
-        "encoding": UTF_8 if utf8 and _is_utf8(decoder, b"") else LATIN_1,
-        "head": pending if head is None else head,
-        "cuts": [*(cuts or [size]), size],
+        "start": start,
+        "is_utf8": _is_utf8(lines),
+        "opens": ends_open(0),
+        "closes": bool(closing),
+        "record_end": start + record.end() if record else 0,
+        "stays_open": not closing or ends_open(closing.end()),
     }
 
 
+def _record_starts(blocks: list[dict]) -> list[int]:
+    """An offset at which a record starts, for each of a file's ordered blocks that has one."""
+    starts, since_last_quote, is_open = [], [], False
+    for block in blocks:
+        if not is_open:
+            starts.append(block["start"])
+            is_open = block["opens"]
+        elif block["closes"]:
+            starts.extend([block["record_end"]] if block["record_end"] else [])
+            since_last_quote, is_open = [], block["stays_open"]
+        else:
+            since_last_quote.append(block["start"])
+    # A quote that is never closed is ordinary text, so each line after it is a record.
+    return starts + since_last_quote
+
+
+def _plan_pieces(path: str, size: int, blocks: list[dict]) -> dict:
+    """A file's `head`, which holds its header, and its `cuts`: the offsets where the header and then each piece ends."""
+    filesystem, inner = open_location(path)
+    cuts = [*_record_starts(blocks), size]
+    with filesystem.open_input_file(inner) as file:
+        for index, (start, end) in enumerate(pairwise(cuts)):
+            piece = file.read_at(end - start, start)
+            mark = codecs.BOM_UTF8 if start == 0 and piece.startswith(codecs.BOM_UTF8) else b""
+            if header := _RECORD.search(piece[len(mark) :]):
+                return {"head": mark + header[0], "cuts": [start + len(mark) + header.end(), *cuts[index + 1 :]]}
+    return {"head": b"", "cuts": [size, size]}
+
+
 def _hash_file(path: str) -> dict:
     digest, size = hashlib.sha256(), 0
     try:
@@ -113,33 +165,54 @@ def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
         filesystem, inner = open_location(base)
         if filesystem.get_file_info(inner).type != FileType.Directory:
             raise SourceValidationError(f"the folder {path} does not exist")
-        names = sorted(entry.base_name for entry in filesystem.get_file_info(FileSelector(inner)) if entry.is_file)
-        for name in names:
-            listed.append({"file_id": len(listed) + 1, "folder": role, "file_name": name, "path": f"{base}/{name}"})
+        sizes = {entry.base_name: entry.size for entry in filesystem.get_file_info(FileSelector(inner)) if entry.is_file}
+        for name, size in sorted(sizes.items()):
+            file = {"file_id": len(listed) + 1, "folder": role, "file_name": name, "path": f"{base}/{name}"}
+            listed.append(file | {"size": size})
+    for rank, file in enumerate(sorted(listed, key=lambda file: -file["size"])):
+        file["size_rank"] = rank
     files = spark.createDataFrame(pa.Table.from_pylist(listed, _LISTING))
     return files.withColumn("archive_id", F.lit(FOLDER_ARCHIVE).cast("long"))
 
 
-def _per_file(files: DataFrame, inspect, result_type: str) -> DataFrame:
-    """Add the fields of `inspect(path)` to each listed file."""
+def _for_each_row(inspect: Callable[..., dict | None], result_type: str) -> Callable[..., Column]:
+    """A column function that calls `inspect` with each row's values. A row stands for a whole file or block."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    @F.arrow_udf(result_type)
-    def inspected(paths: pa.Array) -> pa.Array:
-        return pa.array([inspect(path) for path in paths.to_pylist()])
+    def inspected(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(inspect, *(column.to_pylist() for column in columns)), arrow_type)
 
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    shared_out = files.repartitionById(tasks, F.col("file_id").cast("int"))
-    return materialise(shared_out.withColumn("found", inspected("path"))).select(*files.columns, "found.*")
+    return F.arrow_udf(inspected, result_type).asNondeterministic()
 
 
-def scan_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Fingerprint listed files now, before anything else reads them, and plan their pieces."""
-    return _per_file(files, lambda path: _scan_file(path, piece_bytes), _SCAN)
+def _tasks_for(files: DataFrame) -> int:
+    """Spark sees only a few bytes for each range of a file and would pack them into one task, so it is told how many."""
+    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    return max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // (16 * PIECE_BYTES))
 
 
 def hash_files(files: DataFrame) -> DataFrame:
-    """The `size_bytes` and `sha256` that listed files have now; both are null for a file that is gone."""
-    return _per_file(files.select("file_id", "path"), _hash_file, "struct<size_bytes: bigint, sha256: string>")
+    """Listed files with the `size_bytes` and `sha256` that they have now; both are null for a file that is gone."""
+    files = files.drop("size_bytes", "sha256")
+    by_size = files.repartitionById(files.sparkSession.sparkContext.defaultParallelism, F.col("size_rank"))
+    hashed = _for_each_row(_hash_file, "struct<size_bytes: bigint, sha256: string>")("path")
+    return materialise(by_size.withColumn("found", hashed)).select(*files.columns, "found.*")
+
+
+def scan_files(files: DataFrame, piece_bytes: int = PIECE_BYTES, rules: Rules = Rules()) -> DataFrame:
+    """Fingerprint listed files now, before anything else reads them, and plan their pieces."""
+    hashed, size = hash_files(files), F.col("size_bytes")
+    offsets = F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))).alias("offset")
+    ranges = hashed.where(size > 0).select("file_id", "path", size, offsets).repartition(_tasks_for(hashed), "file_id", "offset")
+    summary = _for_each_row(_summarise_block, _BLOCK)("path", "offset", F.least(F.col("offset") + piece_bytes, size), size)
+    blocks = ranges.withColumn("block", summary).groupBy("file_id").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+
+    summarised = hashed.join(blocks, "file_id", "left").withColumn("blocks", F.coalesce("blocks", F.array()))
+    is_utf8 = F.forall("blocks", lambda block: block["is_utf8"])
+    encoding = F.when(is_utf8, UTF_8).otherwise(rules.fallback_encoding)
+    plan = _for_each_row(_plan_pieces, "struct<head: binary, cuts: array<bigint>>")("path", size, "blocks")
+    planned = summarised.withColumns({"encoding": encoding, "plan": plan})
+    return materialise(planned.select(*hashed.columns, "encoding", "plan.*"))
 
 
 def hash_small_file(spark: SparkSession, path: str | None) -> dict | None:
@@ -151,20 +224,17 @@ def hash_small_file(spark: SparkSession, path: str | None) -> dict | None:
     return _hash_file(qualified) if filesystem.get_file_info(inner).is_file else None
 
 
-def with_header(scanned: DataFrame) -> DataFrame:
+def with_header(scanned: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add the names in each scanned file's `header`."""
-    return scanned.withColumn("header", header_names(file_text(F.col("head"), F.col("encoding"))))
+    return scanned.withColumn("header", header_names(file_text(F.col("head"), F.col("encoding"), rules.fallback_encoding)))
 
 
-def read_pieces(scanned: DataFrame) -> DataFrame:
+def read_pieces(scanned: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The pieces of scanned files. A piece's byte offset serves as its `records_before`."""
     count = F.size("cuts") - 1
     bounds = F.arrays_zip(F.slice("cuts", 1, count).alias("start"), F.slice("cuts", 2, count).alias("end"))
-    ranges = with_header(scanned).select("*", F.inline(bounds)).drop("head", "cuts")
-    # Spark sees only a few bytes per range and would pack them into one task, so the number of tasks is given.
-    total_bytes = scanned.agg(F.sum("size_bytes")).collect()[0][0] or 0
-    tasks = max(scanned.sparkSession.sparkContext.defaultParallelism, total_bytes // (16 * PIECE_BYTES))
+    ranges = with_header(scanned, rules).select("*", F.inline(bounds)).drop("head", "cuts")
     with_content = ranges.withColumn("content", F.lit(None).cast("binary")).schema
-    pieces = ranges.repartition(tasks, "file_id", "start").mapInArrow(_read_ranges, with_content)
-    records = split_records(decoded(F.col("content"), F.col("encoding")))
+    pieces = ranges.repartition(_tasks_for(scanned), "file_id", "start").mapInArrow(_read_ranges, with_content)
+    records = split_records(decoded(F.col("content"), F.col("encoding"), rules.fallback_encoding))
     return pieces.withColumns({"records": records, "records_before": F.col("start")}).drop("content", "start", "end")

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.config import Rules
-from weirline.errors import SchemaValidationError
+from weirline.errors import SchemaValidationError, SourceValidationError
 from weirline.scaling.execution import materialise
-
-# Rules become literals in the plan, which stops making sense long before this many entries.
-MAX_RULE_ENTRIES = 20_000
+from weirline.scaling.joins import MAX_LITERALS
+from weirline.sources.filesystem import Folder
 
 RULE_TABLES = {
     "rule_terms": ("rule_name", "term"),
@@ -31,6 +30,10 @@ _TERM_LISTS = {
 
 WORKBOOK_HEADINGS = {"List of Tests": "test_name", "Final Category": "category"}
 
+# The usual file names of a category workbook, in order of preference.
+WORKBOOK_NAMES = ("List of tests kept and categories", "categories", "test_categories")
+WORKBOOK_FORMATS = ("xlsx", "csv", "parquet")
+
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, multiLine=True, escape='"')
@@ -39,23 +42,41 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
 def _rule_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     schema = ", ".join(f"{column} string" for column in RULE_TABLES[name])
     rows = _read_csv(spark, path) if path.endswith(".csv") else spark.read.schema(schema).parquet(path)
-    return rows.select(F.lit(name), *RULE_TABLES[name])
-
-
-def read_rules(spark: SparkSession, paths: Mapping[str, str]) -> Rules:
-    """The default rules, with the lists replaced for which one of the `RULE_TABLES` is given as Parquet or CSV."""
-    parts = [_rule_table(spark, name, path) for name, path in paths.items()]
-    entries = reduce(DataFrame.union, parts).coalesce(1).take(MAX_RULE_ENTRIES + 1) if parts else []
-    if len(entries) > MAX_RULE_ENTRIES:
-        raise ValueError(f"the rule tables hold more than {MAX_RULE_ENTRIES} entries")
-    lists = {name: [] for name in paths}
-    for name, first, second in entries:
-        if first is not None and second is not None:
-            lists[name].append((first, second))
-    if "rule_terms" in lists:
-        terms = lists.pop("rule_terms")
+    return rows.select(*RULE_TABLES[name]).dropna()
+
+
+def read_rules(spark: SparkSession, paths: Mapping[str, str], **options) -> Rules:
+    """The default rules, with the lists replaced for which one of the `RULE_TABLES` is given as Parquet or CSV.
+
+    Short tables become literals in the plan. If they are long, the unit labels and the allow-list stay tables and
+    are joined, with the same results. `options` are further fields of `Rules`.
+    """
+    tables = {name: _rule_table(spark, name, path) for name, path in paths.items()}
+    named = [table.select(F.lit(name), "*") for name, table in tables.items()]
+    entries = reduce(DataFrame.union, named).coalesce(1).take(MAX_LITERALS + 1) if named else []
+    if len(entries) <= MAX_LITERALS:
+        lists = {name: [entry[1:] for entry in entries if entry[0] == name] for name in tables}
+    else:
+        lists = {name: materialise(table.distinct()) for name, table in tables.items()}
+    if (terms := lists.pop("rule_terms", None)) is not None:
+        terms = terms.collect() if isinstance(terms, DataFrame) else terms
         lists |= {field: [term for name, term in terms if name == rule] for rule, field in _TERM_LISTS.items()}
-    return Rules(**lists)
+    return Rules(**lists, **options)
+
+
+def find_workbook(spark: SparkSession, path: str | None, *folders: str) -> str | None:
+    """Where a project's category workbook is.
+
+    A relative `path` is looked for in the `folders` before the working directory. Without a path, the first file
+    there with one of the usual names is taken, and None is returned if there is none.
+    """
+    usual = [f"{name}.{form}" for name in WORKBOOK_NAMES for form in WORKBOOK_FORMATS]
+    names = usual if not path else [] if path.startswith("/") or ":/" in path else [path]
+    places = [f"{folder}/{name}" for folder in folders for name in names] + ([path] if path else [])
+    found = next((place for place in places if Folder(spark, place).exists()), None)
+    if path and not found:
+        raise SourceValidationError(f"the workbook {path} does not exist")
+    return found
 
 
 def read_workbook(spark: SparkSession, path: str | None) -> DataFrame | None:

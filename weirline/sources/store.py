@@ -8,7 +8,9 @@ see. So a run that stops at any point leaves the earlier version whole, and noth
 """
 
 import json
-from collections.abc import Iterable
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from threading import Lock
@@ -22,6 +24,22 @@ from weirline.sources.filesystem import Folder
 
 _WHOLE = ""
 
+# Appended folders are merged this many at a time, and so are the merged ones. After n appends a table
+# has at most seven folders for each power of eight in n, and a row has been rewritten as often.
+MERGE_FOLDERS = 8
+
+# Leaves of a table's rows only what still counts, such as the newest version of each.
+Reduce = Callable[[DataFrame], DataFrame]
+
+
+def _due_for_merging(paths: list[str]) -> tuple[int, int]:
+    """From where on the folders of a part are merged now that one was appended, and the level of the result."""
+    levels = [int(found[1]) if (found := re.search(r"\.merged-(\d+)/", path)) else 0 for path in paths]
+    start, level = len(paths) - 1, 0
+    while levels[:start].count(level) >= MERGE_FOLDERS - 1:
+        start, level = levels.index(level), level + 1
+    return start, level
+
 
 @dataclass
 class Version:
@@ -55,8 +73,12 @@ class View:
 
     def read(self, name: str, parts: Iterable | None = None) -> DataFrame:
         """A Parquet table, or only some of its parts."""
+        return self.read_folders(name, self.paths(name, parts))
+
+    def read_folders(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows in some of a table's `paths`."""
         schema = StructType.fromJson(self.version.tables[name]["schema"])
-        if paths := self.paths(name, parts):
+        if paths:
             return self.spark.read.schema(schema).parquet(*paths)
         return self.spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
 
@@ -82,7 +104,11 @@ class Run(View):
 
     def claim(self, name: str, schema: StructType) -> str:
         """Make a new folder the whole content of a table, and return its path for the caller to write to."""
-        self._register(name, schema, {_WHOLE: [f"{self._home}/{name}"]})
+        path = f"{self._home}/{name}"
+        if self.folder.exists(path):
+            # A run that is taken up again leaves alone what it had begun to write when it stopped.
+            path += f"-{uuid4().hex[:8]}"
+        self._register(name, schema, {_WHOLE: [path]})
         return self.paths(name)[0]
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -90,12 +116,37 @@ class Run(View):
         rows.write.parquet(self.claim(name, rows.schema), compression="zstd")
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table, and return just them as stored. Replacing a table with its own rows compacts it."""
-        earlier = self._parts(name).get(_WHOLE, [])
-        added = self.replace(name, rows)
-        self._register(name, rows.schema, {_WHOLE: earlier + self._parts(name)[_WHOLE]})
-        return added
+    def _extend(self, name: str, schema: StructType, written: dict[str, list[str]], reduce: Reduce | None) -> DataFrame:
+        """Add newly written folders to a table's parts, merge those that are due, and return the new rows."""
+        parts = dict(self._parts(name))
+        for key, paths in written.items():
+            held = parts[key] = parts.get(key, []) + paths
+            start, level = _due_for_merging(held)
+            if level:
+                merged = f"{self._home}/{name}.merged-{level}/{key or 'rows'}"
+                rows = self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{path}" for path in held[start:]))
+                (reduce(rows) if reduce else rows).write.parquet(f"{self.folder.path}/{merged}", compression="zstd")
+                held[start:] = [merged]
+        self._register(name, schema, parts)
+        return self.read_folders(name, [f"{self.folder.path}/{path}" for paths in written.values() for path in paths])
+
+    def append(self, name: str, rows: DataFrame, reduce: Reduce | None = None) -> DataFrame:
+        """Add `rows` to a table, and return just them as stored. `reduce` is applied whenever folders are merged."""
+        rows.write.parquet(f"{self.folder.path}/{self._home}/{name}", compression="zstd")
+        return self._extend(name, rows.schema, {_WHOLE: [f"{self._home}/{name}"]}, reduce)
+
+    def _write_parts(self, name: str, rows: DataFrame, part: Column, carried: DataFrame | None) -> dict[str, list[str]]:
+        home = f"{self._home}/{name}"
+        divided = rows.withColumn("part", part).hint("rebalance", "part")
+        if carried is not None:
+            divided = divided.unionByName(carried.withColumn("part", part))
+        divided.write.partitionBy("part").parquet(f"{self.folder.path}/{home}", compression="zstd")
+        entries = (entry for entry in self.folder.names(home) if entry.startswith("part="))
+        return {entry.removeprefix("part="): [f"{home}/{entry}"] for entry in entries}
+
+    def append_parts(self, name: str, rows: DataFrame, part: Column) -> DataFrame:
+        """Like `append`, for a table that is divided by `part`, an integer or a date."""
+        return self._extend(name, rows.schema, self._write_parts(name, rows, part, None), None)
 
     def replace_parts(
         self, name: str, rows: DataFrame, part: Column, replaced: Iterable = (), carried: DataFrame | None = None
@@ -105,13 +156,7 @@ class Run(View):
         Parts listed in `replaced` go even if no row falls into them. The files of other parts aren't touched.
         `carried` are further rows that come straight from the stored parts, and so need no shuffle to be divided.
         """
-        home = f"{self._home}/{name}"
-        divided = rows.withColumn("part", part).hint("rebalance", "part")
-        if carried is not None:
-            divided = divided.unionByName(carried.withColumn("part", part))
-        divided.write.partitionBy("part").parquet(f"{self.folder.path}/{home}", compression="zstd")
-        entries = (entry for entry in self.folder.names(home) if entry.startswith("part="))
-        written = {entry.removeprefix("part="): [f"{home}/{entry}"] for entry in entries}
+        written = self._write_parts(name, rows, part, carried)
         gone = set(map(str, replaced))
         kept = {key: paths for key, paths in self._parts(name).items() if key not in gone}
         self._register(name, rows.schema, kept | written)
@@ -164,14 +209,18 @@ class Store:
     def begin(self, from_scratch: bool = False) -> Run:
         """Start the next version, from the published tables or from none."""
         current = self.published().version
-        run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+        run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}-v{current.number + 1}"
         inherited = () if from_scratch else (current.tables, current.info)
         return Run(self.spark, self.folder, Version(current.number + 1, run_id, *inherited))
 
     def unfinished_runs(self) -> list[str]:
         """The ids of runs that were stopped or refused, oldest first. Their work is kept for inspection."""
-        committed = {self._load(f"versions/{name}").run_id for name in self.folder.names("versions")}
-        return [run_id for run_id in self.folder.names("runs") if run_id not in committed]
+        latest = self._latest_number()
+        aims = {run_id: int(run_id.rpartition("-v")[2]) for run_id in self.folder.names("runs") if "-v" in run_id}
+        # A version that only one run aimed at is that run's, so only the contested ones need reading.
+        contested = (number for number, runs in Counter(aims.values()).items() if runs > 1 and number <= latest)
+        winners = {number: self._load(f"versions/{number}.json").run_id for number in contested}
+        return [run_id for run_id, number in aims.items() if number > latest or winners.get(number, run_id) != run_id]
 
     def reopen(self, run_id: str) -> Run | None:
         """A fully staged run that can still be committed, or None."""

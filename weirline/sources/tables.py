@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.config import Rules
+from weirline.scaling.execution import estimated_bytes
 from weirline.sources.filesystem import Folder
 from weirline.sources.layouts import API, LEGACY, Layout
 from weirline.sources.settings_files import RULE_TABLES, read_rules
@@ -39,7 +40,8 @@ class Tables:
 
     def _spread(self, name: str, key: str, schema: str | None = None) -> DataFrame:
         """Read a table, and share it out by a unique key if it is so small that most cores would stay idle."""
-        rows, size = self._read(name, schema), self.folder.size(f"{name}.parquet")
+        rows = self._read(name, schema)
+        size = estimated_bytes(rows)
         splits = size // _SMALLEST_SPLIT + 1
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
         return rows.repartition(tasks, key) if tasks >= 2 * splits else rows

@@ -1,6 +1,6 @@
 """Cleaning API downloads as they arrive, so that each source record is taken exactly once.
 
-The state store remembers three numbers per record id. It is filled by an ordinary aggregation, so copies are
+The state store counts the kept copies of each record id. It is filled by an ordinary aggregation, so copies are
 combined before the shuffle and a batch costs the same however long the history is. The minimum test count needs
 the whole archive and isn't applied.
 """
@@ -32,22 +32,24 @@ _QUARANTINED = (
 )
 
 
-def _rows_and_claims(raw: DataFrame, rules: Rules, settings: Settings, columns: Sequence[str]) -> DataFrame:
-    """A batch's screened rows, followed by a claim on the `row_id` of each record's first kept copy."""
+def _rows_and_counts(raw: DataFrame, rules: Rules, settings: Settings, columns: Sequence[str]) -> DataFrame:
+    """A batch's screened rows, followed by the `copies_so_far` of each record that it has a kept copy of."""
     screened = screen(adapt_api(raw, rules), rules, replace(settings, min_test_count=0))
-    kept = keep(screened, is_publishable()).select("record_id", "row_id", F.current_timestamp().alias("batch_time"))
-    seen = kept.groupBy("record_id").agg(
-        F.min("row_id").alias("row_id"), (F.min("batch_time") == F.max("batch_time")).alias("is_claim")
-    )
+    counts = keep(screened, is_publishable()).groupBy("record_id").agg(F.count("*").alias("copies_so_far"))
     rejection = F.coalesce("drop_reason", F.when(~is_filled(F.col("record_id")), "blank_record_id"))
-    rows = screened.select(*dict.fromkeys(["row_id", *columns]), rejection.alias("rejection"))
-    return rows.unionByName(seen.where("is_claim").drop("record_id"), allowMissingColumns=True)
+    rows = screened.select(*dict.fromkeys(["row_id", "record_id", *columns]), rejection.alias("rejection"))
+    return rows.unionByName(counts, allowMissingColumns=True)
 
 
 def _with_outcome(batch: DataFrame) -> DataFrame:
-    """The rows of a batch, each 'published', a 'duplicate', or rejected for a named reason."""
-    claims = batch.where("is_claim").select("row_id", "is_claim")
-    rows = batch.where(F.isnull("is_claim")).drop("is_claim").join(claims, "row_id", "left")
+    """The rows of a batch, each 'published', a 'duplicate', or rejected for a named reason.
+
+    A record is new if all its kept copies so far are in this batch. Its first copy here then has the claim.
+    """
+    is_new = F.count("row_id") == F.max("copies_so_far")
+    records = batch.where(F.isnull("rejection")).groupBy("record_id")
+    claims = records.agg(F.min("row_id").alias("row_id"), is_new.alias("is_claim")).where("is_claim").drop("record_id")
+    rows = batch.where(F.isnull("copies_so_far")).join(claims, "row_id", "left")
     kept = F.when(F.col("is_claim"), "published").otherwise("duplicate")
     return rows.withColumn("outcome", F.coalesce("rejection", kept))
 
@@ -60,7 +62,7 @@ def on_new_records(
     raw: DataFrame, rules: Rules, settings: Settings, apply: Callable[[DataFrame, Run], None]
 ) -> StreamJob:
     """A job that hands `apply` the clean records that each batch brings for the first time."""
-    changes = _rows_and_claims(raw, rules, settings, [*_VALUES, "point_region"])
+    changes = _rows_and_counts(raw, rules, settings, [*_VALUES, "point_region"])
     return StreamJob(changes, lambda batch, run: apply(_new_records(batch), run))
 
 
@@ -78,7 +80,7 @@ def clean_downloads(
             lambda: run.append("quarantine", rejected),
         )
 
-    return StreamJob(_rows_and_claims(raw, rules, settings, [*_VALUES, *_QUARANTINED]), append)
+    return StreamJob(_rows_and_counts(raw, rules, settings, [*_VALUES, *_QUARANTINED]), append)
 
 
 def audit_downloads(raw: DataFrame, rules: Rules = Rules(), settings: Settings = Settings()) -> StreamJob:
@@ -89,4 +91,4 @@ def audit_downloads(raw: DataFrame, rules: Rules = Rules(), settings: Settings =
         counts = run.with_stored("outcomes", rows).groupBy("source_file", "outcome")
         run.replace("outcomes", counts.agg(F.sum("row_count").alias("row_count")))
 
-    return StreamJob(_rows_and_claims(raw, rules, settings, ["source_file"]), update)
+    return StreamJob(_rows_and_counts(raw, rules, settings, ["source_file"]), update)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from weirline.config import Rules
 from weirline.operators.adapters import adapt_api
 from weirline.operators.identity import identified, with_payload_digest
+from weirline.scaling.execution import materialise
 from weirline.scaling.groups import top_per_key
+from weirline.scaling.joins import prefilter
 from weirline.sources.store import Run
 from weirline.streaming.runner import StreamJob
 
@@ -29,21 +31,23 @@ def _first_contradictions(versions: DataFrame) -> DataFrame:
 
 
 def _append_alerts(batch: DataFrame, run: Run) -> None:
-    alerts = _first_contradictions(batch)
-    if "alerts" in run:
-        alerts = alerts.join(run.read("alerts"), "record_id", "anti")
+    alerts, key = materialise(_first_contradictions(batch)), F.xxhash64("record_id")
+    if "alerts" in run and not alerts.isEmpty():
+        alerts = alerts.join(prefilter(run.read("alerts"), key, alerts.select(key)), "record_id", "anti")
     run.append("alerts", alerts)
 
 
 def watch_conflicts(feeds: Sequence[DataFrame], rules: Rules = Rules()) -> StreamJob:
     """Append to the table `alerts`, once per record, when a row's payload differs from the record's first row.
 
-    The state store holds each record's first version, as a digest, and hands it to every batch in which
-    the record comes up again. Within a batch, rows of an earlier feed count as having arrived first.
+    Rows are in the order of their feeds, and then of `row_id`. The state store holds each record's first version, as a
+    digest, and hands it to every batch in which the record comes up again. It also holds the versions with the least
+    and the greatest digest, so a contradiction shows even if it arrives with a smaller `row_id` than what it contradicts.
     """
     raw = reduce(DataFrame.unionByName, (feed.withColumn("feed", F.lit(index)) for index, feed in enumerate(feeds)))
-    arrival = (F.current_timestamp().alias("batch_time"), "feed", "row_id")
-    version = F.struct(*arrival, "payload_digest", "source_file", "raw_result")
+    version = F.struct("feed", "row_id", "payload_digest", "source_file", "raw_result")
     versions = with_payload_digest(identified(adapt_api(raw, rules))).select("record_id", version.alias("version"))
-    baselines = versions.groupBy("record_id").agg(F.min("version").alias("version"))
-    return StreamJob(versions.union(baselines), _append_alerts)
+    by_digest = F.struct("version.payload_digest", "version")
+    remembered = F.array(F.min("version"), F.min(by_digest)["version"], F.max(by_digest)["version"])
+    known = versions.groupBy("record_id").agg(F.array_distinct(remembered).alias("versions"))
+    return StreamJob(versions.union(known.select("record_id", F.explode("versions"))), _append_alerts)

@@ -1,16 +1,25 @@
 """Reading arrivals as a stream, and applying each micro-batch to a `Store` exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.scaling.execution import staged
+from weirline.scaling.execution import checkpoint_scope, staged
 from weirline.sources.store import Run, Store
 from weirline.sources.tables import API_SCHEMA, FILE_SCHEMA
 
+# State is kept for every record ever seen, so it lives on disk, and a batch uploads only what it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_downloads(spark: SparkSession, path: str, **options) -> DataFrame:
     """Raw API rows from the Parquet files that land in a folder. `row_id` must be unique within the stream."""
@@ -23,15 +32,19 @@ def read_deliveries(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Change the setting just long enough for a starting stream to take its copy of the session."""
-    name = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(name)
-    spark.conf.set(name, count or usual)
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings just long enough for a starting stream to take its copy of the session."""
+    usual = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, usual)
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -51,7 +64,7 @@ class StreamJob:
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             # Even a skipped batch is computed, exactly once, because that is what saves the stream's state.
-            with staged(batch, store.spark) as rows:
+            with staged(batch, store.spark) as rows, checkpoint_scope(store.spark):
                 run = store.begin()
                 if batch_id > run.info.get("batch_id", -1):
                     self.apply(rows, run)
@@ -60,5 +73,6 @@ class StreamJob:
 
         writer = self.changes.writeStream.outputMode("update").foreachBatch(commit_batch)
         checkpointed = writer.option("checkpointLocation", f"{store.folder.path}/stream")
-        with _shuffle_partitions(self.changes.sparkSession, state_partitions):
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with _changed_settings(self.changes.sparkSession, STATE_SETTINGS | partitions):
             return checkpointed.trigger(**(trigger or {"availableNow": True})).start()

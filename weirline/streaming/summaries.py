@@ -1,10 +1,9 @@
 """Tables that are kept current from the stream of new clean records.
 
-Each is stored in parts, by month or by a hash of its key. A batch is reduced first,
-and then merged with only those parts that it falls into.
+A batch is reduced first. The monthly statistics then rewrite only the months that it falls into. The other tables,
+whose keys come up in any batch, just append it; their readers combine what has not been merged yet.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -15,21 +14,16 @@ from weirline.analysis.selection import SERIES, is_plausible, sample_day
 from weirline.config import Rules, Settings
 from weirline.functions.building import all_present
 from weirline.functions.text import empty_as_null
-from weirline.plans.incremental import distinct_parts, hash_bucket
+from weirline.plans.incremental import distinct_parts
 from weirline.scaling.execution import keep, materialise
 from weirline.scaling.groups import first_per_key
-from weirline.sources.store import Run
+from weirline.sources.store import Run, View
 from weirline.streaming.cleaning import on_new_records
 from weirline.streaming.runner import StreamJob
 
 MONTH_KEY = ("month_start", "point_region", "test_name", "unit")
 
 
-def _merge(run: Run, name: str, changes: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]) -> None:
-    changes = materialise(changes)
-    run.replace_parts(name, combine(run.with_stored(name, changes, distinct_parts(changes, part))), part)
-
-
 def _add_up_months(figures: DataFrame) -> DataFrame:
     return figures.groupBy(*MONTH_KEY).agg(
         *(F.sum(name).alias(name) for name in ("row_count", "qualified_rows", "flagged_rows")),
@@ -53,7 +47,8 @@ def monthly_statistics(raw: DataFrame, rules: Rules = Rules(), settings: Setting
                 **{name: F.col("result_value") for name in ("mean_value", "min_value", "max_value")},
             }
         )
-        _merge(run, "monthly_statistics", _add_up_months(singles), F.col("month_start"), _add_up_months)
+        changes, name, month = materialise(_add_up_months(singles)), "monthly_statistics", F.col("month_start")
+        run.replace_parts(name, _add_up_months(run.with_stored(name, changes, distinct_parts(changes, month))), month)
 
     return on_new_records(raw, rules, settings, update)
 
@@ -62,15 +57,18 @@ def _latest(readings: DataFrame) -> DataFrame:
     return first_per_key(readings, SERIES, [F.desc("sampled_at"), F.desc("record_id")])
 
 
-def latest_readings(
-    raw: DataFrame, rules: Rules = Rules(), settings: Settings = Settings(), buckets: int = 8
-) -> StreamJob:
-    """Keep the table `latest_readings`: the most recently sampled plausible result of every series."""
+def read_latest_readings(view: View) -> DataFrame:
+    """The current reading of every series, from what `latest_readings` has stored."""
+    return _latest(view.read("readings"))
+
+
+def latest_readings(raw: DataFrame, rules: Rules = Rules(), settings: Settings = Settings()) -> StreamJob:
+    """Keep the most recently sampled plausible result of every series, for `read_latest_readings`."""
 
     def upsert(records: DataFrame, run: Run) -> None:
         readings = keep(records, is_plausible() & all_present(*SERIES))
         readings = readings.select(*SERIES, "record_id", "sampled_at", "result_value", "qualifier")
-        _merge(run, "latest_readings", _latest(readings), hash_bucket(run, buckets, "point_code"), _latest)
+        run.append("readings", _latest(readings), _latest)
 
     return on_new_records(raw, rules, settings, upsert)
 
@@ -96,10 +94,15 @@ def join_episodes(spans: DataFrame, gap: timedelta) -> DataFrame:
     return numbered.groupBy("point_code", "episode").agg(*_span_figures()).drop("episode")
 
 
+def read_episodes(view: View) -> DataFrame:
+    """The current episodes, from what `plausibility_alerts` has stored."""
+    return join_episodes(view.read("spans"), timedelta(days=view.info["gap_days"]))
+
+
 def plausibility_alerts(
-    raw: DataFrame, rules: Rules = Rules(), settings: Settings = Settings(), gap_days: int = 14, buckets: int = 8
+    raw: DataFrame, rules: Rules = Rules(), settings: Settings = Settings(), gap_days: int = 14
 ) -> StreamJob:
-    """Keep the table `episodes`: runs of implausible results at a point, each less than `gap_days` after the last.
+    """Keep for `read_episodes` the runs of implausible results at a point, each less than `gap_days` after the last.
 
     A late record may extend an episode or join two. Records are first reduced to one span per day,
     so the calendar bounds what a point's window holds.
@@ -114,6 +117,7 @@ def plausibility_alerts(
             {"first_at": moment, "last_at": moment, "flagged_rows": F.lit(1), "tests": F.array("test_name")}
         )
         days = flagged.groupBy("point_code", sample_day().alias("day")).agg(*_span_figures()).drop("day")
-        _merge(run, "episodes", days, hash_bucket(run, buckets, "point_code"), combine)
+        run.append("spans", days, combine)
+        run.info["gap_days"] = gap_days
 
     return on_new_records(raw, rules, settings, update)
