@@ -46,7 +46,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     labelled = nodes.withColumn("component", F.col(node))
     for step in count():
-        proper = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        proper = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
         edges, measured = materialise_measured(proper.distinct(), edges=F.count("*"))
         if not measured["edges"]:
             return labelled

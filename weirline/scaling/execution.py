@@ -16,7 +16,7 @@ from weirline.sources.filesystem import Folder
 
 _setup = Lock()
 
-# The checkpoint folders that have been written inside the innermost open `checkpoint_scope`.
+# The folders that have been written inside the innermost open `checkpoint_scope`.
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
@@ -42,6 +42,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A `fresh_folder`, with its scheme, that lives as long as a checkpoint would that was written now."""
+    path = Folder(spark, fresh_folder(spark, label)).path
+    if (written := _written.get()) is not None:
+        written.append(path)
+    return path
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner assumes. For a plain scan it is that of the files."""
     return int(str(rows._jdf.logicalPlan().stats().sizeInBytes()))
