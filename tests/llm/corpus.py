@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Extra columns that are named like the operators' working and result columns, in awkward types too.
-CLASHING = ("doc", "size", "shard", "row", "score", "suspect", "_in0", "_range", "_salt", "runs", "spans", "Kept", "a.b")
+CLASHING = (
+    "doc", "size", "shard", "row", "score", "suspect", "_in0", "_range", "_salt", "runs", "spans", "Kept", "a.b"
+)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -39,7 +41,10 @@ def odd_rows() -> list[tuple]:
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
     """Rows of (doc_id, text) or (doc_id, text, source), with the `CLASHING` columns beside them."""
-    table = spark.createDataFrame(spark.sparkContext.parallelize([(*row, "web")[:3] for row in rows], partitions), "doc_id long, text string, source string")
+    table = spark.createDataFrame(
+        spark.sparkContext.parallelize([(*row, "web")[:3] for row in rows], partitions),
+        "doc_id long, text string, source string",
+    )
     return table.select("*", *(F.create_map(F.lit("own"), F.lit(name)).alias(name) for name in CLASHING))
 
 

@@ -14,7 +14,9 @@ from weirline.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate
 from weirline.llm.fingerprint_exchange import with_suspicion
 
 SPACED = ["a b", "a\tb", "a \r\n b", "a  b", " a b", "a b\n", "a b ", "a\u00a0b", "A b", " "]
-ROWS = [(index, prose(index % 250 if index % 3 else 0, 8)) for index in range(300)] + list(enumerate(SPACED, 500)) + odd_rows()
+ROWS = [
+    (index, prose(index % 250 if index % 3 else 0, 8)) for index in range(300)
+] + list(enumerate(SPACED, 500)) + odd_rows()
 
 
 def groups() -> dict[str, list]:
@@ -36,7 +38,9 @@ def test_random_fingerprints_take_little_more_than_their_entropy():
 
 
 def test_all_repeated_rows_and_few_others_are_suspects(spark):
-    rows = spark.range(20_000, numPartitions=5).withColumn("value", F.when(F.col("id") % 100 == 0, F.col("id") % 5000).otherwise(F.col("id")))
+    rows = spark.range(20_000, numPartitions=5).withColumn(
+        "value", F.when(F.col("id") % 100 == 0, F.col("id") % 5000).otherwise(F.col("id"))
+    )
     suspects = {row.id for row in with_suspicion(rows, F.col("value")).where("suspect").collect()}
     assert suspects >= set(range(0, 20_000, 100)) and len(suspects) < 200 + 60
 
@@ -48,7 +52,9 @@ def test_groups_match_a_dictionary_of_texts(spark, spare_bits):
         for text, ids in groups().items()
         for place, doc_id in enumerate(ids)
     ]
-    assert Counter(map(tuple, exact_duplicate_groups(documents(spark, ROWS), spare_bits).collect())) == Counter(expected)
+    assert Counter(
+        map(tuple, exact_duplicate_groups(documents(spark, ROWS), spare_bits).collect())
+    ) == Counter(expected)
 
 
 def test_one_unchanged_row_of_each_group_stays(spark):

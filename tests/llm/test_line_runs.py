@@ -40,7 +40,10 @@ def test_a_full_suffix_array_has_the_order_and_common_prefixes_of_sorted_suffixe
 def test_deletions_match_a_list_of_all_runs(spark, min_chars):
     generator = random.Random(min_chars)
     lines = ["a", "a", "a", "b", "b", "cc", "é😀é", "a long line", "", " "]
-    texts = ["\n".join(generator.choice([*lines, f"own {generator.random()}"]) for _ in range(index % 30)) for index in range(120)]
+    texts = [
+        "\n".join(generator.choice([*lines, f"own {generator.random()}"]) for _ in range(index % 30))
+        for index in range(120)
+    ]
     result = remove_repeated_lines(documents(spark, list(enumerate(texts))), min_chars)
     assert_rows(result.select("doc_id", "text"), enumerate(by_listing_every_run(texts, min_chars)))
 

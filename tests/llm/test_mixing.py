@@ -16,7 +16,11 @@ def reshared(sizes: dict, weights: dict, scale: float, repeats: float) -> dict:
     targets = {}
     while open_sources := [source for source in sizes if source not in targets]:
         rate = (scale * sum(sizes.values()) - sum(targets.values())) / sum(map(weights.get, open_sources))
-        full = {source: repeats * sizes[source] for source in open_sources if rate * weights[source] > repeats * sizes[source]}
+        full = {
+            source: repeats * sizes[source]
+            for source in open_sources
+            if rate * weights[source] > repeats * sizes[source]
+        }
         targets |= full or {source: rate * weights[source] for source in open_sources}
     return targets
 
@@ -59,11 +63,15 @@ def test_a_trimmed_mix_of_odd_rows_meets_every_target_to_the_word(spark, either_
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
     targets = reshared(sizes, {"Zines": 3, "books": 1, "web": 2, "éss": 3, None: 1}, 1.5, 2)
-    mix = mix_sources(documents(spark, rows), repeating_weights([3, 1, 2]), 1.5, trim=True, block_words=64, shard_words=20_000)
+    mix = mix_sources(
+        documents(spark, rows), repeating_weights([3, 1, 2]), 1.5, trim=True, block_words=64, shard_words=20_000
+    )
     assert_extras_survive(mix.copies, "shard")
     accounts, copies = {row.number: row for row in mix.accounts.collect()}, mix.copies.collect()
 
-    assert Counter((row.doc_id, row.size) for row in accounts.values()) == Counter((row[0], len(words_of(row[1]))) for row in rows)
+    assert Counter(
+        (row.doc_id, row.size) for row in accounts.values()
+    ) == Counter((row[0], len(words_of(row[1]))) for row in rows)
     assert {row.source: row.target for row in accounts.values()} == pytest.approx(targets)
     by_source, by_row, by_shard = Counter(), Counter(), defaultdict(list)
     for copy in copies:
@@ -78,7 +86,9 @@ def test_a_trimmed_mix_of_odd_rows_meets_every_target_to_the_word(spark, either_
 
 def test_a_mix_of_whole_documents_does_not_depend_on_the_partitioning(spark):
     def mixed(rows, partitions):
-        mix = mix_sources(documents(spark, rows, partitions), {"web": 1, None: 3}, 0.4, block_words=64, shard_words=2000)
+        mix = mix_sources(
+            documents(spark, rows, partitions), {"web": 1, None: 3}, 0.4, block_words=64, shard_words=2000
+        )
         return sorted(mix.copies.select("shard", "position", "doc_id", "text", "source", "words").collect())
 
     copies = mixed(ROWS, 1)

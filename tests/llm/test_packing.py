@@ -16,7 +16,27 @@ from weirline.llm.packing import assemble_sequences, pack_documents, retrieval_o
 from weirline.llm.queries import standard_tokenizer
 from weirline.llm.tokenizing import TOKEN, Encoder
 
-PARTS = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\x85", "the", "Ö", "ß×", "é", "Ж", "'s", "'", ".", ",", "7", "<|endoftext|>", "😀"]
+PARTS = [
+    " ",
+    " ",
+    "\n",
+    "\t",
+    "\u00a0",
+    "\u2003",
+    "\x85",
+    "the",
+    "Ö",
+    "ß×",
+    "é",
+    "Ж",
+    "'s",
+    "'",
+    ".",
+    ",",
+    "7",
+    "<|endoftext|>",
+    "😀",
+]
 
 
 def index_of(texts: list[str]) -> bm25.Index:
@@ -63,7 +83,9 @@ def test_a_seed_takes_its_best_unused_neighbours_and_not_its_own_copy():
 def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark, either_route):
     rows = [(index, prose(index, index * 13 % 200)) for index in range(150)] + [(500, prose(0, 99))] * 90 + odd_rows()
     pieces = pack_documents(documents(spark, rows), standard_tokenizer(), window=128, shard_bytes=30_000).collect()
-    tokenizer, expected, found, sequences = Tokenizer.from_file(standard_tokenizer()), Counter(), Counter(), defaultdict(int)
+    tokenizer, expected, found, sequences = Tokenizer.from_file(
+        standard_tokenizer()
+    ), Counter(), Counter(), defaultdict(int)
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         expected.update((doc_id, len(ids), *token) for token in enumerate(ids))
@@ -79,7 +101,9 @@ def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark, either_route):
 
 def test_sequences_keep_to_one_topic_and_are_padded(spark):
     rows = [(index, prose(index, 15, 25, prefix="wxyz"[index % 4])) for index in range(200)]
-    sequences = assemble_sequences(pack_documents(documents(spark, rows), standard_tokenizer(), window=200), 200).collect()
+    sequences = assemble_sequences(
+        pack_documents(documents(spark, rows), standard_tokenizer(), window=200), 200
+    ).collect()
     assert sum(len({doc_id % 4 for doc_id in row.doc_ids}) > 1 for row in sequences) <= 3 < len(sequences) / 5
     assert {len(row.token_ids) for row in sequences} == {800}
 

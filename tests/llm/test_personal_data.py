@@ -40,8 +40,28 @@ def marked(spark, texts, **options) -> list[list[tuple]]:
 
 def test_validated_spans_match_the_plain_patterns(spark):
     parts = [
-        "ann@example.org", "a@b.c", "_x@y.z", "@", ".", "-", " ", " ", "\n", "+", "😀", "é", "word", "7", "0001", "192.0.2.1",
-        "256.1.1.1", "99999999999.1.1.1", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-0199", "+378282246310005",
+        "ann@example.org",
+        "a@b.c",
+        "_x@y.z",
+        "@",
+        ".",
+        "-",
+        " ",
+        " ",
+        "\n",
+        "+",
+        "😀",
+        "é",
+        "word",
+        "7",
+        "0001",
+        "192.0.2.1",
+        "256.1.1.1",
+        "99999999999.1.1.1",
+        "4111 1111 1111 1111",
+        "4111111111111112",
+        "+1 (555) 010-0199",
+        "+378282246310005",
     ]
     generator = random.Random(1)
     rows = [(index, "".join(generator.choices(parts, k=index % 25))) for index in range(600)] + odd_rows()

@@ -49,7 +49,9 @@ def test_unlabelled_documents_are_told_apart_and_odd_rows_are_scored(spark):
     result = score_quality(docs, train_quality_model(docs, spark.createDataFrame(labels, LABELS), max_examples=300))
     assert_extras_survive(result, "score")
     scored = result.select("doc_id", "text", "score", "predicted").collect()
-    assert len(scored) == len(rows) and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
+    assert len(scored) == len(rows) and all(
+        0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored
+    )
     assert np.mean([row.predicted == (row.doc_id % 6 > 1) for row in scored if row.doc_id in range(400, 600)]) > 0.97
     assert len({row.score for row in scored if not (row.text or "").strip()}) == 1
 

@@ -26,7 +26,9 @@ def test_the_digest_covers_the_validated_spans(spark, small_dir):
     texts = dict(open_tables(small_dir).sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall())
     for row in queries.personal_data_spans(spark, small_dir).collect():
         spans = plain_spans(texts.pop(row.doc_id))
-        assert row.base_sha256 == hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
+        assert row.base_sha256 == hashlib.sha256(
+            ",".join(":".join(map(str, span)) for span in spans).encode()
+        ).hexdigest()
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
     assert not texts
 

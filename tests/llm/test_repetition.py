@@ -16,11 +16,19 @@ def in_repeated_windows(words: list[str], width: int) -> set[int]:
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "b\n", "é# ", "\t", "a"]), max_size=40).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(["a ", "a ", "b\n", "é# ", "\t", "a"]), max_size=40).map("".join),
+        min_size=1,
+        max_size=4,
+    )
+)
 def test_the_suffix_array_finds_what_sliding_windows_find(texts):
     for text, found in zip(texts, measure_repetition(pa.array(texts), min_repeat=4).to_pylist(), strict=True):
         words = words_of(text)
-        assert (found["n_words"], found["word_chars"], found["n_symbols"]) == (len(words), len("".join(words)), text.count("#"))
+        assert (
+            found["n_words"], found["word_chars"], found["n_symbols"]
+        ) == (len(words), len("".join(words)), text.count("#"))
         assert found["n_repeat_words"] == len(in_repeated_windows(words, 3))
         assert found["longest_repeat"] == sum(bool(in_repeated_windows(words, width)) for width in range(1, len(words)))
         spanned = [place for span in found["repeated_spans"] for place in range(span["start"], span["end"])]
@@ -31,14 +39,28 @@ def test_each_limit_rejects_on_its_own(spark):
     def with_repeat(repeated: int, others: int) -> str:
         return f"{prose('a', repeated)} {prose('b', others)} {prose('a', repeated)}"
 
-    rows = [(1, prose(1, 50)), (2, prose(1, 49)), (3, with_repeat(20, 60)), (4, with_repeat(25, 50)), (5, with_repeat(26, 48))]
+    rows = [
+        (1, prose(1, 50)),
+        (2, prose(1, 49)),
+        (3, with_repeat(20, 60)),
+        (4, with_repeat(25, 50)),
+        (5, with_repeat(26, 48)),
+    ]
     rows += [(6, with_repeat(251, 2008)), (7, "echo " * 100_000)]
     judged = apply_repetition_rules(documents(spark, rows))
     assert_rows(
         judged.select("doc_id", "base_failed", "covered_fraction", "longest_repeat", "kept").where("doc_id > 2"),
-        [(3, False, 0.4, 20, True), (4, False, 0.5, 25, False), (5, True, 0.52, 26, False), (6, False, 0.2, 251, False), (7, True, 1.0, 99_999, False)],
+        [
+            (3, False, 0.4, 20, True),
+            (4, False, 0.5, 25, False),
+            (5, True, 0.52, 26, False),
+            (6, False, 0.2, 251, False),
+            (7, True, 1.0, 99_999, False),
+        ],
+    )
+    assert_rows(
+        judged.select("doc_id", "base_failed", "kept").where("doc_id <= 2"), [(1, False, True), (2, True, False)]
     )
-    assert_rows(judged.select("doc_id", "base_failed", "kept").where("doc_id <= 2"), [(1, False, True), (2, True, False)])
 
 
 def test_odd_rows_are_each_measured(spark):

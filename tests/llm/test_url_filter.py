@@ -39,8 +39,12 @@ def test_the_longest_rule_wins_and_odd_urls_have_no_parts(spark, model):
 
 
 def test_the_model_judges_addresses_that_it_has_not_seen(spark, model):
-    unwanted = ["vegas-casino", "pokerbets", "adult-clips", "pills-cheap", "popup-tracker", "xxx-cams", "lottery-jackpot"]
-    ordinary = ["river-museum", "kitchen-recipes", "town-library", "biology-journal", "railway-history", "knitting", "zoo"]
+    unwanted = [
+        "vegas-casino", "pokerbets", "adult-clips", "pills-cheap", "popup-tracker", "xxx-cams", "lottery-jackpot"
+    ]
+    ordinary = [
+        "river-museum", "kitchen-recipes", "town-library", "biology-journal", "railway-history", "knitting", "zoo"
+    ]
     urls = {f"http://www.{name}.example.org/en/5": name in unwanted for name in unwanted + ordinary}
     judged = judge_urls(pages(spark, urls), model)
     assert {row.url: row.verdict == "block" for row in judged.collect()} == urls
@@ -63,5 +67,8 @@ def test_training_approaches_the_optimum_that_newtons_method_finds(spark):
 
 def test_without_examples_nothing_is_blocked(spark):
     untrained = train_url_model(spark.createDataFrame([], LABELLED), steps=1)
-    assert_rows(judge_urls(pages(spark, ["http://casino.org/"]), untrained).select("block_probability", "verdict"), [(0.5, "allow")])
+    assert_rows(
+        judge_urls(pages(spark, ["http://casino.org/"]), untrained).select("block_probability", "verdict"),
+        [(0.5, "allow")],
+    )
     assert judge_urls(pages(spark, []), untrained, URL_RULES).collect() == []

@@ -50,12 +50,12 @@ class Carried:
         return F.xxhash64(F.to_json(F.array(self["text"].isNull().cast("string"), *others)))
 
     def showing(self, *names: str) -> DataFrame:
-        """The rows with copies of some columns under their own names, for an operator whose results mustn't replace any."""
+        """The rows with named copies of some columns, for an operator whose results mustn't replace the caller's."""
         return self.rows.withColumns({name: self[name] for name in names})
 
     def restore(self, rows: DataFrame, **results: Column | str) -> DataFrame:
         """The caller's columns of `rows` under their own names. `results` replace their namesakes or follow."""
-        added = {name: (F.col(value) if isinstance(value, str) else value).alias(name) for name, value in results.items()}
+        added = {name: (F.col(new) if isinstance(new, str) else new).alias(name) for name, new in results.items()}
         columns = []
         for own, name in zip(self.private, self._names):
             if name.lower() not in results:

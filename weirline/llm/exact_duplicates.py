@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weirline.llm.columns import SPACE, Carried, first_of_each
 from weirline.llm.fingerprint_exchange import SPARE_BITS, with_suspicion
-from weirline.scaling.execution import materialise, staged
+from weirline.scaling.execution import checkpoint_scope, staged
 from weirline.scaling.joins import salted_join
 
 
@@ -18,30 +18,33 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(text, rf"{SPACE}(?:{SPACE}+|(?<! ))", " ")
 
 
+def _verified(screened: DataFrame) -> DataFrame:
+    """Give each stored `row` its group's `winner` and `group_size`. Only suspects still have their `text`."""
+    suspects = screened.where(F.isnotnull("text"))
+    groups = suspects.groupBy("text").agg(F.min("row").alias("winner"), F.count("*").alias("group_size"))
+    alone = {"winner": F.col("row"), "group_size": F.lit(1).cast("long")}
+    unique = screened.where(F.isnull("text")).withColumns(alone)
+    return salted_join(suspects, groups, ["text"], "inner").unionByName(unique)
+
+
 def exact_duplicate_groups(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
     """For every row: `doc_id`, the `keep_id` and `group_size` of its text, `kept`, and the normalised `text_sha256`.
 
     Exactly one row of each group is kept, also among repeated rows: one with the smallest id, where null is last.
     A null text equals an empty one. Other columns are ignored.
     """
-    carried = Carried(docs)
-    rows = with_suspicion(carried.rows.withColumn("text", normalised(carried.text)), F.col("text"), spare_bits)
-    screened = rows.select(
-        F.struct(carried.doc_id.isNull(), carried.doc_id.alias("doc_id"), F.monotonically_increasing_id()).alias("row"),
-        F.sha2("text", 256).alias("text_sha256"),
-        F.when(F.col("suspect"), F.col("text")).alias("text"),
-    )
-    with staged(screened) as stored:
-        suspects = stored.where(F.isnotnull("text"))
-        groups = suspects.groupBy("text").agg(F.min("row").alias("winner"), F.count("*").alias("group_size"))
-        unique = stored.where(F.isnull("text")).withColumns({"winner": F.col("row"), "group_size": F.lit(1).cast("long")})
-        verdicts = salted_join(suspects, groups, ["text"], "inner").unionByName(unique)
-        kept = (F.col("row") == F.col("winner")).alias("kept")
-        return materialise(verdicts.select("row.doc_id", F.col("winner.doc_id").alias("keep_id"), "group_size", kept, "text_sha256"))
+    carried, text = Carried(docs), F.col("text")
+    row = F.struct(carried.doc_id.isNull(), carried.doc_id.alias("doc_id"), F.monotonically_increasing_id())
+    screened = row.alias("row"), F.sha2(text, 256).alias("text_sha256"), F.when(F.col("suspect"), text).alias("text")
+    keep_id, kept = F.col("winner.doc_id").alias("keep_id"), (F.col("row") == F.col("winner")).alias("kept")
+    with checkpoint_scope(docs.sparkSession) as retain:
+        rows = with_suspicion(carried.rows.withColumn("text", normalised(carried.text)), text, spare_bits)
+        with staged(rows.select(*screened)) as stored:
+            return retain(_verified(stored).select("row.doc_id", keep_id, "group_size", kept, "text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
-    """One unchanged row of each group of `exact_duplicate_groups`, with the smallest id. Ties go by a hash of the row."""
+    """The rows that `exact_duplicate_groups` keeps, unchanged. Ties go by a hash of the row."""
     carried = Carried(docs)
     rows = with_suspicion(carried.rows, normalised(carried.text), spare_bits)
     verified = first_of_each(rows.where("suspect"), normalised(carried.text), carried.key, carried.tiebreak)

@@ -8,7 +8,6 @@ again, its answers tell it which rows are certainly unique. The others are suspe
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm import golomb
-from weirline.scaling.execution import fresh_folder, staged
-from weirline.sources.filesystem import Folder
+from weirline.scaling.execution import scratch_folder, staged
+from weirline.sources.folders import open_location
 
 # With this many bits beyond those of the row count, about one unique row in a thousand becomes a suspect.
 SPARE_BITS = 10
@@ -56,15 +55,15 @@ def _answer(messages: pa.Table) -> pa.Table:
 
 def _cleared(folder: str, sender: int) -> np.ndarray:
     """The sorted fingerprints of a sender that occur once in the whole table, after a -1 that matches none."""
-    store, path = pyarrow.fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
+    store, path = open_location(folder)
     inbox = pyarrow.fs.FileSelector(f"{path}/sender={sender}", allow_not_found=True)
     unique = [np.array([-1])]
     for file in store.get_file_info(inbox):
         if file.extension == "parquet":
             with pyarrow.parquet.ParquetFile(file.path, filesystem=store) as answers:
                 for answer in answers.read(use_threads=False).to_pylist():
-                    sent = golomb.decode(answer["fingerprints"])
-                    unique.append(sent[np.unpackbits(np.frombuffer(answer["repeated"], np.uint8), count=len(sent)) == 0])
+                    sent, bitmap = golomb.decode(answer["fingerprints"]), np.frombuffer(answer["repeated"], np.uint8)
+                    unique.append(sent[np.unpackbits(bitmap, count=len(sent)) == 0])
     return np.sort(np.concatenate(unique))
 
 
@@ -88,7 +87,7 @@ def _is_suspect(folder: str) -> Column:
 def with_suspicion(rows: DataFrame, value: Column, spare_bits: int = SPARE_BITS) -> DataFrame:
     """Add `suspect`, which is true for every row whose `value` repeats, and for few others. No row is shuffled.
 
-    The answers, some three bytes a row, stay in the shared folder, where tasks read them through PyArrow. A row is
+    The answers, some three bytes a row, go to the shared folder, where tasks read them through PyArrow. A row is
     cleared only by an answer about its own fingerprint. If it comes in another partition when it is read again, it
     merely becomes a suspect.
     """
@@ -98,7 +97,7 @@ def with_suspicion(rows: DataFrame, value: Column, spare_bits: int = SPARE_BITS)
     fingerprint = F.shiftrightunsigned(F.xxhash64(value), 64 - bits)
     tagged = rows.withColumns({"_sender": F.spark_partition_id(), "_fingerprint": fingerprint})
 
-    folder = Folder(spark, fresh_folder(spark, "answers")).path
+    folder = scratch_folder(spark, "answers")
     with staged(_send(tagged, (1 << bits) // owners + 1)) as messages:
         bitmaps = messages.groupBy("owner").applyInArrow(_answer, "sender int, owner int, repeated binary")
         messages.join(bitmaps, ["sender", "owner"]).repartition("sender").write.partitionBy("sender").parquet(folder)

@@ -60,8 +60,8 @@ def _children(items: int, shards: int, seed: int) -> Column:
         return quotient(shard.cast("decimal(18, 0)") * items, shards)
 
     def draw_colour(urn: Column, share: Column) -> Column:
-        others = urn["items"] - share["count"]
-        drawn = hypergeometric(share["count"], others, urn["draws"], F.xxhash64(F.lit(seed), low, high, share["colour"]))
+        others, own_seed = urn["items"] - share["count"], F.xxhash64(F.lit(seed), low, high, share["colour"])
+        drawn = hypergeometric(share["count"], others, urn["draws"], own_seed)
         return let(drawn, lambda count: urn_of(others, urn["draws"] - count, F.array_append(urn["drawn"], count)))
 
     def urn_of(remaining: Column, draws: Column, drawn: Column) -> Column:

@@ -13,7 +13,7 @@ _LINE_ID = ("id_high", "id_low")
 
 def _lines(rows: DataFrame, text: Column) -> DataFrame:
     """The lines that aren't blank, by a 128-bit id. `at` counts only these, and `line` all lines of the document."""
-    numbered = F.transform(F.split(text, "\n"), lambda content, line: F.struct(line.alias("line"), content.alias("text")))
+    numbered = F.transform(F.split(text, "\n"), lambda part, line: F.struct(line.alias("line"), part.alias("text")))
     written = F.filter(numbered, lambda entry: entry["text"].rlike(NOT_SPACE))
     content = F.col("entry.text")
     ids = (F.xxhash64(F.lit(seed), content).alias(name) for seed, name in enumerate(_LINE_ID))
@@ -25,7 +25,7 @@ def _repeated_lines(lines: DataFrame, min_chars: int) -> DataFrame:
     """The lines that occur more than once. The others can't be part of a repeat, and are left as gaps.
 
     `needed` is the number of lines from here that it takes to reach `min_chars`. If a gap comes sooner, it is one more
-    than there are. Any line of a long enough run lies in a part of it that is long enough and no longer than some `needed`.
+    than there are. So a long enough run is covered by long enough parts that don't exceed the greatest `needed`.
     """
     repeated = lines.groupBy(*_LINE_ID).count().where(F.col("count") > 1).select(*_LINE_ID)
     symbols = with_rank(lines, repeated, "rank0").drop(*_LINE_ID).distinct()

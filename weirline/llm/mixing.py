@@ -47,18 +47,18 @@ def with_targets(sources: DataFrame, scale: float, max_repeats: float) -> DataFr
     def spent(amount: Column) -> Column:
         return F.coalesce(F.sum(amount).over(earlier), F.lit(0.0))
 
-    rate = F.try_divide(F.sum(size).over(everything) * scale - spent(limit), F.sum(weight).over(everything) - spent(weight))
-    rated = sources.withColumn("rate", rate)
+    words_left = F.sum(size).over(everything) * scale - spent(limit)
+    rated = sources.withColumn("rate", F.try_divide(words_left, F.sum(weight).over(everything) - spent(weight)))
     return rated.withColumn("target", F.least(limit, F.max("rate").over(everything) * weight)).drop("rate")
 
 
 def _planned_sources(outline: DataFrame, weights: Column, scale: float, max_repeats: float, block: int) -> DataFrame:
     sources = outline.groupBy("colour", "source").agg(F.sum("size").alias("source_size"))
-    sources = with_targets(sources.withColumn("weight", F.greatest(weights.cast("double"), F.lit(0.0))), scale, max_repeats)
+    weighted = sources.withColumn("weight", F.greatest(weights.cast("double"), F.lit(0.0)))
     wanted = F.round("target").cast("long")
     start = F.sum("source_size").over(Window.orderBy("colour")) - F.col("source_size")
     plan = {"source_start": start, "wanted": wanted, "quota": quotient(wanted + block - 1, block)}
-    return sources.withColumns(plan).drop("source", "weight")
+    return with_targets(weighted, scale, max_repeats).withColumns(plan).drop("source", "weight")
 
 
 def _taken_copies(rows: DataFrame, block_words: int, trim: bool) -> DataFrame:
@@ -81,7 +81,8 @@ def _with_shard(copies: DataFrame, sources: LookupTable, shards: int, seed: int)
 
     first, last = F.col("first"), F.col("first") + F.col("count") - 1
     ranges = sources.join_to(split_quotas(sources.rows, shards, seed), ["colour"], "inner")
-    cells = ranges.select("colour", "shard", "first", "count", F.explode(F.sequence(cell(first), cell(last))).alias("cell"))
+    touched = F.explode(F.sequence(cell(first), cell(last))).alias("cell")
+    cells = ranges.select("colour", "shard", "first", "count", touched)
     drawn = permuted(F.col("block"), F.col("quota"), F.xxhash64(F.lit(seed), "colour"))
     copies = copies.withColumn("draw", F.explode(F.array(drawn))).withColumn("cell", cell(F.col("draw")))
     return lookup(copies, cells, ["colour", "cell"], "inner").where(F.col("draw").between(first, last))
@@ -128,7 +129,8 @@ def mix_sources(
     shards = max(1, math.ceil((sources.rows.agg(F.sum("wanted")).first()[0] or 0) / shard_words))
     sums = PrefixSums(rows, ["colour", "lot", "doc"], "size", outline)
 
-    copies = _with_shard(_taken_copies(sources.join_to(sums.rows, ["colour"]), block_words, trim), sources, shards, seed)
+    taken = _taken_copies(sources.join_to(sums.rows, ["colour"]), block_words, trim)
+    copies = _with_shard(taken, sources, shards, seed)
     in_shard = "turn", "rows_before", "epoch"
     copies = copies.withColumn("turn", F.xxhash64(F.lit(seed), "rows_before", "epoch"))
     copies = copies.repartition("shard").sortWithinPartitions("shard", *in_shard)

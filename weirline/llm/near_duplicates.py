@@ -29,8 +29,10 @@ _STANDARD_ERRORS = 4.5
 
 @dataclass(frozen=True)
 class Likeness:
-    """When two texts are linked, and how candidates are found. By default, a pair at the threshold is missed about
-    once in 15,000 times, and a closer one far less often."""
+    """When two texts are linked, and how candidates are found.
+
+    By default, a pair right at the threshold is missed about once in 15,000 times, and a closer one far less often.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -62,7 +64,8 @@ def _signature(text: Column, likeness: Likeness) -> Column:
         distinct = texts.dictionary_encode()
         parts = slices([pa.record_batch({"text": distinct.dictionary})])
         bags = (bag for part in parts for bag in shingle_bags(part["text"], likeness.shingle_words))
-        return pa.array([signature(bag, likeness.registers).tobytes() for bag in bags], pa.binary()).take(distinct.indices)
+        signatures = pa.array([signature(bag, likeness.registers).tobytes() for bag in bags], pa.binary())
+        return signatures.take(distinct.indices)
 
     return sign(text)
 
@@ -110,7 +113,7 @@ def _private_odds(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles, weights = zip(*shingle_bags(batch["text"], likeness.shingle_words))
-            owners = batch.select(["node", "component"]).take(np.repeat(np.arange(len(weights)), list(map(len, weights))))
+            owners = batch.drop_columns("text").take(np.repeat(np.arange(len(weights)), list(map(len, weights))))
             owners = owners.append_column("shingle", pa.array(np.concatenate(shingles).view(np.int64)))
             yield owners.append_column("weight", pa.array(np.concatenate(weights)))
 
@@ -154,23 +157,24 @@ def _promising_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for band, is_one_tile, held in zip(batch["band"].to_pylist(), batch["one_tile"].to_pylist(), batch["members"]):
-                for node, partners in _promising_in_tiles(band, held.values, is_one_tile, likeness):
+            for band, is_one_tile, held in zip(*batch.columns):
+                for node, partners in _promising_in_tiles(band.as_py(), held.values, is_one_tile.as_py(), likeness):
                     if len(partners):
                         yield pa.record_batch({"a": np.full(len(partners), node), "b": partners})
 
     tiles = F.ceil(F.col("texts") / likeness.tile_texts)
     placed = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
-    meetings = met.groupBy("bucket", "band", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    held = meetings.agg(F.collect_list(F.struct("node", "component", "tile", "odds", "signature")).alias("members"))
-    return held.select("band", (F.col("low") == F.col("high")).alias("one_tile"), "members").mapInArrow(search, "a long, b long")
+    low, high = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
+    held = F.collect_list(F.struct("node", "component", "tile", "odds", "signature")).alias("held")
+    meetings = met.groupBy("bucket", "band", low, high).agg(held)
+    return meetings.select("band", F.col("low") == F.col("high"), "held").mapInArrow(search, "a long, b long")
 
 
 def _components(nodes: DataFrame, members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The `component` of each `node` that shares a bucket."""
     followers = members.where(F.col("node") != F.col("leader"))
-    links = _verified(followers.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), texts, likeness)
+    links = _verified(followers.select("leader", "node").toDF("a", "b").distinct(), texts, likeness)
     labels = materialise(with_component(texts.select("node"), "node", links))
 
     unsettled = _unsettled(materialise(followers.drop("leader").join(labels, "node")))
@@ -197,7 +201,8 @@ def _classes(carried: Carried, likeness: Likeness) -> DataFrame:
     members = _shared_buckets(nodes, likeness)
 
     wanted = materialise(nodes.join(members.select("node").distinct(), "node").select("node", "digest"))
-    likely = prefilter(carried.rows.select(digest, carried.text.alias("text")), F.xxhash64("digest"), wanted.select(F.xxhash64("digest")))
+    short = F.xxhash64("digest")
+    likely = prefilter(carried.rows.select(digest, carried.text.alias("text")), short, wanted.select(short))
     with staged(likely.dropDuplicates(["digest"]).join(wanted, "digest").select("node", "text")) as texts:
         labels = _components(nodes, members, texts, likeness)
         labelled = nodes.drop("signature").join(labels, "node", "left")

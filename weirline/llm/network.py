@@ -15,7 +15,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class Network(NamedTuple):
-    """Standardised inputs, one hidden layer of rectified units, and one output whose logit is divided by a temperature."""
+    """Standardised inputs, one hidden layer of rectified units, and one output with its temperature."""
 
     centre: np.ndarray
     spread: np.ndarray
@@ -62,7 +62,9 @@ def _gradients(layers: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray)
     ]
 
 
-def train_network(features: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 3000, seed: int = 0) -> Network:
+def train_network(
+    features: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 3000, seed: int = 0
+) -> Network:
     """Fit the layers by Adam on four in five rows, and the temperature on the rest. Labels lie between 0 and 1.
 
     Without any rows, the network answers one half.
@@ -79,7 +81,8 @@ def train_network(features: np.ndarray, labels: np.ndarray, hidden: int = 32, st
     for step in range(1, steps + 1):
         batch = random.integers(len(wanted), size=_BATCH)
         rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for layer, mean, square, gradient in zip(layers, means, squares, _gradients(layers, inputs[batch], wanted[batch])):
+        gradients = _gradients(layers, inputs[batch], wanted[batch])
+        for layer, mean, square, gradient in zip(layers, means, squares, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             layer -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -20,7 +20,7 @@ from weirline.llm.columns import Carried, quotient
 from weirline.llm.prefix_sums import PrefixSums
 from weirline.llm.tallies import BLOCK_SCHEMA, add_up, as_blocks
 from weirline.llm.tokenizing import TOKEN, Encoder
-from weirline.scaling.execution import materialise, staged
+from weirline.scaling.execution import materialise, materialise_measured, staged
 from weirline.scaling.joins import LookupTable
 
 # What a document counts for beside its text, which bounds the number of documents in a shard.
@@ -52,6 +52,31 @@ def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield side_by_side(profiles.slice(0, 0), as_blocks(frequencies))
 
 
+def _outlined(rows: DataFrame) -> tuple[DataFrame, bm25.Statistics]:
+    """From one pass over the texts: a stored outline with a row for each `doc`, and the corpus's BM25 statistics."""
+    sized = rows.select("doc", (F.octet_length("text").cast("long") + _DOCUMENT_BYTES).alias("size"), "text")
+    schema = f"doc long, size long, terms long, topic long, subtopic long, {BLOCK_SCHEMA}"
+    topics = (F.min(name).alias(name) for name in ("topic", "subtopic"))
+    amounts = (F.sum(name).alias(name) for name in ("size", "terms"))
+    with staged(sized.mapInArrow(_profile, schema)) as profiled:
+        frequencies = add_up(profiled.where(F.isnotnull("block")), bm25.TERM_BUCKETS)
+        docs = profiled.where(F.isnotnull("doc")).groupBy("doc").agg(*topics, *amounts, F.count("*").alias("rows"))
+        outline, totals = materialise_measured(docs, documents=F.sum("rows"), terms=F.sum("terms"))
+    return outline, bm25.Statistics.of(frequencies, totals["documents"] or 0, totals["terms"] or 0)
+
+
+def _with_shard(rows: DataFrame, outline: DataFrame, shard_bytes: int) -> DataFrame:
+    placed = PrefixSums(outline, ["topic", "subtopic", "doc"], "size", outline).rows
+    first = quotient(F.col("amount_before"), shard_bytes).alias("first_shard")
+    shards = F.least(F.ceil(F.col("size") / shard_bytes), "rows").alias("shards")
+    routes = LookupTable(placed.select("doc", first, shards))
+    if routes.rows.where(F.col("shards") > 1).isEmpty():
+        return routes.join_to(rows, ["doc"], hot={}).withColumnRenamed("first_shard", "shard")
+    # A row is repeated often enough to fill several shards. Its copies take turns, which only hold once stored.
+    rows = materialise(rows.withColumn("turn", F.xxhash64(F.monotonically_increasing_id())))
+    return routes.join_to(rows, ["doc"]).withColumn("shard", F.col("first_shard") + F.pmod("turn", "shards"))
+
+
 def retrieval_order(index: bm25.Index, lengths: list[int], copies: np.ndarray, window: int) -> list[int]:
     """The order in which the indexed texts fill windows. Each has its `lengths` in tokens and is used `copies` times.
 
@@ -76,13 +101,16 @@ def retrieval_order(index: bm25.Index, lengths: list[int], copies: np.ndarray, w
     return order
 
 
-def _pack_shard(shard: pa.Table, encoder: Encoder, statistics: bm25.Statistics, window: int, separator: int) -> pa.Table:
+def _pack_shard(
+    shard: pa.Table, encoder: Encoder, statistics: bm25.Statistics, window: int, separator: int
+) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     texts = shard["text"].combine_chunks().dictionary_encode()
     text_of_row = texts.indices.to_numpy()
     ids, bounds = encoder.encode(texts.dictionary)
     lengths = np.diff(bounds) + 1
-    order = retrieval_order(bm25.Index(texts.dictionary, statistics), lengths.tolist(), np.bincount(text_of_row), window)
+    index = bm25.Index(texts.dictionary, statistics)
+    order = retrieval_order(index, lengths.tolist(), np.bincount(text_of_row), window)
 
     rows = np.empty(len(order), np.int64)
     rows[np.argsort(order, kind="stable")] = np.argsort(text_of_row, kind="stable")
@@ -126,27 +154,10 @@ def pack_documents(
     context, carried = docs.sparkSession.sparkContext, Carried(docs)
     tokenizer = context.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     # `doc` only routes a row to its shard, so it does no harm if two documents share one.
-    rows = carried.rows.select(F.xxhash64(carried.key).alias("doc"), carried.doc_id.alias("doc_id"), carried.text.alias("text"))
-
-    sized = rows.select("doc", (F.octet_length("text").cast("long") + _DOCUMENT_BYTES).alias("size"), "text")
-    schema = f"doc long, size long, terms long, topic long, subtopic long, {BLOCK_SCHEMA}"
-    with staged(sized.mapInArrow(_profile, schema)) as profiled:
-        profiles = profiled.where(F.isnotnull("doc"))
-        frequencies = add_up(profiled.where(F.isnotnull("block")), bm25.TERM_BUCKETS)
-        documents, terms = profiles.agg(F.count("*"), F.sum("terms")).first()
-        topics = (F.min(name).alias(name) for name in ("topic", "subtopic"))
-        outline = materialise(profiles.groupBy("doc").agg(*topics, F.sum("size").alias("size"), F.count("*").alias("rows")))
-    statistics = context.broadcast(tuple(bm25.Statistics.of(frequencies, documents, terms or 0)))
-
-    placed = PrefixSums(outline, ["topic", "subtopic", "doc"], "size", outline).rows
-    first, shards = quotient(F.col("amount_before"), shard_bytes), F.least(F.ceil(F.col("size") / shard_bytes), "rows")
-    routes = LookupTable(placed.select("doc", first.alias("first_shard"), shards.alias("shards")))
-    if routes.rows.where(F.col("shards") > 1).isEmpty():
-        rows = rows.withColumn("turn", F.lit(0))
-    else:
-        # A row is repeated often enough to fill several shards. Its copies take turns, which only hold once stored.
-        rows = materialise(rows.withColumn("turn", F.xxhash64(F.monotonically_increasing_id())))
-    routed = routes.join_to(rows, ["doc"]).withColumn("shard", F.col("first_shard") + F.pmod("turn", "shards"))
+    doc = F.xxhash64(carried.key).alias("doc")
+    rows = carried.rows.select(doc, carried.doc_id.alias("doc_id"), carried.text.alias("text"))
+    outline, corpus_statistics = _outlined(rows)
+    statistics = context.broadcast(tuple(corpus_statistics))
 
     def pack(shard: pa.Table) -> pa.Table:
         # A worker process loads a broadcast once, so the words that it has encoded serve its later tasks too.
@@ -155,7 +166,8 @@ def pack_documents(
             held["encoder"] = Encoder(held["definition"])
         return _pack_shard(shard, held["encoder"], bm25.Statistics(*statistics.value), window, separator)
 
-    return routed.select("shard", "doc_id", "text").groupBy("shard").applyInArrow(pack, _PIECE_SCHEMA)
+    routed = _with_shard(rows, outline, shard_bytes).select("shard", "doc_id", "text")
+    return routed.groupBy("shard").applyInArrow(pack, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, padding: int = 0) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.llm.columns import Carried, let
-from weirline.scaling.execution import materialise
+from weirline.scaling.execution import checkpoint_scope, materialise
 from weirline.scaling.joins import hot_keys, lookup, prefilter, salted_join
 
 DISCOVERED = "identifier"
@@ -173,6 +173,16 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, min_support: int, min_score:
     return known
 
 
+def _spans_of_documents(mentions: DataFrame, known: DataFrame) -> DataFrame:
+    def named(span: Column) -> Column:
+        kind = F.lit([own.name for own in _KINDS])[span["kind"]]
+        return F.struct(kind.alias("kind"), *(span[field].alias(field) for field in ("start", "end", "confidence")))
+
+    ordered = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "confidence")))
+    confirmed = salted_join(mentions.drop("patterns"), known, ["instance"], "inner")
+    return confirmed.groupBy("doc").agg(F.transform(ordered, named).alias("spans"))
+
+
 def find_personal_data(
     docs: DataFrame, seeds: Sequence[str] = (), min_support: int = 3, min_score: float = 0.6, rounds: int = 5
 ) -> DataFrame:
@@ -188,16 +198,10 @@ def find_personal_data(
     """
     carried = Carried(docs)
     rows = carried.rows.withColumn("doc", carried.key)
-    mentions = materialise(_mentions(rows, carried.text))
     is_seed = (F.col("kind") != _CANDIDATE) | F.col("instance").isin([seed.lower() for seed in seeds])
-    edges = _graph(rows, carried.text, mentions, min_support, min_score)
-    known = _bootstrap(edges, mentions.where(is_seed).select("instance").distinct(), min_support, min_score, rounds)
-
-    def named(span: Column) -> Column:
-        kind = F.lit([own.name for own in _KINDS])[span["kind"]]
-        return F.struct(kind.alias("kind"), *(span[field].alias(field) for field in ("start", "end", "confidence")))
-
-    ordered = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "confidence")))
-    confirmed = salted_join(mentions.drop("patterns"), known, ["instance"], "inner")
-    spans = confirmed.groupBy("doc").agg(F.transform(ordered, named).alias("spans"))
+    with checkpoint_scope(docs.sparkSession) as retain:
+        mentions = materialise(_mentions(rows, carried.text))
+        edges = _graph(rows, carried.text, mentions, min_support, min_score)
+        known = _bootstrap(edges, mentions.where(is_seed).select("instance").distinct(), min_support, min_score, rounds)
+        spans = retain(_spans_of_documents(mentions, known))
     return carried.restore(lookup(rows, spans, ["doc"]), spans=F.coalesce("spans", F.array()))

@@ -50,10 +50,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     vectors = docs.sparkSession.sparkContext.broadcast(table)
 
     usable = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double")).dropna()
-    known = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).join(texts.select("doc_id").distinct(), "doc_id")
+    averaged = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    known = averaged.join(texts.select("doc_id").distinct(), "doc_id")
     by_lot = F.xxhash64(F.lit(seed), "doc_id"), "doc_id"
     chosen = texts.join(F.broadcast(materialise(known.orderBy(*by_lot).limit(max_examples))), "doc_id")
-    pooled = chosen.select("doc_id", "label", _from_pooled(F.col("text"), vectors, _as_bytes, "binary").alias("features"))
+    pooled = chosen.withColumn("features", _from_pooled(F.col("text"), vectors, _as_bytes, "binary")).drop("text")
     # An id can have many texts, so the bound is applied to them once more.
     examples = pooled.distinct().orderBy(*by_lot, "features").limit(max_examples).collect()
 

@@ -60,8 +60,10 @@ def pooled_width(vectors: np.ndarray) -> int:
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """For each text, the mean and the standard deviation of its words' vectors, and the log of how many were pooled
-    and of how many of those differ. A text without words gets zeros."""
+    """For each text, the mean and standard deviation of its words' vectors, and the log of their number and variety.
+
+    A text without words gets zeros.
+    """
     words = split_words(texts, _CLASSES)
     rows = _rows_of(words.spelling_hashes(), len(vectors))[words.ids]
     pooled = np.zeros((len(texts), pooled_width(vectors)), np.float32)

@@ -88,7 +88,8 @@ def _spans(covered: np.ndarray, words: Words) -> pa.Array:
     origins = words.bounds + np.arange(len(words.bounds))
     firsts = np.searchsorted(edges[:, 0], origins)
     starts, ends = edges.T - np.repeat(origins[:-1], np.diff(firsts))
-    return pa.ListArray.from_arrays(firsts.astype(np.int32), pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return pa.ListArray.from_arrays(firsts.astype(np.int32), spans)
 
 
 def measure_repetition(texts: pa.Array, min_repeat: int) -> pa.StructArray:
@@ -105,7 +106,8 @@ def measure_repetition(texts: pa.Array, min_repeat: int) -> pa.StructArray:
     characters = pc.utf8_length(words.spellings.view(pa.large_string())).to_numpy()
     symbols = pc.count_substring_regex(words.spellings, _SYMBOLS).to_numpy()
     sums = map(per_text, (characters[words.ids], symbols[words.ids], _covered(repeats, _WINDOW_WORDS), covered))
-    return pa.StructArray.from_arrays([words.counts, *sums, longest, _spans(covered, words)], [*_MEASURES, "repeated_spans"])
+    measures = [words.counts, *sums, longest, _spans(covered, words)]
+    return pa.StructArray.from_arrays(measures, [*_MEASURES, "repeated_spans"])
 
 
 def _measured(text: Column, min_repeat: int) -> Column:

@@ -49,23 +49,23 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _allows_cuts(settings: dict) -> bool:
-    """Whether this is plain byte-level BPE, with no added token that a cut could break or shift."""
-    splitter = settings.get("pre_tokenizer") or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+def _is_fragile(added_token: dict) -> bool:
+    """Whether a cut could break an added token or change what it takes in, or a plain word could hide it."""
+    content = added_token["content"]
+    is_cut = _safe_cuts(np.frombuffer(f"a{content}a".encode(), np.uint8))[2:-2].any()
+    return is_cut or content.strip().isalpha() or any(map(added_token.get, ("lstrip", "rstrip", "single_word")))
 
-    def is_fragile(token: dict) -> bool:
-        content = token["content"].encode()
-        is_cut = _safe_cuts(np.frombuffer(b"a" + content + b"a", np.uint8))[2:-2].any()
-        return is_cut or content.strip().decode().isalpha() or token["lstrip"] or token["rstrip"] or token["single_word"]
 
-    model = settings["model"]
+def _allows_cuts(settings: dict) -> bool:
+    """Whether a tokenizer's settings are those of plain byte-level BPE."""
+    splitter, model, divider = settings.get("pre_tokenizer") or {}, settings["model"], _spelt(_DIVIDER)
     variants = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
-    if not is_plain or settings.get("normalizer") or model.get("type") != "BPE" or any(map(model.get, variants)):
-        return False
-    divider = _spelt(_DIVIDER)
-    has_divider = [token for token in model["vocab"] if divider in token] == [divider]
-    return has_divider and not any(map(is_fragile, settings["added_tokens"]))
+    return (
+        (splitter.get("type"), splitter.get("use_regex", True), model.get("type")) == ("ByteLevel", True, "BPE")
+        and not (splitter["add_prefix_space"] or settings.get("normalizer") or any(map(model.get, variants)))
+        and [token for token in model["vocab"] if divider in token] == [divider]
+        and not any(map(_is_fragile, settings["added_tokens"]))
+    )
 
 
 class Encoder:
@@ -93,7 +93,8 @@ class Encoder:
         return cut(ids[~is_divider].view(np.uint8), bounds * TOKEN.itemsize).to_numpy(zero_copy_only=False).tolist()
 
     def _encode_whole(self, chunk: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids, TOKEN).tobytes()
+        encoding = self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN).tobytes()
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, chunks))

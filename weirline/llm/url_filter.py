@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.building import first_match
 from weirline.llm.columns import Carried, array_literal, let
-from weirline.scaling.execution import materialise
+from weirline.scaling.execution import checkpoint_scope, materialise
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -102,28 +102,31 @@ def train_url_model(
     model gives every URL one half.
     """
     usable = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
-    examples = usable.groupBy("url").agg(F.avg("label").alias("label")).orderBy(F.xxhash64("url"), "url").limit(max_examples)
+    averaged = usable.groupBy("url").agg(F.avg("label").alias("label"))
+    examples = averaged.orderBy(F.xxhash64("url"), "url").limit(max_examples)
     features = hashed_grams(host_of(F.col("url")), path_of(F.col("url")), buckets)
     examples = examples.select(F.xxhash64("url").alias("example"), "label", features.alias("features"))
     value = 1 / F.sqrt(F.size("features"))
     cells = examples.select("example", "label", value.alias("value"), F.explode_outer("features").alias("feature"))
     cells = cells.withColumns({"weight": F.lit(0.0), "ahead": F.lit(0.0)})
-    for step in range(steps):
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            # The bounded sample fits one task, where the steps need no shuffle.
-            cells = materialise(cells).coalesce(1)
-        cells = _descend(cells, step, penalty)
     weights = [0] * buckets
-    for feature, weight in cells.groupBy("feature").agg(F.round(F.first("weight"), 6)).collect():
-        weights[feature] = weight
+    with checkpoint_scope(labelled.sparkSession):
+        for step in range(steps):
+            if step % _STEPS_PER_CHECKPOINT == 0:
+                # The bounded sample fits one task, where the steps need no shuffle.
+                cells = materialise(cells).coalesce(1)
+            cells = _descend(cells, step, penalty)
+        for feature, weight in cells.groupBy("feature").agg(F.round(F.first("weight"), 6)).collect():
+            weights[feature] = weight
     return UrlModel(weights)
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 2 / 3) -> DataFrame:
     """Add `host`, `path`, `rule`, `block_probability` and `verdict` for each row's `url`. Nothing is shuffled.
 
     The longest rule that fits decides, and of equally long ones the first. Without one, `rule` is null and the URL is
-    blocked if its probability exceeds `threshold`. A URL that is null or has no `://` has an empty host and path.
+    blocked if its probability exceeds `threshold`, which is above the one half that a wholly unfamiliar URL tends to.
+    A URL that is null or has no `://` has an empty host and path. Each row is judged on its own, whatever its length.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
