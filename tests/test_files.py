@@ -237,7 +237,10 @@ def test_stray_and_unclosed_quotes_read_alike_at_every_size(spark, tmp_path):
     # Broken files, made up for the test: one with a quote that never closes, and others with quotes anywhere.
     contents = [rows.csv_bytes(API, {}, {"point_label": "MARK"}, *[{}] * 40).replace(b"MARK", b'"open')]
     contents += [f'"{API_HEADER}\n1\n2\n'.encode()]
-    contents += [(API_HEADER + "\n" + "".join(random.Random(seed).choices('",,\n\n\raaaa', k=150))).encode() for seed in range(25)]
+    contents += [
+        (API_HEADER + "\n" + "".join(random.Random(seed).choices('",,\n\n\raaaa', k=150))).encode()
+        for seed in range(25)
+    ]
     named = {f"{index:02}.csv": content for index, content in enumerate(contents)}
     for name, content in named.items():
         (tmp_path / name).write_bytes(content)

@@ -104,7 +104,9 @@ def test_a_small_append_needs_only_the_index_of_other_years_copies(spark, store)
 
 
 def test_rebuilding_a_year_traces_only_the_records_with_a_copy_in_it(spark, store, monkeypatch):
-    raw = rows.legacy(spark, {"record_id": "x"}, {"record_id": "x", "sample_time": "2010-01-01"}, {"sample_time": "2011-01-01"})
+    raw = rows.legacy(
+        spark, {"record_id": "x"}, {"record_id": "x", "sample_time": "2010-01-01"}, {"sample_time": "2011-01-01"}
+    )
     replace_years(store, Snapshot(raw, rows.api(spark), settings=Settings(years=[2011], min_test_count=0)))
     traced, trace = [], records.repeated_copies
     monkeypatch.setattr(records, "repeated_copies", lambda copies: traced.extend(copies.collect()) or trace(copies))

@@ -56,7 +56,9 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, snapshot, tabl
 
 
 def test_only_repeated_ids_have_their_files_gathered_and_payloads_compared(spark, either_route):
-    copies = [{"record_id": "x", "source_file": f"{number % 2}.csv", "raw_result": str(number % 3)} for number in range(60)]
+    copies = [
+        {"record_id": "x", "source_file": f"{number % 2}.csv", "raw_result": str(number % 3)} for number in range(60)
+    ]
     snapshot = Snapshot(made_up.legacy(spark, {"record_id": "x"}), made_up.api(spark, *copies, *[{}] * 100))
     assert_rows(repeated_copies(snapshot.canonical).groupBy("source_format", "record_id").count(), [("api", "x", 60)])
     assert "collect_set" not in plan_of(snapshot.final_records)

@@ -21,17 +21,29 @@ from weirline.sources.settings_files import find_workbook, read_rules
 def test_long_rule_tables_are_joined(spark, tmp_path, either_route):
     numbers = range(50_000)
     tables = {
-        "unitless_allowlist": {"test_code": [f"00{n}.0" for n in numbers], "test_name": [f" SCORE  {n}" for n in numbers]},
+        "unitless_allowlist": {
+            "test_code": [f"00{n}.0" for n in numbers], "test_name": [f" SCORE  {n}" for n in numbers]
+        },
         "unit_labels": {"long_label": [f"LONG {n}" for n in numbers], "short_label": ["unitless", "mg/l"] * 25_000},
     }
     for name, columns in tables.items():
         pq.write_table(pa.concat_tables([pa.table(columns)] * 2), tmp_path / name)
     rules = read_rules(spark, {name: str(tmp_path / name) for name in tables})
     score = {"test_code": "49999", "test_name": "Score 49999", "raw_unit": " long 2"}
-    api = rows.api(spark, score, score | {"test_code": "7"}, {"raw_unit": "LONG 49999"}, {"raw_unit": "cubits"}, {"raw_unit": None})
+    api = rows.api(
+        spark, score, score | {"test_code": "7"}, {"raw_unit": "LONG 49999"}, {"raw_unit": "cubits"}, {"raw_unit": None}
+    )
     assert_rows(
-        Snapshot(rows.legacy(spark), api, rules, Settings(min_test_count=0)).screened.select("row_id", "unit", "drop_reason"),
-        [(1, "unitless", None), (2, "unitless", "unitless_value_not_allowlisted"), (3, "mg/l", None), (4, "cubits", None), (5, None, None)],
+        Snapshot(
+            rows.legacy(spark), api, rules, Settings(min_test_count=0)
+        ).screened.select("row_id", "unit", "drop_reason"),
+        [
+            (1, "unitless", None),
+            (2, "unitless", "unitless_value_not_allowlisted"),
+            (3, "mg/l", None),
+            (4, "cubits", None),
+            (5, None, None),
+        ],
     )
 
 
@@ -49,7 +61,10 @@ def test_the_fallback_character_set_applies_to_bytes_and_to_files_on_disk(spark,
     content = rows.csv_bytes(API, {"point_label": label}, encoding="cp1252")
     (tmp_path / "a.csv").write_bytes(content)
     scanned = folders.scan_files(folders.list_files(spark, {"api_raw": str(tmp_path)}), rules=rules)
-    for pieces in (csv_files.pieces_of(rows.files(spark, (1, "api_raw", "a.csv", content)), rules), folders.read_pieces(scanned, rules)):
+    for pieces in (
+        csv_files.pieces_of(rows.files(spark, (1, "api_raw", "a.csv", content)), rules),
+        folders.read_pieces(scanned, rules),
+    ):
         assert pieces.first().encoding == "cp1252"
         assert_rows(csv_files.read_records(pieces).select("point_label"), [(label,)])
 

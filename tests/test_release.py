@@ -116,7 +116,9 @@ def test_only_a_run_on_the_same_rows_is_resumed_and_it_keeps_its_reports(spark,
     stopped = stage_release(snapshot("7"), output, resumable=True)
     resumed = publish_release(snapshot("7"), output, resumable=True)
     assert resumed.run.version.run_id == stopped.run.version.run_id
-    assert len(release_store(spark, output, "full").published().info["reports"]) == resumed.table_sizes().count() - 1 == 13
+    assert len(
+        release_store(spark, output, "full").published().info["reports"]
+    ) == resumed.table_sizes().count() - 1 == 13
 
     stage_release(snapshot("7"), output, DATASET_ONLY, resumable=True)
     changed = publish_release(snapshot("8"), output, DATASET_ONLY, resumable=True)

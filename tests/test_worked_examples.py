@@ -50,7 +50,9 @@ def day(number: int, hour: int = 0) -> datetime:
 @pytest.fixture(scope="module")
 def archive(spark) -> Snapshot:
     sheet = rows.workbook(spark, (" PH ", "physical"), ("pH", "physical"), ("Lead", "metals"))
-    return Snapshot(rows.legacy(spark, *LEGACY_ROWS), rows.api(spark, *API_ROWS), Rules(), Settings(min_test_count=2), sheet)
+    return Snapshot(
+        rows.legacy(spark, *LEGACY_ROWS), rows.api(spark, *API_ROWS), Rules(), Settings(min_test_count=2), sheet
+    )
 
 
 @pytest.fixture(scope="module")
@@ -108,7 +110,11 @@ def test_every_raw_row_is_accounted_for(archive, screened):
     assert_rows(audit.integration_counts(screened, archive.settings), [(1, 1, 2, 1, 1)])
     assert_rows(
         audit.source_file_summary(screened, archive.settings),
-        [("legacy", "2024.csv", 2023, 10, 4, 40.0), ("legacy", "2025.csv", 2024, 2, 1, 50.0), ("api", "a.csv", 2025, 4, 2, 50.0)],
+        [
+            ("legacy", "2024.csv", 2023, 10, 4, 40.0),
+            ("legacy", "2025.csv", 2024, 2, 1, 50.0),
+            ("api", "a.csv", 2025, 4, 2, 50.0),
+        ],
     )
 
 
@@ -124,8 +130,12 @@ def test_units_are_listed_with_their_review_status(archive, screened):
             ("api", "", "", "UNREVIEWED_RETAINED", 1),
         ],
     )
-    for entry, status in {("61", "Lead"): "UNITLESS_REVIEW_REQUIRED", ("061.0", " ZINC"): "EXPLICIT_UNITLESS_ALLOWLIST"}.items():
-        assert_rows(audit.unitless_review(screened, Rules(unitless_allowlist=[entry])), [("61", "zinc", status, 1, None, None)])
+    for entry, status in {
+        ("61", "Lead"): "UNITLESS_REVIEW_REQUIRED", ("061.0", " ZINC"): "EXPLICIT_UNITLESS_ALLOWLIST"
+    }.items():
+        assert_rows(
+            audit.unitless_review(screened, Rules(unitless_allowlist=[entry])), [("61", "zinc", status, 1, None, None)]
+        )
 
 
 def test_blank_values_are_told_from_unreadable_ones(archive):
@@ -153,7 +163,9 @@ def test_first_generation_counts(old_archive, old_final):
         "dummy_coordinates": 1, "non_water_types": 1, "non_quantitative_units": 1, "administrative_tests": 0,
         "rare_tests": 1, "non_numeric_results": 1, "total_removed": 5, "raw_rows": 12, "final_rows": 5,
     }
-    files = v1_reports.source_file_summary(old_archive.screened).select("source_file", "raw_rows", "clean_rows", "kept_percent")
+    files = v1_reports.source_file_summary(old_archive.screened).select(
+        "source_file", "raw_rows", "clean_rows", "kept_percent"
+    )
     assert_rows(files, [("2024.csv", 10, 5, 50.0), ("2025.csv", 2, 2, 100.0)])
     assert_rows(v1.count_tests(old_archive.adapted, old_archive.settings), [("pH", 11, True), ("Rare", 1, False)])
     assert_rows(statistics.rows_per_year(old_final), [(2023, 1), (2024, 3), (2025, 1)])
@@ -187,7 +199,9 @@ def test_first_generation_sheets_are_rounded_to_four_decimals(old_final):
 @pytest.mark.parametrize("mode, expected", [("electrochemistry", "pH"), ("contaminants", "Aldrin")])
 def test_first_generation_modes_match_exact_names(spark, mode, expected):
     raw = rows.legacy(spark, *({"test_name": name} for name in ("pH", "pH ", "Aldrin", "ALDRIN", "Endrin", None)))
-    sheet = rows.workbook(spark, ("Aldrin", CONTAMINANTS_CATEGORY), ("Endrin", CONTAMINANTS_CATEGORY), ("Endrin", "other"))
+    sheet = rows.workbook(
+        spark, ("Aldrin", CONTAMINANTS_CATEGORY), ("Endrin", CONTAMINANTS_CATEGORY), ("Endrin", "other")
+    )
     assert_rows(V1Snapshot(raw, Rules(), V1Settings(mode), sheet).records.select("test_name"), [(expected,)])
 
 
@@ -240,7 +254,9 @@ def test_stations_keep_their_latest_label_and_whole_position(spark):
             at(4, 51.0, point_code=None),
         ],
     )
-    assert_rows(stations.station_register(records), [("P1", "Café", 50.01, -3.0, "GROUNDWATER", day(1), day(3), 4, 3, 2)])
+    assert_rows(
+        stations.station_register(records), [("P1", "Café", 50.01, -3.0, "GROUNDWATER", day(1), day(3), 4, 3, 2)]
+    )
     moved = 0.01 * METRES_PER_DEGREE
     assert_rows(stations.position_agreement(records), [("P1", day(1), day(2), moved, True, True)], 1e-7)
     assert_rows(comparability.station_moves(records), [("P1", day(1).date(), day(2).date(), 50.01, -3.0, moved)], 1e-7)
@@ -271,7 +287,12 @@ def test_names_and_codes_are_linked_through_chains(spark):
     family = ("metal z", 2, 2)
     assert_rows(
         synonyms.determinand_synonyms(adapt_api(raw, Rules())),
-        [("1", "zinc", 2, *family), ("2", "zinc", 1, *family), ("2", "metal z", 1, *family), ("zinc", "lead", 1, "lead", 1, 1)],
+        [
+            ("1", "zinc", 2, *family),
+            ("2", "zinc", 1, *family),
+            ("2", "metal z", 1, *family),
+            ("zinc", "lead", 1, "lead", 1, 1),
+        ],
     )
 
 
@@ -281,22 +302,49 @@ def test_the_busiest_series_count_copies_but_not_blank_names(spark):
 
 
 def test_the_review_sample_takes_the_least_hashes_of_each_stratum(final):
-    legacy_ids = sorted(["P1-7-61", "id-3", "id-4", "id-12"], key=lambda own: hashlib.sha256(f"legacy|{own}".encode()).digest())
-    drawn = sketches.review_sample(final, per_stratum=2).select("source_format", "record_id", "draw_no", "sample_weight")
-    expected = [("legacy", legacy_ids[0], 1, 2.0), ("legacy", legacy_ids[1], 2, 2.0), ("api", "id-1", 1, 1.0), ("api", "id-4", 1, 1.0)]
+    legacy_ids = sorted(
+        ["P1-7-61", "id-3", "id-4", "id-12"], key=lambda own: hashlib.sha256(f"legacy|{own}".encode()).digest()
+    )
+    drawn = sketches.review_sample(final, per_stratum=2).select(
+        "source_format", "record_id", "draw_no", "sample_weight"
+    )
+    expected = [
+        ("legacy", legacy_ids[0], 1, 2.0),
+        ("legacy", legacy_ids[1], 2, 2.0),
+        ("api", "id-1", 1, 1.0),
+        ("api", "id-4", 1, 1.0),
+    ]
     assert_rows(drawn, expected)
 
 
 def test_the_usual_detection_limit_is_compared_with_the_last_year_that_had_one(spark):
-    results = [(2020, 4.0, "<"), (2020, 2.0, "<"), (2021, 5.0, None), (2022, 1.0, "<"), (2022, 1.0, "<="), (2022, 3.0, "<"), (2022, 7.0, None)]
-    records = rows.records(spark, (dict(zip(("source_year", "result_value", "qualifier"), result)) for result in results))
+    results = [
+        (2020, 4.0, "<"),
+        (2020, 2.0, "<"),
+        (2021, 5.0, None),
+        (2022, 1.0, "<"),
+        (2022, 1.0, "<="),
+        (2022, 3.0, "<"),
+        (2022, 7.0, None),
+    ]
+    records = rows.records(
+        spark, (dict(zip(("source_year", "result_value", "qualifier"), result)) for result in results)
+    )
     expected = [("Zinc", "mg/l", 2020, 2, 2, 4.0, None), ("Zinc", "mg/l", 2022, 4, 3, 1.0, 0.25)]
     assert_rows(comparability.detection_limit_history(records), expected)
 
 
 def test_mixed_units_and_replicates(spark):
     records = rows.records(
-        spark, [{}, {"result_value": 4.0}, {"unit": "MG/L"}, {"unit": None}, {"test_name": "Lead"}, {"test_name": "Lead", "unit": "Mg/l"}]
+        spark,
+        [
+            {},
+            {"result_value": 4.0},
+            {"unit": "MG/L"},
+            {"unit": None},
+            {"test_name": "Lead"},
+            {"test_name": "Lead", "unit": "Mg/l"},
+        ],
     )
     assert_rows(comparability.mixed_unit_tests(records), [("Zinc", 2, 4, "mg/l", 75.0)])
     assert_rows(comparability.replicate_agreement(records), [("Zinc", "mg/l", 1, 2, 1, math.log(4) / math.sqrt(2))])

@@ -105,7 +105,8 @@ def adapt_api(raw: DataFrame, rules: Rules) -> DataFrame:
     raw = API.conform(raw)
     if not isinstance(rules.unit_labels, DataFrame):
         return _adapt(raw, _api_steps(rules))
-    labels = rules.unit_labels.toDF("_long_label", "short").groupBy("_long_label").agg(F.min("short").alias("_short_label"))
+    listed = rules.unit_labels.toDF("_long_label", "short")
+    labels = listed.groupBy("_long_label").agg(F.min("short").alias("_short_label"))
     labelled = lookup(raw.withColumn("_long_label", F.upper(stripped(F.col("raw_unit")))), labels, ["_long_label"])
     return _adapt(labelled, _api_steps(rules)).drop(*labels.columns)
 

@@ -141,7 +141,8 @@ def gate_totals(screened: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
     is_one_record = F.isnotnull("hash")
     collisions = F.count_if("collides")
-    final_rows = count_of(has_id & ~is_one_record, "kept") + F.count_if(is_one_record & (F.col("kept") > 0)) + collisions
+    only_copies = count_of(has_id & ~is_one_record, "kept")
+    final_rows = only_copies + F.count_if(is_one_record & (F.col("kept") > 0)) + collisions
     clean_rows = count_of(F.lit(True), "kept")
     return records.groupBy(*scope).agg(
         count_of(~has_id, "copies").alias("blank_record_ids"),

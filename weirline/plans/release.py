@@ -45,7 +45,7 @@ def surviving_rows(trail: DataFrame, *scope: str) -> DataFrame:
 
 
 def published_values(ordered_copies: DataFrame, *extra: str) -> DataFrame:
-    """The published values of sorted first copies. Deriving them after the sort spares Spark's sampling pass the work."""
+    """The published values of sorted first copies. Derived after the sort, they cost its sampling pass nothing."""
     return select_present(locate(finish(ordered_copies)), [*datasets.HEADINGS, *datasets.ROW_ORDER, *extra])
 
 
@@ -83,7 +83,8 @@ def _check_gates(release: Release, snapshot: Snapshot, screened: DataFrame) -> d
 def _stage_dataset(release: Release, snapshot: Snapshot, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write both forms of the dataset. Returns its records and their one-row coverage."""
     ordered = categorised(surviving_rows(screened), snapshot.workbook).orderBy(datasets.published_order())
-    records, years = materialise_measured(published_values(ordered), first=F.min("source_year"), last=F.max("source_year"))
+    year = F.col("source_year")
+    records, years = materialise_measured(published_values(ordered), first=F.min(year), last=F.max(year))
     stem = "_".join(["clean", snapshot.settings.mode, *(str(years[end]) for end in ("first", "last") if years[end])])
     coverage, _ = in_parallel(
         records.sparkSession,
@@ -154,7 +155,10 @@ def stage(release: Release, snapshot: Snapshot, reports: Reports) -> None:
     with checkpoint_scope(spark):
         canonical = snapshot.canonical
         judged, repeats, _ = in_parallel(
-            spark, lambda: snapshot.screened, lambda: RepeatedRecords(canonical), lambda: _check_workbook(release, snapshot)
+            spark,
+            lambda: snapshot.screened,
+            lambda: RepeatedRecords(canonical),
+            lambda: _check_workbook(release, snapshot),
         )
         drops = (F.count_if(F.col("drop_reason") == reason).alias(reason) for reason in DROP_REASONS)
         counted = repeats.mark(judged).observe(counts, *drops, *audit.integration_figures(snapshot.settings))

@@ -72,8 +72,8 @@ def write_dataset(run: Run, stem: str, *parts: DataFrame, scope: Sequence[str] =
     Both are folders of part files. Read in the order of their names, these give the rows in their present order.
     Scopes with different columns come as separate `parts`. The Parquet form then reads as one table with all columns.
     """
-    fields = {field.name.lower(): field for part in parts for field in part.schema}
-    csv_path, parquet_path = (run.claim(f"{stem}.{form}", StructType(list(fields.values()))) for form in ("csv", "parquet"))
+    schema = StructType(list({field.name.lower(): field for part in parts for field in part.schema}.values()))
+    csv_path, parquet_path = (run.claim(f"{stem}.{form}", schema) for form in ("csv", "parquet"))
 
     def write_csv() -> None:
         for part in parts:

@@ -125,7 +125,7 @@ def _record_starts(blocks: list[dict]) -> list[int]:
 
 
 def _plan_pieces(path: str, size: int, blocks: list[dict]) -> dict:
-    """A file's `head`, which holds its header, and its `cuts`: the offsets where the header and then each piece ends."""
+    """A file's `head`, which holds its header, and its `cuts`: where the header and then each piece ends."""
     filesystem, inner = open_location(path)
     cuts = [*_record_starts(blocks), size]
     with filesystem.open_input_file(inner) as file:
@@ -165,7 +165,9 @@ def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
         filesystem, inner = open_location(base)
         if filesystem.get_file_info(inner).type != FileType.Directory:
             raise SourceValidationError(f"the folder {path} does not exist")
-        sizes = {entry.base_name: entry.size for entry in filesystem.get_file_info(FileSelector(inner)) if entry.is_file}
+        sizes = {
+            entry.base_name: entry.size for entry in filesystem.get_file_info(FileSelector(inner)) if entry.is_file
+        }
         for name, size in sorted(sizes.items()):
             file = {"file_id": len(listed) + 1, "folder": role, "file_name": name, "path": f"{base}/{name}"}
             listed.append(file | {"size": size})
@@ -186,7 +188,7 @@ def _for_each_row(inspect: Callable[..., dict | None], result_type: str) -> Call
 
 
 def _tasks_for(files: DataFrame) -> int:
-    """Spark sees only a few bytes for each range of a file and would pack them into one task, so it is told how many."""
+    """Spark sees only a few bytes for each range of a file, and left to itself would pack all into one task."""
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
     return max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // (16 * PIECE_BYTES))
 
@@ -203,9 +205,11 @@ def scan_files(files: DataFrame, piece_bytes: int = PIECE_BYTES, rules: Rules =
     """Fingerprint listed files now, before anything else reads them, and plan their pieces."""
     hashed, size = hash_files(files), F.col("size_bytes")
     offsets = F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))).alias("offset")
-    ranges = hashed.where(size > 0).select("file_id", "path", size, offsets).repartition(_tasks_for(hashed), "file_id", "offset")
-    summary = _for_each_row(_summarise_block, _BLOCK)("path", "offset", F.least(F.col("offset") + piece_bytes, size), size)
-    blocks = ranges.withColumn("block", summary).groupBy("file_id").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+    ranges = hashed.where(size > 0).select("file_id", "path", size, offsets)
+    end = F.least(F.col("offset") + piece_bytes, size)
+    summary = _for_each_row(_summarise_block, _BLOCK)("path", "offset", end, size)
+    summaries = ranges.repartition(_tasks_for(hashed), "file_id", "offset").withColumn("block", summary)
+    blocks = summaries.groupBy("file_id").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
 
     summarised = hashed.join(blocks, "file_id", "left").withColumn("blocks", F.coalesce("blocks", F.array()))
     is_utf8 = F.forall("blocks", lambda block: block["is_utf8"])
@@ -226,7 +230,9 @@ def hash_small_file(spark: SparkSession, path: str | None) -> dict | None:
 
 def with_header(scanned: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add the names in each scanned file's `header`."""
-    return scanned.withColumn("header", header_names(file_text(F.col("head"), F.col("encoding"), rules.fallback_encoding)))
+    return scanned.withColumn(
+        "header", header_names(file_text(F.col("head"), F.col("encoding"), rules.fallback_encoding))
+    )
 
 
 def read_pieces(scanned: DataFrame, rules: Rules = Rules()) -> DataFrame:

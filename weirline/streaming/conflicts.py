@@ -42,7 +42,7 @@ def watch_conflicts(feeds: Sequence[DataFrame], rules: Rules = Rules()) -> Strea
 
     Rows are in the order of their feeds, and then of `row_id`. The state store holds each record's first version, as a
     digest, and hands it to every batch in which the record comes up again. It also holds the versions with the least
-    and the greatest digest, so a contradiction shows even if it arrives with a smaller `row_id` than what it contradicts.
+    and the greatest digest, so a contradiction shows even if it arrives late and with a smaller `row_id`.
     """
     raw = reduce(DataFrame.unionByName, (feed.withColumn("feed", F.lit(index)) for index, feed in enumerate(feeds)))
     version = F.struct("feed", "row_id", "payload_digest", "source_file", "raw_result")
