@@ -14,8 +14,13 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def _scaled(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Standardised and then squashed, so that a text far outside the training set can't swamp the hidden layer."""
+    return 2 * np.tanh((features - centre) / (2 * spread))
+
+
 class Network(NamedTuple):
-    """Standardised inputs, one hidden layer of rectified units, and one output with its temperature."""
+    """Scaled inputs, one hidden layer of rectified units, and one output with its temperature."""
 
     centre: np.ndarray
     spread: np.ndarray
@@ -27,7 +32,7 @@ class Network(NamedTuple):
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         """The uncalibrated output for each row."""
-        hidden = np.maximum((features - self.centre) / self.spread @ self.hidden_weights + self.hidden_bias, 0)
+        hidden = np.maximum(_scaled(features, self.centre, self.spread) @ self.hidden_weights + self.hidden_bias, 0)
         return hidden @ self.output_weights + self.output_bias
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -75,7 +80,7 @@ def train_network(
         return Network(np.zeros(width), np.ones(width), *layers)
     set_aside = np.arange(1, len(labels) + 1) % _CALIBRATE_ON_EVERY == 0
     centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
-    inputs, wanted = (features[~set_aside] - centre) / spread, labels[~set_aside]
+    inputs, wanted = _scaled(features[~set_aside], centre, spread), labels[~set_aside]
 
     means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
     for step in range(1, steps + 1):

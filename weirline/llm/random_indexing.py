@@ -56,13 +56,14 @@ def learn_word_vectors(texts: DataFrame, buckets: int = 1 << 16, dimensions: int
 
 def pooled_width(vectors: np.ndarray) -> int:
     """The number of features that `pool` gives a text."""
-    return 2 * vectors.shape[1] + 2
+    return 2 * vectors.shape[1] + 4
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """For each text, the mean and standard deviation of its words' vectors, and the log of their number and variety.
+    """For each text, the mean and the standard deviation of its words' vectors. A text without words gets zeros.
 
-    A text without words gets zeros.
+    Four numbers on the pool itself follow: the length of the mean, and the logs of the number of words, of the number
+    of different ones, and of their ratio.
     """
     words = split_words(texts, _CLASSES)
     rows = _rows_of(words.spelling_hashes(), len(vectors))[words.ids]
@@ -73,5 +74,6 @@ def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
             shares, own = (counts / (end - start)).astype(np.float32), vectors[distinct]
             mean = shares @ own
             deviation = np.sqrt(np.maximum(shares @ np.square(own, out=own) - mean**2, 0))
-            features[:] = np.concatenate((mean, deviation, np.log1p([end - start, len(distinct)])))
+            amount, variety = np.log1p([end - start, len(distinct)])
+            features[:] = np.concatenate((mean, deviation, [np.sqrt(mean @ mean), amount, variety, amount - variety]))
     return pooled
