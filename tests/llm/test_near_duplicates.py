@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_extras_survive, documents, nulls_last, odd_rows, prose, words_of
-from weirline.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
-from weirline.llm.probminhash import probability_jaccard, shingle_bags, signature
+from weirline.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from weirline.llm.probminhash import Likeness, probability_jaccard, shingle_bags, signature
 
 
 def shingles(text: str | None) -> Counter:
@@ -61,7 +61,7 @@ def test_signatures_estimate_the_exact_probability_jaccard(words, vocabulary):
     assert np.mean(signature(bags[0], 4096) == signature(bags[1], 4096)) == pytest.approx(exact, abs=0.03)
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(tile_texts=4, crowded_texts=5)], ids=["whole", "tiled"])
+@pytest.mark.parametrize("likeness", [Likeness(), Likeness(tile_texts=4, crowded_texts=2)], ids=["whole", "tiled"])
 def test_classes_match_a_comparison_of_all_pairs(spark, likeness):
     rows = tangled_rows()
     expected = [

@@ -2,61 +2,23 @@
 
 A bucket can hold a large part of the corpus, so its pairs are never listed. Equal texts are reduced to one. Then each
 text is verified against the leader of each of its buckets, which links nearly all of a class in linear work. Only
-buckets that still span several classes are searched further, in tiles of bounded size, for the missing links.
+buckets that still span several classes are searched further, by `bucket_search`, for the missing links.
 """
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirline.llm.arrays import slices, utf8
+from weirline.llm.arrays import slices
+from weirline.llm.bucket_search import closest_pairs, promising_pairs, thinned, unsettled
 from weirline.llm.columns import Carried, first_of_each
-from weirline.llm.probminhash import REGISTER, probability_jaccard, shingle_bags, signature
+from weirline.llm.probminhash import REGISTER, Likeness, shingle_bags, signature
 from weirline.scaling.components import with_component
-from weirline.scaling.execution import checkpoint_scope, materialise, staged
+from weirline.scaling.execution import checkpoint_scope, materialise, materialise_measured, staged
 from weirline.scaling.joins import hot_keys, prefilter, salted_join
 
-_ROUNDING = 1e-9
-
-# A pair is verified unless its estimate lies this many standard errors below the threshold.
-_STANDARD_ERRORS = 4.5
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """When two texts are linked, and how candidates are found.
-
-    By default, a pair right at the threshold is missed about once in 15,000 times, and a closer one far less often.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 25
-    band_registers: int = 5
-    # These two decide only how the work is divided: the texts in a tile, and in a bucket that is worth thinning out.
-    tile_texts: int = 512
-    crowded_texts: int = 64
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_registers, self.tile_texts) < 1:
-            raise ValueError("the threshold must lie above 0 and at most at 1, and all sizes must be positive")
-
-    @property
-    def registers(self) -> int:
-        """The length of a signature."""
-        return self.bands * self.band_registers
-
-    @property
-    def min_agreement(self) -> float:
-        """The number of equal registers from which a pair is worth verifying."""
-        expected = self.registers * self.threshold
-        return expected - _STANDARD_ERRORS * math.sqrt(expected * (1 - self.threshold))
-
 
 def _signature(text: Column, likeness: Likeness) -> Column:
     @F.arrow_udf("binary")
@@ -88,8 +50,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text_a"), "text_b"):
             bags = (shingle_bags(batch[side], likeness.shingle_words) for side in ("text_a", "text_b"))
-            similarities = np.fromiter(map(probability_jaccard, *bags), float)
-            yield batch.select(["a", "b"]).filter(pa.array(similarities >= likeness.threshold - _ROUNDING))
+            yield batch.select(["a", "b"]).filter(pa.array(map(likeness.links, *bags), pa.bool_()))
 
     pairs = joined = materialise(pairs)
     for end in "ba":
@@ -97,78 +58,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     return materialise(joined.mapInArrow(verify, "a long, b long"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The stored `members` of those buckets that span several components, with the bucket's number of `texts`."""
-    is_mixed = F.min("component") != F.max("component")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("texts"), is_mixed.alias("mixed"))
-    return materialise(salted_join(members.drop("texts"), buckets.where("mixed").drop("mixed"), ["bucket"], "inner"))
-
-
-def _private_odds(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each `node`, the weight of the shingles found only in its own component, over the weight of its others.
-
-    The similarity of two of these texts from different components is at most 1 / (1 + the sum of their odds).
-    """
-
-    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            shingles, weights = zip(*shingle_bags(batch["text"], likeness.shingle_words))
-            owners = batch.drop_columns("text").take(np.repeat(np.arange(len(weights)), list(map(len, weights))))
-            owners = owners.append_column("shingle", pa.array(np.concatenate(shingles).view(np.int64)))
-            yield owners.append_column("weight", pa.array(np.concatenate(weights)))
-
-    with staged(texts.mapInArrow(list_shingles, "node long, component long, shingle long, weight double")) as listed:
-        spread = listed.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"))
-        shared = materialise(spread.where("shared").select("shingle"))
-        public = salted_join(prefilter(listed, F.col("shingle"), shared), shared, ["shingle"], "inner")
-        return materialise(public.groupBy("node").agg((1 / F.sum("weight") - 1).alias("odds")))
-
-
-def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Add `odds`, and take out of crowded buckets the texts that provably have no link there to another component.
-
-    This is what empties the buckets of otherwise unlike texts that share a passage.
-    """
-    is_crowded = F.col("texts") > likeness.crowded_texts
-    roomy, crowded = members.where(~is_crowded).withColumn("odds", F.lit(0.0)), members.where(is_crowded)
-    if crowded.isEmpty():
-        return roomy
-    odds = _private_odds(crowded.select("node", "component").distinct().join(texts, "node"), likeness)
-    hopeful = crowded.join(odds.where(F.col("odds") <= 1 / likeness.threshold - 1 + _ROUNDING), "node")
-    return roomy.unionByName(_unsettled(materialise(hopeful)))
-
-
-def _promising_in_tiles(band: int, members: pa.StructArray, is_one_tile: bool, likeness: Likeness) -> Iterator[tuple]:
-    """For each node of a pair of tiles, the nodes of other components that it could be linked to."""
-    nodes, components, tiles, odds = (members.field(name).to_numpy() for name in ("node", "component", "tile", "odds"))
-    signatures = utf8(members.field("signature"))[0].view(REGISTER).reshape(len(nodes), likeness.bands, -1)
-    for one in range(len(nodes)):
-        is_open = (components > components[one]) & (is_one_tile | (tiles != tiles[one]))
-        others = np.flatnonzero(is_open & (odds + odds[one] <= 1 / likeness.threshold - 1 + _ROUNDING))
-        if len(others):
-            equal = signatures[others] == signatures[one]
-            # A pair that shares several buckets is proposed only by the first of them.
-            is_first = equal.all(axis=2).argmax(axis=1) == band
-            yield nodes[one], nodes[others[is_first & (equal.sum(axis=(1, 2)) >= likeness.min_agreement)]]
-
-
-def _promising_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs `a` and `b` from one bucket but different components, whose signatures and odds allow a link."""
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for band, is_one_tile, held in zip(*batch.columns):
-                for node, partners in _promising_in_tiles(band.as_py(), held.values, is_one_tile.as_py(), likeness):
-                    if len(partners):
-                        yield pa.record_batch({"a": np.full(len(partners), node), "b": partners})
-
-    tiles = F.ceil(F.col("texts") / likeness.tile_texts)
-    placed = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
-    low, high = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
-    held = F.collect_list(F.struct("node", "component", "tile", "odds", "signature")).alias("held")
-    meetings = met.groupBy("bucket", "band", low, high).agg(held)
-    return meetings.select("band", F.col("low") == F.col("high"), "held").mapInArrow(search, "a long, b long")
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored `labels` once the components that `links` between their nodes connect have become one."""
+    for end in "ab":
+        ends = labels.select(F.col("node").alias(end), "component")
+        links = salted_join(links, ends, [end], "inner").drop(end).withColumnRenamed("component", end)
+    return materialise(with_component(labels.withColumnRenamed("component", "part"), "part", links).drop("part"))
 
 
 def _components(nodes: DataFrame, members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -177,22 +72,23 @@ def _components(nodes: DataFrame, members: DataFrame, texts: DataFrame, likeness
     links = _verified(followers.select("leader", "node").toDF("a", "b").distinct(), texts, likeness)
     labels = materialise(with_component(texts.select("node"), "node", links))
 
-    unsettled = _unsettled(materialise(followers.drop("leader").join(labels, "node")))
-    if unsettled.isEmpty():
-        return labels
-    signed = _thinned(unsettled, texts, likeness).join(nodes.select("node", "signature"), "node")
-    bridges = _verified(_promising_pairs(signed, likeness), texts, likeness)
-    if bridges.isEmpty():
-        return labels
-    for end in "ab":
-        ends = labels.select(F.col("node").alias(end), "component")
-        bridges = salted_join(bridges, ends, [end], "inner").drop(end).withColumnRenamed("component", end)
-    return with_component(labels.withColumnRenamed("component", "part"), "part", bridges).drop("part")
+    members = thinned(unsettled(followers.drop("leader").join(labels, "node")), texts, likeness)
+    while not members.isEmpty():
+        signed = members.join(nodes.select("node", "signature"), "node")
+        closest, measured = materialise_measured(closest_pairs(signed, likeness), options=F.avg("options"))
+        # While texts have many possible partners, trying only the likeliest may link them and settle the others.
+        is_last = (measured["options"] or 0) <= likeness.crowded_texts
+        if is_last or (links := _verified(closest.drop("options"), texts, likeness)).isEmpty():
+            links = _verified(promising_pairs(signed, likeness), texts, likeness)
+            return labels if links.isEmpty() else _merged(labels, links)
+        labels = _merged(labels, links)
+        members = unsettled(members.drop("component").join(labels, "node"))
+    return labels
 
 
 def _classes(carried: Carried, likeness: Likeness) -> DataFrame:
     """For every input `row`, the `first` row of its class and the `class_size`."""
-    digest = F.unhex(F.md5(carried.text)).alias("digest")
+    digest = F.unhex(F.sha2(carried.text, 256)).alias("digest")
     row = F.struct(carried.key.alias("doc"), F.monotonically_increasing_id().alias("number"))
     signed = carried.rows.withColumn("signature", _signature(carried.text, likeness))
     rows = materialise(signed.select(row.alias("row"), digest, "signature"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +17,10 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 # A signature keeps this much of each winning shingle's hash.
 REGISTER = np.dtype("<u2")
 
+# A pair is verified unless its estimate lies this many standard errors below the threshold.
+_STANDARD_ERRORS = 4.5
+_ROUNDING = 1e-9
+
 
 class Bag(NamedTuple):
     """The sorted hashes of a text's distinct shingles, and the share of its shingles that each one makes up."""
@@ -73,3 +78,43 @@ def probability_jaccard(one: Bag, other: Bag) -> float:
     order = np.argsort(one.weights[here] / other.weights[there])
     x, y = one.weights[here[order]], other.weights[there[order]]
     return float(np.sum(1 / ((1 - np.cumsum(x)) / x + (1 - y.sum() + np.cumsum(y)) / y)))
+
+
+@dataclass(frozen=True)
+class Likeness:
+    """When two texts are linked, and how candidates are found.
+
+    By default, a pair right at the threshold is missed about once in 15,000 times, and a closer one far less often.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    bands: int = 25
+    band_registers: int = 5
+    # These two decide only how the work is divided: the texts in a tile, and from how many on they are a crowd.
+    tile_texts: int = 512
+    crowded_texts: int = 64
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_registers, self.tile_texts) < 1:
+            raise ValueError("the threshold must lie above 0 and at most at 1, and all sizes must be positive")
+
+    @property
+    def registers(self) -> int:
+        """The length of a signature."""
+        return self.bands * self.band_registers
+
+    @property
+    def min_agreement(self) -> float:
+        """The number of equal registers from which a pair is worth verifying."""
+        expected = self.registers * self.threshold
+        return expected - _STANDARD_ERRORS * math.sqrt(expected * (1 - self.threshold))
+
+    @property
+    def max_odds(self) -> float:
+        """How much two linked texts can have that the other lacks, as the sum of their odds."""
+        return 1 / self.threshold - 1 + _ROUNDING
+
+    def links(self, one: Bag, other: Bag) -> bool:
+        """Whether the exact similarity of two texts reaches the threshold."""
+        return probability_jaccard(one, other) >= self.threshold - _ROUNDING
