@@ -14,7 +14,7 @@ from weirline.llm.columns import array_literal
 from weirline.scaling.execution import materialise
 from weirline.scaling.groups import max_group_rows
 
-# These bound what the driver holds: a sample of the keys, and one total for each range.
+# This bounds what is collected: one key and one total for each range.
 MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 8
 
@@ -40,8 +40,8 @@ def _sampled_ranges(outline: DataFrame, order: Sequence[str], amount: str) -> Co
     weight, key = F.col(amount) + 1, F.struct(*order)
     whole = outline.agg(F.sum(weight)).first()[0] or 0
     sample = outline.where(F.rand(0) * whole < weight * samples).select(key.alias("key"))
-    keys = sample.agg(F.sort_array(F.collect_list("key"))).first()[0]
-    bounds = [bound.asDict(recursive=True) for bound in keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
+    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % _SAMPLES_PER_RANGE == 0)
+    bounds = [bound.asDict(recursive=True) for bound in sample.agg(spaced).first()[0]]
     return _range_of(key, bounds, sample.schema["key"].dataType.simpleString())
 
 

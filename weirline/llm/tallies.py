@@ -1,7 +1,7 @@
 """Adding up a table of counters of fixed size over all tasks.
 
-Each task sends its table in blocks, and Spark adds the blocks in two stages. The driver receives every block once, so
-what it holds depends on the table's size and not on the corpus.
+Each task sends its table in blocks, and Spark adds the blocks in two stages. Every block is then collected once, so
+that amount depends on the table's size and not on the corpus.
 """
 
 from collections.abc import Iterable, Iterator
