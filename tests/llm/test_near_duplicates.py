@@ -61,7 +61,7 @@ def test_signatures_estimate_the_exact_probability_jaccard(words, vocabulary):
     assert np.mean(signature(bags[0], 4096) == signature(bags[1], 4096)) == pytest.approx(exact, abs=0.03)
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(tile_texts=4, crowded_texts=2)], ids=["whole", "tiled"])
+@pytest.mark.parametrize("likeness", [Likeness(), Likeness(tile_texts=4)], ids=["whole", "tiled"])
 def test_classes_match_a_comparison_of_all_pairs(spark, likeness):
     rows = tangled_rows()
     expected = [

@@ -1,30 +1,41 @@
-"""Finding the pairs within LSH buckets that could still join two components, without listing a bucket's pairs.
+"""Finding the links within LSH buckets that still join two components, without ever listing a bucket's pairs.
 
-A *member* is a row of `bucket`, `band`, `node` and the node's present `component`.
+A *member* is a row of `bucket`, `band`, `node`, the node's present `component`, and its `load`, which is 1 for all but
+long texts. A bucket is cut into tiles of bounded load, and a *meeting* compares two tiles, or one with itself, inside a
+task. It first sees only signatures, and then the texts of just those members that may have a link there.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirline.llm.arrays import slices, utf8
+from weirline.llm.arrays import bounds_of, ranges, slices, utf8
 from weirline.llm.probminhash import REGISTER, Likeness, shingle_bags
 from weirline.scaling.execution import materialise, staged
 from weirline.scaling.joins import prefilter, salted_join
 
+_BYTES_PER_LOAD = 16 << 10
+_PAIRS_AT_ONCE = 1 << 14
+_MEETING = ("bucket", "band", "low", "high")
 
-def unsettled(members: DataFrame) -> DataFrame:
+
+def load_of(text: Column) -> Column:
+    """How many of a tile's places a text takes."""
+    return F.floor(F.octet_length(text) / _BYTES_PER_LOAD) + 1
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
     """The members of those buckets that span several components, stored.
 
-    They get their bucket's number of `texts`, and as `main` its largest `component` with that one's `texts`.
+    They get as `main` their bucket's largest `component` with its `load`, and as `rest` the load of all the others.
     """
-    members = materialise(members.drop("texts", "main"))
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("texts"))
-    main = F.max(F.struct("texts", "component")).alias("main")
-    buckets = parts.groupBy("bucket").agg(F.sum("texts").alias("texts"), main).where("texts > main.texts")
+    members = materialise(members.drop("main", "rest"))
+    parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    main, rest = F.max(F.struct("load", "component")), F.sum("load") - F.max("load")
+    buckets = parts.groupBy("bucket").agg(main.alias("main"), rest.alias("rest")).where(F.col("rest") > 0)
     return materialise(salted_join(members, buckets, ["bucket"], "inner"))
 
 
@@ -48,78 +59,103 @@ def _private_odds(texts: DataFrame, likeness: Likeness) -> DataFrame:
         return materialise(public.groupBy("node").agg((1 / F.sum("weight") - 1).alias("odds")))
 
 
-def thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Give `unsettled` members their `odds`, and drop from crowded buckets those that provably can't be linked there.
+def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Where tiles would have to meet each other, drop the members that provably have no link to another component.
 
     This is what empties the buckets of otherwise unlike texts that share a passage.
     """
-    is_crowded = F.col("texts") > likeness.crowded_texts
-    roomy, crowded = members.where(~is_crowded).withColumn("odds", F.lit(0.0)), members.where(is_crowded)
+    is_crowded = F.col("rest") > likeness.tile_texts
+    crowded = members.where(is_crowded)
     if crowded.isEmpty():
-        return roomy
+        return members
     odds = _private_odds(crowded.select("node", "component").distinct().join(texts, "node"), likeness)
-    return roomy.unionByName(unsettled(crowded.join(odds.where(F.col("odds") <= likeness.max_odds), "node")))
+    hopeful = crowded.join(odds.where(F.col("odds") <= likeness.max_odds), "node", "semi")
+    return members.where(~is_crowded).unionByName(_unsettled(hopeful))
 
 
-def _meetings(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """One row for each pair of a bucket's tiles that must be compared, with the members that are `held` by the two.
+def _seats(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """A row for each member and each meeting, of the tiles `low` and `high`, that its `tile` takes part in.
 
     In a bucket of several tiles, the largest component gets tiles of its own, which never meet each other. So a huge
     class with a few strangers in its buckets costs only linear work.
     """
-    is_tiled = F.col("texts") > likeness.tile_texts
-    apart = F.when(is_tiled, F.col("main.texts")).otherwise(0)
-    mixed_tiles, main_tiles = (F.ceil(texts / likeness.tile_texts) for texts in (F.col("texts") - apart, apart))
+    main, rest = F.col("main.load"), F.col("rest")
+    is_tiled = main + rest > likeness.tile_texts
+    mixed_tiles = F.ceil(rest / likeness.tile_texts)
+    main_tiles = F.when(is_tiled, F.ceil(main / likeness.tile_texts)).otherwise(0)
     is_apart, lot = is_tiled & (F.col("component") == F.col("main.component")), F.xxhash64("node")
     tile = F.when(is_apart, mixed_tiles + F.pmod(lot, main_tiles)).otherwise(F.pmod(lot, mixed_tiles))
     others = F.sequence(F.lit(0).cast("long"), mixed_tiles + F.when(is_apart, 0).otherwise(main_tiles) - 1)
     met = members.withColumn("tile", tile).withColumn("other", F.explode(others))
+    met = met.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    return met.select(*_MEETING, "tile", "node", "component", "signature")
+
+
+def _meetings(seats: DataFrame) -> DataFrame:
+    return seats.groupBy(*_MEETING).agg(F.collect_list(F.struct(*seats.columns)).alias("seats")).select("seats")
+
+
+def _promising(seats: pa.StructArray, likeness: Likeness) -> np.ndarray:
+    """A matrix of a meeting's seats, true once for each pair of different components whose signatures allow a link.
+
+    A pair that shares several buckets is left to the first of them.
+    """
+    meeting, tiles, components = seats[0], seats.field("tile").to_numpy(), seats.field("component").to_numpy()
+    band, low, high = (meeting[name].as_py() for name in ("band", "low", "high"))
+    registers = utf8(seats.field("signature"))[0].view(REGISTER).reshape(len(seats), -1).T
+    left, right = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
+    theirs, promising = np.ascontiguousarray(registers[:, right]), np.zeros((len(seats), len(seats)), bool)
+    for some in np.array_split(left, len(left) * len(right) // _PAIRS_AT_ONCE + 1):
+        equal = np.ascontiguousarray(registers[:, some])[:, :, None] == theirs[:, None, :]
+        earlier_bands = equal.reshape(likeness.bands, likeness.band_registers, len(some), len(right))[:band]
+        is_close = equal.sum(axis=0, dtype=np.uint16) >= likeness.min_agreement
+        promising[np.ix_(some, right)] = is_close & ~earlier_bands.all(axis=1).any(axis=0)
+    promising &= components[:, None] != components
+    return np.triu(promising) if low == high else promising
+
+
+def _joining_links(seats: pa.StructArray, likeness: Likeness) -> Iterator[tuple[int, int]]:
+    """The pairs of components that a meeting's verified links join. Links within what is already joined are skipped."""
+    bags = list(shingle_bags(seats.field("text"), likeness.shingle_words))
+    distinct, shingles = np.unique(np.concatenate([bag.shingles for bag in bags]), return_inverse=True)
+    weights, sizes = np.concatenate([bag.weights for bag in bags]), np.array([len(bag.weights) for bag in bags])
+    starts, own_weight = bounds_of(sizes), np.zeros(len(distinct))
+    components = seats.field("component").to_numpy().copy()
+
+    def sharing_enough(one: int, others: np.ndarray) -> np.ndarray:
+        own, theirs = shingles[starts[one] : starts[one + 1]], ranges(starts[others], sizes[others])
+        own_weight[own] = bags[one].weights
+        matched, firsts = own_weight[shingles[theirs]], bounds_of(sizes[others])[:-1]
+        own_weight[own] = 0
+        shares = (np.add.reduceat(shared, firsts) for shared in (matched, weights[theirs] * (matched > 0)))
+        with np.errstate(divide="ignore"):
+            return others[sum(1 / share - 1 for share in shares) <= likeness.max_odds]
+
+    for one, partners in enumerate(_promising(seats, likeness)):
+        if len(others := np.flatnonzero(partners & (components != components[one]))):
+            for other in sharing_enough(one, others):
+                if components[other] != components[one] and likeness.links(bags[one], bags[other]):
+                    yield components[one], components[other]
+                    components[components == components[other]] = components[one]
+
+
+def missing_links(members: DataFrame, signatures: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs of components `a` and `b` that connect all those which a link between two members of a bucket connects.
+
+    `signatures` and `texts` are stored tables with the `signature` and the `text` of each `node`.
+    """
+
+    def shortlist(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrices = (_promising(meeting.values, likeness) for meeting in batch["seats"])
+            has_partner = np.concatenate([pairs.any(axis=0) | pairs.any(axis=1) for pairs in matrices])
+            yield pa.RecordBatch.from_struct_array(batch["seats"].flatten().filter(has_partner))
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pair for meeting in batch["seats"] for pair in _joining_links(meeting.values, likeness)]
+            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    low, high = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
-    held = F.collect_list(F.struct("node", "component", "tile", "odds", "signature")).alias("held")
-    return met.groupBy("bucket", "band", low, high).agg(held).select("band", F.col("low") == F.col("high"), "held")
-
-
-def _compared(meetings: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each node of each meeting, the nodes of other components that it could be linked to, and their agreement."""
-    for band, is_one_tile, held in (meeting for batch in meetings for meeting in zip(*batch.columns)):
-        *facts, signatures = held.values.flatten()
-        nodes, components, tiles, odds = (column.to_numpy() for column in facts)
-        registers = utf8(signatures)[0].view(REGISTER).reshape(len(nodes), likeness.bands, -1)
-        for one, node in enumerate(nodes):
-            is_open = (components != components[one]) & (is_one_tile.as_py() | (tiles != tiles[one]))
-            others = np.flatnonzero(is_open & (odds + odds[one] <= likeness.max_odds))
-            equal = registers[others] == registers[one]
-            agreement = equal.sum(axis=(1, 2))
-            close = np.flatnonzero(agreement >= likeness.min_agreement)
-            # A pair that shares several buckets is proposed only by the first of them.
-            close = close[equal[close].all(axis=2).argmax(axis=1) == band.as_py()]
-            if len(close):
-                yield node, nodes[others[close]], agreement[close]
-
-
-def closest_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each node `a` of `thinned` members with a `signature`, its likeliest partner `b` among its `options`."""
-
-    def search(meetings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in meetings:
-            found = [
-                {"a": node, "b": partners[agreement.argmax()], "agreement": agreement.max(), "options": len(partners)}
-                for node, partners, agreement in _compared([batch], likeness)
-            ]
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-    offers = _meetings(members, likeness).mapInArrow(search, "a long, b long, agreement long, options long")
-    return offers.groupBy("a").agg(F.max_by("b", "agreement").alias("b"), F.sum("options").alias("options"))
-
-
-def promising_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each pair `a` and `b` that `closest_pairs` counts as an option, once."""
-
-    def search(meetings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, partners, _ in _compared(meetings, likeness):
-            if len(later := partners[partners > node]):
-                yield pa.record_batch({"a": np.full(len(later), node), "b": later})
-
-    return _meetings(members, likeness).mapInArrow(search, "a long, b long")
+    seats = _seats(_thinned(_unsettled(members), texts, likeness).join(signatures, "node"), likeness)
+    shortlisted = _meetings(seats).mapInArrow(shortlist, seats.schema)
+    return _meetings(shortlisted.join(texts, "node")).mapInArrow(link, "a long, b long")

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm.arrays import slices
-from weirline.llm.bucket_search import closest_pairs, promising_pairs, thinned, unsettled
+from weirline.llm.bucket_search import load_of, missing_links
 from weirline.llm.columns import Carried, first_of_each
 from weirline.llm.probminhash import REGISTER, Likeness, shingle_bags, signature
 from weirline.scaling.components import with_component
-from weirline.scaling.execution import checkpoint_scope, materialise, materialise_measured, staged
+from weirline.scaling.execution import checkpoint_scope, materialise, staged
 from weirline.scaling.joins import hot_keys, prefilter, salted_join
 
 
@@ -33,11 +33,11 @@ def _signature(text: Column, likeness: Likeness) -> Column:
 
 
 def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The `node`, `band`, `bucket` and the bucket's `leader`, for all buckets that hold more than one text."""
+    """The `node`, `load`, `band`, `bucket` and the bucket's `leader`, for all buckets that hold more than one text."""
     band_bytes = likeness.band_registers * REGISTER.itemsize
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1))))
-    members = banded.select("node", "band", bucket.alias("bucket"))
+    members = banded.select("node", "load", "band", bucket.alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("texts"))
     shared = materialise(buckets.where(F.col("texts") > 1).drop("texts"))
     likely = materialise(prefilter(members, F.col("bucket"), shared.select("bucket")))
@@ -55,15 +55,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     pairs = joined = materialise(pairs)
     for end in "ba":
         joined = salted_join(joined, texts.toDF(end, f"text_{end}"), [end], "inner", hot_keys(pairs, [end]))
-    return materialise(joined.mapInArrow(verify, "a long, b long"))
-
-
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The stored `labels` once the components that `links` between their nodes connect have become one."""
-    for end in "ab":
-        ends = labels.select(F.col("node").alias(end), "component")
-        links = salted_join(links, ends, [end], "inner").drop(end).withColumnRenamed("component", end)
-    return materialise(with_component(labels.withColumnRenamed("component", "part"), "part", links).drop("part"))
+    return joined.mapInArrow(verify, "a long, b long")
 
 
 def _components(nodes: DataFrame, members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -71,19 +63,9 @@ def _components(nodes: DataFrame, members: DataFrame, texts: DataFrame, likeness
     followers = members.where(F.col("node") != F.col("leader"))
     links = _verified(followers.select("leader", "node").toDF("a", "b").distinct(), texts, likeness)
     labels = materialise(with_component(texts.select("node"), "node", links))
-
-    members = thinned(unsettled(followers.drop("leader").join(labels, "node")), texts, likeness)
-    while not members.isEmpty():
-        signed = members.join(nodes.select("node", "signature"), "node")
-        closest, measured = materialise_measured(closest_pairs(signed, likeness), options=F.avg("options"))
-        # While texts have many possible partners, trying only the likeliest may link them and settle the others.
-        is_last = (measured["options"] or 0) <= likeness.crowded_texts
-        if is_last or (links := _verified(closest.drop("options"), texts, likeness)).isEmpty():
-            links = _verified(promising_pairs(signed, likeness), texts, likeness)
-            return labels if links.isEmpty() else _merged(labels, links)
-        labels = _merged(labels, links)
-        members = unsettled(members.drop("component").join(labels, "node"))
-    return labels
+    labelled = followers.drop("leader").join(labels, "node")
+    bridges = missing_links(labelled, nodes.select("node", "signature"), texts, likeness)
+    return with_component(labels.withColumnRenamed("component", "part"), "part", bridges).drop("part")
 
 
 def _classes(carried: Carried, likeness: Likeness) -> DataFrame:
@@ -91,8 +73,9 @@ def _classes(carried: Carried, likeness: Likeness) -> DataFrame:
     digest = F.unhex(F.sha2(carried.text, 256)).alias("digest")
     row = F.struct(carried.key.alias("doc"), F.monotonically_increasing_id().alias("number"))
     signed = carried.rows.withColumn("signature", _signature(carried.text, likeness))
-    rows = materialise(signed.select(row.alias("row"), digest, "signature"))
-    copies = F.min("row").alias("first"), F.count("*").alias("copies"), F.first("signature").alias("signature")
+    rows = materialise(signed.select(row.alias("row"), digest, "signature", load_of(carried.text).alias("load")))
+    alike = (F.first(name).alias(name) for name in ("signature", "load"))
+    copies = F.min("row").alias("first"), F.count("*").alias("copies"), *alike
     nodes = materialise(rows.groupBy("digest").agg(*copies).withColumn("node", F.monotonically_increasing_id()))
     members = _shared_buckets(nodes, likeness)
 
@@ -101,7 +84,7 @@ def _classes(carried: Carried, likeness: Likeness) -> DataFrame:
     likely = prefilter(carried.rows.select(digest, carried.text.alias("text")), short, wanted.select(short))
     with staged(likely.dropDuplicates(["digest"]).join(wanted, "digest").select("node", "text")) as texts:
         labels = _components(nodes, members, texts, likeness)
-        labelled = nodes.drop("signature").join(labels, "node", "left")
+        labelled = nodes.drop("signature", "load").join(labels, "node", "left")
         labelled = materialise(labelled.withColumn("component", F.coalesce("component", "node")))
     classes = labelled.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
     of_texts = salted_join(labelled.select("digest", "component"), classes, ["component"], "inner")

@@ -91,9 +91,8 @@ class Likeness:
     shingle_words: int = 5
     bands: int = 25
     band_registers: int = 5
-    # These two decide only how the work is divided: the texts in a tile, and from how many on they are a crowd.
-    tile_texts: int = 512
-    crowded_texts: int = 64
+    # This decides only how the work on a large bucket is divided.
+    tile_texts: int = 1024
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_registers, self.tile_texts) < 1:
