@@ -72,6 +72,20 @@ def test_the_censored_fit_is_the_maximum_of_the_likelihood(spark, either_route):
         assert _log_likelihood(measures[name], mu, sigma) > max(_log_likelihood(measures[name], *p) for p in around)
 
 
+def test_a_fit_that_does_not_settle_is_listed_without_estimates(spark, monkeypatch):
+    monkeypatch.setattr(censoring, "_MAX_STEPS", 0)
+    exact = [{"result_value": value} for value in (1.0, 4.0) * 10]
+    # A bound that says nothing leaves the fit at its starting point, so that one settles at once.
+    limits = {"Slow": 0.1, "Settled": 1e30}
+    given = [
+        row | {"test_name": name}
+        for name, limit in limits.items()
+        for row in [*exact, {"result_value": limit, "qualifier": "<"}]
+    ]
+    expected = [("Slow", "mg/l", 20, 1, None, None), ("Settled", "mg/l", 20, 1, 2.0, math.log(2))]
+    assert_rows(censoring.lognormal_fit(rows.records(spark, given)), expected)
+
+
 def test_clipping(spark, either_route):
     draw = random.Random(2)
     measures = {

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from weirline.functions.building import all_present, total
 from weirline.scaling.execution import in_parallel, materialise
-from weirline.scaling.joins import lookup
 
 PROFILE = {"log_conductivity": "conductivity", "log_ammonia": "ammonia", "log_nitrate": "nitrate"}
 
@@ -60,6 +59,7 @@ def cluster_sites(profiles: DataFrame, clusters: int = 5, starts: int = 4) -> Da
     axes = [F.col("scaled")[index] for index in range(len(PROFILE))]
     centres = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, axes)).alias("centre"))
     distance = F.sqrt(total((axis - F.col("centre")[index]) ** 2 for index, axis in enumerate(axes)))
-    return lookup(assigned, centres, ["cluster_id"]).select(
+    # There are at most `clusters` centres.
+    return assigned.join(F.broadcast(centres), "cluster_id").select(
         *profiles.columns, "cluster_id", distance.alias("centre_distance")
     )

@@ -160,7 +160,8 @@ def gate_totals(screened: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def release_gates(screened: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     """For each gate and each named value of `snapshot`, even one without rows, the `violations` and if it `passed`."""
     names = screened.sparkSession.tvf.explode(F.lit(list(snapshots))).toDF("snapshot")
-    totals = names.join(gate_totals(screened, ["snapshot"]), "snapshot", "left")
+    marked = RepeatedRecords(screened, ["snapshot"]).mark(screened)
+    totals = names.join(gate_totals(marked, ["snapshot"]), "snapshot", "left")
     gates = totals.fillna({"no_surviving_rows": 1}).fillna(0).unpivot("snapshot", list(GATES), "gate", "violations")
     return gates.withColumn("passed", F.col("violations") == 0)
 

@@ -32,8 +32,7 @@ def release_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     frozen, refreshed = "frozen", "refreshed"
     member_of = F.when(F.col("is_later"), F.lit([refreshed])).otherwise(F.lit([frozen, refreshed]))
-    canonical = _with_later_downloads(tables)
-    rows = identity.RepeatedRecords(canonical).mark(canonical).withColumn("snapshot", F.explode(member_of))
+    rows = _with_later_downloads(tables).withColumn("snapshot", F.explode(member_of))
     return identity.release_gates(screen(rows, tables.rules, Settings(), scope=["snapshot"]), [frozen, refreshed])
 
 
