@@ -164,7 +164,10 @@ def pack_documents(
         held = tokenizer.value
         if "encoder" not in held:
             held["encoder"] = Encoder(held["definition"])
-        return _pack_shard(shard, held["encoder"], bm25.Statistics(*statistics.value), window, separator)
+        pieces = _pack_shard(shard, held["encoder"], bm25.Statistics(*statistics.value), window, separator)
+        # Arrow would otherwise hold on to its peak memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return pieces
 
     routed = _with_shard(rows, outline, shard_bytes).select("shard", "doc_id", "text")
     return routed.groupBy("shard").applyInArrow(pack, _PIECE_SCHEMA)

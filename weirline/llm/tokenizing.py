@@ -2,26 +2,27 @@
 
 import codecs
 import json
-import re
 import string
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from weirline.llm.arrays import bounds_of, cut, ranges, utf8
+from weirline.llm.arrays import cut, utf8
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_CHUNKS = 1 << 19
+# An encoder remembers the words that it meets first, which include the common ones, up to this size.
+_MEMORY_BYTES = 24 << 20
 
 # Byte-level vocabularies write printable bytes as themselves, and the others as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 # An optional space and then ASCII or Latin-1 letters, in UTF-8: byte-level splitting leaves this in one piece.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+_PLAIN_WORD = r"\A ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+\z"
 
 # Punctuation that ends a word. An apostrophe can start a contraction, and special tokens are written with the others.
 _IS_STOP = bytes(chr(byte) in set(string.punctuation) - set("'<>|_[]") for byte in range(256))
@@ -81,32 +82,35 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._merger = Tokenizer(self._tokenizer.model)
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
-    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+    def _encode_plain(self, chunks: pa.Array) -> pa.Array:
         """The ids of words that need no further splitting, which spares them most of the tokenizer's work."""
+        words = chunks.to_numpy(zero_copy_only=False).tolist()
         groups = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
         calls = ([_spelt(_DIVIDER.join(group) + _DIVIDER)] for group in groups)
         ids = np.fromiter(chain.from_iterable(self._merger.encode_batch_fast(call)[0].ids for call in calls), TOKEN)
         is_divider = ids == self._merger.token_to_id(_spelt(_DIVIDER))
         bounds = np.append(0, np.flatnonzero(is_divider) - np.arange(len(words)))
-        return cut(ids[~is_divider].view(np.uint8), bounds * TOKEN.itemsize).to_numpy(zero_copy_only=False).tolist()
-
-    def _encode_whole(self, chunk: bytes) -> bytes:
-        encoding = self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN).tobytes()
-
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, chunks))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        plain = [index for index in missing if _PLAIN_WORD.fullmatch(chunks[index])] if self._may_cut else []
-        for index, ids in zip(plain, self._encode_plain([chunks[index] for index in plain])):
-            encoded[index] = ids
-        for index in set(missing).difference(plain):
-            encoded[index] = self._encode_whole(chunks[index])
-        if len(self._known) < _REMEMBERED_CHUNKS:
-            self._known.update((chunks[index], encoded[index]) for index in missing if len(chunks[index]) < 32)
-        return encoded
+        return cut(ids[~is_divider].view(np.uint8), bounds * TOKEN.itemsize)
+
+    def _encode_whole(self, chunks: pa.Array) -> pa.Array:
+        texts = (chunk.decode(errors="replace") for chunk in chunks.to_pylist())
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings], pa.large_binary())
+
+    def _encode_distinct(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each of some distinct chunks, as bytes."""
+        remembered = self._known_ids.take(pc.index_in(chunks, self._known))
+        missing = chunks.filter(remembered.is_null())
+        is_plain = pc.and_(pc.match_substring_regex(missing, _PLAIN_WORD), self._may_cut)
+        plain, others = missing.filter(is_plain), missing.filter(pc.invert(is_plain))
+        new = pa.concat_arrays([plain, others])
+        new_ids = pa.concat_arrays([self._encode_plain(plain), self._encode_whole(others)])
+        if sum(part.nbytes for part in (self._known, self._known_ids, new, new_ids)) <= _MEMORY_BYTES:
+            self._known = pa.concat_arrays([self._known, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return pc.coalesce(remembered, new_ids.take(pc.index_in(chunks, new)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the bounds of each text in them."""
@@ -115,9 +119,5 @@ class Encoder:
         cuts[text_bounds] = True
         edges = np.flatnonzero(cuts)
         chunks = cut(data, edges).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-        which = chunks.indices.to_numpy().astype(np.int64)
-        lengths = sizes[which]
-        ids = np.frombuffer(b"".join(encoded), TOKEN)[ranges(bounds_of(sizes)[which], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(edges, text_bounds)]
+        ids, chunk_bounds = utf8(self._encode_distinct(chunks.dictionary).take(chunks.indices))
+        return ids.view(TOKEN), chunk_bounds[np.searchsorted(edges, text_bounds)] // TOKEN.itemsize
