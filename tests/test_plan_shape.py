@@ -8,6 +8,7 @@ from tests import rows as made_up
 from tests.comparing import assert_rows
 from weirline.operators import identity, statistics
 from weirline.operators.records import repeated_copies
+from weirline.plans.release import audit_trail
 from weirline.plans.snapshot import Snapshot
 from weirline.queries.files import read_csv_records
 
@@ -47,9 +48,15 @@ def test_each_source_parses_its_times_once(snapshot):
     assert plan_of(snapshot.records).count("$3-$1-$2") == 2
 
 
-@pytest.mark.parametrize("table", ["screened", "located_records", "final_records"])
+@pytest.mark.parametrize(
+    "table", ["screened", "located_records", "final_records", "audit_trail", "repeated_identities"]
+)
 def test_generated_methods_are_small_enough_to_be_compiled(spark, snapshot, table):
-    execution = getattr(snapshot, table).select("*")._jdf.queryExecution()
+    derived = {
+        "audit_trail": lambda: audit_trail(identity.RepeatedRecords(snapshot.canonical).mark(snapshot.screened)),
+        "repeated_identities": lambda: identity.repeated_identities(snapshot.canonical),
+    }
+    execution = (derived[table]() if table in derived else getattr(snapshot, table)).select("*")._jdf.queryExecution()
     execution.toRdd().count()
     code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(execution.executedPlan())
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -54,10 +54,15 @@ def provenance() -> list[Column]:
     return [F.count("*").alias("copy_count"), files.alias("source_files")]
 
 
-def traced_first_copies(screened: DataFrame) -> DataFrame:
-    """The rows of `first_copies` with `copy_count` and `source_files`, which cover dropped copies too."""
-    repeated = repeated_copies(screened.select(*IDENTITY, "source_file")).groupBy(*IDENTITY).agg(*provenance())
-    traced = LookupTable(repeated).join_to(first_copies(screened), IDENTITY, hot={})
+def trace_copies(canonical: DataFrame) -> LookupTable:
+    """The `provenance` of each record that has several copies, dropped ones included."""
+    repeated = repeated_copies(canonical.select(*IDENTITY, "source_file"))
+    return LookupTable(repeated.groupBy(*IDENTITY).agg(*provenance()))
+
+
+def traced_first_copies(screened: DataFrame, copies: LookupTable) -> DataFrame:
+    """The rows of `first_copies` with `copy_count` and `source_files`, given what `trace_copies` found."""
+    traced = copies.join_to(first_copies(screened), IDENTITY, hot={})
     files = F.coalesce("source_files", "source_file", F.lit(""))
     return traced.withColumns({"copy_count": F.coalesce("copy_count", F.lit(1)), "source_files": files})
 

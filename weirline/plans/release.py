@@ -24,6 +24,10 @@ _AUDITED = (
     "source_format", "source_file", "sampled_at", "test_code", "test_name", "raw_unit", "unit", "unit_status",
     "drop_reason", "has_id", "may_repeat", "payload_digest",
 )
+
+# What a stored `audit_trail` is divided by.
+TRAIL_PARTS = ("may_repeat", "is_kept")
+
 _DEDUP_FIGURES = ("repeated_identities", "clean_rows", "final_rows", "duplicates_removed")
 
 
@@ -35,12 +39,13 @@ def audit_trail(marked: DataFrame, *scope: str) -> DataFrame:
     rows = select_present(marked, [*IDENTITY, *COPY_ORDER, *VALUE_COLUMNS, "category", *_AUDITED, *scope])
     kept = F.isnull("drop_reason")
     narrowed = {name: F.when(kept, F.col(name)) for name in rows.columns if name not in (*_AUDITED, *scope)}
-    return rows.withColumns(narrowed | {"record_id": F.when(kept | F.col("may_repeat"), F.col("record_id"))})
+    record_id = F.when(kept | F.col("may_repeat"), F.col("record_id"))
+    return rows.withColumns(narrowed | {"record_id": record_id, "is_kept": kept})
 
 
 def surviving_rows(trail: DataFrame, *scope: str) -> DataFrame:
     """The `first_copies` in a stored audit trail. Only the rows that may have copies are shuffled to find them."""
-    only_copies = trail.where(~F.col("may_repeat") & F.col("has_id") & F.isnull("drop_reason"))
+    only_copies = trail.where(~F.col("may_repeat") & F.col("is_kept") & F.col("has_id"))
     return only_copies.unionByName(first_copies(trail.where("may_repeat"), scope))
 
 
@@ -162,7 +167,7 @@ def stage(release: Release, snapshot: Snapshot, reports: Reports) -> None:
         )
         drops = (F.count_if(F.col("drop_reason") == reason).alias(reason) for reason in DROP_REASONS)
         counted = repeats.mark(judged).observe(counts, *drops, *audit.integration_figures(snapshot.settings))
-        with staged(audit_trail(counted)) as screened:
+        with staged(audit_trail(counted), parts=TRAIL_PARTS) as screened:
             _stage_outputs(release, snapshot, screened, counts.get, reports)
 
 

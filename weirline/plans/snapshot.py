@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from weirline.config import Rules, Settings, V1Settings
 from weirline.operators import v1
 from weirline.operators.adapters import union_sources
-from weirline.operators.records import finish, first_copies, locate, traced_first_copies
+from weirline.operators.records import finish, first_copies, locate, trace_copies, traced_first_copies
 from weirline.operators.screening import screen
 from weirline.scaling.execution import in_parallel
+from weirline.scaling.joins import LookupTable
 from weirline.sources.tables import Tables
 
 FINAL_COLUMNS = (
@@ -20,9 +21,9 @@ FINAL_COLUMNS = (
 )
 
 
-def final_records(screened: DataFrame, workbook: DataFrame | None = None) -> DataFrame:
+def final_records(screened: DataFrame, copies: LookupTable, workbook: DataFrame | None = None) -> DataFrame:
     """The clean table with positions, identifiers and provenance. It has a `category` only with a workbook."""
-    records = locate(finish(traced_first_copies(screened), workbook))
+    records = locate(finish(traced_first_copies(screened, copies), workbook))
     return records.select(*(name for name in FINAL_COLUMNS if workbook is not None or name != "category"))
 
 
@@ -75,7 +76,9 @@ class Snapshot:
     @cached_property
     def final_records(self) -> DataFrame:
         """The clean records with positions, identifiers and the provenance of all their copies."""
-        return final_records(self.screened, self.workbook)
+        spark, canonical = self.legacy.sparkSession, self.canonical
+        screened, copies = in_parallel(spark, lambda: self.screened, lambda: trace_copies(canonical))
+        return final_records(screened, copies, self.workbook)
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,7 +1,7 @@
 """Control over when and where a plan's work is done."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -94,15 +94,16 @@ def checkpoint_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
 
 
 @contextmanager
-def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, reader: SparkSession | None = None, parts: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `materialise`, but as Parquet, for wide tables of which each consumer wants only a few columns.
 
     The table belongs to the session `reader`, if one is given. It lives in a folder
     that is created here, and that is removed again when the block ends.
+    It is divided by the columns in `parts`, so that a consumer that filters on them skips the other rows.
     """
     spark = rows.sparkSession
     own_folder = Folder(spark, fresh_folder(spark, "stage"))
-    rows.write.parquet(own_folder.path, mode="errorifexists")
+    rows.write.partitionBy(*parts).parquet(own_folder.path, mode="errorifexists")
     try:
         yield (reader or spark).read.schema(rows.schema).parquet(own_folder.path)
     finally:
