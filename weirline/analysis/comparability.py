@@ -1,4 +1,4 @@
-"""Checks on whether results may be compared at all: across years, units, places and repeat measurements."""
+"""Checks on whether results may be compared at all: across years, sources, units, places and repeat measurements."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from weirline.functions.building import all_present, percent
 from weirline.functions.geo import great_circle, sphere_point
 from weirline.functions.parsing import UPPER_BOUNDS
 from weirline.functions.units import significant
-from weirline.scaling.execution import keep
+from weirline.scaling.execution import keep, materialise
+from weirline.scaling.groups import by_group_size, tally
 
 
 def detection_limit_history(records: DataFrame) -> DataFrame:
@@ -84,3 +85,36 @@ def station_moves(records: DataFrame, tolerance_m: float = 100.0) -> DataFrame:
     distance = great_circle(F.col("old_place"), place).alias("distance_m")
     moves = steps.select("point_code", "last_seen_before", "moved_by", "latitude", "longitude", distance)
     return moves.where(F.col("distance_m") > tolerance_m)
+
+
+def _source_cells(records: DataFrame) -> DataFrame:
+    """Per cell of a measure, each source's rows and the `shift` in level. Unusable records share a cell without one."""
+    usable = is_plausible() & has_logarithm() & F.isnotnull("point_code")
+    cell = F.when(usable, F.struct("point_code", "material", F.month("sampled_at").alias("month")))
+    years = records.groupBy(*MEASURE, cell.alias("cell"), "source_format", "source_year").agg(
+        F.count("*").alias("rows"), F.avg(F.when(usable, F.log("result_value"))).alias("level")
+    )
+    comes_from = {source: F.col("source_format") == source for source in ("legacy", "api")}
+    legacy, api = (F.when(is_own, F.struct("source_year", "level")) for is_own in comes_from.values())
+    counts = (F.sum(F.col("rows") * is_own.cast("int")).alias(f"{name}_rows") for name, is_own in comes_from.items())
+    shift = F.min(api)["level"] - F.max(legacy)["level"]
+    return years.groupBy(*MEASURE, "cell").agg(*counts, shift.alias("shift")).drop("cell")
+
+
+def source_continuity(records: DataFrame) -> DataFrame:
+    """Per test and unit, the records from each source, and by what factor the level changes from one to the other.
+
+    Like is compared with like, in cells of one point, material and month of the year: the geometric mean of a cell's
+    first API year with that of its last legacy year. `level_ratio` is the median, on a logarithmic scale, over the
+    `paired_cells` that have both. Only plausible, positive measurements count towards it. A name or unit that the
+    sources spell differently shows as two one-sided rows, and null is a spelling of its own.
+    """
+    # A struct compares equal on null fields, which plain join keys don't.
+    cells = materialise(_source_cells(records).withColumn("measure", F.struct(*MEASURE)).drop(*MEASURE))
+    counts = cells.groupBy("measure").agg(
+        *(F.sum(name).alias(name) for name in ("legacy_rows", "api_rows")), F.count("shift").alias("paired_cells")
+    )
+    shifts = tally(cells.where(F.isnotnull("shift")), ["measure"], F.col("shift"))
+    medians = by_group_size(shifts, ["measure"], lambda rows, groups: groups.quantiles(rows, {"median": 0.5}))
+    ratio = F.exp("median").alias("level_ratio")
+    return counts.join(medians, "measure", "left").select("measure.*", *counts.columns[1:], ratio)

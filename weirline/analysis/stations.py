@@ -35,7 +35,8 @@ def _siting() -> list[Column]:
     return [*(position[name].alias(name) for name in _POSITION), main_material]
 
 
-def _as_places(points: DataFrame, *carried: str) -> DataFrame:
+def as_places(points: DataFrame, *carried: str) -> DataFrame:
+    """Points as the neighbour search takes them. The `place` is null without a position."""
     place = F.when(all_present(*_POSITION), snapped(sphere_point(F.col("latitude"), F.col("longitude"))))
     return points.select(F.col("point_code").alias("id"), place.alias("place"), *carried)
 
@@ -84,7 +85,7 @@ def colocated_stations(register: DataFrame, within_m: float = 100.0) -> DataFram
     cube = cell_of(F.col("place"), reach / math.sqrt(3))
     own_cube = F.concat(F.lit("unplaced "), "id")
     cube_name = F.when(F.isnull("place"), own_cube).otherwise(F.concat_ws(" ", *(cube[axis] for axis in "xyz")))
-    points = materialise(_as_places(register, "row_count").withColumn("cube", cube_name))
+    points = materialise(as_places(register, "row_count").withColumn("cube", cube_name))
 
     places = points.where(F.isnotnull("place")).groupBy("cube", "place").agg(F.min("id").alias("code"))
     places = places.select(F.struct("code", "cube").alias("id"), "place", "cube")
@@ -101,7 +102,7 @@ def colocated_stations(register: DataFrame, within_m: float = 100.0) -> DataFram
 def _nearest_river_points(records: DataFrame, within_m: float) -> DataFrame:
     """For each point with effluent results, the nearest other point that mainly samples a river."""
     points = records.groupBy("point_code").agg(*_siting(), F.bool_or("is_effluent").alias("is_outfall"))
-    places = materialise(_as_places(points, "main_material", "is_outfall")).where(F.isnotnull("place"))
+    places = materialise(as_places(points, "main_material", "is_outfall")).where(F.isnotnull("place"))
     rivers = places.where(F.col("main_material") == RIVER)
     pairs = neighbours_within(places.where("is_outfall"), rivers, chord_of_arc(within_m))
     return pairs.select(F.col("id").alias("point_code"), F.col("neighbour").alias("river_point"))

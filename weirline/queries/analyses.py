@@ -2,9 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirline.analysis import baselines, censoring, comparability, samples, series, sketches, stations, synonyms
+from weirline.analysis import (
+    baselines,
+    censoring,
+    comparability,
+    indices,
+    loads,
+    regions,
+    samples,
+    series,
+    sketches,
+    stations,
+    synonyms,
+)
 from weirline.plans.snapshot import Snapshot
-from weirline.scaling.execution import fresh_folder
+from weirline.scaling.execution import checkpoint_scope, fresh_folder, staged
 from weirline.sources.store import Store
 from weirline.sources.tables import Tables
 
@@ -24,6 +36,19 @@ def colocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.colocated_stations(station_register(spark, data_dir))
 
 
+def backfill_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every clean record with its point's region, reported or borrowed, and return the region of each point."""
+    run = Store(spark, output or fresh_folder(spark, "regions")).begin()
+    with checkpoint_scope(spark):
+        snapshot = Snapshot.from_tables(spark, data_dir)
+        with staged(snapshot.final_records) as records:
+            found = regions.backfill_regions(stations.station_register(records), snapshot.api)
+            points = run.replace("point_regions", found)
+            run.replace("regional_records", regions.with_regions(records, points))
+    run.commit()
+    return points
+
+
 def outfall_river_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sewage-effluent ammonia result with the next one at the nearest river point."""
     return stations.outfall_river_pairs(Snapshot.from_tables(spark, data_dir).located_records)
@@ -50,6 +75,16 @@ def site_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.site_trends(Snapshot.from_tables(spark, data_dir).records)
 
 
+def network_adjusted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test's archive-wide level by year, free of the shifts caused by sampling points opening and closing."""
+    return indices.network_adjusted_levels(Snapshot.from_tables(spark, data_dir).records)
+
+
+def pollutant_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mass that each point carries per day, by test and year, from the samples with a gauged flow."""
+    return loads.pollutant_loads(Snapshot.from_tables(spark, data_dir).records)
+
+
 def rolling_annual_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's trailing one-year mean and maximum per test."""
     return series.rolling_means(Snapshot.from_tables(spark, data_dir).records)
@@ -90,6 +125,11 @@ def detection_limit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparability.detection_limit_history(Snapshot.from_tables(spark, data_dir).records)
 
 
+def source_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each test carries on across the change of source, under the same name and unit and at the same level."""
+    return comparability.source_continuity(Snapshot.from_tables(spark, data_dir).records)
+
+
 def mixed_unit_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tests that are still reported in several units, and how far the main one dominates."""
     return comparability.mixed_unit_tests(Snapshot.from_tables(spark, data_dir).records)

@@ -111,3 +111,17 @@ def neighbours_within(
 
     best = reduce(DataFrame.union, found).groupBy("id", *per).agg(F.min("best").alias("best"))
     return best.select("id", *per, "best.*").where(F.col("distance") <= reach)
+
+
+def widening_search(queries: DataFrame, targets: DataFrame, reaches: Sequence[float]) -> DataFrame:
+    """The `neighbours_within` the last of some growing `reaches`, each tried only by the queries that have none yet.
+
+    A short reach starts from small cells, which saves most queries several rounds of dividing them.
+    """
+    found = materialise(neighbours_within(queries, targets, reaches[0]))
+    for reach in reaches[1:]:
+        queries = materialise(queries.join(found, "id", "anti"))
+        if queries.isEmpty():
+            break
+        found = found.union(materialise(neighbours_within(queries, targets, reach)))
+    return found
