@@ -92,3 +92,13 @@ def test_a_workbook_is_found_in_the_project(spark, tmp_path):
     assert find_workbook(spark, "mine.csv", root) == find_workbook(spark, f"{root}/mine.csv") == f"{root}/mine.csv"
     with pytest.raises(SourceValidationError, match="other.csv"):
         find_workbook(spark, "other.csv", root)
+
+
+def test_a_workbook_of_part_files_has_a_hash_that_follows_its_parts(spark, tmp_path):
+    for name, content in {"part-0": b"ab", "part-1": b"c", "_SUCCESS": b"not data"}.items():
+        (tmp_path / name).write_bytes(content)
+    before = folders.hash_small_file(spark, str(tmp_path))
+    (tmp_path / "part-1").write_bytes(b"d")
+    after = folders.hash_small_file(spark, str(tmp_path))
+    assert before["size_bytes"] == after["size_bytes"] == 3 and before["sha256"] != after["sha256"]
+    assert folders.hash_small_file(spark, str(tmp_path / "absent")) is None

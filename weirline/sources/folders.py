@@ -220,12 +220,19 @@ def scan_files(files: DataFrame, piece_bytes: int = PIECE_BYTES, rules: Rules =
 
 
 def hash_small_file(spark: SparkSession, path: str | None) -> dict | None:
-    """The size and SHA-256 of a settings file, without a job. None unless the path names a single file."""
-    if not path:
+    """The size and SHA-256 of a settings file, without a job. None if there is no such file.
+
+    For a folder of part files they are the parts' total size, and the SHA-256 of their hashes in name order.
+    """
+    if not path or not (location := Folder(spark, path)).exists():
         return None
-    qualified = Folder(spark, path).path
-    filesystem, inner = open_location(qualified)
-    return _hash_file(qualified) if filesystem.get_file_info(inner).is_file else None
+    filesystem, inner = open_location(location.path)
+    if filesystem.get_file_info(inner).is_file:
+        return _hash_file(location.path)
+    names = (name for name in location.names() if not name.startswith("_"))
+    parts = list(filter(None, (hash_small_file(spark, f"{location.path}/{name}") for name in names)))
+    hashes = "".join(part["sha256"] for part in parts).encode()
+    return {"size_bytes": sum(part["size_bytes"] for part in parts), "sha256": hashlib.sha256(hashes).hexdigest()}
 
 
 def with_header(scanned: DataFrame, rules: Rules = Rules()) -> DataFrame:
