@@ -21,17 +21,21 @@ logger = logging.getLogger(__name__)
 
 LOG_FILE = "log.txt"
 
+# The table that holds the published values together with the identifiers that the dataset leaves out.
+IDENTIFIED_RECORDS = "final_records"
+
 # Report tables by name. Each is built only when it is written, because building one may run jobs.
 ReportTables = dict[str, Callable[[], DataFrame]]
 
 
 @dataclass(frozen=True)
 class Reports:
-    """What is published beside the dataset."""
+    """What is published beside the dataset. Only releases that keep their `identifiers` can be compared later."""
 
     statistics: bool = True
     quality: bool = True
     log: bool = True
+    identifiers: bool = False
 
 
 DATASET_ONLY = Reports(statistics=False, quality=False)

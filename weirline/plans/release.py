@@ -14,7 +14,15 @@ from weirline.operators.categories import audit_workbooks
 from weirline.operators.identity import GATES, RepeatedRecords, conflict_diff, gate_totals
 from weirline.operators.records import COPY_ORDER, IDENTITY, VALUE_COLUMNS, categorised, finish, first_copies, locate
 from weirline.operators.screening import CUTOVER_REASONS, DROP_REASONS
-from weirline.plans.publication import Release, Reports, ReportTables, counts_table, plain, release_store
+from weirline.plans.publication import (
+    IDENTIFIED_RECORDS,
+    Release,
+    Reports,
+    ReportTables,
+    counts_table,
+    plain,
+    release_store,
+)
 from weirline.plans.snapshot import Snapshot
 from weirline.scaling.execution import checkpoint_scope, in_parallel, materialise, materialise_measured, staged
 from weirline.sources import datasets
@@ -85,16 +93,26 @@ def _check_gates(release: Release, snapshot: Snapshot, screened: DataFrame) -> d
     return totals
 
 
-def _stage_dataset(release: Release, snapshot: Snapshot, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _keep_for_comparison(release: Release, snapshot: Snapshot, records: DataFrame) -> None:
+    """Store what a later comparison needs: the identified records, and fingerprints of the rules and the workbook."""
+    release.run.replace(IDENTIFIED_RECORDS, select_present(records, [*IDENTITY, *datasets.HEADINGS]))
+    choices = vars(snapshot.rules) | {"workbook": None if snapshot.workbook is None else _sheet(snapshot)}
+    release.summary["fingerprints"] = {name: _fingerprint(part) for name, part in choices.items() if part is not None}
+
+
+def _stage_dataset(
+    release: Release, snapshot: Snapshot, screened: DataFrame, reports: Reports
+) -> tuple[DataFrame, DataFrame]:
     """Write both forms of the dataset. Returns its records and their one-row coverage."""
     ordered = categorised(surviving_rows(screened), snapshot.workbook).orderBy(datasets.published_order())
     year = F.col("source_year")
     records, years = materialise_measured(published_values(ordered), first=F.min(year), last=F.max(year))
     stem = "_".join(["clean", snapshot.settings.mode, *(str(years[end]) for end in ("first", "last") if years[end])])
-    coverage, _ = in_parallel(
+    coverage, *_ = in_parallel(
         records.sparkSession,
         lambda: materialise(statistics.coverage(records)),
         lambda: datasets.write_dataset(release.run, stem, datasets.with_headings(records, datasets.HEADINGS)),
+        *([partial(_keep_for_comparison, release, snapshot, records)] if reports.identifiers else []),
     )
     release.note(f"staged {stem}")
     return datasets.without_headings(datasets.read_parquet(release.run)), coverage
@@ -128,7 +146,7 @@ def _quality_tables(summary: dict, snapshot: Snapshot, screened: DataFrame, data
 def _stage_outputs(release: Release, snapshot: Snapshot, screened: DataFrame, counts: dict, reports: Reports) -> None:
     (dataset, coverage), totals, _ = in_parallel(
         release.run.spark,
-        lambda: _stage_dataset(release, snapshot, screened),
+        lambda: _stage_dataset(release, snapshot, screened, reports),
         lambda: _check_gates(release, snapshot, screened),
         lambda: _check_review(release, snapshot, screened),
     )
@@ -178,13 +196,16 @@ def _content_of(table: DataFrame) -> str:
     return repr((table.dtypes, *table.select(row.alias("row")).agg(F.count("*"), *sums).first()))
 
 
-def work_id(settings: Settings, rules: Rules, reports: Reports, *inputs) -> str:
-    """A name that two runs share only if their choices and the content of their `inputs` are the same."""
-    parts = (settings, reports, *vars(rules).values(), *inputs)
+def _fingerprint(*parts) -> str:
     contents = [_content_of(part) if isinstance(part, DataFrame) else part for part in parts]
     return hashlib.sha256(repr(contents).encode()).hexdigest()
 
 
+def work_id(settings: Settings, rules: Rules, reports: Reports, *inputs) -> str:
+    """A name that two runs share only if their choices and the content of their `inputs` are the same."""
+    return _fingerprint(settings, reports, *vars(rules).values(), *inputs)
+
+
 def stage_release(snapshot: Snapshot, output: str, reports: Reports = Reports(), resumable: bool = False) -> Release:
     """Do all the work of a release under `output`, short of publishing it.
 

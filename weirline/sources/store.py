@@ -201,9 +201,9 @@ class Store:
                 stride //= 2
         return number
 
-    def published(self) -> View:
-        """What readers see now. Before the first commit that is version 0, without tables."""
-        number = self._latest_number()
+    def published(self, number: int | None = None) -> View:
+        """What readers see now, or saw in version `number`. Before the first commit that is 0, without tables."""
+        number = self._latest_number() if number is None else number
         return View(self.spark, self.folder, self._load(f"versions/{number}.json") if number else Version())
 
     def begin(self, from_scratch: bool = False) -> Run:
