@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -10,15 +11,18 @@ from weirline.llm.suffix_array import SuffixArray
 from weirline.scaling.execution import materialise
 
 
-def by_listing_every_run(texts: list[str], min_chars: int) -> list[str]:
-    seen, results = set(), []
+def by_listing_every_run(texts: list[str], min_chars: int, min_copies: int = 5) -> list[str]:
+    seen, results, copies = set(), [], Counter()
+    for text in texts:
+        lines = tuple(filter(words_of, text.split("\n")))
+        copies.update(lines[start:end] for end in range(len(lines) + 1) for start in range(end))
     for text in texts:
         lines = text.split("\n")
         written, copied = [number for number, line in enumerate(lines) if words_of(line)], set()
         for start in range(len(written)):
             for end in range(start + 1, len(written) + 1):
                 run = tuple(lines[number] for number in written[start:end])
-                if run in seen and len("".join(run)) >= min_chars:
+                if run in seen and (len("".join(run)) >= min_chars or copies[run] >= min_copies):
                     copied.update(range(start, end))
                 seen.add(run)
         gone = {number for at in copied for number in range(written[at], written[at + (at + 1 in copied)] + 1)}
@@ -36,16 +40,25 @@ def test_a_full_suffix_array_has_the_order_and_common_prefixes_of_sorted_suffixe
     assert [entry.lcp for entry in entries] == [len(commonprefix(pair)) for pair in zip([(), *expected], expected)]
 
 
-@pytest.mark.parametrize("min_chars", [1, 7])
-def test_deletions_match_a_list_of_all_runs(spark, min_chars):
+@pytest.mark.parametrize("min_chars, options", [(1, {}), (7, {}), (7, {"min_copies": 250}), (7, {"min_copies": 9999})])
+def test_deletions_match_a_list_of_all_runs(spark, min_chars, options):
     generator = random.Random(min_chars)
     lines = ["a", "a", "a", "b", "b", "cc", "é😀é", "a long line", "", " "]
     texts = [
         "\n".join(generator.choice([*lines, f"own {generator.random()}"]) for _ in range(index % 30))
         for index in range(120)
     ]
-    result = remove_repeated_lines(documents(spark, list(enumerate(texts))), min_chars)
-    assert_rows(result.select("doc_id", "text"), enumerate(by_listing_every_run(texts, min_chars)))
+    result = remove_repeated_lines(documents(spark, list(enumerate(texts))), min_chars, **options)
+    assert_rows(result.select("doc_id", "text"), enumerate(by_listing_every_run(texts, min_chars, **options)))
+
+
+def test_a_short_line_goes_if_many_documents_share_it(spark):
+    footer = "Thank you for reading our page"
+    shared = [(index, f"own {index}\n{footer}") for index in range(300)]
+    rare = [(300, f"{footer}\nYes."), (301, f"{footer}\nYes."), *[(302, "Yes.")] * 9]
+    result = remove_repeated_lines(documents(spark, shared + rare))
+    expected = [shared[0], *((index, f"own {index}") for index in range(1, 300))]
+    assert_rows(result.select("doc_id", "text"), expected + [(doc_id, "Yes.") for doc_id, _ in rare])
 
 
 def test_later_copies_go_as_maximal_runs_and_odd_rows_stay(spark, as_if_large):

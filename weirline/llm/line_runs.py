@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirline.llm.columns import NOT_SPACE, Carried
 from weirline.llm.suffix_array import SuffixArray, with_rank
 from weirline.scaling.execution import checkpoint_scope, materialise_measured, staged
-from weirline.scaling.joins import hot_keys, salted_join
+from weirline.scaling.joins import hot_keys, lookup, salted_join
 
 _LINE_ID = ("id_high", "id_low")
 
@@ -37,10 +37,20 @@ def _repeated_lines(lines: DataFrame, min_chars: int) -> DataFrame:
     return symbols.select("doc", "at", "line", "rank0", needed.alias("needed"))
 
 
+def _with_common(symbols: DataFrame, min_copies: int) -> DataFrame:
+    """Add `common`, which is true for the lines that occur at least `min_copies` times and else null.
+
+    A line occurs at least as often as any run that holds it, so these lines cover every run that is as frequent.
+    """
+    common = symbols.groupBy("rank0").count().where(F.col("count") >= min_copies)
+    return lookup(symbols, common.select("rank0", F.lit(True).alias("common")), ["rank0"])
+
+
 def _maximal_runs(matched: DataFrame) -> DataFrame:
-    """Merge each document's long enough matches into `runs` of lines from `start` up to `end`."""
+    """Merge each document's long or common matches into `runs` of lines from `start` up to `end`."""
     in_document = Window.partitionBy("doc").orderBy("at")
-    match_end = F.when(F.col("match") >= F.col("needed"), F.col("at") + F.col("match"))
+    match = F.col("match")
+    match_end = F.col("at") + F.when(match >= F.col("needed"), match).when(F.col("common") & (match > 0), 1)
     copied = matched.withColumn("reached", F.max(match_end).over(in_document)).where(F.col("reached") > F.col("at"))
     numbered = copied.withColumn("number", F.col("at") - F.row_number().over(in_document))
     extent = F.struct(F.min("line").alias("start"), (F.max("line") + 1).alias("end"))
@@ -58,11 +68,12 @@ def _without(text: Column, runs: Column) -> Column:
     return F.array_join(remaining, "\n")
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
-    """Delete from `text` every run of lines with at least `min_chars` characters that also occurs earlier.
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_copies: int = 5) -> DataFrame:
+    """Delete from `text` every run of lines that also occurs earlier, unless it is both short and rare.
 
-    Earlier means in a document with a smaller id, or further up in the same one, so the first copy of every line
-    stays. A short line goes only as part of a longer run. `removed_runs` lists the deleted ranges of line numbers,
+    A run goes if it has at least `min_chars` characters, or if the corpus holds it at least `min_copies` times, the
+    first included. The rest are taken for chance repeats. Earlier means in a document with a smaller id, or further up
+    in the same one, so the first copy of every line stays. `removed_runs` lists the deleted ranges of line numbers,
     counted from 0 with exclusive ends.
 
     A suffix array over all documents' line ids tells for each line how far the lines from there repeat earlier ones.
@@ -73,15 +84,16 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     inside one. A text that loses nothing is returned as it is, also if null; one that loses everything becomes empty.
     Rows equal in id and text are one document, and all get its result. Other ties go by a hash of the text.
     """
-    if min_chars < 1:
-        raise ValueError("min_chars must be at least 1")
+    if min_chars < 1 or min_copies < 1:
+        raise ValueError("min_chars and min_copies must be at least 1")
     carried = Carried(docs)
     rows = carried.rows.withColumn("doc", carried.key)
     with checkpoint_scope(docs.sparkSession) as retain:
         with staged(_lines(rows, carried.text)) as lines:
             symbols, measured = materialise_measured(_repeated_lines(lines, min_chars), depth=F.max("needed"))
             repeated_rows = hot_keys(lines.where(F.col("at") == 0), ["doc"])
-        deletions = retain(_maximal_runs(SuffixArray(symbols, measured["depth"] or 1).with_earlier_match()))
+        suffixes = SuffixArray(_with_common(symbols, min_copies), measured["depth"] or 1)
+        deletions = retain(_maximal_runs(suffixes.with_earlier_match()))
     marked = salted_join(rows, deletions, ["doc"], "left", repeated_rows)
     runs = F.col("runs")
     return carried.restore(
