@@ -108,5 +108,28 @@ def test_sequences_keep_to_one_topic_and_are_padded(spark):
     assert {len(row.token_ids) for row in sequences} == {800}
 
 
+def test_a_seed_finds_its_best_neighbour_in_any_shard(spark):
+    # Texts share a word only with their partner, so little brings the two into one shard.
+    rows = [(index, f"pair{index % 30} {prose(index, 12, prefix=f'own{index}x')}") for index in range(60)]
+    pieces = pack_documents(documents(spark, rows), standard_tokenizer(), window=300, shard_bytes=2_000)
+    first_windows = assemble_sequences(pieces, 300).where(f"sequence_id % {1 << 32} = 0").orderBy("sequence_id")
+    used = set()
+    for seed, *neighbours in (row.doc_ids for row in first_windows.collect()):
+        partner = (seed + 30) % 60
+        assert partner in used or neighbours[0] == partner
+        used.update((seed, *neighbours))
+    assert len(used) > 10
+
+
+def test_a_query_from_another_shard_scores_as_in_one_index():
+    texts = pa.array([prose(index, 5 + index % 30, 600) for index in range(80)])
+    terms = bm25.Terms.of(texts)
+    frequency = np.bincount(terms.buckets[terms.term], minlength=bm25.TERM_BUCKETS)
+    statistics = bm25.Statistics.of(frequency, len(texts), terms.words.counts.sum())
+    hashes = np.frombuffer(bm25.Index(texts[:40], statistics).queries()[29].as_py(), np.uint64)
+    [scores] = bm25.Index(texts[40:], statistics).search(hashes, [np.arange(len(hashes))])
+    assert scores.any() and scores == pytest.approx(bm25.Index(texts, statistics).scores(29)[40:], rel=1e-5)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, []), standard_tokenizer()).collect() == []

@@ -1,13 +1,15 @@
 """One shard of a BM25 inverted index (Robertson and Zaragoza, 2009), scored with the whole corpus's statistics."""
 
+import pickle
 import string
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weirline.llm.arrays import Words, bounds_of, byte_classes, ranges, split_words
+from weirline.llm.arrays import Words, bounds_of, byte_classes, cut, ranges, split_words
 
 # Terms share this many counters of documents by hash, so the statistics have a fixed size.
 TERM_BUCKETS = 1 << 21
@@ -60,27 +62,54 @@ class Index:
     def __init__(self, texts: pa.Array, statistics: Statistics):
         terms, self._size = Terms.of(texts), len(texts)
         lengths = np.bincount(terms.term, minlength=len(terms.hashes))
-        # A term of a single text can't lead from one text to another.
-        text, term, frequency = (column[lengths[terms.term] > 1] for column in terms[:3])
+        text, term, frequency = terms[:3]
         damping = _K1 * (1 - _B + _B * terms.words.counts / statistics.mean_length)
         impact = statistics.rarity[terms.buckets][term] * frequency * (_K1 + 1) / (frequency + damping[text])
-        self._terms, self._term_bounds = term, np.searchsorted(text, np.arange(self._size + 1))
+        self._terms, self._term_bounds = term.astype(np.int32), np.searchsorted(text, np.arange(self._size + 1))
+        self._hashes = terms.hashes
 
         is_dense = (lengths > 1) & (lengths * _DENSE_FROM > self._size)
-        self._row_of = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._row_of = np.where(is_dense, np.cumsum(is_dense) - 1, -1).astype(np.int32)
         self._rows = np.zeros((is_dense.sum(), self._size), np.float32)
         dense = is_dense[term]
         self._rows[self._row_of[term[dense]], text[dense]] = impact[dense]
 
         listed = np.flatnonzero(~dense)
         listed = np.sort(term[listed] << 32 | listed) & 0xFFFFFFFF
-        self._texts, self._impacts = text[listed], impact[listed]
-        self._lengths = np.bincount(term[listed], minlength=len(lengths))
+        self._texts, self._impacts = text[listed].astype(np.int32), impact[listed].astype(np.float32)
+        self._lengths = np.bincount(term[listed], minlength=len(lengths)).astype(np.int32)
         self._starts = bounds_of(self._lengths)
 
+    def to_bytes(self) -> bytes:
+        """What `search` needs, compressed. The class is left out: a task that received it by value can't pickle it."""
+        parts = {name: part for name, part in vars(self).items() if name not in ("_terms", "_term_bounds", "_starts")}
+        plain = pickle.dumps(parts)
+        return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "Index":
+        """The index that `to_bytes` stored. It answers only `search`."""
+        index = cls.__new__(cls)
+        vars(index).update(pickle.loads(pa.decompress(stored[8:], int.from_bytes(stored[:8]), "zstd")))
+        index._starts = bounds_of(index._lengths)
+        return index
+
     def scores(self, query: int) -> np.ndarray:
         """The score of every other text for all the distinct terms of the text number `query`."""
-        terms = self._terms[self._term_bounds[query] : self._term_bounds[query + 1]]
+        return self._scores(self._terms[self._term_bounds[query] : self._term_bounds[query + 1]])
+
+    def queries(self) -> pa.Array:
+        """For each text, the 64-bit hashes of its distinct terms as bytes. They mean the same in every shard."""
+        return cut(self._hashes[self._terms].view(np.uint8), self._term_bounds * self._hashes.itemsize)
+
+    def search(self, hashes: np.ndarray, queries: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """The score of every text for each query. A query lists its distinct terms by their places in `hashes`."""
+        own = pc.index_in(pa.array(hashes), pa.array(self._hashes)).fill_null(-1).to_numpy()
+        for query in queries:
+            terms = own[query]
+            yield self._scores(terms[terms >= 0])
+
+    def _scores(self, terms: np.ndarray) -> np.ndarray:
         rows, postings = self._row_of[terms], ranges(self._starts[terms], self._lengths[terms])
         listed = np.bincount(self._texts[postings], self._impacts[postings], self._size)
         return listed + self._rows[rows[rows >= 0]].sum(axis=0)

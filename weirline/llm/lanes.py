@@ -1,0 +1,153 @@
+"""Filling windows with their seeds' best unused neighbours, from all shards of a BM25 index.
+
+Several lanes of windows grow side by side. In each step the seeds of all lanes query every shard, the hits are merged,
+and the lanes take turns to fill their open windows. A lane whose hits were all taken by others asks again in the next
+step, so the length of a list of hits never makes it settle for a worse neighbour.
+"""
+
+from array import array
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weirline.llm import bm25
+from weirline.llm.arrays import utf8
+
+# Each lane ends in one short window, so fewer lanes need less padding but more steps.
+_WINDOWS_PER_LANE = 128
+_MAX_LANES = 512
+
+# A hit is one long: the bits of its score, and below them its text's number counted down from this. Greater is better.
+_LAST_NUMBER = (1 << 32) - 1
+
+
+@dataclass
+class _Lane:
+    """The `tokens` placed so far, the open window's `seed`, and the fingerprints of the texts that it has `held`."""
+
+    number: int
+    tokens: int = 0
+    seed: int | None = None
+    held: set[int] = field(default_factory=set)
+
+
+class Lanes:
+    """Decides where each copy of each text goes. Only a few numbers for each text are collected.
+
+    `texts` is a stored table of each shard's distinct texts: an `entry` of the shard times 2^32 plus the place in its
+    index, `doc_id`, `fingerprint`, `doc_tokens`, `copies` and `query`. `indexes` has a row for each `shard`, with its
+    `index` and its texts' `fingerprints` as bytes.
+    """
+
+    def __init__(self, texts: DataFrame, indexes: DataFrame, window: int):
+        self._texts, self._indexes, self._window = texts, indexes, window
+        listed = texts.select("entry", "fingerprint", "doc_tokens", "copies", "doc_id").toArrow()
+        listed = listed.sort_by([(name, "ascending") for name in ("doc_id", "fingerprint", "entry")])
+        columns = (column.to_numpy().copy() for column in listed.columns[:4])
+        self._entries, self._fingerprints, self._lengths, self._unused = columns
+        self._by_entry = np.argsort(self._entries)
+        self._shards, self._shard_starts = np.unique(self._entries[self._by_entry] >> 32, return_index=True)
+        self._left, self._first_unused, self._placed = int(self._unused.sum()), 0, array("q")
+
+    def fill(self) -> pa.Table:
+        """Place everything. Returns each `entry` and `copy` with its `lane` and the `position` of its first token."""
+        # Only windows that take a new text need a search, not those that lie inside a long one.
+        windows = min(int(self._lengths @ self._unused) // self._window, self._left)
+        count = min(max(len(self._shards), windows // _WINDOWS_PER_LANE), _MAX_LANES)
+        lanes, depth = [_Lane(number) for number in range(count)], 2 * count + 64
+        while self._left:
+            for lane in lanes:
+                self._open(lane)
+            if self._left:
+                for lane, hits in zip(lanes, self._search(lanes, depth), strict=True):
+                    self._extend(lane, hits, is_all=len(hits) < depth)
+        columns = np.frombuffer(self._placed, np.int64).reshape(-1, 4).T
+        return pa.table(list(columns), ["entry", "copy", "lane", "position"])
+
+    def _place(self, lane: _Lane, text: int) -> bool:
+        """Append a copy of a text to the lane, and tell whether that completed a window."""
+        self._unused[text] -= 1
+        self._left -= 1
+        self._placed.extend((self._entries[text], self._unused[text], lane.number, lane.tokens))
+        completed, filled = divmod(lane.tokens % self._window + self._lengths[text], self._window)
+        lane.tokens += self._lengths[text]
+        if completed or lane.seed is None:
+            lane.seed, lane.held = text if filled else None, set()
+        lane.held.add(self._fingerprints[text])
+        return completed > 0
+
+    def _open(self, lane: _Lane) -> None:
+        """Where no text runs over from the window before, the first unused one becomes the seed."""
+        while lane.seed is None and self._left:
+            while not self._unused[self._first_unused]:
+                self._first_unused += 1
+            self._place(lane, self._first_unused)
+
+    def _extend(self, lane: _Lane, hits: np.ndarray, is_all: bool) -> None:
+        """Take unused hits until the window is full. It gets a text again only if nothing else is left."""
+        texts = _LAST_NUMBER - (hits & _LAST_NUMBER)
+        for text, hit in zip(texts, hits):
+            if self._unused[text] and (hit < 0 or self._fingerprints[text] not in lane.held):
+                if self._place(lane, text):
+                    return
+        while is_all and self._left:
+            for text in texts[self._unused[texts] > 0]:
+                if self._place(lane, text):
+                    return
+
+    def _queries(self, lanes: list[_Lane]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The hashes of all the seeds' terms, and for each lane the places of its own among them."""
+        seeds = self._entries[[lane.seed for lane in lanes]]
+        wanted = self._texts.where(f"entry IN ({', '.join(f'{seed}L' for seed in seeds)})")
+        found = wanted.select("entry", "query").toArrow().sort_by("entry")
+        data, bounds = utf8(found["query"].take(np.searchsorted(found["entry"], seeds)).combine_chunks())
+        hashes, places = np.unique(data.view(np.uint64), return_inverse=True)
+        return hashes, np.split(places, bounds[1:-1] // hashes.itemsize)
+
+    def _search(self, lanes: list[_Lane], depth: int) -> list[np.ndarray]:
+        """Each lane's `depth` best hits among all unused texts, best first. Those in its window are negative."""
+        numbers = np.where(self._unused[self._by_entry] > 0, self._by_entry, -1)
+        by_shard = dict(zip(self._shards.tolist(), np.split(numbers, self._shard_starts[1:])))
+        context = self._indexes.sparkSession.sparkContext
+        request = context.broadcast((by_shard, *self._queries(lanes), [np.array([*lane.held]) for lane in lanes]))
+        partial = self._indexes.mapInArrow(
+            lambda batches: _best_hits(batches, *request.value, depth), "lane long, hits array<long>"
+        )
+        merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits")), asc=False), 1, depth)
+        try:
+            found = partial.groupBy("lane").agg(merged.alias("hits")).toArrow().sort_by("lane")
+        finally:
+            request.destroy()
+        return [hits.values.to_numpy() for hits in found["hits"]]
+
+
+def _best_hits(
+    batches: Iterable[pa.RecordBatch],
+    numbers: dict[int, np.ndarray],
+    hashes: np.ndarray,
+    queries: list[np.ndarray],
+    held: list[np.ndarray],
+    depth: int,
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best hits in a task's shards. `numbers` has those of each shard's texts, or -1 for a used one."""
+    best = np.empty((len(queries), 0), np.int64)
+    for shard, stored, fingerprints in (row for batch in batches for row in zip(*batch.columns)):
+        own = numbers[shard.as_py()]
+        unused = np.flatnonzero(own >= 0)
+        if not len(unused):
+            continue
+        index = bm25.Index.from_bytes(stored.as_py())
+        fingerprints = np.frombuffer(fingerprints.as_py(), np.int64)[unused]
+        scores = np.empty((len(queries), len(unused)), np.float32)
+        for row, found, in_window in zip(scores, index.search(hashes, queries), held):
+            row[:] = found[unused]
+            row[(fingerprints == in_window[:, None]).any(axis=0)] = -1
+        best = np.hstack((best, scores.view(np.int32).astype(np.int64) << 32 | _LAST_NUMBER - own[unused]))
+        if best.shape[1] > depth:
+            best = np.partition(best, -depth, axis=1)[:, -depth:]
+    if best.size:
+        yield pa.record_batch({"lane": np.arange(len(best)), "hits": pa.array(list(best))})

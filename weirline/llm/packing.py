@@ -1,22 +1,24 @@
 """Packing documents into training sequences so that those in one window are about the same things.
 
 Documents are ordered by MinHashes of their vocabulary, which brings similar ones together, and cut into shards of
-bounded size. Each shard has a BM25 index of its own, from which a window's seed retrieves the unused documents that
-fill it (after Staniszewski and others, "Structured packing in LLM training", 2023).
+bounded size, each with its part of a BM25 index. A window's seed retrieves the unused documents that fill it from all
+of the shards (after Staniszewski and others, "Structured packing in LLM training", 2023).
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm import bm25
 from weirline.llm.arrays import bounds_of, cut, scrambled, slices
 from weirline.llm.columns import Carried, quotient
+from weirline.llm.lanes import Lanes
 from weirline.llm.prefix_sums import PrefixSums
 from weirline.llm.tallies import BLOCK_SCHEMA, add_up, as_blocks
 from weirline.llm.tokenizing import TOKEN, Encoder
@@ -27,6 +29,10 @@ from weirline.scaling.joins import LookupTable
 _DOCUMENT_BYTES = 256
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
+_INDEXED_SCHEMA = (
+    "shard long, doc_id long, entry long, copy long, copies long, fingerprint long, doc_tokens long, "
+    "token_ids binary, query binary, index binary, fingerprints binary"
+)
 
 
 def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +138,58 @@ def _pack_shard(
     return pa.table(pieces)
 
 
+def _index_shard(shard: pa.Table, encoder: Encoder, statistics: bm25.Statistics, separator: int) -> pa.Table:
+    """Each row's tokens and what `Lanes` needs to know of it. The first row also carries the shard's index."""
+    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    texts = shard["text"].combine_chunks().dictionary_encode()
+    text_of_row = texts.indices.to_numpy().astype(np.int64)
+    copies, copy = np.bincount(text_of_row), np.empty_like(text_of_row)
+    # Copies are used from the highest number down, which goes to the smallest id.
+    copy[np.argsort(text_of_row, kind="stable")] = np.repeat(np.cumsum(copies), copies) - np.arange(len(copy)) - 1
+    ids, bounds = encoder.encode(texts.dictionary)
+    ids, bounds = np.insert(ids, bounds[1:], separator), bounds + np.arange(len(bounds))
+    index = bm25.Index(texts.dictionary, statistics)
+    contents = texts.dictionary.cast(pa.large_binary()).to_pylist()
+    fingerprints = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
+    others = [None] * (shard.num_rows - 1)
+    columns = {
+        "shard": shard["shard"],
+        "doc_id": shard["doc_id"],
+        "entry": (shard["shard"][0].as_py() << 32) + text_of_row,
+        "copy": copy,
+        "copies": copies[text_of_row],
+        "fingerprint": fingerprints[text_of_row],
+        "doc_tokens": np.diff(bounds)[text_of_row],
+        "token_ids": cut(ids.view(np.uint8), bounds * TOKEN.itemsize).take(text_of_row).cast(pa.binary()),
+        "query": index.queries().take(pa.array(text_of_row, mask=copy < copies[text_of_row] - 1)).cast(pa.binary()),
+        "index": pa.array([index.to_bytes(), *others]),
+        "fingerprints": pa.array([fingerprints.tobytes(), *others]),
+    }
+    return pa.table(columns)
+
+
+def _pack_across_shards(indexed: DataFrame, window: int) -> DataFrame:
+    """The stored pieces of the rows from `_index_shard`."""
+    spark, position, tokens = indexed.sparkSession, F.col("position"), F.col("doc_tokens")
+    windows = F.sequence(quotient(position, window), quotient(position + tokens - 1, window))
+    begin = F.greatest(position, F.col("number") * window)
+    start, length = begin - position, F.least(position + tokens, (F.col("number") + 1) * window) - begin
+    with staged(indexed) as rows:
+        indexes = rows.where(F.isnotnull("index")).select("shard", "index", "fingerprints")
+        places = spark.createDataFrame(Lanes(rows.where(F.isnotnull("query")), indexes, window).fill())
+        placed = rows.join(places, ["entry", "copy"]).withColumn("number", F.explode(windows))
+        pieces = placed.select(
+            "doc_id",
+            start.alias("start"),
+            length.alias("length"),
+            "doc_tokens",
+            (F.shiftleft("lane", 32) + F.col("number")).alias("sequence_id"),
+            (begin % window).alias("offset"),
+            F.substring("token_ids", start * TOKEN.itemsize + 1, length * TOKEN.itemsize).alias("token_ids"),
+        )
+        return materialise(pieces)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str | os.PathLike,
@@ -143,7 +201,10 @@ def pack_documents(
 
     Returns for each piece `doc_id`, `start` and `length` within the document's `doc_tokens`, its `sequence_id` and
     `offset` there, and its `token_ids` as little-endian unsigned 32-bit numbers. Every token lies in exactly one piece,
-    and only the last sequence of a shard can be short. Sequence ids are unique but not consecutive.
+    and only the last sequence of each of the `Lanes` can be short. Sequence ids are unique but not consecutive.
+
+    Every seed is scored against all unused documents, so the work grows with the square of their number. `shard_bytes`
+    only sets how much text is indexed at a time. A corpus that fits one shard is packed there, as a single lane.
 
     A null or empty text is just the separator. A long one runs on through as many sequences as it needs. Repeated rows
     are each packed, in different windows where that is possible. Equal scores go to the smaller id. Other columns are
@@ -159,18 +220,23 @@ def pack_documents(
     outline, corpus_statistics = _outlined(rows)
     statistics = context.broadcast(tuple(corpus_statistics))
 
-    def pack(shard: pa.Table) -> pa.Table:
-        # A worker process loads a broadcast once, so the words that it has encoded serve its later tasks too.
-        held = tokenizer.value
-        if "encoder" not in held:
-            held["encoder"] = Encoder(held["definition"])
-        pieces = _pack_shard(shard, held["encoder"], bm25.Statistics(*statistics.value), window, separator)
-        # Arrow would otherwise hold on to its peak memory for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
-        return pieces
-
-    routed = _with_shard(rows, outline, shard_bytes).select("shard", "doc_id", "text")
-    return routed.groupBy("shard").applyInArrow(pack, _PIECE_SCHEMA)
+    def each_shard(work: Callable[..., pa.Table], schema: str, *settings: int) -> DataFrame:
+        def apply(shard: pa.Table) -> pa.Table:
+            # A worker process loads a broadcast once, so the words that it has encoded serve its later tasks too.
+            held = tokenizer.value
+            if "encoder" not in held:
+                held["encoder"] = Encoder(held["definition"])
+            result = work(shard, held["encoder"], bm25.Statistics(*statistics.value), *settings)
+            # Arrow would otherwise hold on to its peak memory for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+            return result
+
+        routed = _with_shard(rows, outline, shard_bytes).select("shard", "doc_id", "text")
+        return routed.groupBy("shard").applyInArrow(apply, schema)
+
+    if (outline.agg(F.sum("size")).first()[0] or 0) <= shard_bytes:
+        return each_shard(_pack_shard, _PIECE_SCHEMA, window, separator)
+    return _pack_across_shards(each_shard(_index_shard, _INDEXED_SCHEMA, separator), window)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, padding: int = 0) -> DataFrame:
