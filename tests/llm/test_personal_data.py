@@ -103,5 +103,11 @@ def test_given_seeds_start_the_search_too(spark):
     assert found[5] == [("identifier", "PN-1005")]
 
 
+def test_the_search_follows_a_chain_of_contexts_to_its_end(spark):
+    texts = [f"{context} code_{link + step}" for link, context in enumerate("abcdefg") for step in range(2)]
+    found = marked(spark, texts, seeds=["code_0"], min_support=1, min_score=1e-6)
+    assert found == [[("identifier", text.split()[1])] for text in texts]
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert marked(spark, []) == []

@@ -5,6 +5,7 @@ patterns. A pattern is trusted if nearly everything that stands in its slot, any
 else stands there becomes known in turn, and suggests further patterns.
 """
 
+import itertools
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -154,12 +155,12 @@ def _graph(rows: DataFrame, text: Column, mentions: DataFrame, min_support: int,
     return materialise(lookup(edges.drop("filled"), specific, pattern, "inner"))
 
 
-def _bootstrap(edges: DataFrame, seeds: DataFrame, min_support: int, min_score: float, rounds: int) -> DataFrame:
+def _bootstrap(edges: DataFrame, seeds: DataFrame, min_support: int, min_score: float, rounds: int | None) -> DataFrame:
     """Each known `instance` with its `confidence`, after scoring patterns and instances from each other in turns."""
     pattern = ["side", "phrase"]
     known = seeds = materialise(seeds.withColumn("confidence", F.lit(1.0)))
     hot_instances, hot_patterns, count = hot_keys(edges, ["instance"]), hot_keys(edges, pattern), known.count()
-    for _ in range(0 if edges.isEmpty() else rounds):
+    for _ in itertools.islice(itertools.count(), 0 if edges.isEmpty() else rounds):
         evidence = salted_join(edges, known, ["instance"], "inner", hot_instances).groupBy(*pattern)
         # One imagined unknown instance keeps a thinly supported pattern from looking certain.
         score = F.round(F.sum(F.col("confidence") * F.col("specificity") / (F.col("instances") + 1)), 9)
@@ -184,7 +185,7 @@ def _spans_of_documents(mentions: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: Sequence[str] = (), min_support: int = 3, min_score: float = 0.6, rounds: int = 5
+    docs: DataFrame, seeds: Sequence[str] = (), min_support: int = 3, min_score: float = 0.6, rounds: int | None = None
 ) -> DataFrame:
     """Add `spans`: the `kind`, `start`, `end` and `confidence` of each piece of personal data, in order of start.
 
@@ -192,7 +193,10 @@ def find_personal_data(
     leftmost and without overlap within a kind, and then validated. They, and any further `seeds`, start the search for
     the kind `identifier`: tokens that stand in the slot of a pattern with at least `min_support` known instances and
     a score of `min_score`. Once known, a token is marked wherever it occurs, in any case, unless it overlaps a span of
-    the other kinds. The search ends when a round finds nothing new, or after `rounds`, which limits drift.
+    the other kinds. The search ends when a round finds nothing new. To limit drift, `rounds` can end it sooner.
+
+    An `identifier` is one token of five or more characters, with a digit, an underscore or an at sign. Names and
+    handles of letters alone are never marked, even if they are among the `seeds`.
 
     A null or empty text has no spans, and repeated rows all get the same ones.
     """
