@@ -22,6 +22,15 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     assert sum(outcomes) / len(outcomes) >= 0.93
 
 
+def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, medium_dir):
+    labels = dict(open_tables(medium_dir).sql("SELECT doc_id, toxic FROM labels").fetchall())
+    scored = queries.toxicity_scores(spark, medium_dir).collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
+    for label, least in ((0, 0.95), (1, 0.7)):
+        outcomes = [row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert sum(outcomes) / len(outcomes) >= least
+
+
 def test_the_digest_covers_the_validated_spans(spark, small_dir):
     texts = dict(open_tables(small_dir).sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall())
     for row in queries.personal_data_spans(spark, small_dir).collect():

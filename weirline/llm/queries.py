@@ -14,6 +14,7 @@ from weirline.llm.personal_data import DISCOVERED, find_personal_data
 from weirline.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from weirline.llm.repetition import apply_repetition_rules
 from weirline.llm.sharding import assign_shards
+from weirline.llm.toxicity import score_toxicity, train_toxicity_model
 from weirline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, starter_labels, train_url_model
 
 URL_RULES = (
@@ -40,8 +41,8 @@ def standard_mix(docs: DataFrame, trim: bool) -> Mix:
     return mix_sources(docs, repeating_weights([3, 1, 2]), scale=1.5, max_repeats=2, trim=trim)
 
 
-def _is_held_out() -> Column:
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+def _is_held_out(folds: int = 5, fold: int = 0) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def standard_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -141,3 +142,10 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of equal texts, and which of them stays."""
     return exact_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, its language's verdict, and whether its label was held out of the training."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _is_held_out(folds=4, fold=2)
+    scored = score_toxicity(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "language_threshold", "flagged")
