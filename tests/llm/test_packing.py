@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_rows, prose
 from weirline.llm import bm25
-from weirline.llm.packing import assemble_sequences, pack_documents, retrieval_order
+from weirline.llm.packing import assemble_sequences, pack_documents
 from weirline.llm.queries import standard_tokenizer
 from weirline.llm.tokenizing import TOKEN, Encoder
 
@@ -39,10 +39,44 @@ PARTS = [
 ]
 
 
-def index_of(texts: list[str]) -> bm25.Index:
-    terms = bm25.Terms.of(pa.array(texts))
-    frequency = np.bincount(terms.buckets[terms.term], minlength=bm25.TERM_BUCKETS)
-    return bm25.Index(pa.array(texts), bm25.Statistics.of(frequency, len(texts), terms.words.counts.sum()))
+def plain_scorer(texts: list[str]):
+    """The BM25 score of a text for all the distinct terms of another, in the units of the index."""
+    bags = {text: Counter(text.split()) for text in texts}
+    having = Counter(term for text in texts for term in bags[text])
+    mean_length = sum(bags[text].total() for text in texts) / len(texts)
+
+    def term_score(term: str, bag: Counter) -> float:
+        rarity = math.log(1 + (len(texts) - having[term] + 0.5) / (having[term] + 0.5))
+        return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
+
+    return lambda query, text: sum(math.ceil(256 * term_score(term, bags[text])) for term in bags[query])
+
+
+def plain_sequences(texts: list[str], lots: dict[str, int], window: int) -> list[list[str]]:
+    """The texts in each sequence, by scoring every seed against every unused text in every round."""
+    score, tokenizer = plain_scorer(texts), Tokenizer.from_file(standard_tokenizer())
+    tokens = {text: [text] * (len(tokenizer.encode(text, add_special_tokens=False).ids) + 1) for text in texts}
+    firsts = sorted((text for text in texts if lots[text] <= -0.4 * 2**64), key=lots.get)
+    lanes, seeds, unused = [list(tokens[text]) for text in firsts], list(firsts), set(texts) - set(firsts)
+    while True:
+        proposals = []
+        for number, (lane, seed) in enumerate(zip(lanes, seeds)):
+            room = window - len(lane) % window
+            for text in sorted(unused, key=lambda text: (-score(seed, text), lots[text])):
+                if room > 0 and score(seed, text) > 0:
+                    proposals.append((text, -score(seed, text), number))
+                room -= len(tokens[text])
+        if not proposals:
+            break
+        for text, merit, number in proposals:
+            if (merit, number) == min(rival[1:] for rival in proposals if rival[0] == text):
+                unused.remove(text)
+                seeds[number] = text if len(lanes[number]) % window + len(tokens[text]) >= window else seeds[number]
+                lanes[number] += tokens[text]
+    assert not unused
+    line = [token for lane in lanes for token in lane[: len(lane) // window * window]]
+    line += [token for lane in lanes for token in lane[len(lane) // window * window :]]
+    return [list(dict.fromkeys(line[start : start + window])) for start in range(0, len(line), window)]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -60,24 +94,26 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
-def test_the_index_scores_by_the_bm25_formula():
-    texts = [f"{prose(index, 5 + index % 30, 600)} {prose(-index, 6, 10)}" for index in range(80)] + [""]
-    bags = [Counter(text.split()) for text in texts]
-    mean_length = sum(bag.total() for bag in bags) / len(bags)
-
-    def term_score(term: str, bag: Counter) -> float:
-        having = sum(term in other for other in bags)
-        rarity = math.log(1 + (len(bags) - having + 0.5) / (having + 0.5))
-        return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
-
-    expected = [sum(term_score(term, bag) for term in bags[29]) for bag in bags]
-    assert np.delete(index_of(texts).scores(29), 29) == pytest.approx(np.delete(expected, 29), rel=1e-5)
+@pytest.mark.parametrize("dense_from", [0, 128, 10**9])
+def test_part_of_a_shard_scores_by_the_bm25_formula_of_the_whole(monkeypatch, dense_from):
+    monkeypatch.setattr(bm25, "_DENSE_FROM", dense_from)
+    texts = [f"{prose(index, 5 + index % 30, 600)} {prose(-index, 6, 10)}" for index in range(120)] + [""]
+    counted = bm25.Shard.of([pa.array(texts[:50]), pa.array([text.upper() for text in texts[50:]])])
+    shard = counted.weighed(counted.counts, len(texts), np.mean([len(text.split()) for text in texts]))
+    kept, score = np.arange(120, 0, -3), plain_scorer(texts)
+    runs = shard.only(kept).scores(bm25.Queries(shard.terms_of(np.arange(len(texts)))), len(kept))
+    found = np.concatenate([scores for _, scores in runs])
+    assert found.tolist() == [[score(query, texts[slot]) for slot in kept] for query in texts]
 
 
-def test_a_seed_takes_its_best_unused_neighbours_and_not_its_own_copy():
-    index = index_of(["red green blue", "iron tin", "red", "tin zinc blue green", "zinc iron tin"])
-    assert retrieval_order(index, [4, 4, 4, 4, 4], np.array([2, 1, 1, 1, 1]), window=12) == [0, 3, 2, 0, 1, 4]
-    assert retrieval_order(index, [4, 4, 4, 9, 4], np.array([1, 1, 1, 1, 1]), window=12) == [0, 3, 4, 1, 2]
+@pytest.mark.parametrize("shard_bytes, partitions", [(1 << 20, 1), (1500, 3)])
+def test_the_picks_are_those_of_a_plain_packer_however_the_index_is_sharded(spark, shard_bytes, partitions):
+    texts = [f"{prose(index, 8 + index * 7 % 50, 400)} {prose(-index, 4, 3)}" for index in range(140)]
+    docs = documents(spark, list(enumerate(texts)), partitions)
+    pieces = pack_documents(docs, standard_tokenizer(), window=64, shard_bytes=shard_bytes)
+    sequences = assemble_sequences(pieces, 64).orderBy("sequence_id").collect()
+    expected = plain_sequences(texts, dict(docs.selectExpr("text", "xxhash64(text)").collect()), 64)
+    assert [[texts[doc_id] for doc_id in row.doc_ids] for row in sequences] == expected
 
 
 def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark, either_route):
@@ -95,40 +131,18 @@ def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark, either_route):
         assert piece.length == len(ids) > 0 and piece.offset == sequences[piece.sequence_id]
         sequences[piece.sequence_id] += piece.length
     assert found == expected
-    assert max(sequences.values()) == 128 and sum(length < 128 for length in sequences.values()) <= 8
-    assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id == 500}) > 1
-
-
-def test_sequences_keep_to_one_topic_and_are_padded(spark):
-    rows = [(index, prose(index, 15, 25, prefix="wxyz"[index % 4])) for index in range(200)]
-    sequences = assemble_sequences(
-        pack_documents(documents(spark, rows), standard_tokenizer(), window=200), 200
-    ).collect()
-    assert sum(len({doc_id % 4 for doc_id in row.doc_ids}) > 1 for row in sequences) <= 3 < len(sequences) / 5
-    assert {len(row.token_ids) for row in sequences} == {800}
-
-
-def test_a_seed_finds_its_best_neighbour_in_any_shard(spark):
-    # Texts share a word only with their partner, so little brings the two into one shard.
-    rows = [(index, f"pair{index % 30} {prose(index, 12, prefix=f'own{index}x')}") for index in range(60)]
-    pieces = pack_documents(documents(spark, rows), standard_tokenizer(), window=300, shard_bytes=2_000)
-    first_windows = assemble_sequences(pieces, 300).where(f"sequence_id % {1 << 32} = 0").orderBy("sequence_id")
-    used = set()
-    for seed, *neighbours in (row.doc_ids for row in first_windows.collect()):
-        partner = (seed + 30) % 60
-        assert partner in used or neighbours[0] == partner
-        used.update((seed, *neighbours))
-    assert len(used) > 10
-
-
-def test_a_query_from_another_shard_scores_as_in_one_index():
-    texts = pa.array([prose(index, 5 + index % 30, 600) for index in range(80)])
-    terms = bm25.Terms.of(texts)
-    frequency = np.bincount(terms.buckets[terms.term], minlength=bm25.TERM_BUCKETS)
-    statistics = bm25.Statistics.of(frequency, len(texts), terms.words.counts.sum())
-    hashes = np.frombuffer(bm25.Index(texts[:40], statistics).queries()[29].as_py(), np.uint64)
-    [scores] = bm25.Index(texts[40:], statistics).search(hashes, [np.arange(len(hashes))])
-    assert scores.any() and scores == pytest.approx(bm25.Index(texts, statistics).scores(29)[40:], rel=1e-5)
+    assert max(sequences.values()) == 128 and sum(length < 128 for length in sequences.values()) <= 1
+    assert sorted(sequences) == list(range(len(sequences)))
+
+
+def test_only_the_unfinished_windows_of_lanes_mix_topics_and_sequences_are_padded(spark):
+    rows = [(index, prose(index, 30, 25, prefix="wxyz"[index % 4])) for index in range(240)]
+    docs = documents(spark, rows)
+    lanes = docs.where(f"xxhash64(text) <= {-0.4 * 2**64}").count()
+    sequences = assemble_sequences(pack_documents(docs, standard_tokenizer(), window=70), 70).collect()
+    mixed = [row.sequence_id for row in sequences if len({doc_id % 4 for doc_id in row.doc_ids}) > 1]
+    assert min(mixed) >= len(sequences) - lanes > 0.85 * len(sequences)
+    assert {len(row.token_ids) for row in sequences} == {280}
 
 
 def test_an_empty_table_has_no_pieces(spark):

@@ -1,115 +1,125 @@
-"""One shard of a BM25 inverted index (Robertson and Zaragoza, 2009), scored with the whole corpus's statistics."""
+"""One shard of a BM25 inverted index (Robertson and Zaragoza, 2009), and its answers to many queries at once.
+
+Scores are whole numbers of `1 / SCORE_UNITS`, so a sum doesn't depend on the order or the way in which it is added up.
+"""
 
-import pickle
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weirline.llm.arrays import Words, bounds_of, byte_classes, cut, ranges, split_words
+from weirline.llm.arrays import bounds_of, byte_classes, cut, ranges, split_words
+
+SCORE_UNITS = 256
 
-# Terms share this many counters of documents by hash, so the statistics have a fixed size.
-TERM_BUCKETS = 1 << 21
+# A posting has a text's slot in its lower half, and in its upper half a frequency or a score.
+SLOT_BITS = 16
+MAX_TEXTS = 1 << SLOT_BITS
 
 _K1, _B = 1.2, 0.75
 _CLASSES = byte_classes([*range(0x21), *string.punctuation.encode()])
 
-# The postings of a term in more than one in this many texts are stored as a full row, which is quicker to add up.
-_DENSE_FROM = 16
+# A term that more than one in this many pairs of query and text share is cheaper to score by a matrix product.
+_DENSE_FROM = 128
 
+# The scores of this many terms add up without rounding in single precision.
+_MAX_DENSE = 512
 
-class Terms(NamedTuple):
-    """The `frequency` of each `term` in each `text` that has it, in order of text, with the words they came from."""
+_QUERIES_AT_ONCE = 96
 
-    text: np.ndarray
-    term: np.ndarray
-    frequency: np.ndarray
-    hashes: np.ndarray
-    words: Words
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Terms":
-        """Terms are separated by ASCII white space and punctuation, and A to Z count as lower case."""
-        words = split_words(pc.ascii_lower(texts), _CLASSES)
-        pairs, frequency = np.unique(words.owners << 32 | words.ids, return_counts=True)
-        return cls(pairs >> 32, pairs & 0xFFFFFFFF, frequency, words.spelling_hashes(), words)
+class Queries:
+    """Several queries, each as places in the sorted `vocabulary` of all their terms."""
 
-    @property
-    def buckets(self) -> np.ndarray:
-        """The counter of each distinct term."""
-        return self.hashes.view(np.int64) & (TERM_BUCKETS - 1)
+    def __init__(self, terms: Sequence[np.ndarray]):
+        self.vocabulary, places, self.uses = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
+        self.places = np.split(places, bounds_of(list(map(len, terms)))[1:-1])
 
 
-class Statistics(NamedTuple):
-    """The inverse document frequency of each bucket of terms, and the mean number of terms in a document."""
+class Shard(NamedTuple):
+    """The sorted hashes of the `terms` of some texts, the `counts` of texts that have each, and those `postings`."""
 
-    rarity: np.ndarray
-    mean_length: float
+    terms: np.ndarray
+    counts: np.ndarray
+    postings: np.ndarray
 
     @classmethod
-    def of(cls, document_frequency: np.ndarray, documents: int, terms: int) -> "Statistics":
-        """From counts over the whole corpus."""
-        having = np.minimum(document_frequency, documents).astype(np.float32)
-        return cls(np.log1p((documents - having + 0.5) / (having + 0.5)), max(terms / max(documents, 1), 1.0))
-
-
-class Index:
-    """Postings for some texts, each with the score that its term gives its text."""
-
-    def __init__(self, texts: pa.Array, statistics: Statistics):
-        terms, self._size = Terms.of(texts), len(texts)
-        lengths = np.bincount(terms.term, minlength=len(terms.hashes))
-        text, term, frequency = terms[:3]
-        damping = _K1 * (1 - _B + _B * terms.words.counts / statistics.mean_length)
-        impact = statistics.rarity[terms.buckets][term] * frequency * (_K1 + 1) / (frequency + damping[text])
-        self._terms, self._term_bounds = term.astype(np.int32), np.searchsorted(text, np.arange(self._size + 1))
-        self._hashes = terms.hashes
-
-        is_dense = (lengths > 1) & (lengths * _DENSE_FROM > self._size)
-        self._row_of = np.where(is_dense, np.cumsum(is_dense) - 1, -1).astype(np.int32)
-        self._rows = np.zeros((is_dense.sum(), self._size), np.float32)
-        dense = is_dense[term]
-        self._rows[self._row_of[term[dense]], text[dense]] = impact[dense]
-
-        listed = np.flatnonzero(~dense)
-        listed = np.sort(term[listed] << 32 | listed) & 0xFFFFFFFF
-        self._texts, self._impacts = text[listed].astype(np.int32), impact[listed].astype(np.float32)
-        self._lengths = np.bincount(term[listed], minlength=len(lengths)).astype(np.int32)
-        self._starts = bounds_of(self._lengths)
-
-    def to_bytes(self) -> bytes:
-        """What `search` needs, compressed. The class is left out: a task that received it by value can't pickle it."""
-        parts = {name: part for name, part in vars(self).items() if name not in ("_terms", "_term_bounds", "_starts")}
-        plain = pickle.dumps(parts)
-        return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
+    def of(cls, batches: Iterable[pa.Array]) -> "Shard":
+        """With frequencies. Terms are separated by ASCII white space and punctuation, and A to Z are lower-cased."""
+        hashes, postings, first_slot = [], [], 0
+        for texts in batches:
+            words = split_words(pc.ascii_lower(texts), _CLASSES)
+            pairs, frequency = np.unique((words.owners + first_slot) << 32 | words.ids, return_counts=True)
+            hashes.append(words.spelling_hashes().view(np.int64)[pairs & 0xFFFFFFFF])
+            postings.append((frequency.clip(max=0xFFFF) << SLOT_BITS | pairs >> 32).astype(np.uint32))
+            first_slot += len(texts)
+        every = np.concatenate(hashes)
+        terms, counts = np.unique(every, return_counts=True)
+        return cls(terms, counts.astype(np.int32), np.concatenate(postings)[np.argsort(every)])
 
     @classmethod
-    def from_bytes(cls, stored: bytes) -> "Index":
-        """The index that `to_bytes` stored. It answers only `search`."""
-        index = cls.__new__(cls)
-        vars(index).update(pickle.loads(pa.decompress(stored[8:], int.from_bytes(stored[:8]), "zstd")))
-        index._starts = bounds_of(index._lengths)
-        return index
-
-    def scores(self, query: int) -> np.ndarray:
-        """The score of every other text for all the distinct terms of the text number `query`."""
-        return self._scores(self._terms[self._term_bounds[query] : self._term_bounds[query + 1]])
-
-    def queries(self) -> pa.Array:
-        """For each text, the 64-bit hashes of its distinct terms as bytes. They mean the same in every shard."""
-        return cut(self._hashes[self._terms].view(np.uint8), self._term_bounds * self._hashes.itemsize)
-
-    def search(self, hashes: np.ndarray, queries: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        """The score of every text for each query. A query lists its distinct terms by their places in `hashes`."""
-        own = pc.index_in(pa.array(hashes), pa.array(self._hashes)).fill_null(-1).to_numpy()
-        for query in queries:
-            terms = own[query]
-            yield self._scores(terms[terms >= 0])
-
-    def _scores(self, terms: np.ndarray) -> np.ndarray:
-        rows, postings = self._row_of[terms], ranges(self._starts[terms], self._lengths[terms])
-        listed = np.bincount(self._texts[postings], self._impacts[postings], self._size)
-        return listed + self._rows[rows[rows >= 0]].sum(axis=0)
+    def from_bytes(cls, terms: bytes, counts: bytes, postings: bytes) -> "Shard":
+        """From the bytes of its three arrays."""
+        return cls(np.frombuffer(terms, np.int64), np.frombuffer(counts, np.int32), np.frombuffer(postings, np.uint32))
+
+    @property
+    def slots(self) -> np.ndarray:
+        """The text of each posting."""
+        return self.postings & (MAX_TEXTS - 1)
+
+    def weighed(self, having: np.ndarray, documents: int, mean_length: float) -> "Shard":
+        """With scores in place of frequencies, given how many of the corpus's `documents` are `having` each term."""
+        slots, frequency = self.slots, self.postings >> SLOT_BITS
+        damping = _K1 * (1 - _B + _B * np.bincount(slots, frequency) / mean_length)
+        rarity = SCORE_UNITS * (_K1 + 1) * np.log1p((documents - having + 0.5) / (having + 0.5))
+        scores = np.ceil(np.repeat(rarity, self.counts) * frequency / (frequency + damping[slots]))
+        return self._replace(postings=scores.astype(np.uint32) << SLOT_BITS | slots)
+
+    def only(self, slots: np.ndarray) -> "Shard":
+        """The part for some distinct slots, which are numbered anew in the given order."""
+        renumbered = np.full(MAX_TEXTS, -1, np.int32)
+        renumbered[slots] = np.arange(len(slots))
+        new = renumbered.take(self.slots)
+        kept = np.flatnonzero(new >= 0)
+        counts = np.diff(np.searchsorted(kept, bounds_of(self.counts))).astype(np.int32)
+        postings = self.postings[kept] >> SLOT_BITS << SLOT_BITS | new[kept].astype(np.uint32)
+        return type(self)(self.terms[counts > 0], counts[counts > 0], postings)
+
+    def terms_of(self, slots: np.ndarray) -> list[np.ndarray]:
+        """All the distinct terms of each of some texts."""
+        distinct, asked = np.unique(slots, return_inverse=True)
+        part = self.only(distinct)
+        by_text = np.repeat(part.terms, part.counts)[np.argsort(part.slots.astype(np.uint16), kind="stable")]
+        terms = np.split(by_text, bounds_of(np.bincount(part.slots, minlength=len(distinct)))[1:-1])
+        return [terms[index] for index in asked]
+
+    def scores(self, queries: Queries, texts: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For one run of queries after another: where it starts, and each query's score of all the `texts`."""
+        if not len(self.terms):
+            return
+        starts, own = bounds_of(self.counts), np.searchsorted(self.terms[:-1], queries.vocabulary)
+        pairs = np.where(self.terms[own] == queries.vocabulary, queries.uses * self.counts[own], 0)
+        common = np.flatnonzero(pairs * _DENSE_FROM > len(queries.places) * texts)
+        common = common[np.argsort(-pairs[common])[:_MAX_DENSE]]
+
+        # The last row stays zero, and stands for all terms that aren't common.
+        rows, row_of = np.zeros((len(common) + 1, texts), np.float32), np.full(len(pairs), -1, np.int16)
+        row_of[common], sizes = np.arange(len(common)), self.counts[own[common]]
+        dense = self.postings[ranges(starts[own[common]], sizes)]
+        rows[np.repeat(row_of[common], sizes), dense & (MAX_TEXTS - 1)] = dense >> SLOT_BITS
+        lists = cut(self.postings.view(np.uint8), starts * self.postings.itemsize)
+        list_of = np.where((pairs > 0) & (row_of < 0), own, -1).astype(np.int32)
+
+        for first in range(0, len(queries.places), _QUERIES_AT_ONCE):
+            run = queries.places[first : first + _QUERIES_AT_ONCE]
+            asked = np.zeros((len(run), len(rows)), np.float32)
+            for marks, query in zip(asked, run):
+                marks[row_of[query]] = 1
+            totals = (asked @ rows).astype(np.int64)
+            for total, wanted in zip(totals, map(list_of.take, run)):
+                found = np.frombuffer(lists.take(wanted[wanted >= 0]).buffers()[2], np.uint32).astype(np.int64)
+                np.add.at(total, found & (MAX_TEXTS - 1), found >> SLOT_BITS)
+            yield first, totals

@@ -1,153 +1,141 @@
-"""Filling windows with their seeds' best unused neighbours, from all shards of a BM25 index.
+"""Filling many windows side by side, each with the best unused neighbours of its seed.
 
-Several lanes of windows grow side by side. In each step the seeds of all lanes query every shard, the hits are merged,
-and the lanes take turns to fill their open windows. A lane whose hits were all taken by others asks again in the next
-step, so the length of a list of hits never makes it settle for a worse neighbour.
+A *lane* is a run of documents that is later cut into windows. Its seed is the document that reaches into its last
+window. In each round, every lane proposes to the best unused hits that would fill that window, and every text accepts
+the lanes that score it highest. A lane asks the index again only when its seed has changed or its hits have run out.
+Everything that grows with the corpus stays in tables.
 """
 
-from array import array
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.llm import bm25
-from weirline.llm.arrays import utf8
+from weirline.llm.arrays import bounds_of, utf8
+from weirline.llm.columns import first_of_each, quotient
+from weirline.llm.sharded_index import HIT, are_held, restrict_index, search, terms_of
+from weirline.scaling.execution import checkpoint_scope, in_parallel, materialise, materialise_measured
+from weirline.scaling.groups import top_per_key
 
-# Each lane ends in one short window, so fewer lanes need less padding but more steps.
-_WINDOWS_PER_LANE = 128
-_MAX_LANES = 512
+# There are so few lanes that on average each gets at least this many texts, and this many windows.
+TEXTS_PER_LANE, WINDOWS_PER_LANE = 10, 8
 
-# A hit is one long: the bits of its score, and below them its text's number counted down from this. Greater is better.
-_LAST_NUMBER = (1 << 32) - 1
+# The most lanes that the copies of one text join in a round. More would only compete for the same neighbours next.
+COPIES_PER_ROUND = 4
 
+# The search has stalled once a round places less than one text for this many lanes.
+STALLED_AT = 50
 
-@dataclass
-class _Lane:
-    """The `tokens` placed so far, the open window's `seed`, and the fingerprints of the texts that it has `held`."""
+_LEAST_DEPTH = 16
 
-    number: int
-    tokens: int = 0
-    seed: int | None = None
-    held: set[int] = field(default_factory=set)
+# What a task holds at a time: this many hits, and queries with about this many terms.
+_HITS_AT_ONCE, _TERMS_AT_ONCE = 1 << 17, 1 << 21
 
+_LANE = "lane long, seed long, length long, hits binary"
+_PROPOSAL = ("entry", "score")
 
-class Lanes:
-    """Decides where each copy of each text goes. Only a few numbers for each text are collected.
 
-    `texts` is a stored table of each shard's distinct texts: an `entry` of the shard times 2^32 plus the place in its
-    index, `doc_id`, `fingerprint`, `doc_tokens`, `copies` and `query`. `indexes` has a row for each `shard`, with its
-    `index` and its texts' `fingerprints` as bytes.
-    """
+def _fresh_hits(index: str, unused: str, seeds: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    def with_turn(queries: Iterable[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        terms = 0
+        for query in queries:
+            yield terms // _TERMS_AT_ONCE, query
+            terms += len(query)
+
+    turns = groupby(with_turn(terms_of(index, seeds)), lambda numbered: numbered[0])
+    answers = (hits for _, turn in turns for hits in search(unused, [query for _, query in turn], depth + 1))
+    return (hits[hits["entry"] != seed] for seed, hits in zip(seeds, answers))
 
-    def __init__(self, texts: DataFrame, indexes: DataFrame, window: int):
-        self._texts, self._indexes, self._window = texts, indexes, window
-        listed = texts.select("entry", "fingerprint", "doc_tokens", "copies", "doc_id").toArrow()
-        listed = listed.sort_by([(name, "ascending") for name in ("doc_id", "fingerprint", "entry")])
-        columns = (column.to_numpy().copy() for column in listed.columns[:4])
-        self._entries, self._fingerprints, self._lengths, self._unused = columns
-        self._by_entry = np.argsort(self._entries)
-        self._shards, self._shard_starts = np.unique(self._entries[self._by_entry] >> 32, return_index=True)
-        self._left, self._first_unused, self._placed = int(self._unused.sum()), 0, array("q")
-
-    def fill(self) -> pa.Table:
-        """Place everything. Returns each `entry` and `copy` with its `lane` and the `position` of its first token."""
-        # Only windows that take a new text need a search, not those that lie inside a long one.
-        windows = min(int(self._lengths @ self._unused) // self._window, self._left)
-        count = min(max(len(self._shards), windows // _WINDOWS_PER_LANE), _MAX_LANES)
-        lanes, depth = [_Lane(number) for number in range(count)], 2 * count + 64
-        while self._left:
-            for lane in lanes:
-                self._open(lane)
-            if self._left:
-                for lane, hits in zip(lanes, self._search(lanes, depth), strict=True):
-                    self._extend(lane, hits, is_all=len(hits) < depth)
-        columns = np.frombuffer(self._placed, np.int64).reshape(-1, 4).T
-        return pa.table(list(columns), ["entry", "copy", "lane", "position"])
-
-    def _place(self, lane: _Lane, text: int) -> bool:
-        """Append a copy of a text to the lane, and tell whether that completed a window."""
-        self._unused[text] -= 1
-        self._left -= 1
-        self._placed.extend((self._entries[text], self._unused[text], lane.number, lane.tokens))
-        completed, filled = divmod(lane.tokens % self._window + self._lengths[text], self._window)
-        lane.tokens += self._lengths[text]
-        if completed or lane.seed is None:
-            lane.seed, lane.held = text if filled else None, set()
-        lane.held.add(self._fingerprints[text])
-        return completed > 0
-
-    def _open(self, lane: _Lane) -> None:
-        """Where no text runs over from the window before, the first unused one becomes the seed."""
-        while lane.seed is None and self._left:
-            while not self._unused[self._first_unused]:
-                self._first_unused += 1
-            self._place(lane, self._first_unused)
-
-    def _extend(self, lane: _Lane, hits: np.ndarray, is_all: bool) -> None:
-        """Take unused hits until the window is full. It gets a text again only if nothing else is left."""
-        texts = _LAST_NUMBER - (hits & _LAST_NUMBER)
-        for text, hit in zip(texts, hits):
-            if self._unused[text] and (hit < 0 or self._fingerprints[text] not in lane.held):
-                if self._place(lane, text):
-                    return
-        while is_all and self._left:
-            for text in texts[self._unused[texts] > 0]:
-                if self._place(lane, text):
-                    return
-
-    def _queries(self, lanes: list[_Lane]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The hashes of all the seeds' terms, and for each lane the places of its own among them."""
-        seeds = self._entries[[lane.seed for lane in lanes]]
-        wanted = self._texts.where(f"entry IN ({', '.join(f'{seed}L' for seed in seeds)})")
-        found = wanted.select("entry", "query").toArrow().sort_by("entry")
-        data, bounds = utf8(found["query"].take(np.searchsorted(found["entry"], seeds)).combine_chunks())
-        hashes, places = np.unique(data.view(np.uint64), return_inverse=True)
-        return hashes, np.split(places, bounds[1:-1] // hashes.itemsize)
-
-    def _search(self, lanes: list[_Lane], depth: int) -> list[np.ndarray]:
-        """Each lane's `depth` best hits among all unused texts, best first. Those in its window are negative."""
-        numbers = np.where(self._unused[self._by_entry] > 0, self._by_entry, -1)
-        by_shard = dict(zip(self._shards.tolist(), np.split(numbers, self._shard_starts[1:])))
-        context = self._indexes.sparkSession.sparkContext
-        request = context.broadcast((by_shard, *self._queries(lanes), [np.array([*lane.held]) for lane in lanes]))
-        partial = self._indexes.mapInArrow(
-            lambda batches: _best_hits(batches, *request.value, depth), "lane long, hits array<long>"
-        )
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits")), asc=False), 1, depth)
-        try:
-            found = partial.groupBy("lane").agg(merged.alias("hits")).toArrow().sort_by("lane")
-        finally:
-            request.destroy()
-        return [hits.values.to_numpy() for hits in found["hits"]]
-
-
-def _best_hits(
-    batches: Iterable[pa.RecordBatch],
-    numbers: dict[int, np.ndarray],
-    hashes: np.ndarray,
-    queries: list[np.ndarray],
-    held: list[np.ndarray],
-    depth: int,
+
+def _propose(
+    batches: Iterable[pa.RecordBatch], index: str, unused: str, window: int, depth: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's best hits in a task's shards. `numbers` has those of each shard's texts, or -1 for a used one."""
-    best = np.empty((len(queries), 0), np.int64)
-    for shard, stored, fingerprints in (row for batch in batches for row in zip(*batch.columns)):
-        own = numbers[shard.as_py()]
-        unused = np.flatnonzero(own >= 0)
-        if not len(unused):
-            continue
-        index = bm25.Index.from_bytes(stored.as_py())
-        fingerprints = np.frombuffer(fingerprints.as_py(), np.int64)[unused]
-        scores = np.empty((len(queries), len(unused)), np.float32)
-        for row, found, in_window in zip(scores, index.search(hashes, queries), held):
-            row[:] = found[unused]
-            row[(fingerprints == in_window[:, None]).any(axis=0)] = -1
-        best = np.hstack((best, scores.view(np.int32).astype(np.int64) << 32 | _LAST_NUMBER - own[unused]))
-        if best.shape[1] > depth:
-            best = np.partition(best, -depth, axis=1)[:, -depth:]
-    if best.size:
-        yield pa.record_batch({"lane": np.arange(len(best)), "hits": pa.array(list(best))})
+    """Each lane with its `proposals`, and with the `hits` after them."""
+    at_once = math.ceil(_HITS_AT_ONCE / depth)
+    for lanes in (batch.slice(first, at_once) for batch in batches for first in range(0, batch.num_rows, at_once)):
+        stored, bounds = utf8(lanes["hits"])
+        earlier = stored.view(HIT)
+        is_unused = are_held(unused, earlier["entry"])
+        lists = np.split(earlier[is_unused], bounds_of(is_unused)[bounds[1:-1] // HIT.itemsize])
+        asking = np.flatnonzero([len(hits) == 0 for hits in lists])
+        for lane, hits in zip(asking, _fresh_hits(index, unused, lanes["seed"].to_numpy()[asking], depth)):
+            lists[lane] = hits
+
+        rooms = window - lanes["length"].to_numpy() % window
+        wanted = [hits[: np.searchsorted(hits["tokens"].cumsum(), room) + 1] for hits, room in zip(lists, rooms)]
+        fields = [np.concatenate([hits[name] for hits in wanted]) for name in _PROPOSAL]
+        ends = bounds_of([len(hits) for hits in wanted])
+        proposals = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, _PROPOSAL))
+        rest = pa.array([hits[len(own) :].tobytes() for hits, own in zip(lists, wanted)], pa.binary())
+        yield lanes.drop_columns("hits").append_column("hits", rest).append_column("proposals", proposals)
+        pa.default_memory_pool().release_unused()
+
+
+def _accept(proposing: DataFrame, unused: DataFrame) -> DataFrame:
+    """Where each accepted `copy` of an `entry` lies. Copies are used from the highest number down to 1."""
+    proposals = proposing.select("lane", "length", F.posexplode("proposals").alias("place", "to")).select("*", "to.*")
+    ranked = top_per_key(proposals, ["entry"], [F.desc("score"), "lane"], COPIES_PER_ROUND, "turn")
+    accepted = ranked.join(unused, "entry").where(F.col("turn") <= F.col("copies"))
+    end = F.col("length") + F.sum("tokens").over(Window.partitionBy("lane").orderBy("place"))
+    return accepted.select("entry", (F.col("copies") - F.col("turn") + 1).alias("copy"), "lane", end.alias("end"))
+
+
+def _without(unused: DataFrame, placed: DataFrame) -> DataFrame:
+    left = unused.join(placed.groupBy("entry").agg((F.min("copy") - 1).alias("left")), "entry", "left")
+    return left.withColumn("copies", F.coalesce("left", "copies")).where(F.col("copies") > 0).drop("left")
+
+
+def _extended(proposing: DataFrame, placed: DataFrame, window: int) -> DataFrame:
+    """The lanes that may still find a neighbour. One that has filled its window takes the last text as its seed."""
+    ends = placed.groupBy("lane").agg(F.max("end").alias("end"), F.max_by("entry", "end").alias("last"))
+    is_filled = quotient(F.col("end"), window) > quotient(F.col("length"), window)
+    return proposing.where(F.size("proposals") > 0).join(ends, "lane", "left").select(
+        "lane",
+        F.when(is_filled, F.col("last")).otherwise(F.col("seed")).alias("seed"),
+        F.coalesce("end", "length").alias("length"),
+        F.when(is_filled, F.lit(b"")).otherwise(F.col("hits")).alias("hits"),
+    )
+
+
+def fill_lanes(index: str, texts: DataFrame, window: int) -> DataFrame:
+    """The `lane` of each `copy` of an `entry` that is placed, and at how many tokens into the lane it has its `end`.
+
+    `texts` are the distinct entries of the index, with their `lot`, their `tokens` and their number of `copies`.
+    Those with the least lots start the lanes. Each pick is the seed's best unused neighbour other than its own text,
+    with equal scores going to the lesser lot. What is still unused when the search stalls isn't placed.
+    """
+    spark, lot = texts.sparkSession, F.col("lot")
+    texts, corpus = materialise_measured(texts, least=F.min(lot), mean_tokens=F.avg("tokens"))
+    texts_per_window = window / (corpus["mean_tokens"] or 1)
+    share = 1 / max(TEXTS_PER_LANE, WINDOWS_PER_LANE * texts_per_window)
+    firsts = first_of_each(texts.where(lot <= max(int((share - 0.5) * 2**64), corpus["least"] or 0)), lot, "entry")
+    placed, started = materialise_measured(
+        firsts.selectExpr("entry", "copies AS copy", "lot AS lane", "tokens AS end"), lanes=F.count("*")
+    )
+    depth = max(_LEAST_DEPTH, math.ceil(2 * texts_per_window))
+    cores = min(spark.sparkContext.defaultParallelism, started["lanes"] // 64)
+    tasks = max(math.ceil(started["lanes"] * depth / _HITS_AT_ONCE), cores, 1)
+
+    rounds, lanes = [placed], placed.selectExpr("lane", "entry AS seed", "end AS length", "x'' AS hits")
+    schema = f"{_LANE}, proposals array<struct<entry: long, score: long>>"
+    unused = texts
+    while True:
+        steps = partial(materialise_measured, _without(unused, placed), texts=F.count("*")), partial(materialise, lanes)
+        (unused, left), lanes = in_parallel(spark, *steps)
+        if not left["texts"]:
+            break
+        with checkpoint_scope(spark) as retain:
+            propose = partial(_propose, index=index, unused=restrict_index(index, unused), window=window, depth=depth)
+            by_seed = lanes.repartitionByRange(tasks, "seed").sortWithinPartitions("seed")
+            proposing = retain(by_seed.mapInArrow(propose, schema))
+        placed, progress = materialise_measured(_accept(proposing, unused), texts=F.count("*"))
+        rounds.append(placed)
+        if progress["texts"] * STALLED_AT < started["lanes"]:
+            break
+        lanes = _extended(proposing, placed, window)
+    return reduce(DataFrame.union, rounds)

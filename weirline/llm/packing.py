@@ -1,193 +1,96 @@
 """Packing documents into training sequences so that those in one window are about the same things.
 
-Documents are ordered by MinHashes of their vocabulary, which brings similar ones together, and cut into shards of
-bounded size, each with its part of a BM25 index. A window's seed retrieves the unused documents that fill it from all
-of the shards (after Staniszewski and others, "Structured packing in LLM training", 2023).
+A window's seed retrieves the unused documents that fill it from a sharded BM25 index of the whole corpus (after
+Staniszewski and others, "Structured packing in LLM training", 2023). The layout is worked out on token counts alone,
+and the texts are moved once, to be cut.
 """
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.llm import bm25
-from weirline.llm.arrays import bounds_of, cut, scrambled, slices
-from weirline.llm.columns import Carried, quotient
-from weirline.llm.lanes import Lanes
+from weirline.llm.arrays import cut, slices
+from weirline.llm.columns import Carried, first_of_each, quotient
+from weirline.llm.lanes import fill_lanes
 from weirline.llm.prefix_sums import PrefixSums
-from weirline.llm.tallies import BLOCK_SCHEMA, add_up, as_blocks
+from weirline.llm.sharded_index import build_index
 from weirline.llm.tokenizing import TOKEN, Encoder
-from weirline.scaling.execution import materialise, materialise_measured, staged
-from weirline.scaling.joins import LookupTable
-
-# What a document counts for beside its text, which bounds the number of documents in a shard.
-_DOCUMENT_BYTES = 256
-
-_PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
-_INDEXED_SCHEMA = (
-    "shard long, doc_id long, entry long, copy long, copies long, fingerprint long, doc_tokens long, "
-    "token_ids binary, query binary, index binary, fingerprints binary"
-)
-
-
-def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document with its size and MinHashes, and at the end the task's counts of documents by term."""
-    frequencies, profiles = np.zeros(bm25.TERM_BUCKETS, np.int32), None
-    no_blocks = as_blocks(frequencies[:0])
-
-    def side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
-        rows = max(left.num_rows, right.num_rows)
-        columns = [column if len(column) else pa.nulls(rows, column.type) for column in (*left.columns, *right.columns)]
-        return pa.record_batch(columns, [*left.schema.names, *right.schema.names])
-
-    for batch in slices(batches):
-        terms = bm25.Terms.of(batch["text"])
-        np.add.at(frequencies, terms.buckets, np.bincount(terms.term, minlength=len(terms.hashes)).astype(np.int32))
-        profiles = batch.select(["doc", "size"]).append_column("terms", pa.array(terms.words.counts))
-        for name, hashes in (("topic", terms.hashes), ("subtopic", scrambled(terms.hashes))):
-            least = np.full(batch.num_rows, np.iinfo(np.int64).max)
-            np.minimum.at(least, terms.text, hashes.view(np.int64)[terms.term])
-            profiles = profiles.append_column(name, pa.array(least))
-        yield side_by_side(profiles, no_blocks)
-    if profiles is not None:
-        yield side_by_side(profiles.slice(0, 0), as_blocks(frequencies))
-
-
-def _outlined(rows: DataFrame) -> tuple[DataFrame, bm25.Statistics]:
-    """From one pass over the texts: a stored outline with a row for each `doc`, and the corpus's BM25 statistics."""
-    sized = rows.select("doc", (F.octet_length("text").cast("long") + _DOCUMENT_BYTES).alias("size"), "text")
-    schema = f"doc long, size long, terms long, topic long, subtopic long, {BLOCK_SCHEMA}"
-    topics = (F.min(name).alias(name) for name in ("topic", "subtopic"))
-    amounts = (F.sum(name).alias(name) for name in ("size", "terms"))
-    with staged(sized.mapInArrow(_profile, schema)) as profiled:
-        frequencies = add_up(profiled.where(F.isnotnull("block")), bm25.TERM_BUCKETS)
-        docs = profiled.where(F.isnotnull("doc")).groupBy("doc").agg(*topics, *amounts, F.count("*").alias("rows"))
-        outline, totals = materialise_measured(docs, documents=F.sum("rows"), terms=F.sum("terms"))
-    return outline, bm25.Statistics.of(frequencies, totals["documents"] or 0, totals["terms"] or 0)
-
-
-def _with_shard(rows: DataFrame, outline: DataFrame, shard_bytes: int) -> DataFrame:
-    placed = PrefixSums(outline, ["topic", "subtopic", "doc"], "size", outline).rows
-    first = quotient(F.col("amount_before"), shard_bytes).alias("first_shard")
-    shards = F.least(F.ceil(F.col("size") / shard_bytes), "rows").alias("shards")
-    routes = LookupTable(placed.select("doc", first, shards))
-    if routes.rows.where(F.col("shards") > 1).isEmpty():
-        return routes.join_to(rows, ["doc"], hot={}).withColumnRenamed("first_shard", "shard")
-    # A row is repeated often enough to fill several shards. Its copies take turns, which only hold once stored.
-    rows = materialise(rows.withColumn("turn", F.xxhash64(F.monotonically_increasing_id())))
-    return routes.join_to(rows, ["doc"]).withColumn("shard", F.col("first_shard") + F.pmod("turn", "shards"))
-
-
-def retrieval_order(index: bm25.Index, lengths: list[int], copies: np.ndarray, window: int) -> list[int]:
-    """The order in which the indexed texts fill windows. Each has its `lengths` in tokens and is used `copies` times.
-
-    A window's seed is the text that runs over from the window before, or else the first unused one. Its best unused
-    neighbours follow until the window is full. Another copy of a text comes into a window only if nothing else is left.
+from weirline.scaling.execution import checkpoint_scope, materialise
+from weirline.scaling.groups import Groups, by_group_size
+from weirline.scaling.joins import salted_join
+
+# Rows that agree in these count as copies of one text. If they only share a hash, they still fit each other's place.
+_TEXT = ("lot", "tokens")
+
+
+def _encoder(tokenizer: Broadcast) -> Encoder:
+    """A worker process loads a broadcast once, so the words that it has encoded serve its later tasks too."""
+    held = tokenizer.value
+    if "encoder" not in held:
+        held["encoder"] = Encoder(held["definition"])
+    return held["encoder"]
+
+
+def _count_tokens(tokenizer: Broadcast, texts: pa.Array) -> np.ndarray:
+    return np.diff(_encoder(tokenizer).encode(texts)[1]) + 1
+
+
+def _with_token_ids(rows: DataFrame, tokenizer: Broadcast, separator: int) -> DataFrame:
+    """The rows with `token_ids` in place of `text`."""
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids, bounds = _encoder(tokenizer).encode(batch["text"])
+            ids, bounds = np.insert(ids, bounds[1:], separator), bounds + np.arange(len(bounds))
+            token_ids = cut(ids.view(np.uint8), bounds * TOKEN.itemsize).cast(pa.binary())
+            yield batch.drop_columns("text").append_column("token_ids", token_ids)
+
+    return rows.mapInArrow(encode, rows.drop("text").withColumn("token_ids", F.lit(b"")).schema)
+
+
+def _number_copies(rows: DataFrame, texts: Groups) -> DataFrame:
+    """Each row as a `copy` of the one `entry` that stands for its text. The smallest id gets the highest number."""
+    numbered = texts.with_running(rows, [F.desc("doc"), "entry"], copy=(F.sum, F.lit(1)))
+    return texts.with_totals(numbered, first=F.min("entry")).withColumn("entry", F.col("first")).drop("first")
+
+
+def _segments(copies: DataFrame, placed: DataFrame, window: int) -> DataFrame:
+    """The part of each row that lies in its lane's full windows, and the `rest`. An unplaced row is a lane itself."""
+    lanes = placed.withColumn("lane_end", F.max("end").over(Window.partitionBy("lane")))
+    tokens, end, lane_end = F.col("tokens"), F.coalesce("end", "tokens"), F.coalesce("lane_end", "tokens")
+    beyond = F.greatest(F.least(end - (lane_end - lane_end % window), tokens), F.lit(0))
+
+    def segment(is_rest: bool, start: Column, length: Column) -> Column:
+        return F.struct(F.lit(is_rest).alias("rest"), start.cast("long").alias("start"), length.alias("length"))
+
+    both = F.inline(F.array(segment(False, F.lit(0), tokens - beyond), segment(True, tokens - beyond, beyond)))
+    order = F.coalesce("lane", F.xxhash64("lot", "copy")).alias("lane"), end.alias("end")
+    rows = copies.join(lanes, ["entry", "copy"], "left").select("doc", "copy", "tokens", *order, both)
+    return rows.where(F.col("length") > 0)
+
+
+def _layout(rows: DataFrame, tokenizer: Broadcast, window: int, shard_bytes: int) -> DataFrame:
+    """For each row its `doc`, and its one or two `segments` with their `position` in the line of all sequences.
+
+    The full windows of all lanes come first in that line, so they stay whole. The rests then share the last ones.
     """
-    unused, order, filled, total = copies.copy(), [], 0, copies.sum()
-    scores = None
-    while len(order) < total:
-        if filled and scores is None:
-            scores = index.scores(order[-1])
-            scores[order[-1]] = -1
-            scores[unused == 0] = -np.inf
-        chosen = int(scores.argmax() if filled else (unused > 0).argmax())
-        order.append(chosen)
-        unused[chosen] -= 1
-        if filled:
-            scores[chosen] = min(scores[chosen], 0) - 1 if unused[chosen] else -np.inf
-        completed, filled = divmod(filled + lengths[chosen], window)
-        if completed:
-            scores = None
-    return order
-
-
-def _pack_shard(
-    shard: pa.Table, encoder: Encoder, statistics: bm25.Statistics, window: int, separator: int
-) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts = shard["text"].combine_chunks().dictionary_encode()
-    text_of_row = texts.indices.to_numpy()
-    ids, bounds = encoder.encode(texts.dictionary)
-    lengths = np.diff(bounds) + 1
-    index = bm25.Index(texts.dictionary, statistics)
-    order = retrieval_order(index, lengths.tolist(), np.bincount(text_of_row), window)
-
-    rows = np.empty(len(order), np.int64)
-    rows[np.argsort(order, kind="stable")] = np.argsort(text_of_row, kind="stable")
-    end_mark = np.array([separator], TOKEN)
-    stream = np.concatenate([part for text in order for part in (ids[bounds[text] : bounds[text + 1]], end_mark)])
-    document_bounds = bounds_of(lengths[order])
-    piece_bounds = np.union1d(document_bounds, np.arange(0, len(stream), window))
-    starts = piece_bounds[:-1]
-    places = np.searchsorted(document_bounds, starts, side="right") - 1
-    pieces = {
-        "doc_id": shard["doc_id"].take(rows[places]),
-        "start": starts - document_bounds[places],
-        "length": np.diff(piece_bounds),
-        "doc_tokens": lengths[order][places],
-        "sequence_id": (shard["shard"][0].as_py() << 32) + starts // window,
-        "offset": starts % window,
-        "token_ids": cut(stream.view(np.uint8), piece_bounds * TOKEN.itemsize).cast(pa.binary()),
-    }
-    return pa.table(pieces)
-
-
-def _index_shard(shard: pa.Table, encoder: Encoder, statistics: bm25.Statistics, separator: int) -> pa.Table:
-    """Each row's tokens and what `Lanes` needs to know of it. The first row also carries the shard's index."""
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts = shard["text"].combine_chunks().dictionary_encode()
-    text_of_row = texts.indices.to_numpy().astype(np.int64)
-    copies, copy = np.bincount(text_of_row), np.empty_like(text_of_row)
-    # Copies are used from the highest number down, which goes to the smallest id.
-    copy[np.argsort(text_of_row, kind="stable")] = np.repeat(np.cumsum(copies), copies) - np.arange(len(copy)) - 1
-    ids, bounds = encoder.encode(texts.dictionary)
-    ids, bounds = np.insert(ids, bounds[1:], separator), bounds + np.arange(len(bounds))
-    index = bm25.Index(texts.dictionary, statistics)
-    contents = texts.dictionary.cast(pa.large_binary()).to_pylist()
-    fingerprints = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
-    others = [None] * (shard.num_rows - 1)
-    columns = {
-        "shard": shard["shard"],
-        "doc_id": shard["doc_id"],
-        "entry": (shard["shard"][0].as_py() << 32) + text_of_row,
-        "copy": copy,
-        "copies": copies[text_of_row],
-        "fingerprint": fingerprints[text_of_row],
-        "doc_tokens": np.diff(bounds)[text_of_row],
-        "token_ids": cut(ids.view(np.uint8), bounds * TOKEN.itemsize).take(text_of_row).cast(pa.binary()),
-        "query": index.queries().take(pa.array(text_of_row, mask=copy < copies[text_of_row] - 1)).cast(pa.binary()),
-        "index": pa.array([index.to_bytes(), *others]),
-        "fingerprints": pa.array([fingerprints.tobytes(), *others]),
-    }
-    return pa.table(columns)
-
-
-def _pack_across_shards(indexed: DataFrame, window: int) -> DataFrame:
-    """The stored pieces of the rows from `_index_shard`."""
-    spark, position, tokens = indexed.sparkSession, F.col("position"), F.col("doc_tokens")
-    windows = F.sequence(quotient(position, window), quotient(position + tokens - 1, window))
-    begin = F.greatest(position, F.col("number") * window)
-    start, length = begin - position, F.least(position + tokens, (F.col("number") + 1) * window) - begin
-    with staged(indexed) as rows:
-        indexes = rows.where(F.isnotnull("index")).select("shard", "index", "fingerprints")
-        places = spark.createDataFrame(Lanes(rows.where(F.isnotnull("query")), indexes, window).fill())
-        placed = rows.join(places, ["entry", "copy"]).withColumn("number", F.explode(windows))
-        pieces = placed.select(
-            "doc_id",
-            start.alias("start"),
-            length.alias("length"),
-            "doc_tokens",
-            (F.shiftleft("lane", 32) + F.col("number")).alias("sequence_id"),
-            (begin % window).alias("offset"),
-            F.substring("token_ids", start * TOKEN.itemsize + 1, length * TOKEN.itemsize).alias("token_ids"),
-        )
-        return materialise(pieces)
+    with checkpoint_scope(rows.sparkSession) as retain:
+        with checkpoint_scope(rows.sparkSession) as outlive_index:
+            index, members = build_index(rows, partial(_count_tokens, tokenizer), shard_bytes)
+            members = members.withColumn("lot", F.col("doc.text_hash"))
+            texts = members.groupBy(*_TEXT).agg(F.min("entry").alias("entry"), F.count("*").alias("copies"))
+            placed = fill_lanes(index, texts, window)
+            segments = outlive_index(_segments(by_group_size(members, _TEXT, _number_copies), placed, window))
+        lined_up = PrefixSums(segments, ["rest", "lane", "end"], "length", segments).rows
+        segment = F.struct("start", "length", F.col("amount_before").alias("position"))
+        return retain(lined_up.groupBy("doc", "copy", "tokens").agg(F.collect_list(segment).alias("segments")))
 
 
 def pack_documents(
@@ -195,48 +98,45 @@ def pack_documents(
     tokenizer_file: str | os.PathLike,
     window: int = 1024,
     separator: int = 0,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Cut the documents' tokens, each followed by `separator`, into pieces that fill sequences of `window` tokens.
 
     Returns for each piece `doc_id`, `start` and `length` within the document's `doc_tokens`, its `sequence_id` and
-    `offset` there, and its `token_ids` as little-endian unsigned 32-bit numbers. Every token lies in exactly one piece,
-    and only the last sequence of each of the `Lanes` can be short. Sequence ids are unique but not consecutive.
+    `offset` there, and its `token_ids` as little-endian unsigned 32-bit numbers. Every token lies in exactly one piece.
+    Sequences are numbered from 0, and only the last can be short.
 
-    Every seed is scored against all unused documents, so the work grows with the square of their number. `shard_bytes`
-    only sets how much text is indexed at a time. A corpus that fits one shard is packed there, as a single lane.
+    A seed asks with all its terms and is scored against all unused documents. So the search is exact, and its
+    arithmetic grows with the square of their number, while all that is stored or shuffled grows in proportion.
+    `shard_bytes` sets how much text a task indexes or searches at a time, and doesn't change the result.
 
     A null or empty text is just the separator. A long one runs on through as many sequences as it needs. Repeated rows
-    are each packed, in different windows where that is possible. Equal scores go to the smaller id. Other columns are
-    ignored. `tokenizer_file` is a `tokenizer.json`, and only the machine that calls this needs to have it.
+    are each packed, and a seed never retrieves its own text. Equal scores are decided by a hash of the text. Documents
+    that no seed retrieves, and the lanes' unfinished windows, fill the last sequences in an order given by hashes.
+    Other columns are ignored. `tokenizer_file` is a `tokenizer.json` that only the calling machine needs to have.
     """
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be at least 1")
-    context, carried = docs.sparkSession.sparkContext, Carried(docs)
-    tokenizer = context.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
-    # `doc` only routes a row to its shard, so it does no harm if two documents share one.
-    doc = F.xxhash64(carried.key).alias("doc")
-    rows = carried.rows.select(doc, carried.doc_id.alias("doc_id"), carried.text.alias("text"))
-    outline, corpus_statistics = _outlined(rows)
-    statistics = context.broadcast(tuple(corpus_statistics))
-
-    def each_shard(work: Callable[..., pa.Table], schema: str, *settings: int) -> DataFrame:
-        def apply(shard: pa.Table) -> pa.Table:
-            # A worker process loads a broadcast once, so the words that it has encoded serve its later tasks too.
-            held = tokenizer.value
-            if "encoder" not in held:
-                held["encoder"] = Encoder(held["definition"])
-            result = work(shard, held["encoder"], bm25.Statistics(*statistics.value), *settings)
-            # Arrow would otherwise hold on to its peak memory for as long as the worker lives.
-            pa.default_memory_pool().release_unused()
-            return result
-
-        routed = _with_shard(rows, outline, shard_bytes).select("shard", "doc_id", "text")
-        return routed.groupBy("shard").applyInArrow(apply, schema)
-
-    if (outline.agg(F.sum("size")).first()[0] or 0) <= shard_bytes:
-        return each_shard(_pack_shard, _PIECE_SCHEMA, window, separator)
-    return _pack_across_shards(each_shard(_index_shard, _INDEXED_SCHEMA, separator), window)
+    carried = Carried(docs)
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    rows = carried.rows.select(carried.key.alias("doc"), carried.doc_id.alias("doc_id"), carried.text.alias("text"))
+    layout = _layout(rows.drop("doc_id"), tokenizer, window, shard_bytes)
+    joined = salted_join(layout, first_of_each(rows, "doc", "doc_id"), ["doc"], "inner")
+    encoded = _with_token_ids(joined.select("doc_id", "tokens", "segments", "text"), tokenizer, separator)
+
+    position, end, sequence = F.col("position"), F.col("position") + F.col("length"), F.col("sequence_id")
+    crossed = F.explode(F.sequence(quotient(position, window), quotient(end - 1, window)))
+    begin = F.greatest(position, sequence * window)
+    start, length = F.col("start") + begin - position, F.least(end, (sequence + 1) * window) - begin
+    return encoded.select("*", F.inline("segments")).withColumn("sequence_id", crossed).select(
+        "doc_id",
+        start.alias("start"),
+        length.alias("length"),
+        F.col("tokens").alias("doc_tokens"),
+        sequence,
+        (begin % window).alias("offset"),
+        F.substring("token_ids", start * TOKEN.itemsize + 1, length * TOKEN.itemsize).alias("token_ids"),
+    )
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, padding: int = 0) -> DataFrame:
