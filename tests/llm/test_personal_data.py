@@ -1,7 +1,11 @@
 """All addresses, numbers and account names here are made up for the test."""
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
+
+import pytest
 
 from tests.llm.corpus import assert_extras_survive, documents, odd_rows, prose
 from weirline.llm.personal_data import find_personal_data
@@ -109,5 +113,71 @@ def test_the_search_follows_a_chain_of_contexts_to_its_end(spark):
     assert found == [[("identifier", text.split()[1])] for text in texts]
 
 
+def test_a_trusted_slot_takes_any_token_across_any_gap_and_ordinary_words_do_not_spread(spark):
+    texts = [f"{prose(index, 4)} reach me at person{index}@example.org" for index in range(30)]
+    texts += [f"the {prose(index, 20)} and the rest" for index in range(10)]
+    cases = {
+        "Reach me at annsmith.": ["annsmith"],
+        "reach me at bo_1": ["bo_1"],
+        f"reach{' ' * 200}me at{' ' * 200}user_77, or reach me at{'!' * 200} Zoë": ["user_77", "Zoë"],
+        "reach me at the office": ["the"],
+        "Thanks, AnnSmith and annsmithy!": ["AnnSmith"],
+        "So Mr O'Neil met JO, not Joe.": ["Mr O'Neil", "JO"],
+    }
+    found = marked(spark, [*texts, *cases], seeds=["jo", "Mr O'Neil"])
+    assert found[30:] == [[]] * 10 + [[("identifier", token) for token in tokens] for tokens in cases.values()]
+
+
+def plain_bootstrap(texts: list[str], seeds: set[str]) -> list[list[tuple]]:
+    """The marked words of each text with their confidence, from a full list of every word's patterns."""
+    slots, occurrences = [], Counter()
+    for number, words in enumerate(tuple(text.split()) for text in texts):
+        for at, word in enumerate(words):
+            occurrences.update({words[at : at + size] for size in (1, 2)})
+            sides = [("before", words[max(at - size, 0) : at]) for size in (1, 2)]
+            sides += [("after", words[at + 1 : at + 1 + size]) for size in (1, 2)]
+            slots.append((number, word, {pattern for pattern in sides if pattern[1]}))
+
+    def confidence(patterns: set, trusted: dict) -> float:
+        return 1 - math.prod(1 - trusted.get(pattern, 0) for pattern in patterns)
+
+    candidates, new = set(), {word for _, word, _ in slots if "_" in word} | seeds
+    while not new <= candidates:
+        candidates |= new
+        fillers, contexts, known, before = defaultdict(list), defaultdict(set), dict.fromkeys(seeds, 1.0), {}
+        for _, word, patterns in (slot for slot in slots if slot[1] in candidates):
+            contexts[word] |= patterns
+            for pattern in patterns:
+                fillers[pattern].append(word)
+        while len(known) != len(before):
+            before, trusted = known, {}
+            for pattern, words in fillers.items():
+                support = [known[word] for word in set(words) if word in known]
+                score = sum(support) / (len(set(words)) + 1) * len(words) / occurrences[pattern[1]]
+                trusted |= {pattern: score} if len(support) >= 3 and score >= 0.41 else {}
+            known = {word: confidence(own, trusted) for word, own in contexts.items() if own & trusted.keys()}
+            known |= dict.fromkeys(seeds, 1.0)
+        in_slots = Counter(word for _, word, patterns in slots if patterns & trusted.keys())
+        new = {word for word, count in in_slots.items() if count >= occurrences[word,] / 4}
+
+    found = [[] for _ in texts]
+    for number, word, patterns in slots:
+        if certainty := max(known.get(word, 0), confidence(patterns, trusted)):
+            found[number].append((word, pytest.approx(certainty)))
+    return found
+
+
+def test_the_bootstrap_matches_a_plain_version(spark):
+    draw, names = random.Random(5), [f"user_{n}" if n % 3 else f"name{'x' * n}" for n in range(22)]
+    contexts = {"mail to": names[:12], "signed": names[4:16], "posted by": [*names[7:19], "the"], "near": names[17:]}
+    texts = [f"{prose(draw.random(), 2, 30)} {lead} {name} the end" for lead, own in contexts.items() for name in own]
+    texts += [f"{prose(index, 9, 30)} the end" for index in range(90)]
+    seeds = set(names[:8])
+    result = find_personal_data(documents(spark, list(enumerate(texts))), seeds, min_score=0.41).orderBy("doc_id")
+    found = [[(row.text[span.start : span.end], span.confidence) for span in row.spans] for row in result.collect()]
+    assert found == plain_bootstrap(texts, seeds)
+    assert set(names[:16]) <= {word for spans in found for word, _ in spans} and not any(found[-90:])
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert marked(spark, []) == []

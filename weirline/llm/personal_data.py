@@ -3,9 +3,13 @@
 The bootstrapping follows Snowball (Agichtein and Gravano, 2000). Known identifiers suggest the words around them as
 patterns. A pattern is trusted if nearly everything that stands in its slot, anywhere in the corpus, is known. What
 else stands there becomes known in turn, and suggests further patterns.
+
+The graph of all words and contexts would be larger than the corpus. So it starts with the tokens that look like
+identifiers, and takes in plain words as trusted slots turn them up.
 """
 
 import itertools
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -18,8 +22,13 @@ from weirline.scaling.joins import hot_keys, lookup, prefilter, salted_join
 
 DISCOVERED = "identifier"
 
-_CONTEXT_WORD = r"\p{L}+"
-_CONTEXT_CHARS = 80
+_IN_TOKEN = r"[\p{L}0-9_@]"
+_TOKEN = f"{_IN_TOKEN}++(?:[./+-]++{_IN_TOKEN}++)*+"
+
+# A token looks like an identifier if it has five or more characters, with a digit, an underscore or an at sign.
+_SHAPED = r"(?<![\p{L}0-9._@/+-])(?=[\p{L}./+-]*+[0-9_@])[\p{L}0-9._@/+-]{4,}[\p{L}0-9]"
+
+_PATTERN = ["side", "phrase"]
 
 
 def _digits(value: Column) -> Column:
@@ -56,35 +65,39 @@ _KINDS = (
     _Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
     _Kind("card", r"[0-9](?:[\x20-]?+[0-9])++", _is_card),
     _Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
-    # A candidate is a token of five or more characters with a digit, an underscore or an at sign.
-    _Kind(DISCOVERED, r"(?<![\p{L}0-9._@/+-])(?=[\p{L}./+-]*+[0-9_@])[\p{L}0-9._@/+-]{4,}[\p{L}0-9]"),
 )
-_CANDIDATE = len(_KINDS) - 1
-_IN_EVERY_MATCH = "[0-9_@]"
+
+# After these kinds come the candidates, which are seeds or look like identifiers, and then plain words.
+_CANDIDATE = len(_KINDS)
+_PLAIN_WORD = _Kind(DISCOVERED, _TOKEN)
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_CONTEXT_WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
-def _matches(text: Column, kind: int) -> Column:
-    """Every match of a kind, valid or not, with the text between it and its neighbours."""
-    pattern = _KINDS[kind].pattern
+def _matches(text: Column, kind: int, pattern: str) -> Column:
+    """Every match of a kind, valid or not, with the text `before` and `after` it that holds its context."""
 
-    def described(gaps: Column) -> Column:
+    def described(values: Column, gaps: Column) -> Column:
         def match(value: Column, index: Column) -> Column:
+            before, after = gaps[index], gaps[index + 1]
+            if pattern == _TOKEN:
+                sides = ([F.get(values, index + step) for step in steps] for steps in ((-2, -1), (1, 2)))
+                before, after = (F.concat_ws(" ", *side) for side in sides)
             return F.struct(
                 F.lit(kind).alias("kind"),
                 index.alias("index"),
                 value.alias("value"),
                 F.length(gaps[index]).alias("gap"),
-                F.right(gaps[index], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[index + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                before.alias("before"),
+                after.alias("after"),
             )
 
-        return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), match)
+        return F.transform(values, match)
 
-    return let(F.split(text, pattern), described)
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return let(found, lambda values: let(F.split(text, pattern), lambda gaps: described(values, gaps)))
 
 
 def _patterns(before: Column, after: Column) -> Column:
@@ -105,13 +118,13 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.array_compact(F.concat(let(_words(before), leading), let(_words(after), trailing)))
 
 
-def _mentions(rows: DataFrame, text: Column) -> DataFrame:
-    """The valid matches, and the candidates that overlap none of them, with their places and patterns."""
+def _mentions(texts: DataFrame, kinds: Sequence[_Kind]) -> DataFrame:
+    """The valid matches with their places and patterns. One of the last kind must not overlap one of another."""
     kind, value = F.col("kind"), F.col("value")
-    found = F.when(text.rlike(_IN_EVERY_MATCH), F.concat(*(_matches(text, index) for index in range(len(_KINDS)))))
-    is_valid = F.coalesce(*(F.when(kind == index, own.is_valid(value)) for index, own in enumerate(_KINDS)))
+    found = F.concat(*(_matches(F.col("text"), index, own.pattern) for index, own in enumerate(kinds)))
+    is_valid = F.coalesce(*(F.when(kind == index, own.is_valid(value)) for index, own in enumerate(kinds)))
     content = F.struct(F.lower(value).alias("instance"), _patterns(F.col("before"), F.col("after")).alias("patterns"))
-    matches = rows.select("doc", F.inline(found)).select(
+    matches = texts.select("doc", F.inline(found)).select(
         "doc", "kind", "index", "gap", F.length(value).alias("length"), F.when(is_valid, content).alias("content")
     )
     # Repeated rows are folded together before the windows, which therefore never hold more than one text's matches.
@@ -119,7 +132,7 @@ def _mentions(rows: DataFrame, text: Column) -> DataFrame:
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("doc", "kind").orderBy("index"))
     placed = matches.withColumns({"start": end - F.col("length"), "end": end}).where(F.isnotnull("content"))
 
-    is_base, in_document = kind != _CANDIDATE, Window.partitionBy("doc")
+    is_base, in_document = kind != len(kinds) - 1, Window.partitionBy("doc")
     covered_to = F.max(F.when(is_base, F.col("end"))).over(in_document.orderBy("start"))
     covered_from = F.min(F.when(is_base, F.col("start"))).over(in_document.orderBy(F.desc("start")))
     overlaps = F.coalesce((covered_to > F.col("start")) | (covered_from < F.col("end")), F.lit(False))
@@ -127,85 +140,134 @@ def _mentions(rows: DataFrame, text: Column) -> DataFrame:
     return free.select("doc", "kind", "start", "end", "copies", "content.*")
 
 
-def _phrase_counts(rows: DataFrame, text: Column, phrases: DataFrame) -> DataFrame:
-    """How often each of the `phrases`, and a few others, occur in the whole corpus, whatever stands beside them."""
+def _phrases_in(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The `doc` of each occurrence of one of the `phrases`, and of a few others, whatever stands beside it."""
 
     def with_next(words: Column) -> Column:
         return F.arrays_zip(words, F.slice(words, 2, F.size(words)))
 
-    pairs = rows.select(F.inline(let(_words(text), with_next))).toDF("word", "next")
+    pairs = texts.select("doc", F.inline(let(_words(F.col("text")), with_next))).toDF("doc", "word", "next")
     pair = F.when(F.isnotnull("next"), F.xxhash64("word", "next"))
-    seen = pairs.select(F.explode(F.array(F.xxhash64("word"), pair)).alias("phrase"))
-    return prefilter(seen, F.col("phrase"), phrases).groupBy("phrase").agg(F.count("*").alias("occurrences"))
+    seen = pairs.select("doc", F.explode(F.array(F.xxhash64("word"), pair)).alias("phrase"))
+    return prefilter(seen, F.col("phrase"), phrases.select("phrase"))
 
 
-def _graph(rows: DataFrame, text: Column, mentions: DataFrame, min_support: int, min_score: float) -> DataFrame:
-    """Edges between patterns and instances, leaving out only patterns that could never be trusted.
+def _with_occurrences(phrases: DataFrame, texts: DataFrame) -> DataFrame:
+    return phrases.join(_phrases_in(texts, phrases).groupBy("phrase").agg(F.count("*").alias("occurrences")), "phrase")
 
-    `specificity` is the share of a pattern's occurrences whose slot holds anything like an identifier.
+
+def _graph(texts: DataFrame, mentions: DataFrame, min_support: int, min_score: float) -> DataFrame:
+    """Edges between patterns and instances, leaving out only patterns that these mentions could never make trusted.
+
+    `specificity` is the share of a pattern's occurrences whose slot holds any of the mentions.
     """
-    pattern = ["side", "phrase"]
     edges = mentions.select("instance", "copies", F.inline("patterns"))
-    edges = materialise(edges.groupBy(*pattern, "instance").agg(F.sum("copies").alias("filled")))
-    supported = edges.groupBy(*pattern).agg(F.count("*").alias("instances"), F.sum("filled").alias("filled"))
-    supported = materialise(supported.where(F.col("instances") >= min_support))
-    counted = supported.join(_phrase_counts(rows, text, supported.select("phrase")), "phrase")
+    edges = materialise(edges.groupBy(*_PATTERN, "instance").agg(F.sum("copies").alias("filled")))
+    supported = edges.groupBy(*_PATTERN).agg(F.count("*").alias("instances"), F.sum("filled").alias("filled"))
+    counted = _with_occurrences(materialise(supported.where(F.col("instances") >= min_support)), texts)
     specificity = F.least(F.col("filled") / F.col("occurrences"), F.lit(1.0))
-    specific = counted.where(specificity >= min_score).select(*pattern, "instances", specificity.alias("specificity"))
-    return materialise(lookup(edges.drop("filled"), specific, pattern, "inner"))
+    specific = counted.where(specificity >= min_score).select(*_PATTERN, "instances", specificity.alias("specificity"))
+    return materialise(lookup(edges.drop("filled"), specific, _PATTERN, "inner"))
+
 
+def _any_of_the_scores() -> Column:
+    return F.round(1 - F.product(1 - F.col("score")), 9).alias("confidence")
 
-def _bootstrap(edges: DataFrame, seeds: DataFrame, min_support: int, min_score: float, rounds: int | None) -> DataFrame:
-    """Each known `instance` with its `confidence`, after scoring patterns and instances from each other in turns."""
-    pattern = ["side", "phrase"]
+
+def _bootstrap(
+    edges: DataFrame, seeds: DataFrame, min_support: int, min_score: float, rounds: int | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The known instances and any trusted patterns, after scoring them from each other in turns."""
     known = seeds = materialise(seeds.withColumn("confidence", F.lit(1.0)))
-    hot_instances, hot_patterns, count = hot_keys(edges, ["instance"]), hot_keys(edges, pattern), known.count()
+    hot_instances, hot_patterns = hot_keys(edges, ["instance"]), hot_keys(edges, _PATTERN)
+    count, trusted = known.count(), None
     for _ in itertools.islice(itertools.count(), 0 if edges.isEmpty() else rounds):
-        evidence = salted_join(edges, known, ["instance"], "inner", hot_instances).groupBy(*pattern)
+        evidence = salted_join(edges, known, ["instance"], "inner", hot_instances).groupBy(*_PATTERN)
         # One imagined unknown instance keeps a thinly supported pattern from looking certain.
         score = F.round(F.sum(F.col("confidence") * F.col("specificity") / (F.col("instances") + 1)), 9)
         scored = evidence.agg(score.alias("score"), F.count("*").alias("support"))
         trusted = scored.where((F.col("support") >= min_support) & (F.col("score") >= min_score))
-        extracted = salted_join(edges, trusted, pattern, "inner", hot_patterns).groupBy("instance")
-        found = extracted.agg(F.round(1 - F.product(1 - F.col("score")), 9).alias("confidence"))
+        extracted = salted_join(edges, trusted, _PATTERN, "inner", hot_patterns)
+        found = extracted.groupBy("instance").agg(_any_of_the_scores())
         known, count_before = materialise(seeds.union(found.join(seeds, "instance", "anti"))), count
         if (count := known.count()) == count_before:
             break
-    return known
+    return known, None if trusted is None or trusted.isEmpty() else materialise(trusted)
+
+
+def _plain_words(texts: DataFrame, kinds: Sequence[_Kind], phrases: DataFrame) -> DataFrame:
+    """The mentions of all tokens that are of none of the `kinds`, in the texts that have one of the `phrases`."""
+    having = lookup(texts, _phrases_in(texts, phrases).select("doc").distinct(), ["doc"], "semi")
+    return _mentions(having, [*kinds, _PLAIN_WORD]).where(F.col("kind") == len(kinds))
+
+
+def _in_trusted_slots(words: DataFrame, trusted: DataFrame) -> DataFrame:
+    mention = "doc", "kind", "start", "end", "copies", "instance"
+    matched = lookup(words.select(*mention, F.inline("patterns")), trusted, _PATTERN, "inner")
+    return materialise(matched.groupBy(*mention).agg(_any_of_the_scores()))
+
+
+def _distinctive(fillers: DataFrame, texts: DataFrame, min_share: float) -> DataFrame:
+    """The words that have at least `min_share` of their occurrences in trusted slots."""
+    words = fillers.groupBy("instance", F.xxhash64("instance").alias("phrase")).agg(F.sum("copies").alias("filled"))
+    is_distinctive = F.col("filled") >= F.col("occurrences") * min_share
+    return _with_occurrences(words, texts).where(is_distinctive).select("instance", "phrase")
 
 
-def _spans_of_documents(mentions: DataFrame, known: DataFrame) -> DataFrame:
+def _spans_of_documents(marked: DataFrame) -> DataFrame:
     def named(span: Column) -> Column:
-        kind = F.lit([own.name for own in _KINDS])[span["kind"]]
+        kind = F.coalesce(F.get(F.lit([own.name for own in _KINDS]), span["kind"]), F.lit(DISCOVERED))
         return F.struct(kind.alias("kind"), *(span[field].alias(field) for field in ("start", "end", "confidence")))
 
+    spans = marked.groupBy("doc", "start", "kind", "end").agg(F.max("confidence").alias("confidence"))
     ordered = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "confidence")))
-    confirmed = salted_join(mentions.drop("patterns"), known, ["instance"], "inner")
-    return confirmed.groupBy("doc").agg(F.transform(ordered, named).alias("spans"))
+    return spans.groupBy("doc").agg(F.transform(ordered, named).alias("spans"))
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: Sequence[str] = (), min_support: int = 3, min_score: float = 0.6, rounds: int | None = None
+    docs: DataFrame,
+    seeds: Sequence[str] = (),
+    min_support: int = 3,
+    min_score: float = 0.6,
+    rounds: int | None = None,
+    min_share: float = 0.25,
 ) -> DataFrame:
     """Add `spans`: the `kind`, `start`, `end` and `confidence` of each piece of personal data, in order of start.
 
     Places count code points from 0, and ends are exclusive. The kinds `email`, `ip`, `card` and `phone` are matched
     leftmost and without overlap within a kind, and then validated. They, and any further `seeds`, start the search for
-    the kind `identifier`: tokens that stand in the slot of a pattern with at least `min_support` known instances and
-    a score of `min_score`. Once known, a token is marked wherever it occurs, in any case, unless it overlaps a span of
-    the other kinds. The search ends when a round finds nothing new. To limit drift, `rounds` can end it sooner.
+    the kind `identifier`: whatever token stands in the slot of a pattern with at least `min_support` known instances
+    and a score of `min_score`. A pattern is the one or two tokens on one side, however far away. The search ends when
+    a round finds nothing new. To limit drift, `rounds` can end it sooner.
 
-    An `identifier` is one token of five or more characters, with a digit, an underscore or an at sign. Names and
-    handles of letters alone are never marked, even if they are among the `seeds`.
+    Seeds and known tokens are marked wherever they occur, in any case, unless they overlap a span of another kind.
+    A token that doesn't look like an identifier is marked in a trusted slot too, but becomes known only if at least
+    `min_share` of its occurrences are there. That keeps ordinary words from spreading.
 
-    A null or empty text has no spans, and repeated rows all get the same ones.
+    A null or empty text has no spans, and repeated rows all get the same ones. A text of any length is searched whole.
     """
-    carried = Carried(docs)
+    carried, seeds = Carried(docs), sorted({seed.lower() for seed in seeds if seed}, key=len, reverse=True)
     rows = carried.rows.withColumn("doc", carried.key)
-    is_seed = (F.col("kind") != _CANDIDATE) | F.col("instance").isin([seed.lower() for seed in seeds])
+    texts = rows.select("doc", carried.text.alias("text"))
+    listed = [f"(?<!{_IN_TOKEN})(?iu:{'|'.join(map(re.escape, seeds))})(?![./+-]*+{_IN_TOKEN})"] if seeds else []
+    kinds = [*_KINDS, _Kind(DISCOVERED, "|".join([*listed, _SHAPED]))]
     with checkpoint_scope(docs.sparkSession) as retain:
-        mentions = materialise(_mentions(rows, carried.text))
-        edges = _graph(rows, carried.text, mentions, min_support, min_score)
-        known = _bootstrap(edges, mentions.where(is_seed).select("instance").distinct(), min_support, min_score, rounds)
-        spans = retain(_spans_of_documents(mentions, known))
+        mentions = materialise(_mentions(texts.where(F.col("text").rlike("|".join([*listed, "[0-9_@]"]))), kinds))
+        is_seed = (F.col("kind") < _CANDIDATE) | F.col("instance").isin(seeds)
+        given = mentions.where(is_seed).select("instance").distinct()
+        while True:
+            edges = _graph(texts, mentions, min_support, min_score)
+            known, trusted = _bootstrap(edges, given, min_support, min_score, rounds)
+            marked = salted_join(mentions.drop("patterns"), known, ["instance"], "inner")
+            fillers = None if trusted is None else _in_trusted_slots(_plain_words(texts, kinds, trusted), trusted)
+            if fillers is None or fillers.isEmpty():
+                break
+            marked = marked.unionByName(fillers)
+            in_graph = mentions.select("instance").distinct()
+            new = materialise(_distinctive(fillers, texts, min_share).join(in_graph, "instance", "anti"))
+            if new.isEmpty():
+                break
+            more = lookup(_plain_words(texts, kinds, new), new, ["instance"], "semi")
+            mentions = mentions.unionByName(materialise(more))
+        spans = retain(_spans_of_documents(marked))
     return carried.restore(lookup(rows, spans, ["doc"]), spans=F.coalesce("spans", F.array()))
