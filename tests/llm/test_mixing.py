@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -57,6 +58,38 @@ def test_the_tree_keeps_quotas_exact_and_shards_even(spark):
     assert sum(deviations) / 75 == pytest.approx(1333 * 0.3 * 0.7, rel=0.5)
 
 
+def test_the_tree_deals_the_hands_that_a_full_shuffle_would(spark):
+    quotas, shards = {1: 6000, 2: 4000, 3: 2000}, 4000
+    deck = random.Random(0).sample(list(quotas), 3 * shards, counts=quotas.values())
+    shuffled, hands = Counter(tuple(sorted(hand)) for hand in zip(*[iter(deck)] * 3)), defaultdict(list)
+    for row in split_quotas(spark.createDataFrame(quotas.items(), "colour long, quota long"), shards).collect():
+        hands[row.shard] += [row.colour] * row["count"]
+    dealt = Counter(tuple(sorted(hand)) for hand in hands.values())
+    assert all(abs(dealt[hand] - shuffled[hand]) <= 4 * math.sqrt(2 * shuffled[hand]) for hand in dealt | shuffled)
+
+
+def test_each_copy_goes_to_the_shard_that_drew_the_block_of_its_middle_word(spark):
+    docs, words = documents(spark, ROWS), {doc_id: len(words_of(text)) for doc_id, text, _ in ROWS}
+    lots = docs.selectExpr("source", "xxhash64(source)", "xxhash64(0, false, doc_id, xxhash64(text))", "doc_id")
+    streams, blocks, quotas = defaultdict(list), [], {}
+    for _, colour, _, doc_id in sorted(lots.collect(), key=lambda row: row[2]):
+        streams[colour].append(doc_id)
+    for colour, stream in streams.items():
+        start = 0
+        for doc_id in stream * 2:
+            blocks.append((doc_id, colour, (start + words[doc_id] // 2) // 64))
+            start += words[doc_id]
+        quotas[colour] = math.ceil(start / 64)
+
+    shards = math.ceil(2 * sum(words.values()) / 2000)
+    shares = split_quotas(spark.createDataFrame(quotas.items(), "colour long, quota long"), shards).collect()
+    drawn_by = {(row.colour, row.first + step): row.shard for row in shares for step in range(row["count"])}
+    table = spark.createDataFrame([(*row, quotas[row[1]]) for row in blocks], "id long, colour long, at long, of long")
+    draws = table.select("id", "colour", permuted(F.col("at"), F.col("of"), F.xxhash64(F.lit(0), "colour"))).collect()
+    mix = mix_sources(docs, F.col("source_size"), scale=2, block_words=64, shard_words=2000)
+    assert_rows(mix.copies["doc_id", "shard"], [(doc_id, drawn_by[colour, draw]) for doc_id, colour, draw in draws])
+
+
 def test_a_trimmed_mix_of_odd_rows_meets_every_target_to_the_word(spark, either_route):
     rows = ROWS + odd_rows()
     sizes = Counter()

@@ -1,8 +1,13 @@
 """The junk texts here are corrupted on purpose, for the test."""
 
+import re
+import string
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.llm.corpus import assert_extras_survive, documents, odd_rows, prose
 from weirline.llm.network import best_temperature, train_network
@@ -28,6 +33,34 @@ def test_vectors_summed_over_tasks_equal_those_of_one_pass(spark):
     assert cat @ dog > 0.9 > 0.6 > cat @ rose
 
 
+def split_mix(value: int) -> int:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def test_vectors_and_their_pooling_match_a_plain_version(spark):
+    texts, marks = [*map(text_of, range(12)), "Né, né... (né)"], re.escape(string.punctuation)
+    hashes = [
+        [xxhash.xxh3_64_intdigest(word.encode()) for word in re.findall(f"[{marks}]+|[^ {marks}]+", text)]
+        for text in texts
+    ]
+    sums = np.zeros((1 << 16, 16))
+    for first, second in (pair for words in hashes for pair in pairwise(words)):
+        for word, neighbour in ((first, second), (second, split_mix(split_mix(first)))):
+            for drawn in (split_mix(neighbour), split_mix(split_mix(neighbour))):
+                sums[word % len(sums), drawn % 16] += 1 if drawn >= 2**63 else -1
+    expected = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    vectors = learn_word_vectors(documents(spark, list(enumerate(texts))), *sums.shape)
+    assert np.allclose(vectors, expected, atol=1e-6)
+
+    for features, words in zip(pool(vectors, pa.array(texts)), hashes):
+        rows = [word % len(sums) for word in words]
+        mean, amount, variety = expected[rows].mean(axis=0), np.log1p(len(rows)), np.log1p(len(set(rows)))
+        plain = [*mean, *expected[rows].std(axis=0), np.linalg.norm(mean), amount, variety, amount - variety]
+        assert features == pytest.approx(plain, abs=1e-3)
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(1500, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)

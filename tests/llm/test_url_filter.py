@@ -1,5 +1,8 @@
 """All addresses here are made up for the test."""
 
+import random
+from itertools import groupby, takewhile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +41,41 @@ def test_the_longest_rule_wins_and_odd_urls_have_no_parts(spark, model):
     assert_rows(judged.where("probability = 'own'").select("url", "host", "path", "rule", "verdict"), expected)
 
 
+def random_urls() -> list[str]:
+    draw, starts = random.Random(0), ["http://", "http://", "http://WWW.", "a:/", "://b."]
+    parts = ["example.com", "example.com", "www.", ".net", "/en/", "/es/", "/fr/", "/", "?", "#", "É", "-42", "7"]
+    return [draw.choice(starts) + "".join(draw.choices(parts, k=draw.randint(0, 4))) for _ in range(1500)]
+
+
+def plain_parts(url: str) -> tuple[str, str]:
+    host, slash, path = "".join(takewhile(lambda letter: letter not in "?#", url.partition("://")[2])).partition("/")
+    return host.encode().lower().decode(), slash + path
+
+
+def test_rules_match_trying_each_on_every_parent_domain(spark, model):
+    expected = []
+    for url in random_urls():
+        host, path = plain_parts(url)
+        domains = [host.split(".", cuts)[-1] for cuts in range(host.count(".") + 1)]
+        fitting = [rule.host + rule.path for rule in URL_RULES if rule.host in domains and path.startswith(rule.path)]
+        expected.append((url, host, path, max(fitting, key=len, default=None)))
+    assert len({row[3] for row in expected}) == len(URL_RULES) + 1
+    assert_rows(judge_urls(pages(spark, random_urls()), model, URL_RULES)["url", "host", "path", "rule"], expected)
+
+
+def test_the_features_are_the_hashes_of_plainly_cut_grams(spark):
+    def grams(url: str) -> list[str]:
+        text = " {} {} ".format(*plain_parts(url)).lower()
+        runs = groupby(text, lambda letter: None if letter.isalpha() else "0" if letter.isdigit() else " ")
+        text = "".join(stand_in or "".join(run) for stand_in, run in runs)
+        return [text[start : start + size] for size in (3, 4, 5) for start in range(len(text) - size + 1)]
+
+    table = spark.createDataFrame([(url, grams(url)) for url in random_urls()], "url string, grams array<string>")
+    features = hashed_grams(host_of(F.col("url")), path_of(F.col("url")), 1000)
+    for found, hashes in table.select(features, F.transform("grams", lambda gram: F.hash(gram))).collect():
+        assert sorted(found) == sorted({0, *(1 + hashed % 999 for hashed in hashes)})
+
+
 def test_the_model_judges_addresses_that_it_has_not_seen(spark, model):
     unwanted = [
         "vegas-casino", "pokerbets", "adult-clips", "pills-cheap", "popup-tracker", "xxx-cams", "lottery-jackpot"
