@@ -1,6 +1,7 @@
 """The public form of a dataset: its headings, its row order, and its CSV and Parquet files."""
 
 from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from weirline.functions.building import select_present
 from weirline.functions.text import empty_as_null
 from weirline.scaling.execution import in_parallel
 from weirline.scaling.joins import lookup
+from weirline.sources.filesystem import Folder
 from weirline.sources.store import Run, View
 
 # Column -> heading, in published order. Identifiers and provenance are not published.
@@ -66,6 +68,10 @@ def without_headings(dataset: DataFrame, headings: Mapping[str, str] = HEADINGS)
     return dataset.withColumnsRenamed({heading: name for name, heading in headings.items()})
 
 
+def _as_csv(dataset: DataFrame) -> DataFrame:
+    return dataset.withColumn("Date", F.col("Date").cast("string"))
+
+
 def write_dataset(run: Run, stem: str, *parts: DataFrame, scope: Sequence[str] = ()) -> None:
     """Write materialised rows as `<stem>.csv` and `<stem>.parquet`, with a subfolder for each scope.
 
@@ -77,8 +83,7 @@ def write_dataset(run: Run, stem: str, *parts: DataFrame, scope: Sequence[str] =
 
     def write_csv() -> None:
         for part in parts:
-            as_text = part.withColumn("Date", F.col("Date").cast("string"))
-            as_text.write.partitionBy(*scope).csv(csv_path, mode="append", **CSV_OPTIONS)
+            _as_csv(part).write.partitionBy(*scope).csv(csv_path, mode="append", **CSV_OPTIONS)
 
     def write_parquet() -> None:
         for part in parts:
@@ -88,6 +93,36 @@ def write_dataset(run: Run, stem: str, *parts: DataFrame, scope: Sequence[str] =
     run.info["dataset"] = stem
 
 
+def _copy_to_csv(parquet: DataFrame, target: Folder) -> None:
+    """Write a scan of ordered part files as CSV files in the same order, without a shuffle.
+
+    Spark deals out stretches of files by their size. So each stretch is written apart, and then named by its place.
+    """
+    stretch = F.concat_ws("@", "_metadata.file_name", F.lpad(F.col("_metadata.file_block_start"), 16, "0"))
+    placed = parquet.select("*", stretch.alias("stretch"), F.col("_metadata.row_index").alias("_index"))
+    in_order = _as_csv(placed).sortWithinPartitions("stretch", "_index").drop("_index")
+    own_name = f"_stretches-{uuid4().hex[:8]}"
+    apart = Folder(parquet.sparkSession, f"{target.path}/{own_name}")
+    in_order.write.partitionBy("stretch").csv(apart.path, mode="errorifexists", **CSV_OPTIONS)
+
+    stretches = (name for name in apart.names() if name.startswith("stretch=part-"))
+    by_place = sorted(stretches, key=lambda name: (int(name.split("-")[1]), len(name), name))
+    files = [f"{own_name}/{name}/{file}" for name in by_place for file in apart.names(name)]
+    for number, file in enumerate(files):
+        target.move(file, f"part-{number:08}.csv")
+    apart.remove()
+    if not files:
+        _as_csv(parquet).write.csv(target.path, mode="append", **CSV_OPTIONS)
+
+
+def write_sorted_dataset(run: Run, stem: str, dataset: DataFrame) -> None:
+    """Like `write_dataset`, for rows that are still a plan. They are sorted straight into Parquet and copied to CSV."""
+    csv_path, parquet_path = (run.claim(f"{stem}.{form}", dataset.schema) for form in ("csv", "parquet"))
+    dataset.write.parquet(parquet_path, compression="zstd")
+    _copy_to_csv(run.read(f"{stem}.parquet"), Folder(run.spark, csv_path))
+    run.info["dataset"] = stem
+
+
 def read_parquet(view: View) -> DataFrame:
     """The Parquet form of the dataset in a published or staged version."""
     return view.read(f"{view.info['dataset']}.parquet")

@@ -50,8 +50,12 @@ class Folder:
         """Make a new file appear whole or not at all. Raises FileExistsError if someone else was first."""
         pending = posixpath.join(posixpath.dirname(name), f".pending-{uuid4().hex}")
         self.write_text(pending, text)
-        if self.exists(name) or not self._fs.rename(self._at(pending), self._at(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(pending, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name inside the folder. Raises FileExistsError if that is taken."""
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def remove(self) -> None:
         """Delete the folder. Only for scratch folders that the caller has itself just created."""
