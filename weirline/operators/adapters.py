@@ -1,8 +1,13 @@
 """Adapters from the two raw layouts to one typed observation schema.
 
 They filter nothing, and columns that they don't know, such as an archive id, pass through.
+
+Parsing can be done in two parts. An *outline* has typed only what the cleaning rules read of every row. Its *details*
+stay raw text until `with_details` is told which rows are worth the work.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +18,7 @@ from weirline.functions.parsing import leading_qualifier, parse_number, parse_ti
 from weirline.functions.text import normalised_code, stripped
 from weirline.scaling.execution import seam
 from weirline.scaling.joins import lookup
-from weirline.sources.layouts import API, LEGACY, Layout
+from weirline.sources.layouts import API, LAYOUTS, LEGACY, Layout
 
 SHARED_COLUMNS = (
     "source_format", "row_id", "source_file", "record_id", "sample_id", "point_code", "point_label", "material",
@@ -26,29 +31,48 @@ API_COLUMNS = (
     "point_type",
 )
 
+_OUTLINE_FIELDS = ("record_id", "sample_time", "material", "test_name", "raw_result", "raw_unit")
 
-def _stripped_text(layout: Layout) -> dict[str, Column]:
-    return {name: stripped(F.col(name)) for name in layout.headers}
+# How the details that aren't plain text are read, once they are stripped.
+_COORDINATES = ("easting", "northing", "latitude", "longitude")
+_PARSERS = {"test_code": normalised_code} | dict.fromkeys(_COORDINATES, parse_number)
 
 
-def _shared_values(layout: Layout, rules: Rules) -> dict[str, Column]:
-    return {
-        "source_format": F.lit(layout.source_format),
-        "sample_id": sample_id(F.col("record_id"), layout.source_format),
-        "sampled_at": parse_time(F.col("sample_time"), rules.time_formats),
-        "test_code": normalised_code(F.col("test_code")),
+def _stripped_text(names: Iterable[str]) -> dict[str, Column]:
+    return {name: stripped(F.col(name)) for name in names}
+
+
+def is_outline(rows: DataFrame) -> bool:
+    """Whether the details of adapted rows are still raw text."""
+    return "_result_text" in rows.columns
+
+
+def detail(name: str) -> Column:
+    """The typed `result_value`, `test_code` or coordinate of an outline, parsed only where the column is evaluated."""
+    return parse_number(F.col("_result_text")) if name == "result_value" else _PARSERS[name](stripped(F.col(name)))
+
+
+def _detail_steps(*layouts: Layout) -> Steps:
+    names = dict.fromkeys(name for layout in layouts for name in layout.headers if name not in _OUTLINE_FIELDS)
+    ids = {layout.source_format: sample_id(F.col("record_id"), layout.source_format) for layout in layouts}
+    *others, (_, last) = ids.items()
+    derived = {
+        "sample_id": first_match(((F.col("source_format") == source, found) for source, found in others), last),
+        "result_value": detail("result_value"),
     }
+    return [_stripped_text(names), derived | {name: _PARSERS[name](F.col(name)) for name in names if name in _PARSERS}]
+
+
+def _shared_values(layout: Layout, rules: Rules) -> dict[str, Column]:
+    sampled_at = parse_time(F.col("sample_time"), rules.time_formats)
+    return {"source_format": F.lit(layout.source_format), "sampled_at": sampled_at}
 
 
-@built_once
 def _legacy_steps(rules: Rules) -> Steps:
     return [
-        _stripped_text(LEGACY),
+        _stripped_text(_OUTLINE_FIELDS) | {"_result_text": stripped(F.col("raw_result"))},
         {
             **_shared_values(LEGACY, rules),
-            "result_value": parse_number(F.col("raw_result")),
-            "easting": parse_number(F.col("easting")),
-            "northing": parse_number(F.col("northing")),
             "unit": F.col("raw_unit"),
             "unit_status": F.lit("SOURCE_NATIVE_LEGACY"),
             "conversion_code": F.lit("NONE"),
@@ -63,7 +87,6 @@ def _short_label(rules: Rules) -> Column:
     return F.try_element_at(labels, F.upper("raw_unit"))
 
 
-@built_once
 def _api_steps(rules: Rules) -> Steps:
     raw_unit, unit = F.col("raw_unit"), F.col("unit")
     status = [
@@ -72,45 +95,60 @@ def _api_steps(rules: Rules) -> Steps:
         (unit != raw_unit, "REVIEWED_MAPPING"),
     ]
     return [
-        _stripped_text(API),
+        _stripped_text(_OUTLINE_FIELDS),
         {
             **_shared_values(API, rules),
             "qualifier": leading_qualifier(F.col("raw_result")),
-            "result_value": without_qualifier(F.col("raw_result")),
-            "latitude": parse_number(F.col("latitude")),
-            "longitude": parse_number(F.col("longitude")),
+            "_result_text": without_qualifier(F.col("raw_result")),
             "unit": F.coalesce(_short_label(rules), raw_unit),
         },
         {
-            "result_value": parse_number(F.col("result_value")),
             "unit_status": first_match(status, "UNREVIEWED_RETAINED"),
             "conversion_code": F.when(unit != raw_unit, "LABEL_ONLY").otherwise("NONE"),
         },
     ]
 
 
-def _adapt(raw: DataFrame, steps: Steps) -> DataFrame:
+@built_once
+def _steps(layout: Layout, rules: Rules, details: bool) -> Steps:
+    first, *middle, last = (_legacy_steps if layout is LEGACY else _api_steps)(rules)
+    strip, parse = _detail_steps(layout) if details else ({}, {})
+    return [first | strip, *middle, last | parse]
+
+
+def _apply(rows: DataFrame, steps: Steps) -> DataFrame:
     for step in steps:
-        raw = seam(raw).withColumns(step)
-    return seam(raw)
+        rows = seam(rows).withColumns(step)
+    return seam(rows.drop("_result_text") if "result_value" in steps[-1] else rows)
 
 
-def adapt_legacy(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def adapt_legacy(raw: DataFrame, rules: Rules = Rules(), details: bool = True) -> DataFrame:
     """Type the legacy layout. Its qualifier has a column of its own, so a result such as '<3' is not a number."""
-    return _adapt(LEGACY.conform(raw), _legacy_steps(rules))
+    return _apply(LEGACY.conform(raw), _steps(LEGACY, rules, details))
 
 
-def adapt_api(raw: DataFrame, rules: Rules) -> DataFrame:
+def adapt_api(raw: DataFrame, rules: Rules, details: bool = True) -> DataFrame:
     """Type the API layout, splitting qualifiers from results and shortening the spelt-out unit names."""
-    raw = API.conform(raw)
+    raw, steps = API.conform(raw), _steps(API, rules, details)
     if not isinstance(rules.unit_labels, DataFrame):
-        return _adapt(raw, _api_steps(rules))
+        return _apply(raw, steps)
     listed = rules.unit_labels.toDF("_long_label", "short")
     labels = listed.groupBy("_long_label").agg(F.min("short").alias("_short_label"))
     labelled = lookup(raw.withColumn("_long_label", F.upper(stripped(F.col("raw_unit")))), labels, ["_long_label"])
-    return _adapt(labelled, _api_steps(rules)).drop(*labels.columns)
+    return _apply(labelled, steps).drop(*labels.columns)
+
+
+def union_sources(legacy: DataFrame, api: DataFrame, rules: Rules, details: bool = True) -> DataFrame:
+    """Both raw sources as one canonical table, or its outline, with null in the columns that a layout lacks."""
+    return adapt_legacy(legacy, rules, details).unionByName(adapt_api(api, rules, details), allowMissingColumns=True)
+
+
+@built_once
+def _guarded_detail_steps(only_where: str) -> Steps:
+    wanted = F.col(only_where)
+    return [{name: F.when(wanted, value) for name, value in step.items()} for step in _detail_steps(*LAYOUTS)]
 
 
-def union_sources(legacy: DataFrame, api: DataFrame, rules: Rules) -> DataFrame:
-    """Both raw sources as one canonical table, with null in the columns that a layout lacks."""
-    return adapt_legacy(legacy, rules).unionByName(adapt_api(api, rules), allowMissingColumns=True)
+def with_details(outline: DataFrame, only_where: str) -> DataFrame:
+    """Make the outline of both sources canonical where the named column is true. Elsewhere the details become null."""
+    return _apply(outline, _guarded_detail_steps(only_where))

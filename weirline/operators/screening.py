@@ -1,7 +1,7 @@
 """The cleaning rules. Rows are tagged with the first rule they fail, so that every loss can be counted."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from weirline.config import Rules, Settings
 from weirline.functions.building import built_once, first_match
 from weirline.functions.parsing import wall_clock
 from weirline.functions.text import CODE_PADDING, WHITE_SPACE, contains_any, name_key, normalised_code, stripped
+from weirline.operators.adapters import detail, is_outline
 from weirline.operators.categories import with_category
 from weirline.scaling.joins import lookup, with_membership
 from weirline.vocabulary import CONTAMINANTS_CATEGORY
@@ -33,9 +34,9 @@ PLACEHOLDER_EASTING = 500_000
 PLACEHOLDER_NORTHINGS = range(1, 9)
 
 
-def has_placeholder_position() -> Column:
+def has_placeholder_position(typed: Callable[[str], Column] = F.col) -> Column:
     """Whether `easting` and `northing` are a stand-in and not a place."""
-    return (F.col("easting") == PLACEHOLDER_EASTING) & F.col("northing").isin(*PLACEHOLDER_NORTHINGS)
+    return (typed("easting") == PLACEHOLDER_EASTING) & typed("northing").isin(*PLACEHOLDER_NORTHINGS)
 
 
 def is_water(rules: Rules) -> Column:
@@ -48,6 +49,11 @@ def is_unitless() -> Column:
     return (F.col("source_format") == "api") & (F.lower("unit") == "unitless")
 
 
+def _reader_of(rows: DataFrame) -> Callable[[str], Column]:
+    """How a rule gets at a typed detail. In an outline, only the rows that reach the rule have it parsed."""
+    return detail if is_outline(rows) else F.col
+
+
 def _test_entry(code: Column, name: Column) -> Column:
     # A test key holds no tab, so the joined text identifies the pair.
     return F.concat(name_key(name), F.lit("\t"), code)
@@ -59,11 +65,11 @@ def with_allowlist(canonical: DataFrame, rules: Rules) -> DataFrame:
         return canonical
     listed = _test_entry(normalised_code(stripped(F.col("code"))), F.col("name"))
     entries = rules.unitless_allowlist.toDF("code", "name").select(listed.alias("_entry"), F.lit(True).alias("_listed"))
-    own = F.when(is_unitless(), _test_entry(F.col("test_code"), F.col("test_name")))
+    own = F.when(is_unitless(), _test_entry(_reader_of(canonical)("test_code"), F.col("test_name")))
     return lookup(canonical.withColumn("_entry", own), entries.distinct(), ["_entry"]).drop("_entry")
 
 
-def is_allowlisted(rules: Rules) -> Column:
+def is_allowlisted(rules: Rules, typed: Callable[[str], Column] = F.col) -> Column:
     """Whether a unitless row's test code and name match one allow-list entry, however that was typed. Never null."""
     if isinstance(rules.unitless_allowlist, DataFrame):
         return F.isnotnull("_listed")
@@ -71,7 +77,7 @@ def is_allowlisted(rules: Rules) -> Column:
         " ".join(name.split()).casefold() + "\t" + re.sub(CODE_PADDING, "", code.strip(WHITE_SPACE))
         for code, name in rules.unitless_allowlist
     ]
-    return F.coalesce(_test_entry(F.col("test_code"), F.col("test_name")).isin(entries), F.lit(False))
+    return F.coalesce(_test_entry(typed("test_code"), F.col("test_name")).isin(entries), F.lit(False))
 
 
 def in_years(moment: Column, years: Sequence[int]) -> Column:
@@ -98,17 +104,17 @@ def _period_rules(settings: Settings) -> list[tuple[Column, str]]:
 
 
 @built_once
-def _drop_reason(rules: Rules, settings: Settings, has_grid: bool) -> Column:
+def _drop_reason(rules: Rules, settings: Settings, has_grid: bool, typed: Callable[[str], Column]) -> Column:
     return first_match(
         [
             *_period_rules(settings),
-            (has_placeholder_position() if has_grid else F.lit(False), "dummy_coordinates"),
+            (has_placeholder_position(typed) if has_grid else F.lit(False), "dummy_coordinates"),
             (~is_water(rules), "non_water_types"),
-            (is_unitless() & ~is_allowlisted(rules), "unitless_value_not_allowlisted"),
+            (is_unitless() & ~is_allowlisted(rules, typed), "unitless_value_not_allowlisted"),
             (F.lower("unit").isin(*rules.non_quantitative_units), "non_quantitative_units"),
             (contains_any(F.col("_lower_name"), rules.administrative_fragments), "administrative_tests"),
             (~F.coalesce("_selected", F.lit(False)), "test_filter"),
-            (F.isnull("result_value"), "non_numeric_results"),
+            (typed("result_value").isNull(), "non_numeric_results"),
         ]
     )
 
@@ -147,7 +153,7 @@ def screen(
     workbook: DataFrame | None = None,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `drop_reason`: the first rule that a canonical row fails, or null if it is kept.
+    """Add `drop_reason`: the first rule that a canonical row, or its outline, fails, or null if it is kept.
 
     `scope` names columns that separate independent datasets, whose tests are counted apart.
     Contaminants mode also adds the `category` it selected by, null where the workbook has no decision.
@@ -155,6 +161,6 @@ def screen(
     marked = _mark_selected_tests(with_allowlist(canonical, rules), rules, settings, workbook, scope)
     return (
         marked.withColumn("_lower_name", F.lower("test_name"))
-        .withColumn("drop_reason", _drop_reason(rules, settings, "easting" in canonical.columns))
+        .withColumn("drop_reason", _drop_reason(rules, settings, "easting" in canonical.columns, _reader_of(canonical)))
         .drop("_selected", "_listed", "_lower_name")
     )

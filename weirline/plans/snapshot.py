@@ -59,6 +59,16 @@ class Snapshot:
         """Every canonical row with its `drop_reason`."""
         return screen(self.canonical, self.rules, self.settings, self.workbook)
 
+    @cached_property
+    def outline(self) -> DataFrame:
+        """Every raw row with only what the cleaning rules read of all rows typed, and its details still as text."""
+        return union_sources(self.legacy, self.api, self.rules, details=False)
+
+    @cached_property
+    def screened_outline(self) -> DataFrame:
+        """The outline with the same `drop_reason` as in `screened`."""
+        return screen(self.outline, self.rules, self.settings, self.workbook)
+
     @cached_property
     def _finished(self) -> DataFrame:
         return finish(first_copies(self.screened), self.workbook)
