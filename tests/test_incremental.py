@@ -9,7 +9,7 @@ from tests import rows
 from tests.comparing import assert_rows
 from weirline.config import Settings
 from weirline.operators import records
-from weirline.plans.incremental import RECORDS, CorrectedRecords, GrowingDataset, replace_years
+from weirline.plans.incremental import RECORDS, WITHDRAWN, CorrectedRecords, GrowingDataset, replace_years
 from weirline.plans.snapshot import Snapshot
 from weirline.sources.store import Run, Store
 
@@ -61,6 +61,37 @@ def test_appending_ends_where_a_rebuild_would(spark, store, monkeypatch):
         GrowingDataset(store).add(legacy, api)
 
 
+def test_withdrawing_ends_where_a_run_without_the_files_would(spark, store, monkeypatch):
+    def named(*names: str):
+        return rows.table(spark, "source_file string", [(name,) for name in names])
+
+    settings, faulty = Settings(min_test_count=2), {"source_file": "2024.csv"}
+    legacy = rows.legacy(spark, {"test_name": "Rare", "sample_time": "2005-01-01"}, {}, {})
+    api = rows.api(
+        spark,
+        {"record_id": "x", "source_file": "m.csv"},
+        {"record_id": "x", "source_file": "z.csv", "material": "SOIL"},
+        faulty | {"record_id": "x", "sample_time": "2026-01-01", "raw_result": "9"},
+        faulty | {"test_name": "Rare", "record_id": " "},
+        faulty,
+    )
+    dataset = GrowingDataset(store, settings=settings)
+    assert not dataset.withdraw(named("2024.csv"))
+    dataset.add(legacy, api)
+    untouched = store.published().paths(RECORDS, [2024])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Run, "commit", stop)
+        dataset.withdraw(named("2024.csv"))
+    assert dataset.records().count() == 5
+
+    assert dataset.withdraw(named("2024.csv", "2024.csv", "unknown.csv"))
+    assert not dataset.withdraw(named("2024.csv", "M.CSV")) and not dataset.add(legacy, api)
+    rebuilt = Snapshot(legacy, api.where("source_file != '2024.csv'"), settings=settings).final_records.collect()
+    assert_rows(dataset.records(), rebuilt)
+    assert len(rebuilt) == 3 and store.published().paths(RECORDS, [2024]) == untouched
+    assert_rows(store.published().read(WITHDRAWN).drop("download"), [("api", "2024.csv", 3)])
+
+
 def test_a_late_old_version_neither_replaces_nor_revives_a_record(spark, store):
     new = {"downloaded_at": datetime(2026, 6, 1)}
     corrections = rows.api(

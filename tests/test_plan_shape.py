@@ -6,10 +6,11 @@ import pytest
 
 from tests import rows as made_up
 from tests.comparing import assert_rows
+from tests.plans import operators_of, plan_of
 from weirline.operators import identity, statistics
 from weirline.operators.records import repeated_copies
-from weirline.plans.release import audit_trail
 from weirline.plans.snapshot import Snapshot
+from weirline.plans.trail import audit_trail
 from weirline.queries.files import read_csv_records
 
 
@@ -18,14 +19,6 @@ def snapshot(spark, small_dir) -> Snapshot:
     return Snapshot.from_tables(spark, small_dir, workbook="routine")
 
 
-def plan_of(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
-def operators_of(rows) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
-
-
 @pytest.mark.parametrize("table", ["located_records", "final_records"])
 def test_cleaning_shuffles_once_and_stays_in_the_jvm(snapshot, table):
     operators = operators_of(getattr(snapshot, table))
@@ -53,7 +46,7 @@ def test_each_source_parses_its_times_once(snapshot):
 )
 def test_generated_methods_are_small_enough_to_be_compiled(spark, snapshot, table):
     derived = {
-        "audit_trail": lambda: audit_trail(identity.RepeatedRecords(snapshot.canonical).mark(snapshot.screened)),
+        "audit_trail": lambda: audit_trail(identity.RepeatedRecords(snapshot.outline).mark(snapshot.screened_outline)),
         "repeated_identities": lambda: identity.repeated_identities(snapshot.canonical),
     }
     execution = (derived[table]() if table in derived else getattr(snapshot, table)).select("*")._jdf.queryExecution()

@@ -15,11 +15,12 @@ from weirline.operators import statistics
 from weirline.operators.identity import RepeatedRecords
 from weirline.plans import folder_release
 from weirline.plans.publication import DATASET_ONLY, LOG_FILE, Reports, release_store
-from weirline.plans.release import audit_trail, publish_release, stage_release
+from weirline.plans.release import publish_release, stage_release
 from weirline.plans.snapshot import Snapshot
+from weirline.plans.trail import audit_trail
 from weirline.queries import releases
 from weirline.queries.sql import Statements
-from weirline.sources import datasets
+from weirline.sources import datasets, folders
 from weirline.sources.layouts import API, LEGACY
 from weirline.sources.store import Run, Store
 
@@ -133,11 +134,39 @@ def test_a_release_stages_dropped_rows_narrow_and_leaves_nothing_in_the_shared_f
     publish_release(snapshot, str(tmp_path), DATASET_ONLY).raise_if_refused()
     assert set(shared.glob("*/*")) <= before
 
-    trail = audit_trail(RepeatedRecords(snapshot.canonical).mark(snapshot.screened))
+    trail = audit_trail(RepeatedRecords(snapshot.outline).mark(snapshot.screened_outline))
     staged = trail.selectExpr("record_id", "point_label", "payload_digest IS NOT NULL")
     assert_rows(staged, [("id-1", "Site 1", False), (None, None, False), ("twice", None, True), ("twice", None, True)])
 
 
+def test_a_release_checkpoints_no_table_of_records(spark, tmp_path, monkeypatch):
+    raw = rows.legacy(spark, *[{}] * 50)
+    sizes, checkpoint = [], type(raw).checkpoint
+
+    def counted(table):
+        stored = checkpoint(table)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(type(raw), "checkpoint", counted)
+    publish_release(Snapshot(raw, rows.api(spark)), str(tmp_path), DATASET_ONLY).raise_if_refused()
+    assert max(sizes) <= 1
+
+
+@pytest.mark.parametrize("count, split_bytes", [(0, "128m"), (30_000, "128m"), (30_000, "4k")])
+def test_the_csv_form_keeps_the_order_however_the_parquet_files_are_dealt_out(spark, tmp_path, count, split_bytes):
+    session = spark.newSession()
+    for name, value in {"spark.sql.files.maxPartitionBytes": split_bytes, "parquet.block.size": "2048"}.items():
+        session.conf.set(name, value)
+    numbers = session.range(count).repartitionByRange(12, "id").sortWithinPartitions("id")
+    dataset = numbers.selectExpr("id", "timestamp_ntz'2024-01-01' AS Date", "left(md5(string(id)), id div 3000) AS pad")
+    run = Store(session, str(tmp_path)).begin()
+    datasets.write_sorted_dataset(run, "numbers", dataset)
+    header, *lines = csv_lines(run)
+    assert header == dataset.columns and [int(line[0]) for line in lines] == list(range(count))
+    assert not [entry for entry in tmp_path.glob("runs/*/numbers.csv/*") if entry.is_dir()]
+
+
 @pytest.fixture
 def project(tmp_path) -> Path:
     """A project folder for 2024 and 2025."""
@@ -198,6 +227,23 @@ def test_the_folder_job_resumes_only_if_no_file_has_changed(spark, project, monk
     assert_rows(published, [(0.6 if is_edited else 0.5, "physical")])
 
 
+def test_the_folder_job_parses_each_record_once(spark, project, monkeypatch):
+    split, read_pieces = spark.sparkContext.accumulator(0), folders.read_pieces
+
+    def counting(batches):
+        for batch in batches:
+            split.add(len(batch["records"].flatten()))
+            yield batch
+
+    def counted_pieces(*arguments):
+        pieces = read_pieces(*arguments)
+        return pieces.mapInArrow(counting, pieces.schema)
+
+    monkeypatch.setattr(folders, "read_pieces", counted_pieces)
+    release = cli.run(command("release", project, "--min-test-count=1", "--no-stats"), spark).raise_if_refused()
+    assert split.value == release.summary["data_quality"]["raw_rows"] == 6
+
+
 def test_every_bad_file_is_named(spark, project):
     (project / "api_raw/b.csv").write_text("what,is,this\n")
     release = cli.run([*command("release", project), "--start-year", "2023"], spark)

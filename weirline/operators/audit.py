@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weirline.config import Rules, Settings
 from weirline.functions.building import percent
+from weirline.functions.keys import identity_sha256
 from weirline.functions.parsing import (
     LOWER_BOUNDS,
     UPPER_BOUNDS,
@@ -16,10 +17,10 @@ from weirline.functions.parsing import (
 from weirline.functions.text import is_filled, stripped
 from weirline.operators.categories import category_dimension, with_test_key
 from weirline.operators.identity import count_of
-from weirline.operators.records import IDENTITY, is_publishable
+from weirline.operators.records import identity_hash
 from weirline.operators.screening import DROP_REASONS, in_years, is_allowlisted, is_unitless, reached, with_allowlist
 from weirline.scaling.execution import keep, seam
-from weirline.scaling.joins import lookup
+from weirline.scaling.joins import HashSet, lookup
 
 
 def _parse_counts(raw: DataFrame, source_format: str, parsed: dict[str, Column]) -> DataFrame:
@@ -37,9 +38,9 @@ def _parse_counts(raw: DataFrame, source_format: str, parsed: dict[str, Column])
     return per_file.select(F.lit(source_format).alias("source_format"), "source_file", F.inline("fields"))
 
 
-def parse_audit(legacy: DataFrame, api: DataFrame) -> DataFrame:
-    """Per raw file and field, how many dates and numbers are blank and how many more can't be read."""
-    time = {"sample_time": parse_time(F.col("sample_time"))}
+def parse_audit(legacy: DataFrame, api: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Per raw file and field, how many dates and numbers are blank and how many more the rules can't read."""
+    time = {"sample_time": parse_time(F.col("sample_time"), rules.time_formats)}
     legacy_numbers = {name: parse_number(F.col(name)) for name in ("raw_result", "easting", "northing")}
     api_numbers = {name: parse_number(F.col(name)) for name in ("latitude", "longitude")}
     api_result = {"raw_result": parse_number(without_qualifier(F.col("raw_result")))}
@@ -48,21 +49,43 @@ def parse_audit(legacy: DataFrame, api: DataFrame) -> DataFrame:
     )
 
 
+def _count_by_record(screened: DataFrame, *keys: str) -> DataFrame:
+    """The `copies` and the `kept` copies of each `record` that may have several, and under null those of all others.
+
+    So the rows of unique ids are counted before the shuffle, and no id enters it as text.
+    """
+    has_id, key = is_filled(F.col("record_id")), identity_hash()
+    sifted = HashSet(screened, key, min_rows=2).sift(screened.withColumn("_key", key), F.col("_key"), "may_repeat")
+    record = F.when(F.col("may_repeat") & has_id, F.unhex(identity_sha256()))
+    return sifted.groupBy(*keys, has_id.alias("has_id"), record.alias("record")).agg(
+        F.count("*").alias("copies"), F.count_if(F.isnull("drop_reason")).alias("kept")
+    )
+
+
+def _final_rows() -> Column:
+    """How many records are left of the rows in `_count_by_record`."""
+    is_one_record = F.isnotnull("record")
+    return count_of(F.col("has_id") & ~is_one_record, "kept") + F.count_if(is_one_record & (F.col("kept") > 0))
+
+
 def drop_audit(screened: DataFrame) -> DataFrame:
     """The rows charged to each cleaning rule, zeros included, and the copies removed after them."""
-    record = F.when(is_publishable(), F.concat_ws("|", *IDENTITY))
-    groups = screened.groupBy("drop_reason", record.alias("record")).count()
-    steps = groups.agg(
-        *(count_of(F.col("drop_reason") == reason, "count").alias(reason) for reason in DROP_REASONS),
-        (count_of(F.isnull("drop_reason"), "count") - F.count("record")).alias("duplicates_removed"),
+    steps = _count_by_record(screened, "drop_reason").agg(
+        *(count_of(F.col("drop_reason") == reason, "copies").alias(reason) for reason in DROP_REASONS),
+        (count_of(F.lit(True), "kept") - _final_rows()).alias("duplicates_removed"),
     )
     return steps.unpivot([], None, "qa_step", "row_count")
 
 
-def integration_figures(settings: Settings) -> list[Column]:
-    """Aggregates of canonical rows: what the cutover takes from each source, and how many API results are bounds."""
+def bound_sign(result_value: Column) -> Column:
+    """The qualifier of an API result that is a number, else null. The number is only looked at if there is one."""
+    is_qualified = (F.col("source_format") == "api") & F.isnotnull("qualifier")
+    return F.when(is_qualified & result_value.isNotNull(), F.col("qualifier"))
+
+
+def integration_figures(settings: Settings, sign: Column) -> list[Column]:
+    """Aggregates of rows with their `bound_sign`: what the cutover takes from each source, and the API's bounds."""
     is_api, moment, cutover = F.col("source_format") == "api", F.col("sampled_at"), wall_clock(settings.cutover)
-    sign = F.when(is_api & F.isnotnull("result_value"), F.col("qualifier"))
     return [
         F.count_if(~is_api & (moment >= cutover)).alias("legacy_rows_excluded_at_cutover"),
         F.count_if(is_api & (moment < cutover)).alias("api_rows_before_cutover"),
@@ -74,7 +97,7 @@ def integration_figures(settings: Settings) -> list[Column]:
 
 def integration_counts(canonical: DataFrame, settings: Settings) -> DataFrame:
     """The `integration_figures` as one row."""
-    return canonical.agg(*integration_figures(settings))
+    return canonical.agg(*integration_figures(settings, bound_sign(F.col("result_value"))))
 
 
 def unit_crosswalk(canonical: DataFrame) -> DataFrame:
@@ -99,13 +122,9 @@ def source_file_summary(screened: DataFrame, settings: Settings) -> DataFrame:
 
 def dedup_summary(screened: DataFrame) -> DataFrame:
     """One row: records with several raw rows, and the kept rows before and after copies are removed."""
-    records = screened.groupBy(*IDENTITY).agg(
-        F.count("*").alias("copies"), F.count_if(F.isnull("drop_reason")).alias("kept")
-    )
-    has_id = is_filled(F.col("record_id"))
-    clean_rows, final_rows = count_of(F.lit(True), "kept"), F.count_if(has_id & (F.col("kept") > 0))
-    return records.agg(
-        F.count_if(has_id & (F.col("copies") > 1)).alias("repeated_identities"),
+    clean_rows, final_rows = count_of(F.lit(True), "kept"), _final_rows()
+    return _count_by_record(screened).agg(
+        F.count_if(F.isnotnull("record") & (F.col("copies") > 1)).alias("repeated_identities"),
         clean_rows.alias("clean_rows"),
         final_rows.alias("final_rows"),
         (clean_rows - final_rows).alias("duplicates_removed"),

@@ -1,17 +1,17 @@
 """Copies of a source record: which are equivalent, which conflict, and the checks that guard publication."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.building import Steps, built_once, with_steps
+from weirline.functions.building import Steps, built_once, select_present, with_steps
 from weirline.functions.keys import identity_sha256, observation_key
 from weirline.functions.text import composed, empty_as_null, is_filled
-from weirline.operators.adapters import API_COLUMNS, LEGACY_COLUMNS
+from weirline.operators.adapters import API_COLUMNS, LEGACY_COLUMNS, is_outline, with_details
 from weirline.operators.records import IDENTITY, provenance, repeated_copies
-from weirline.scaling.execution import keep, materialise
-from weirline.scaling.joins import HashBitmap, lookup, repeated_hashes
+from weirline.scaling.execution import as_scratch_table, checkpoint_scope, keep, materialise
+from weirline.scaling.joins import HashSet, lookup
 
 GATES = ("blank_record_ids", "identity_conflicts", "no_surviving_rows", "record_hash_collisions")
 
@@ -61,16 +61,47 @@ def _disagree(name: str) -> Column:
 
 
 class RepeatedRecords:
-    """Which records may have several copies, found by one narrow count. Records whose hashes collide are among them."""
+    """Which records have several copies, found by one narrow count. Records whose hashes collide are among them."""
 
-    def __init__(self, canonical: DataFrame, scope: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, scope: Sequence[str] = ()):
         self._key = F.xxhash64(*scope, identity_sha256())
-        self._bitmap = HashBitmap(repeated_hashes(canonical, self._key).select("_hash"))
+        self._repeated = HashSet(rows, self._key, min_rows=2)
 
     def mark(self, rows: DataFrame) -> DataFrame:
-        """Add `has_id`, `may_repeat` and, only where that is true, `payload_digest`. No row is shuffled."""
-        marked = self._bitmap.mark(rows, self._key, "may_repeat").withColumn("has_id", is_filled(F.col("record_id")))
-        return with_payload_digest(marked, "may_repeat")
+        """Add `may_repeat`, true for just those records. Unless they can be broadcast, this shuffles the rows."""
+        return self._repeated.mark(rows, self._key, "may_repeat")
+
+    def stage(
+        self,
+        rows: DataFrame,
+        derive: Callable[[DataFrame], DataFrame],
+        parts: Sequence[str] = (),
+        watch: Callable[[DataFrame], DataFrame] = lambda table: table,
+    ) -> DataFrame:
+        """What `derive` makes of the marked rows, one by one, as a scratch table. `rows` is read once.
+
+        If a bitmap can rule out most rows, only the others wait, unparsed, in a column `_waiting` that `derive` must
+        pass on. An exact join then marks those. `watch` can observe every derived row once, but not its mark.
+        """
+        if not self._repeated.is_worth_sifting:
+            return as_scratch_table(watch(derive(self.mark(rows))), parts)
+        suspect = F.col("_is_suspect")
+        sifted = self._repeated.sift(rows.withColumn("_key", self._key), F.col("_key"), "_is_suspect")
+        waiting = F.when(suspect, F.struct(*rows.columns)).alias("_waiting")
+        unmarked = watch(derive(sifted.select(*rows.columns, F.lit(False).alias("may_repeat"), waiting)))
+        first = as_scratch_table(unmarked.withColumn("_is_suspect", F.isnotnull("_waiting")), ["_is_suspect", *parts])
+        confirmed = as_scratch_table(derive(self.mark(first.where(suspect).select("_waiting.*"))), parts)
+        return first.where(~suspect).select(confirmed.columns).union(confirmed)
+
+
+def examined(marked: DataFrame, also_wanted: Column | bool = False) -> DataFrame:
+    """Add `has_id` and, where `may_repeat` is true, `payload_digest`.
+
+    The details of an outline are parsed only there, and in the rows that are `also_wanted`.
+    """
+    rows = marked.withColumns({"has_id": is_filled(F.col("record_id")), "_wanted": F.col("may_repeat") | also_wanted})
+    canonical = with_details(rows, "_wanted") if is_outline(rows) else rows
+    return with_payload_digest(canonical.drop("_wanted"), "may_repeat")
 
 
 def repeated_identities(canonical: DataFrame) -> DataFrame:
@@ -120,7 +151,7 @@ def count_of(condition: Column | str, weight: str) -> Column:
 def gate_totals(screened: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per scope, the violations of each of the `GATES` and the row counts around deduplication.
 
-    The rows need the marks of `RepeatedRecords`. Those that may repeat are grouped by record hash, which finds copies
+    The rows must be marked and `examined`. Those that may repeat are grouped by record hash, which finds copies
     and hash collisions at once. All the others are just counted, before the shuffle.
     """
     kept, has_id = F.isnull("drop_reason"), F.col("has_id")
@@ -157,11 +188,18 @@ def gate_totals(screened: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _gate_evidence(marked: DataFrame) -> DataFrame:
+    rows = examined(marked).withColumn("record_id", F.when(F.col("may_repeat"), F.col("record_id")))
+    needed = "snapshot", *IDENTITY, "has_id", "may_repeat", "payload_digest", "drop_reason", "_waiting"
+    return select_present(rows, needed)
+
+
 def release_gates(screened: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     """For each gate and each named value of `snapshot`, even one without rows, the `violations` and if it `passed`."""
     names = screened.sparkSession.tvf.explode(F.lit(list(snapshots))).toDF("snapshot")
-    marked = RepeatedRecords(screened, ["snapshot"]).mark(screened)
-    totals = names.join(gate_totals(marked, ["snapshot"]), "snapshot", "left")
+    with checkpoint_scope(screened.sparkSession) as retain:
+        evidence = RepeatedRecords(screened, ["snapshot"]).stage(screened, _gate_evidence)
+        totals = names.join(retain(gate_totals(evidence, ["snapshot"])), "snapshot", "left")
     gates = totals.fillna({"no_surviving_rows": 1}).fillna(0).unpivot("snapshot", list(GATES), "gate", "violations")
     return gates.withColumn("passed", F.col("violations") == 0)
 

@@ -2,7 +2,7 @@
 
 import logging
 import platform
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -51,9 +51,10 @@ def plain(row: Row) -> dict:
     return {name: item if isinstance(item, int | float | None) else str(item) for name, item in row.asDict().items()}
 
 
-def counts_table(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
-    """Counts that are already known as a one-row table."""
-    return spark.range(1, numPartitions=1).select(*(F.lit(n).cast("long").alias(name) for name, n in counts.items()))
+def counts_table(spark: SparkSession, counts: Mapping[str, int | str], times: Sequence[str] = ()) -> DataFrame:
+    """Counts that are already known as a one-row table. Those of the entries that are `times` are given as text."""
+    typed = (F.lit(n).cast("timestamp_ntz" if name in times else "long").alias(name) for name, n in counts.items())
+    return spark.range(1, numPartitions=1).select(*typed)
 
 
 class Release:

@@ -4,7 +4,7 @@ import hashlib
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from weirline.config import Rules, Settings
@@ -12,7 +12,7 @@ from weirline.functions.building import select_present
 from weirline.operators import audit, statistics
 from weirline.operators.categories import audit_workbooks
 from weirline.operators.identity import GATES, RepeatedRecords, conflict_diff, gate_totals
-from weirline.operators.records import COPY_ORDER, IDENTITY, VALUE_COLUMNS, categorised, finish, first_copies, locate
+from weirline.operators.records import IDENTITY, categorised
 from weirline.operators.screening import CUTOVER_REASONS, DROP_REASONS
 from weirline.plans.publication import (
     IDENTIFIED_RECORDS,
@@ -24,44 +24,14 @@ from weirline.plans.publication import (
     release_store,
 )
 from weirline.plans.snapshot import Snapshot
-from weirline.scaling.execution import checkpoint_scope, in_parallel, materialise, materialise_measured, staged
+from weirline.plans.trail import published_values, stage_trail, surviving_rows
+from weirline.scaling.execution import checkpoint_scope, in_parallel
 from weirline.sources import datasets
 from weirline.sources.layouts import API, LEGACY
 
-_AUDITED = (
-    "source_format", "source_file", "sampled_at", "test_code", "test_name", "raw_unit", "unit", "unit_status",
-    "drop_reason", "has_id", "may_repeat", "payload_digest",
-)
-
-# What a stored `audit_trail` is divided by.
-TRAIL_PARTS = ("may_repeat", "is_kept")
-
 _DEDUP_FIGURES = ("repeated_identities", "clean_rows", "final_rows", "duplicates_removed")
 
 
-def audit_trail(marked: DataFrame, *scope: str) -> DataFrame:
-    """All that the dataset, the checks and the audits need of screened and marked rows, so that each is parsed once.
-
-    A dropped row keeps only what the audits count it by, and its id only if it may have copies.
-    """
-    rows = select_present(marked, [*IDENTITY, *COPY_ORDER, *VALUE_COLUMNS, "category", *_AUDITED, *scope])
-    kept = F.isnull("drop_reason")
-    narrowed = {name: F.when(kept, F.col(name)) for name in rows.columns if name not in (*_AUDITED, *scope)}
-    record_id = F.when(kept | F.col("may_repeat"), F.col("record_id"))
-    return rows.withColumns(narrowed | {"record_id": record_id, "is_kept": kept})
-
-
-def surviving_rows(trail: DataFrame, *scope: str) -> DataFrame:
-    """The `first_copies` in a stored audit trail. Only the rows that may have copies are shuffled to find them."""
-    only_copies = trail.where(~F.col("may_repeat") & F.col("is_kept") & F.col("has_id"))
-    return only_copies.unionByName(first_copies(trail.where("may_repeat"), scope))
-
-
-def published_values(ordered_copies: DataFrame, *extra: str) -> DataFrame:
-    """The published values of sorted first copies. Derived after the sort, they cost its sampling pass nothing."""
-    return select_present(locate(finish(ordered_copies)), [*datasets.HEADINGS, *datasets.ROW_ORDER, *extra])
-
-
 def _sheet(snapshot: Snapshot) -> DataFrame:
     """The snapshot's categories under one workbook name, as the audits expect them."""
     return snapshot.workbook.selectExpr("'categories' AS workbook", "test_name", "category")
@@ -80,7 +50,8 @@ def _check_workbook(release: Release, snapshot: Snapshot) -> None:
 def _check_review(release: Release, snapshot: Snapshot, screened: DataFrame) -> None:
     if snapshot.settings.mode == "contaminants":
         name = "unreviewed_analytes"
-        left = release.run.replace(name, audit.unreviewed_analytes(screened, _sheet(snapshot))).count()
+        analytes = screened.withColumn("test_code", F.col("unreviewed_code"))
+        left = release.run.replace(name, audit.unreviewed_analytes(analytes, _sheet(snapshot))).count()
         release.check(name, left == 0, f"{left} analytes have no category; see the table of this name")
 
 
@@ -100,22 +71,24 @@ def _keep_for_comparison(release: Release, snapshot: Snapshot, records: DataFram
     release.summary["fingerprints"] = {name: _fingerprint(part) for name, part in choices.items() if part is not None}
 
 
-def _stage_dataset(
-    release: Release, snapshot: Snapshot, screened: DataFrame, reports: Reports
-) -> tuple[DataFrame, DataFrame]:
-    """Write both forms of the dataset. Returns its records and their one-row coverage."""
-    ordered = categorised(surviving_rows(screened), snapshot.workbook).orderBy(datasets.published_order())
-    year = F.col("source_year")
-    records, years = materialise_measured(published_values(ordered), first=F.min(year), last=F.max(year))
-    stem = "_".join(["clean", snapshot.settings.mode, *(str(years[end]) for end in ("first", "last") if years[end])])
-    coverage, *_ = in_parallel(
-        records.sparkSession,
-        lambda: materialise(statistics.coverage(records)),
-        lambda: datasets.write_dataset(release.run, stem, datasets.with_headings(records, datasets.HEADINGS)),
-        *([partial(_keep_for_comparison, release, snapshot, records)] if reports.identifiers else []),
+def _stage_dataset(release: Release, snapshot: Snapshot, screened: DataFrame, reports: Reports) -> Row:
+    """Write both forms of the dataset, and return its coverage."""
+    spark, survivors = screened.sparkSession, surviving_rows(screened)
+    coverage, records = in_parallel(
+        spark,
+        lambda: statistics.coverage(published_values(survivors)).collect()[0],
+        lambda: categorised(survivors, snapshot.workbook),
+    )
+    years = (str(moment.year) for moment in (coverage.first_at, coverage.last_at) if moment)
+    stem = "_".join(["clean", snapshot.settings.mode, *years])
+    ordered = published_values(records.orderBy(datasets.published_order()))
+    in_parallel(
+        spark,
+        lambda: datasets.write_sorted_dataset(release.run, stem, datasets.with_headings(ordered, datasets.HEADINGS)),
+        *([partial(_keep_for_comparison, release, snapshot, published_values(records))] if reports.identifiers else []),
     )
     release.note(f"staged {stem}")
-    return datasets.without_headings(datasets.read_parquet(release.run)), coverage
+    return coverage
 
 
 def _statistics_tables(dataset: DataFrame, coverage: DataFrame) -> ReportTables:
@@ -144,7 +117,7 @@ def _quality_tables(summary: dict, snapshot: Snapshot, screened: DataFrame, data
 
 
 def _stage_outputs(release: Release, snapshot: Snapshot, screened: DataFrame, counts: dict, reports: Reports) -> None:
-    (dataset, coverage), totals, _ = in_parallel(
+    coverage, totals, _ = in_parallel(
         release.run.spark,
         lambda: _stage_dataset(release, snapshot, screened, reports),
         lambda: _check_gates(release, snapshot, screened),
@@ -153,16 +126,17 @@ def _stage_outputs(release: Release, snapshot: Snapshot, screened: DataFrame, co
     duplicates, raw_rows = totals["duplicates_removed"], totals["raw_rows"]
     drops = {reason: counts[reason] for reason in DROP_REASONS} | {"duplicates_removed": duplicates}
     integration = {name: count for name, count in counts.items() if name not in DROP_REASONS}
-    quality = totals | plain(coverage.first())
+    quality = totals | plain(coverage)
     release.summary.update(drop_counts=drops, integration_counts=integration, data_quality=quality)
     release.note(f"dropped {drops}; at the change of source {integration}; quality {quality}")
 
     accounted = sum(drops.values()) + sum(integration[reason] for reason in CUTOVER_REASONS) + quality["final_rows"]
     release.check("rows_unaccounted", accounted == raw_rows, f"{accounted} of {raw_rows} raw rows are accounted for")
 
-    tables = {}
+    tables, dataset = {}, datasets.without_headings(datasets.read_parquet(release.run))
     if reports.statistics:
-        tables |= _statistics_tables(dataset, statistics.with_run_facts(coverage, duplicates, snapshot.settings.mode))
+        figures = counts_table(release.run.spark, plain(coverage), times=("first_at", "last_at"))
+        tables |= _statistics_tables(dataset, statistics.with_run_facts(figures, duplicates, snapshot.settings.mode))
     if reports.quality:
         tables |= _quality_tables(release.summary, snapshot, screened, dataset)
     release.write_tables(tables)
@@ -174,19 +148,16 @@ def stage(release: Release, snapshot: Snapshot, reports: Reports) -> None:
     Afterwards the summary holds "drop_counts", "integration_counts" and "data_quality".
     """
     # A copy, so that the caller's snapshot doesn't remember lookups that end with this job.
-    spark, snapshot, counts = release.run.spark, replace(snapshot), Observation()
+    spark, snapshot = release.run.spark, replace(snapshot)
     with checkpoint_scope(spark):
-        canonical = snapshot.canonical
-        judged, repeats, _ = in_parallel(
+        outline = snapshot.outline
+        screened, repeats, _ = in_parallel(
             spark,
-            lambda: snapshot.screened,
-            lambda: RepeatedRecords(canonical),
+            lambda: snapshot.screened_outline,
+            lambda: RepeatedRecords(outline),
             lambda: _check_workbook(release, snapshot),
         )
-        drops = (F.count_if(F.col("drop_reason") == reason).alias(reason) for reason in DROP_REASONS)
-        counted = repeats.mark(judged).observe(counts, *drops, *audit.integration_figures(snapshot.settings))
-        with staged(audit_trail(counted), parts=TRAIL_PARTS) as screened:
-            _stage_outputs(release, snapshot, screened, counts.get, reports)
+        _stage_outputs(release, snapshot, *stage_trail(screened, repeats, snapshot.settings), reports)
 
 
 def _content_of(table: DataFrame) -> str:

@@ -11,10 +11,10 @@ from weirline.plans.snapshot import Snapshot
 from weirline.sources.tables import Tables
 
 
-def _with_later_downloads(tables: Tables) -> DataFrame:
+def _with_later_downloads(tables: Tables, details: bool = True) -> DataFrame:
     """The canonical rows of the frozen snapshot and of the later downloads, which have `is_later` set."""
     api = tables.api.unionByName(tables.refresh.withColumn("is_later", F.lit(True)), allowMissingColumns=True)
-    return union_sources(tables.legacy, api, tables.rules)
+    return union_sources(tables.legacy, api, tables.rules, details)
 
 
 def repeated_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def release_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     frozen, refreshed = "frozen", "refreshed"
     member_of = F.when(F.col("is_later"), F.lit([refreshed])).otherwise(F.lit([frozen, refreshed]))
-    rows = _with_later_downloads(tables).withColumn("snapshot", F.explode(member_of))
+    rows = _with_later_downloads(tables, details=False).withColumn("snapshot", F.explode(member_of))
     return identity.release_gates(screen(rows, tables.rules, Settings(), scope=["snapshot"]), [frozen, refreshed])
 
 

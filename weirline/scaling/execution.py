@@ -110,6 +110,13 @@ def staged(rows: DataFrame, reader: SparkSession | None = None, parts: Sequence[
         own_folder.remove()
 
 
+def as_scratch_table(rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+    """Like `staged`, but the table lives as long as a checkpoint would."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.partitionBy(*parts).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def keep(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly derived columns without deriving them again.
 

@@ -1,7 +1,9 @@
 """Many-to-one joins that broadcast only what has been measured, and salt hot keys otherwise."""
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,14 @@ TRACKED_KEYS = 1_000
 
 _FIELD_BYTES = 16
 
+# With this many bits for each hash, a bitmap lets about one in 200 others pass.
+_BITS_PER_HASH = 16
+_MAX_PROBES = 5
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.weirline.maxBroadcastBytes", str(MAX_BROADCAST_BYTES)))
+
 
 def _bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
@@ -80,8 +90,7 @@ class LookupTable:
         row_bytes = total(_bytes(table[field.name], field.dataType) for field in table.schema)
         self.rows, measured = materialise_measured(table, size=F.sum(row_bytes))
         self.size = measured["size"] or 0
-        limit = table.sparkSession.conf.get("spark.weirline.maxBroadcastBytes", str(MAX_BROADCAST_BYTES))
-        self.fits_broadcast = self.size <= int(limit)
+        self.fits_broadcast = self.size <= _broadcast_limit(table)
 
     def join_to(
         self,
@@ -110,24 +119,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 class HashBitmap:
-    """The 64-bit hashes in a one-column table, folded into at most `BITMAP_WORDS` words.
+    """The 64-bit hashes in a one-column table, each folded into `probes` bits of one of a fixed number of `words`.
 
     It can therefore be broadcast however many hashes there are. None of them is ever missed, but others pass for one
     of them too, and more as the bitmap fills up.
     """
 
-    def __init__(self, hashes: DataFrame):
-        word, bit = self._place(F.col("hash"))
-        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-        self._words = materialise(hashes.toDF("hash").groupBy(word.alias("_word")).agg(bits.alias("_bits")))
+    def __init__(self, hashes: DataFrame, words: int = BITMAP_WORDS, probes: int = 1):
+        self._size, self._probes = words, probes
+        word, bits = self._place(F.col("hash"))
+        mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits))
+        self._words = materialise(hashes.toDF("hash").groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
 
-    @staticmethod
-    def _place(hashed: Column) -> tuple[Column, Column]:
-        return F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
+    def _place(self, hashed: Column) -> tuple[Column, list[Column]]:
+        # The word is chosen by the hash's middle bits, the first probe by its lowest, and the others by its highest.
+        sources = hashed, *(F.shiftright(hashed, 64 - 6 * probe) for probe in range(1, self._probes))
+        return F.pmod(F.shiftright(hashed, 6), self._size), [F.pmod(source, 64).cast("int") for source in sources]
 
     def _join(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        word, bit = self._place(key)
-        return rows.join(F.broadcast(self._words), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), how)
+        word, bits = self._place(key)
+        is_set = reduce(operator.and_, (F.getbit("_bits", bit) == 1 for bit in bits))
+        return rows.join(F.broadcast(self._words), (word == F.col("_word")) & is_set, how)
 
     def filter(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows whose `key` may be one of the hashes."""
@@ -143,19 +155,53 @@ def prefilter(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return HashBitmap(wanted).filter(rows, key)
 
 
-def repeated_hashes(rows: DataFrame, key: Column) -> DataFrame:
-    """Each value of a hash `key` that more than one row has, as `_hash`, with its number of `_rows`."""
-    return rows.groupBy(key.alias("_hash")).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+class HashSet:
+    """The values of a 64-bit hash `key` that at least `min_rows` rows have, for exact tests however many there are.
+
+    Finding them shuffles eight bytes a row. If they fit the broadcast limit, testing a row shuffles nothing. Otherwise
+    it takes a join, which a bitmap can spare most other rows. That is sized from the count, up to the same limit.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column, min_rows: int = 1):
+        counted = rows.groupBy(key.alias("_hash")).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= min_rows)
+        self._counted, measured = materialise_measured(counted, size=F.count("*"))
+        self.size, most_entries = measured["size"], _broadcast_limit(rows) // _FIELD_BYTES
+        self.fits_broadcast = self.size <= most_entries
+        self._words = max(min(math.ceil(self.size * _BITS_PER_HASH / 64), most_entries), 1)
+        self._bits_per_hash = 64 * self._words / max(self.size, 1)
+
+    @property
+    def is_worth_sifting(self) -> bool:
+        """Whether `mark` takes a join, and `sift` would keep at least three in four other rows out of it."""
+        return not self.fits_broadcast and self._bits_per_hash >= 3
+
+    @cached_property
+    def _bitmap(self) -> HashBitmap:
+        probes = min(max(round(self._bits_per_hash * math.log(2)), 1), _MAX_PROBES)
+        return HashBitmap(self._counted.select("_hash"), self._words, probes)
+
+    def _join(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
+        keyed, members = rows.withColumn("_hash", key), self._counted.select("_hash", F.lit(True).alias("_member"))
+        if self.fits_broadcast:
+            return keyed.join(F.broadcast(members), "_hash", how).drop("_hash")
+        return salted_join(keyed, members, ["_hash"], how, hot_keys(self._counted, ["_hash"], "_rows")).drop("_hash")
+
+    def filter(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Exactly the rows whose `key` is in the set."""
+        return self._join(self._bitmap.filter(rows, key) if self.is_worth_sifting else rows, key, "semi")
+
+    def mark(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add the column `name`, which is true exactly where `key` is in the set."""
+        return self._join(rows, key, "left").withColumn(name, F.isnotnull("_member")).drop("_member")
+
+    def sift(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Like `mark`, but never with a shuffle. For a set beyond the broadcast limit, other rows are marked too."""
+        return (self if self.fits_broadcast else self._bitmap).mark(rows, key, name)
 
 
 def with_repeated_hash(rows: DataFrame, key: Column) -> DataFrame:
-    """Only those rows whose hash `key` another row has too, at any size. Finding them shuffles eight bytes a row."""
-    repeated = LookupTable(repeated_hashes(rows, key))
-    if repeated.fits_broadcast:
-        return rows.join(F.broadcast(repeated.rows), key == F.col("_hash"), "semi")
-    likely = prefilter(rows, key, repeated.rows.select("_hash")).withColumn("_hash", key)
-    hot = hot_keys(repeated.rows, ["_hash"], "_rows")
-    return salted_join(likely, repeated.rows, ["_hash"], "semi", hot).drop("_hash")
+    """Only those rows whose hash `key` another row has too, at any size."""
+    return HashSet(rows, key, min_rows=2).filter(rows, key)
 
 
 def with_membership(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
