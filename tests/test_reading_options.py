@@ -12,10 +12,14 @@ from tests.comparing import assert_rows
 from weirline.config import Rules, Settings
 from weirline.errors import SourceValidationError
 from weirline.operators.adapters import adapt_legacy
+from weirline.operators.audit import parse_audit
 from weirline.plans.snapshot import Snapshot
 from weirline.sources import csv_files, folders
 from weirline.sources.layouts import API
 from weirline.sources.settings_files import find_workbook, read_rules
+from weirline.sources.store import Store
+from weirline.streaming.intake import take_in_files
+from weirline.streaming.runner import read_deliveries
 
 
 def test_long_rule_tables_are_joined(spark, tmp_path, either_route):
@@ -69,6 +73,20 @@ def test_the_fallback_character_set_applies_to_bytes_and_to_files_on_disk(spark,
         assert_rows(csv_files.read_records(pieces).select("point_label"), [(label,)])
 
 
+@pytest.mark.parametrize("is_told", [False, True])
+def test_the_intake_and_the_parse_audit_read_a_resaved_export_only_when_told_how(spark, tmp_path, is_told):
+    told = [Rules(time_formats=["d MMM yyyy"], fallback_encoding="cp1252")] if is_told else []
+    record = {"sample_time": "5 Mar 2026", "raw_unit": "‰"}
+    audited = parse_audit(rows.legacy(spark), rows.api(spark, record), *told).where("field_name = 'sample_time'")
+    assert audited.first().unparsed_rows == (not is_told)
+
+    landing, store = str(tmp_path / "landing"), Store(spark, str(tmp_path / "store"))
+    rows.files(spark, (1, "api_raw", "a.csv", rows.csv_bytes(API, record, encoding="cp1252"))).write.parquet(landing)
+    take_in_files(read_deliveries(spark, landing), *told).start(store, state_partitions=1).awaitTermination()
+    assert store.published().read("intake_log").first().reason == (None if is_told else "no_parseable_dates")
+    assert_rows(store.published().read("raw_records").select("raw_unit"), [("‰",)] * is_told)
+
+
 @pytest.mark.parametrize("encoding", ["utf-16", "shift_jis", "no-such-set"])
 def test_the_fallback_must_be_a_single_byte_set(encoding):
     with pytest.raises(ValueError, match=encoding):
