@@ -3,9 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weirline.functions.parsing import UPPER_BOUNDS
+
 MEASURE = ("test_name", "unit")
 SERIES = ("point_code", *MEASURE)
 
+RIVER = "RIVER / RUNNING SURFACE WATER"
+
 # The main sensing parameters: short name -> (test name, lower-case unit).
 PARAMETERS = {
     "ph": ("pH", "phunits"),
@@ -30,6 +34,11 @@ def is_plausible() -> Column:
     return ~F.col("plausibility_flag")
 
 
+def is_detection() -> Column:
+    """Whether a result is positive, and not just the limit below which nothing could be detected."""
+    return (F.col("result_value") > 0) & ~F.coalesce(F.col("qualifier").isin(*UPPER_BOUNDS), F.lit(False))
+
+
 def has_logarithm() -> Column:
     """Whether a result is a positive measurement, and not a bound."""
     return F.isnull("qualifier") & (F.col("result_value") > 0)

@@ -1,13 +1,13 @@
 """Time series of one test at one sampling point.
 
-A series is first reduced to one row per day or year. The calendar then bounds what a window
+A series is first reduced to one row per day, month or year. The calendar then bounds what a window
 holds, even for an automatic station that reports every minute.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.analysis.selection import SERIES, has_logarithm, is_plausible, sample_day
+from weirline.analysis.selection import MEASURE, SERIES, has_logarithm, is_plausible, sample_day
 from weirline.functions.building import all_present
 from weirline.operators.records import IDENTITY
 from weirline.scaling.execution import keep
@@ -16,6 +16,9 @@ from weirline.scaling.groups import Groups, by_group_size
 # Differences below this, relative to the level, are floating-point noise and not change.
 _NEGLIGIBLE = 1e-9
 
+# What can be left of a mean whose terms cancel out.
+_ROUNDING_RESIDUE = 1e-12
+
 # Scales a median absolute deviation to the standard deviation of normal data.
 _MAD_TO_DEVIATION = 1.4826
 
@@ -68,6 +71,29 @@ def rolling_means(records: DataFrame, days: int = 365) -> DataFrame:
     )
 
 
+def monthly_series(records: DataFrame, max_gap_months: int = 2) -> DataFrame:
+    """The mean of each series and water type by calendar month, with short gaps bridged by straight lines.
+
+    A bridged month `is_filled` and has no rows. Longer gaps stay open, and nothing is added at either end.
+    """
+    key, level, step = ["point_code", "material", *MEASURE], F.col("level"), F.col("step")
+    observed = _plausible_series(records).groupBy(*key, F.trunc(sample_day(), "month").alias("month")).agg(
+        F.count("*").alias("rows"), F.avg("result_value").alias("level")
+    )
+    in_order = Window.partitionBy(*key).orderBy("month")
+    number = 12 * F.year("month") + F.month("month")
+    spans = observed.withColumns({"span": F.lead(number).over(in_order) - number, "next": F.lead(level).over(in_order)})
+    bridged = F.when(F.col("span") <= max_gap_months + 1, F.col("span") - 1).otherwise(0)
+    value = F.when(step == 0, level).otherwise(level + (F.col("next") - level) * step / F.col("span"))
+    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), bridged))).select(
+        *key,
+        F.add_months("month", step).alias("month_start"),
+        F.when(step == 0, F.col("rows")).otherwise(0).alias("row_count"),
+        F.when(F.abs(value) <= _ROUNDING_RESIDUE, 0.0).otherwise(value).alias("monthly_value"),
+        (step > 0).alias("is_filled"),
+    )
+
+
 def monitoring_periods(records: DataFrame, max_gap_days: int = 365) -> DataFrame:
     """The unbroken periods in which each test was measured at each point, and the gap before each."""
     pair = ["point_code", "test_name"]

@@ -5,10 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirline.analysis.selection import MEASURE, is_parameter, sample_day
+from weirline.analysis.selection import MEASURE, RIVER, is_detection, is_parameter, sample_day
 from weirline.functions.building import all_present
 from weirline.functions.geo import chord_of_arc, great_circle, sphere_point
-from weirline.functions.parsing import UPPER_BOUNDS
 from weirline.functions.text import composed
 from weirline.operators.records import IDENTITY
 from weirline.scaling.components import with_component
@@ -17,7 +16,6 @@ from weirline.scaling.groups import Groups, by_group_size
 from weirline.scaling.joins import lookup
 from weirline.scaling.nearest import cell_of, neighbours_within, snapped
 
-RIVER = "RIVER / RUNNING SURFACE WATER"
 EFFLUENT = "FINAL SEWAGE EFFLUENT"
 
 _POSITION = ("latitude", "longitude")
@@ -155,7 +153,7 @@ def outfall_river_pairs(records: DataFrame, within_m: float = 2000.0, within_day
 
 def detection_map(records: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     """How often each test gives a positive result that isn't just a detection limit, per cell of a degree grid."""
-    detected = (F.col("result_value") > 0) & ~F.coalesce(F.col("qualifier").isin(*UPPER_BOUNDS), F.lit(False))
+    detected = is_detection()
     cell_y, cell_x = (F.floor(F.col(name) * cells_per_degree).cast("int") for name in _POSITION)
     located = keep(records, all_present(*_POSITION))
     return located.groupBy(cell_y.alias("cell_y"), cell_x.alias("cell_x"), *MEASURE).agg(

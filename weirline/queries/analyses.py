@@ -6,8 +6,10 @@ from weirline.analysis import (
     baselines,
     censoring,
     comparability,
+    grades,
     indices,
     loads,
+    mixtures,
     regions,
     samples,
     series,
@@ -60,6 +62,17 @@ def contaminant_detection_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.detection_map(snapshot.located_records)
 
 
+def contaminant_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of contaminants that are repeatedly detected in one sample, and how widespread each is."""
+    snapshot = Snapshot.from_tables(spark, data_dir, workbook="reviewed", mode="contaminants")
+    return mixtures.contaminant_mixtures(snapshot.records)
+
+
+def river_quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chemical grade of every river point, year by year, beside its grade before."""
+    return grades.river_quality_grades(Snapshot.from_tables(spark, data_dir).records)
+
+
 def sample_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sample, with the main sensing parameters side by side."""
     return samples.sample_matrix(Snapshot.from_tables(spark, data_dir).records)
@@ -90,6 +103,11 @@ def rolling_annual_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.rolling_means(Snapshot.from_tables(spark, data_dir).records)
 
 
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evenly spaced monthly values for each point, water type and test, with short gaps bridged and marked."""
+    return series.monthly_series(Snapshot.from_tables(spark, data_dir).records)
+
+
 def monitoring_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each test was monitored at each point, and the gaps between them."""
     return series.monitoring_periods(Snapshot.from_tables(spark, data_dir).records)
