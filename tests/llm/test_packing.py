@@ -1,6 +1,7 @@
 import math
 import os
 from collections import Counter, defaultdict
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -52,31 +53,38 @@ def plain_scorer(texts: list[str]):
     return lambda query, text: sum(math.ceil(256 * term_score(term, bags[text])) for term in bags[query])
 
 
-def plain_sequences(texts: list[str], lots: dict[str, int], window: int) -> list[list[str]]:
-    """The texts in each sequence, by scoring every seed against every unused text in every round."""
-    score, tokenizer = plain_scorer(texts), Tokenizer.from_file(standard_tokenizer())
-    tokens = {text: [text] * (len(tokenizer.encode(text, add_special_tokens=False).ids) + 1) for text in texts}
-    firsts = sorted((text for text in texts if lots[text] <= -0.4 * 2**64), key=lots.get)
-    lanes, seeds, unused = [list(tokens[text]) for text in firsts], list(firsts), set(texts) - set(firsts)
+def plain_windows(texts: list[str], lots: list[int], window_ids: dict, window: int) -> list[list[tuple]]:
+    """The document, start and length of the pieces in each window that retrieval fills, by scoring every pair."""
+    score, tokenizer = cache(plain_scorer(texts)), Tokenizer.from_file(standard_tokenizer())
+    tokens = [len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for text in texts]
+    left, by_length = [n % window for n in tokens], sorted(range(len(texts)), key=lambda n: (tokens[n], lots[n]))
+    released = wave = math.ceil(sum(left) / window / 10)
+    windows = {}
+
+    def room(key: tuple) -> int:
+        return window - sum(length for *_, length in windows[key])
+
+    def take(key: tuple, doc: int) -> None:
+        if length := min(left[doc], room(key)):
+            windows[key].append((doc, tokens[doc] - left[doc], length))
+            left[doc] -= length
+
     while True:
-        proposals = []
-        for number, (lane, seed) in enumerate(zip(lanes, seeds)):
-            room = window - len(lane) % window
-            for text in sorted(unused, key=lambda text: (-score(seed, text), lots[text])):
-                if room > 0 and score(seed, text) > 0:
-                    proposals.append((text, -score(seed, text), number))
-                room -= len(tokens[text])
-        if not proposals:
-            break
-        for text, merit, number in proposals:
-            if (merit, number) == min(rival[1:] for rival in proposals if rival[0] == text):
-                unused.remove(text)
-                seeds[number] = text if len(lanes[number]) % window + len(tokens[text]) >= window else seeds[number]
-                lanes[number] += tokens[text]
-    assert not unused
-    line = [token for lane in lanes for token in lane[: len(lane) // window * window]]
-    line += [token for lane in lanes for token in lane[len(lane) // window * window :]]
-    return [list(dict.fromkeys(line[start : start + window])) for start in range(0, len(line), window)]
+        before, proposals = sum(map(len, windows.values())), []
+        for seed in (doc for doc in by_length[:released] if left[doc]):
+            windows[key := (window_ids[seed, left[seed]], seed)] = []
+            take(key, seed)
+        for key in filter(room, windows):
+            hits = sorted((-score(texts[key[1]], texts[doc]), lots[doc], doc) for doc in by_length if left[doc])
+            proposals += [(place, merit, key, doc) for place, (merit, _, doc) in enumerate(hits[:16]) if merit]
+        for doc, key in {doc: key for *_, key, doc in sorted(proposals, reverse=True)}.items():
+            proposals = [proposal for proposal in proposals if proposal[3] != doc or proposal[2] == key]
+        for *_, key, doc in proposals:
+            take(key, doc)
+        more = min(wave, len(texts) - released, math.ceil((sum(left) - sum(map(room, windows))) / window))
+        if more < wave and sum(map(len, windows.values())) - before < wave / 2:
+            return [pieces for key, pieces in windows.items() if not room(key)]
+        released += max(more, 0)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -106,14 +114,22 @@ def test_part_of_a_shard_scores_by_the_bm25_formula_of_the_whole(monkeypatch, de
     assert found.tolist() == [[score(query, texts[slot]) for slot in kept] for query in texts]
 
 
-@pytest.mark.parametrize("shard_bytes, partitions", [(1 << 20, 1), (1500, 3)])
-def test_the_picks_are_those_of_a_plain_packer_however_the_index_is_sharded(spark, shard_bytes, partitions):
-    texts = [f"{prose(index, 8 + index * 7 % 50, 400)} {prose(-index, 4, 3)}" for index in range(140)]
-    docs = documents(spark, list(enumerate(texts)), partitions)
-    pieces = pack_documents(docs, standard_tokenizer(), window=64, shard_bytes=shard_bytes)
-    sequences = assemble_sequences(pieces, 64).orderBy("sequence_id").collect()
-    expected = plain_sequences(texts, dict(docs.selectExpr("text", "xxhash64(text)").collect()), 64)
-    assert [[texts[doc_id] for doc_id in row.doc_ids] for row in sequences] == expected
+def test_the_picks_are_those_of_a_plain_packer_however_the_index_is_sharded(spark):
+    texts = [f"{prose(index, 5 + index * 7 % 40, 400)} {prose(-index, 4, 3)}" for index in range(140)]
+
+    def packed(shard_bytes: int, partitions: int) -> dict[int, list[tuple]]:
+        docs, sequences = documents(spark, list(enumerate(texts)), partitions), defaultdict(list)
+        for piece in pack_documents(docs, standard_tokenizer(), 64, 0, shard_bytes).orderBy("offset").collect():
+            sequences[piece.sequence_id].append((piece.doc_id, piece.start, piece.length))
+        return sequences
+
+    hashed = documents(spark, list(enumerate(texts))).selectExpr("doc_id", "xxhash64(text) AS lot")
+    ids = hashed.selectExpr("*", "explode(sequence(1L, 63L)) AS n").selectExpr("struct(doc_id, n)", "xxhash64(lot, n)")
+    expected = plain_windows(texts, [row.lot for row in hashed.collect()], dict(ids.collect()), 64)
+    whole = packed(1 << 20, 1)
+    assert all(pieces in whole.values() for pieces in expected)
+    assert len(expected) >= sum(len(pieces) > 1 for pieces in whole.values()) - 2
+    assert packed(1500, 3) == whole
 
 
 def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark, either_route):
@@ -135,14 +151,13 @@ def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark, either_route):
     assert sorted(sequences) == list(range(len(sequences)))
 
 
-def test_only_the_unfinished_windows_of_lanes_mix_topics_and_sequences_are_padded(spark):
-    rows = [(index, prose(index, 30, 25, prefix="wxyz"[index % 4])) for index in range(240)]
-    docs = documents(spark, rows)
-    lanes = docs.where(f"xxhash64(text) <= {-0.4 * 2**64}").count()
-    sequences = assemble_sequences(pack_documents(docs, standard_tokenizer(), window=70), 70).collect()
-    mixed = [row.sequence_id for row in sequences if len({doc_id % 4 for doc_id in row.doc_ids}) > 1]
-    assert min(mixed) >= len(sequences) - lanes > 0.85 * len(sequences)
-    assert {len(row.token_ids) for row in sequences} == {280}
+def test_sequences_keep_to_one_topic_and_are_padded(spark):
+    rows = [(index, prose(index, 15, 25, prefix="wxyz"[index % 4])) for index in range(200)]
+    sequences = assemble_sequences(
+        pack_documents(documents(spark, rows), standard_tokenizer(), window=200), 200
+    ).collect()
+    assert sum(len({doc_id % 4 for doc_id in row.doc_ids}) > 1 for row in sequences) <= 3 < len(sequences) / 5
+    assert {len(row.token_ids) for row in sequences} == {800}
 
 
 def test_an_empty_table_has_no_pieces(spark):

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weirline.llm.arrays import bounds_of, byte_classes, cut, ranges, split_words
+from weirline.llm.arrays import bounds_of, byte_classes, ranges, split_words
 
 SCORE_UNITS = 256
 
@@ -23,12 +23,12 @@ _K1, _B = 1.2, 0.75
 _CLASSES = byte_classes([*range(0x21), *string.punctuation.encode()])
 
 # A term that more than one in this many pairs of query and text share is cheaper to score by a matrix product.
-_DENSE_FROM = 128
+_DENSE_FROM = 200
 
 # The scores of this many terms add up without rounding in single precision.
-_MAX_DENSE = 512
+_MAX_DENSE = 768
 
-_QUERIES_AT_ONCE = 96
+_QUERIES_AT_ONCE = 128
 
 
 class Queries:
@@ -56,9 +56,10 @@ class Shard(NamedTuple):
             hashes.append(words.spelling_hashes().view(np.int64)[pairs & 0xFFFFFFFF])
             postings.append((frequency.clip(max=0xFFFF) << SLOT_BITS | pairs >> 32).astype(np.uint32))
             first_slot += len(texts)
-        every = np.concatenate(hashes)
-        terms, counts = np.unique(every, return_counts=True)
-        return cls(terms, counts.astype(np.int32), np.concatenate(postings)[np.argsort(every)])
+        hashes = np.concatenate(hashes)
+        postings = np.concatenate(postings)[np.argsort(hashes)]
+        terms, counts = np.unique(hashes, return_counts=True)
+        return cls(terms, counts.astype(np.int32), postings)
 
     @classmethod
     def from_bytes(cls, terms: bytes, counts: bytes, postings: bytes) -> "Shard":
@@ -110,8 +111,10 @@ class Shard(NamedTuple):
         row_of[common], sizes = np.arange(len(common)), self.counts[own[common]]
         dense = self.postings[ranges(starts[own[common]], sizes)]
         rows[np.repeat(row_of[common], sizes), dense & (MAX_TEXTS - 1)] = dense >> SLOT_BITS
-        lists = cut(self.postings.view(np.uint8), starts * self.postings.itemsize)
-        list_of = np.where((pairs > 0) & (row_of < 0), own, -1).astype(np.int32)
+        listed, raw = np.flatnonzero((pairs > 0) & (row_of < 0)), self.postings.tobytes()
+        firsts, ends = ((starts[own[listed] + step] * self.postings.itemsize).tolist() for step in (0, 1))
+        lists = np.full(len(pairs), b"", object)
+        lists[listed] = np.fromiter((raw[first:end] for first, end in zip(firsts, ends)), object, len(listed))
 
         for first in range(0, len(queries.places), _QUERIES_AT_ONCE):
             run = queries.places[first : first + _QUERIES_AT_ONCE]
@@ -119,7 +122,7 @@ class Shard(NamedTuple):
             for marks, query in zip(asked, run):
                 marks[row_of[query]] = 1
             totals = (asked @ rows).astype(np.int64)
-            for total, wanted in zip(totals, map(list_of.take, run)):
-                found = np.frombuffer(lists.take(wanted[wanted >= 0]).buffers()[2], np.uint32).astype(np.int64)
-                np.add.at(total, found & (MAX_TEXTS - 1), found >> SLOT_BITS)
+            for total, query in zip(totals, run):
+                halves = np.frombuffer(b"".join(lists[query].tolist()), "<u2").astype(np.int64)
+                np.add.at(total, halves[::2], halves[1::2])
             yield first, totals

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from weirline.llm.arrays import cut, slices
 from weirline.llm.columns import Carried, first_of_each, quotient
-from weirline.llm.lanes import fill_lanes
 from weirline.llm.prefix_sums import PrefixSums
 from weirline.llm.sharded_index import build_index
 from weirline.llm.tokenizing import TOKEN, Encoder
-from weirline.scaling.execution import checkpoint_scope, materialise
+from weirline.llm.windows import fill_windows
+from weirline.scaling.execution import checkpoint_scope
 from weirline.scaling.groups import Groups, by_group_size
 from weirline.scaling.joins import salted_join
 
@@ -62,34 +62,43 @@ def _number_copies(rows: DataFrame, texts: Groups) -> DataFrame:
 
 
 def _segments(copies: DataFrame, placed: DataFrame, window: int) -> DataFrame:
-    """The part of each row that lies in its lane's full windows, and the `rest`. An unplaced row is a lane itself."""
-    lanes = placed.withColumn("lane_end", F.max("end").over(Window.partitionBy("lane")))
-    tokens, end, lane_end = F.col("tokens"), F.coalesce("end", "tokens"), F.coalesce("lane_end", "tokens")
-    beyond = F.greatest(F.least(end - (lane_end - lane_end % window), tokens), F.lit(0))
+    """Each row's own full windows, the placed pieces of its tail, and what is left of that.
 
-    def segment(is_rest: bool, start: Column, length: Column) -> Column:
-        return F.struct(F.lit(is_rest).alias("rest"), start.cast("long").alias("start"), length.alias("length"))
+    A segment is a `rest` unless it belongs to a full window.
+    """
+
+    def segment(is_rest: Column | bool, *others: Column | int) -> Column:
+        fields = F.struct(*map(F.lit, (is_rest, *others)))
+        return fields.cast("struct<rest: boolean, window_id: long, offset: long, from_end: long, length: long>")
+
+    is_unfinished = F.sum("length").over(Window.partitionBy("window_id")) % window > 0
+    piece = segment(is_unfinished, *map(F.col, ("window_id", "offset", "from_end", "length")))
+    by_row = placed.withColumn("piece", piece).groupBy("entry", "copy")
+    pieces = by_row.agg(F.collect_list("piece").alias("pieces"), F.sum("length").alias("placed"))
 
-    both = F.inline(F.array(segment(False, F.lit(0), tokens - beyond), segment(True, tokens - beyond, beyond)))
-    order = F.coalesce("lane", F.xxhash64("lot", "copy")).alias("lane"), end.alias("end")
-    rows = copies.join(lanes, ["entry", "copy"], "left").select("doc", "copy", "tokens", *order, both)
+    tokens, own_id = F.col("tokens"), F.xxhash64("copy", "lot")
+    unplaced = tokens % window - F.coalesce("placed", F.lit(0))
+    own = segment(False, own_id, 0, tokens, tokens - tokens % window), segment(True, own_id, 0, unplaced, unplaced)
+    every = F.inline(F.concat(F.array(*own), F.coalesce("pieces", F.array())))
+    rows = copies.join(pieces, ["entry", "copy"], "left").select("doc", "copy", "tokens", every)
     return rows.where(F.col("length") > 0)
 
 
 def _layout(rows: DataFrame, tokenizer: Broadcast, window: int, shard_bytes: int) -> DataFrame:
-    """For each row its `doc`, and its one or two `segments` with their `position` in the line of all sequences.
+    """For each row its `doc`, and its `segments` with their `position` in the line of all sequences.
 
-    The full windows of all lanes come first in that line, so they stay whole. The rests then share the last ones.
+    The full windows come first in that line, so they stay whole. The rests then share the last ones.
     """
     with checkpoint_scope(rows.sparkSession) as retain:
         with checkpoint_scope(rows.sparkSession) as outlive_index:
             index, members = build_index(rows, partial(_count_tokens, tokenizer), shard_bytes)
             members = members.withColumn("lot", F.col("doc.text_hash"))
             texts = members.groupBy(*_TEXT).agg(F.min("entry").alias("entry"), F.count("*").alias("copies"))
-            placed = fill_lanes(index, texts, window)
+            placed = fill_windows(index, texts, window)
             segments = outlive_index(_segments(by_group_size(members, _TEXT, _number_copies), placed, window))
-        lined_up = PrefixSums(segments, ["rest", "lane", "end"], "length", segments).rows
-        segment = F.struct("start", "length", F.col("amount_before").alias("position"))
+        lined_up = PrefixSums(segments, ["rest", "window_id", "offset"], "length", segments).rows
+        start = (F.col("tokens") - F.col("from_end")).alias("start")
+        segment = F.struct(start, "length", F.col("amount_before").alias("position"))
         return retain(lined_up.groupBy("doc", "copy", "tokens").agg(F.collect_list(segment).alias("segments")))
 
 
@@ -98,7 +107,7 @@ def pack_documents(
     tokenizer_file: str | os.PathLike,
     window: int = 1024,
     separator: int = 0,
-    shard_bytes: int = 32 << 20,
+    shard_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Cut the documents' tokens, each followed by `separator`, into pieces that fill sequences of `window` tokens.
 
@@ -110,9 +119,9 @@ def pack_documents(
     arithmetic grows with the square of their number, while all that is stored or shuffled grows in proportion.
     `shard_bytes` sets how much text a task indexes or searches at a time, and doesn't change the result.
 
-    A null or empty text is just the separator. A long one runs on through as many sequences as it needs. Repeated rows
-    are each packed, and a seed never retrieves its own text. Equal scores are decided by a hash of the text. Documents
-    that no seed retrieves, and the lanes' unfinished windows, fill the last sequences in an order given by hashes.
+    A null or empty text is just the separator. A long one fills sequences of its own, and only its tail shares any.
+    Repeated rows are each packed, and a seed never retrieves its own text. Equal scores are decided by a hash of the
+    text. Tails that no seed retrieves, and unfinished windows, fill the last sequences in an order given by hashes.
     Other columns are ignored. `tokenizer_file` is a `tokenizer.json` that only the calling machine needs to have.
     """
     if window < 1 or shard_bytes < 1:

@@ -22,12 +22,16 @@ from weirline.llm.bm25 import MAX_TEXTS, SLOT_BITS, Queries, Shard
 from weirline.scaling.execution import checkpoint_scope, scratch_folder
 from weirline.sources.folders import open_location
 
-# `lot` is a hash of the text, and decides between equal scores.
-HIT = np.dtype([(name, np.int64) for name in ("query", "score", "lot", "entry", "tokens")])
+# What a hit tells of its text. `lot` is a hash of the text, and decides between equal scores.
+# The last two are the caller's, and only pass through.
+MEMBER = ("entry", "lot", "tail", "left")
+HIT = np.dtype([(name, np.int64) for name in ("query", "score", *MEMBER)])
 
 _SHARD_SCHEMA = "shard long, terms binary, counts binary, postings binary"
 _SHARDS_PER_PARTITION = 1 << 20
 
+_CountTokens = Callable[[pa.Array], np.ndarray]
+
 
 def _as_row(number: int, shard: Shard, **more: pa.Array) -> pa.RecordBatch:
     arrays = {name: [array.tobytes()] for name, array in shard._asdict().items()}
@@ -65,9 +69,22 @@ def _numbered_parts(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iter
         seen = bounds[-1]
 
 
-def build_index(
-    rows: DataFrame, count_tokens: Callable[[pa.Array], np.ndarray], shard_bytes: int
-) -> tuple[str, DataFrame]:
+def _inverted(number: int, parts: Iterable[pa.RecordBatch], count_tokens: _CountTokens) -> pa.RecordBatch:
+    """One row with a shard and what Spark needs to know of it. The texts are let go of as they are read."""
+    docs, tokens = [], []
+
+    def noted(part: pa.RecordBatch) -> pa.Array:
+        docs.append(part["doc"].take(np.arange(part.num_rows)))
+        tokens.append(count_tokens(part["text"]))
+        return part["text"]
+
+    shard = Shard.of(map(noted, parts))
+    lists = {"term": shard.terms, "having": shard.counts, "doc": pa.concat_arrays(docs), "tokens": np.hstack(tokens)}
+    words = pa.array([(shard.postings >> SLOT_BITS).sum()], pa.int64())
+    return _as_row(number, shard, **{name: _as_list(values) for name, values in lists.items()}, words=words)
+
+
+def build_index(rows: DataFrame, count_tokens: _CountTokens, shard_bytes: int) -> tuple[str, DataFrame]:
     """Index rows of `doc` and `text`. Returns the index's folder, and each row's `doc`, `entry` and `tokens`.
 
     Scores rest on exact counts over all rows. The folder and the table live as long as a checkpoint would.
@@ -76,17 +93,7 @@ def build_index(
     def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() * _SHARDS_PER_PARTITION
         for number, (_, numbered) in enumerate(groupby(_numbered_parts(batches, shard_bytes), itemgetter(0)), first):
-            parts = [part for _, part in numbered]
-            shard = Shard.of(part["text"] for part in parts)
-            yield _as_row(
-                number,
-                shard,
-                term=_as_list(shard.terms),
-                having=_as_list(shard.counts),
-                doc=_as_list(pa.concat_arrays([part["doc"] for part in parts])),
-                tokens=_as_list(np.concatenate([count_tokens(part["text"]) for part in parts])),
-                words=pa.array([(shard.postings >> SLOT_BITS).sum()], pa.int64()),
-            )
+            yield _inverted(number, map(itemgetter(1), numbered), count_tokens)
             # Arrow would otherwise hold on to its peak memory for as long as the worker lives.
             pa.default_memory_pool().release_unused()
 
@@ -112,17 +119,17 @@ def build_index(
         return folder, retain(members.select("member.*", entry.alias("entry")))
 
 
-def restrict_index(folder: str, texts: DataFrame) -> str:
-    """A new folder with the part of an index that holds some distinct rows of `entry`, `lot` and `tokens`."""
+def restrict_index(folder: str, texts: DataFrame, tasks: int) -> str:
+    """A new folder with the part of an index that holds some distinct texts, given as `MEMBER` rows."""
 
     def restrict(members: pa.Table) -> pa.Table:
-        number, described = members["shard"][0].as_py(), np.zeros(members.num_rows, HIT)
-        for name in ("entry", "lot", "tokens"):
+        number, described, members = members["shard"][0].as_py(), np.zeros(len(members), HIT), members.sort_by("lot")
+        for name in MEMBER:
             described[name] = members[name]
         shard = _read_shard(folder, number).only(described["entry"] % MAX_TEXTS)
         return pa.table(_as_row(number, shard, members=pa.array([described.tobytes()])))
 
-    by_shard = texts.withColumn("shard", F.shiftright("entry", SLOT_BITS)).groupBy("shard")
+    by_shard = texts.withColumn("shard", F.shiftright("entry", SLOT_BITS)).repartition(tasks, "shard").groupBy("shard")
     path = scratch_folder(texts.sparkSession, "index")
     _write(by_shard.applyInArrow(restrict, f"{_SHARD_SCHEMA}, members binary"), path)
     return path
@@ -134,14 +141,6 @@ def terms_of(folder: str, entries: np.ndarray) -> Iterator[np.ndarray]:
         yield from _read_shard(folder, number).terms_of(np.fromiter(own, np.int64) % MAX_TEXTS)
 
 
-def are_held(restricted: str, entries: np.ndarray) -> np.ndarray:
-    """Which of some entries a restricted index holds."""
-    held = np.zeros(len(entries), bool)
-    for [members] in _read(restricted, ["members"]):
-        held |= np.isin(entries, np.frombuffer(members, HIT)["entry"])
-    return held
-
-
 def search(restricted: str, terms: Sequence[np.ndarray], depth: int) -> list[np.ndarray]:
     """For each query, the `depth` best texts of a restricted index that share a term with it, best first."""
     queries, best, least = Queries(terms), np.zeros(0, HIT), np.ones(len(terms), np.int64)
@@ -150,7 +149,9 @@ def search(restricted: str, terms: Sequence[np.ndarray], depth: int) -> list[np.
         for first, scores in Shard.from_bytes(*arrays).scores(queries, len(members)):
             is_hit = scores >= least[first : first + len(scores), None]
             if np.count_nonzero(is_hit) > 2 * depth * len(scores):
-                is_hit &= scores >= np.partition(scores, -depth, axis=1)[:, -depth, None]
+                # Slots are in order of lot, so even among countless equal scores this leaves only the winners.
+                merit = (scores << SLOT_BITS) - np.arange(len(members))
+                is_hit &= merit >= np.partition(merit, -depth, axis=1)[:, -depth, None]
             query, slot = np.divmod(np.flatnonzero(is_hit), len(members))
             hits = members[slot]
             hits["query"], hits["score"] = first + query, scores[query, slot]
