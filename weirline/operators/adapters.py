@@ -54,12 +54,9 @@ def detail(name: str) -> Column:
 
 def _detail_steps(*layouts: Layout) -> Steps:
     names = dict.fromkeys(name for layout in layouts for name in layout.headers if name not in _OUTLINE_FIELDS)
-    ids = {layout.source_format: sample_id(F.col("record_id"), layout.source_format) for layout in layouts}
-    *others, (_, last) = ids.items()
-    derived = {
-        "sample_id": first_match(((F.col("source_format") == source, found) for source, found in others), last),
-        "result_value": detail("result_value"),
-    }
+    record_id, (usual, *others) = F.col("record_id"), (layout.source_format for layout in layouts)
+    by_source = ((F.col("source_format") == source, sample_id(record_id, source)) for source in others)
+    derived = {"sample_id": first_match(by_source, sample_id(record_id, usual)), "result_value": detail("result_value")}
     return [_stripped_text(names), derived | {name: _PARSERS[name](F.col(name)) for name in names if name in _PARSERS}]
 
 

@@ -4,7 +4,8 @@ WITH measured AS (
         WHEN test_name = 'Ammoniacal Nitrogen as N' AND lower(unit) = 'mg/l' THEN 'ammonia'
         WHEN test_name = 'BOD : 5 Day ATU' AND lower(unit) = 'mg/l' THEN 'bod'
         WHEN test_name = 'Oxygen, Dissolved, % Saturation' AND unit = '%' THEN 'oxygen' END AS measure
-    FROM final_records WHERE material = 'RIVER / RUNNING SURFACE WATER' AND point_code IS NOT NULL AND measure IS NOT NULL
+    FROM final_records
+    WHERE material = 'RIVER / RUNNING SURFACE WATER' AND point_code IS NOT NULL AND measure IS NOT NULL
 ), periods AS (
     SELECT y.point_code, y.source_year,
         count(*) FILTER (measure = 'ammonia') AS ammonia_rows, count(*) FILTER (measure = 'bod') AS bod_rows,
