@@ -114,7 +114,7 @@ def test_part_of_a_shard_scores_by_the_bm25_formula_of_the_whole(monkeypatch, de
     assert found.tolist() == [[score(query, texts[slot]) for slot in kept] for query in texts]
 
 
-def test_the_picks_are_those_of_a_plain_packer_however_the_index_is_sharded(spark):
+def test_the_picks_are_those_of_a_plain_packer_however_the_index_is_sharded(spark, monkeypatch):
     texts = [f"{prose(index, 5 + index * 7 % 40, 400)} {prose(-index, 4, 3)}" for index in range(140)]
 
     def packed(shard_bytes: int, partitions: int) -> dict[int, list[tuple]]:
@@ -129,6 +129,7 @@ def test_the_picks_are_those_of_a_plain_packer_however_the_index_is_sharded(spar
     whole = packed(1 << 20, 1)
     assert all(pieces in whole.values() for pieces in expected)
     assert len(expected) >= sum(len(pieces) > 1 for pieces in whole.values()) - 2
+    monkeypatch.setattr("weirline.llm.windows._RESERVE", 2)
     assert packed(1500, 3) == whole
 
 

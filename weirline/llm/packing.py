@@ -2,7 +2,7 @@
 
 A window's seed retrieves the unused documents that fill it from a sharded BM25 index of the whole corpus (after
 Staniszewski and others, "Structured packing in LLM training", 2023). The layout is worked out on token counts alone,
-and the texts are moved once, to be cut.
+and the texts are joined to it at the end, to be cut. Token ids are never stored or shuffled.
 """
 
 import os
@@ -22,7 +22,7 @@ from weirline.llm.prefix_sums import PrefixSums
 from weirline.llm.sharded_index import build_index
 from weirline.llm.tokenizing import TOKEN, Encoder
 from weirline.llm.windows import fill_windows
-from weirline.scaling.execution import checkpoint_scope
+from weirline.scaling.execution import checkpoint_scope, materialise
 from weirline.scaling.groups import Groups, by_group_size
 from weirline.scaling.joins import salted_join
 
@@ -47,17 +47,28 @@ def _with_token_ids(rows: DataFrame, tokenizer: Broadcast, separator: int) -> Da
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, bounds = _encoder(tokenizer).encode(batch["text"])
+            texts = batch["text"].dictionary_encode()
+            ids, bounds = _encoder(tokenizer).encode(texts.dictionary)
             ids, bounds = np.insert(ids, bounds[1:], separator), bounds + np.arange(len(bounds))
-            token_ids = cut(ids.view(np.uint8), bounds * TOKEN.itemsize).cast(pa.binary())
+            token_ids = cut(ids.view(np.uint8), bounds * TOKEN.itemsize).take(texts.indices).cast(pa.binary())
             yield batch.drop_columns("text").append_column("token_ids", token_ids)
 
     return rows.mapInArrow(encode, rows.drop("text").withColumn("token_ids", F.lit(b"")).schema)
 
 
+def _index(rows: DataFrame, tokenizer: Broadcast, shard_bytes: int) -> tuple[str, DataFrame]:
+    """The result of `build_index`, in which repeated rows share one entry. Only if there are any are texts shuffled."""
+    build = partial(build_index, count_tokens=partial(_count_tokens, tokenizer), shard_bytes=shard_bytes)
+    docs = materialise(rows.select("doc"))
+    if docs.groupBy("doc").count().where(F.col("count") > 1).isEmpty():
+        return build(rows.select("doc", "text"))
+    index, members = build(first_of_each(rows, "doc", "doc_id").select("doc", "text"))
+    return index, salted_join(docs, members, ["doc"], "inner")
+
+
 def _number_copies(rows: DataFrame, texts: Groups) -> DataFrame:
     """Each row as a `copy` of the one `entry` that stands for its text. The smallest id gets the highest number."""
-    numbered = texts.with_running(rows, [F.desc("doc"), "entry"], copy=(F.sum, F.lit(1)))
+    numbered = texts.with_running(rows, [F.desc("doc"), "row"], copy=(F.sum, F.lit(1)))
     return texts.with_totals(numbered, first=F.min("entry")).withColumn("entry", F.col("first")).drop("first")
 
 
@@ -91,8 +102,8 @@ def _layout(rows: DataFrame, tokenizer: Broadcast, window: int, shard_bytes: int
     """
     with checkpoint_scope(rows.sparkSession) as retain:
         with checkpoint_scope(rows.sparkSession) as outlive_index:
-            index, members = build_index(rows, partial(_count_tokens, tokenizer), shard_bytes)
-            members = members.withColumn("lot", F.col("doc.text_hash"))
+            index, members = _index(rows, tokenizer, shard_bytes)
+            members = members.withColumns({"lot": F.col("doc.text_hash"), "row": F.monotonically_increasing_id()})
             texts = members.groupBy(*_TEXT).agg(F.min("entry").alias("entry"), F.count("*").alias("copies"))
             placed = fill_windows(index, texts, window)
             segments = outlive_index(_segments(by_group_size(members, _TEXT, _number_copies), placed, window))
@@ -129,7 +140,7 @@ def pack_documents(
     carried = Carried(docs)
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     rows = carried.rows.select(carried.key.alias("doc"), carried.doc_id.alias("doc_id"), carried.text.alias("text"))
-    layout = _layout(rows.drop("doc_id"), tokenizer, window, shard_bytes)
+    layout = _layout(rows, tokenizer, window, shard_bytes)
     joined = salted_join(layout, first_of_each(rows, "doc", "doc_id"), ["doc"], "inner")
     encoded = _with_token_ids(joined.select("doc_id", "tokens", "segments", "text"), tokenizer, separator)
 

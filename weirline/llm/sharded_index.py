@@ -11,13 +11,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.llm.arrays import bounds_of, slices, utf8
+from weirline.llm.arrays import bounds_of, ranges, slices, utf8
 from weirline.llm.bm25 import MAX_TEXTS, SLOT_BITS, Queries, Shard
 from weirline.scaling.execution import checkpoint_scope, scratch_folder
 from weirline.sources.folders import open_location
@@ -141,11 +142,33 @@ def terms_of(folder: str, entries: np.ndarray) -> Iterator[np.ndarray]:
         yield from _read_shard(folder, number).terms_of(np.fromiter(own, np.int64) % MAX_TEXTS)
 
 
+def members_of(restricted: str, entries: np.ndarray) -> np.ndarray:
+    """What a restricted index knows of some entries, as hits without a score. Those that it lacks are all zeros."""
+    found, asked = np.zeros(len(entries), HIT), pa.array(entries)
+    for [described] in _read(restricted, ["members"]):
+        members = np.frombuffer(described, HIT)
+        places = pc.index_in(asked, pa.array(members["entry"]))
+        found[pc.indices_nonzero(places.is_valid()).to_numpy()] = members[places.drop_null().to_numpy()]
+    return found
+
+
+def _best_of(found: list[np.ndarray], depth: int, least: np.ndarray) -> np.ndarray:
+    """Each query's `depth` best hits in order. Where there are that many, `least` is raised to the last one's score."""
+    hits = np.frombuffer(b"".join(found), HIT)
+    by_lot, key = np.argsort(hits["lot"]), hits["query"] * (hits["score"].max(initial=0) + 1) - hits["score"]
+    hits = hits.take(by_lot[np.argsort(key[by_lot], kind="stable")])
+    counts = np.bincount(hits["query"])
+    rank = ranges(np.zeros_like(counts), counts)
+    last = hits[rank == depth - 1]
+    least[last["query"]] = last["score"]
+    return hits.compress(rank < depth)
+
+
 def search(restricted: str, terms: Sequence[np.ndarray], depth: int) -> list[np.ndarray]:
     """For each query, the `depth` best texts of a restricted index that share a term with it, best first."""
-    queries, best, least = Queries(terms), np.zeros(0, HIT), np.ones(len(terms), np.int64)
+    queries, found, least = Queries(terms), [], np.ones(len(terms), np.int64)
     for *arrays, described in _read(restricted, [*Shard._fields, "members"]):
-        members, found = np.frombuffer(described, HIT), [best]
+        members = np.frombuffer(described, HIT)
         for first, scores in Shard.from_bytes(*arrays).scores(queries, len(members)):
             is_hit = scores >= least[first : first + len(scores), None]
             if np.count_nonzero(is_hit) > 2 * depth * len(scores):
@@ -153,12 +176,10 @@ def search(restricted: str, terms: Sequence[np.ndarray], depth: int) -> list[np.
                 merit = (scores << SLOT_BITS) - np.arange(len(members))
                 is_hit &= merit >= np.partition(merit, -depth, axis=1)[:, -depth, None]
             query, slot = np.divmod(np.flatnonzero(is_hit), len(members))
-            hits = members[slot]
+            hits = members.take(slot)
             hits["query"], hits["score"] = first + query, scores[query, slot]
             found.append(hits)
-        best = np.concatenate(found)
-        best = best.take(np.lexsort((best["lot"], -best["score"], best["query"])))
-        rank = np.arange(len(best)) - np.searchsorted(best["query"], best["query"])
-        last, best = best[rank == depth - 1], best[rank < depth]
-        least[last["query"]] = last["score"]
+        if sum(map(len, found)) >= 2 * depth * len(terms):
+            found = [_best_of(found, depth, least)]
+    best = _best_of(found, depth, least)
     return np.split(best, np.searchsorted(best["query"], np.arange(1, len(terms))))

@@ -3,25 +3,28 @@
 A document fills as many windows as it can on its own. What is over, its *tail*, has to share one. The shortest
 documents become seeds, a share of them in each round. Every open window proposes to its seed's best unused hits, every
 text accepts the window that wants it most, and every window takes the best of those until it is full. What doesn't fit
-stays unused. A larger corpus has more seeds in a round and not more rounds, and all that grows with it stays in tables.
+stays unused. A seed asks the index again only when too few of its hits are left.
+
+A larger corpus has more seeds in a round and hardly more rounds, and all that grows with it stays in tables.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.llm.arrays import ranges
+from weirline.llm.arrays import bounds_of, cut, utf8
 from weirline.llm.columns import first_of_each, quotient
 from weirline.llm.prefix_sums import PrefixSums
-from weirline.llm.sharded_index import HIT, MEMBER, restrict_index, search, terms_of
-from weirline.scaling.execution import checkpoint_scope, materialise_measured
+from weirline.llm.sharded_index import HIT, MEMBER, members_of, restrict_index, search, terms_of
+from weirline.scaling.execution import checkpoint_scope, materialise_measured, staged
 
 # The windows that are needed are opened over this many rounds.
 WAVES = 10
@@ -33,35 +36,59 @@ STALLED_AT = 2
 # A window proposes to at least this many texts, and to twice as many as it usually holds.
 LEAST_DEPTH = 16
 
+# A seed retrieves this many times more hits than it proposes to.
+_RESERVE = 8
+
 # A text gives away one piece in a round, so windows are opened for no more than this many of its copies.
 _COPIES_PLANNED = 4
 
 # What a task holds at a time: this many hits, and queries with about this many terms.
-_HITS_AT_ONCE, _TERMS_AT_ONCE = 1 << 17, 1 << 20
+_HITS_AT_ONCE, _TERMS_AT_ONCE = 1 << 18, 1 << 20
 
-_PROPOSAL = ("seed", "window_id", "filled", "place", "score", *MEMBER)
+_HIT_BYTES = 16
+_PROPOSAL = ("score", "entry", "tail", "left")
+_LISTS = (
+    "entry long, window_id long, filled long, hits binary, is_whole boolean, "
+    "proposals array<struct<score: long, entry: long, tail: long, left: long>>"
+)
 
 
 def _hits(index: str, unused: str, seeds: np.ndarray, depth: int) -> list[np.ndarray]:
     def with_turn(queries: Iterable[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-        terms = 0
+        load = 0.0
         for query in queries:
-            yield terms // _TERMS_AT_ONCE, query
-            terms += len(query)
+            yield int(load), query
+            load += max(len(query) / _TERMS_AT_ONCE, depth / _HITS_AT_ONCE)
 
     turns = groupby(with_turn(terms_of(index, seeds)), itemgetter(0))
     answers = (hits for _, turn in turns for hits in search(unused, [query for _, query in turn], depth + 1))
     return [hits[hits["entry"] != seed][:depth] for seed, hits in zip(seeds, answers)]
 
 
-def _propose(batches: Iterable[pa.RecordBatch], index: str, unused: str, depth: int) -> Iterator[pa.RecordBatch]:
-    at_once = math.ceil(_HITS_AT_ONCE / depth)
-    for windows in (batch.slice(first, at_once) for batch in batches for first in range(0, batch.num_rows, at_once)):
-        lists = _hits(index, unused, windows["entry"].to_numpy(), depth)
-        hits, counts = np.frombuffer(b"".join(lists), HIT), np.fromiter(map(len, lists), np.int64)
-        asking = windows.take(np.repeat(np.arange(len(counts)), counts))
-        described = (hits[name] for name in ("score", *MEMBER))
-        yield pa.record_batch([*asking.columns, ranges(np.zeros_like(counts), counts), *described], _PROPOSAL)
+def _refresh(batches: Iterable[pa.RecordBatch], index: str, unused: str, depth: int) -> Iterator[pa.RecordBatch]:
+    """Each seed's unused `hits`, as entries and scores, and its `proposals`. A list that `is_whole` lacks no hit."""
+    at_once = math.ceil(_HITS_AT_ONCE / depth / 2)
+    for seeds in (batch.slice(first, at_once) for batch in batches for first in range(0, batch.num_rows, at_once)):
+        stored, bounds = utf8(seeds["hits"].fill_null(b""))
+        entries, scores = stored.view(np.int64).reshape(-1, 2).T
+        earlier = members_of(unused, entries)
+        earlier["score"], is_unused = scores, earlier["left"] > 0
+        lists = np.split(earlier.compress(is_unused), bounds_of(is_unused)[bounds[1:-1] // _HIT_BYTES])
+        is_whole = np.array(seeds["is_whole"].fill_null(False))
+        asking = np.flatnonzero([len(hits) < depth for hits in lists] & ~is_whole)
+        for seed, hits in zip(asking, _hits(index, unused, seeds["entry"].to_numpy()[asking], depth * _RESERVE)):
+            lists[seed], is_whole[seed] = hits, len(hits) < depth * _RESERVE
+
+        counts = np.fromiter(map(len, lists), np.int64)
+        every, best = (np.frombuffer(b"".join(hits[:end] for hits in lists), HIT) for end in (None, depth))
+        pairs = np.stack([every["entry"], every["score"]], axis=1).view(np.uint8).ravel()
+        proposals = pa.StructArray.from_arrays([best[name] for name in _PROPOSAL], _PROPOSAL)
+        found = {
+            "hits": cut(pairs, bounds_of(counts) * _HIT_BYTES).cast(pa.binary()),
+            "is_whole": is_whole,
+            "proposals": pa.ListArray.from_arrays(bounds_of(counts.clip(max=depth)), proposals),
+        }
+        yield pa.record_batch({name: seeds[name] for name in ("entry", "window_id", "filled")} | found)
         pa.default_memory_pool().release_unused()
 
 
@@ -78,10 +105,11 @@ def _with_new_seeds(texts: DataFrame, released: int) -> DataFrame:
     return marked.withColumns({name: F.when(is_new, value).otherwise(F.col(name)) for name, value in opened.items()})
 
 
-def _pieces(texts: DataFrame, proposals: DataFrame, window: int) -> DataFrame:
+def _pieces(texts: DataFrame, lists: DataFrame, window: int) -> DataFrame:
     """What a round places: the tails of its new seeds, and what the windows take of the texts that accept them."""
     filled, offset = F.col("filled"), F.col("offset")
-    accepted = first_of_each(proposals, "entry", "place", F.desc("score"), "window_id")
+    numbered = lists.selectExpr("entry AS seed", "window_id", "filled", "posexplode(proposals) AS (place, hit)")
+    accepted = first_of_each(numbered.select("*", "hit.*"), "entry", "place", F.desc("score"), "window_id")
     before = F.sum(_on_offer()).over(Window.partitionBy("seed").orderBy("place")) - _on_offer()
     taken = accepted.withColumn("offset", filled + before).where(offset < window)
     own = {"seed": F.col("entry"), "offset": F.lit(0), "left": F.col("left") + filled}
@@ -102,18 +130,17 @@ def _after(texts: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
     return summed.where(F.col("left") + F.col("filled") > 0)
 
 
-def _play_round(index: str, texts: DataFrame, seeds: int, window: int, depth: int) -> tuple[DataFrame, int]:
-    """The stored pieces of one round, and their number."""
-    spark, placed = texts.sparkSession, Observation()
-    tasks = max(math.ceil(seeds * depth / _HITS_AT_ONCE), min(spark.sparkContext.defaultParallelism, seeds // 64), 1)
-    with checkpoint_scope(spark) as retain:
-        unused = restrict_index(index, texts.where(F.col("left") > 0).select(*MEMBER), tasks)
-        asking = texts.where(F.col("filled") > 0).select("entry", "window_id", "filled")
-        proposals = asking.repartitionByRange(tasks, "entry").sortWithinPartitions("entry").mapInArrow(
-            partial(_propose, index=index, unused=unused, depth=depth), ", ".join(f"{name} long" for name in _PROPOSAL)
-        )
-        pieces = retain(_pieces(texts, proposals, window).observe(placed, F.count("*").alias("count")))
-    return pieces, placed.get["count"]
+def _lists(index: str, texts: DataFrame, earlier: DataFrame, seeds: int, depth: int) -> DataFrame:
+    """What `_refresh` makes of the `earlier` lists for the open windows, of which there are `seeds`."""
+    cores = min(texts.sparkSession.sparkContext.defaultParallelism, seeds // 64)
+    tasks = max(math.ceil(2 * seeds * depth / _HITS_AT_ONCE), cores, 1)
+    unused = restrict_index(index, texts.where(F.col("left") > 0).select(*MEMBER), tasks)
+    windows = texts.where(F.col("filled") > 0).select("entry", "window_id", "filled")
+    both = windows.unionByName(earlier.select("entry", "hits", "is_whole"), allowMissingColumns=True)
+    merged = (F.first(name, ignorenulls=True).alias(name) for name in both.columns[1:])
+    asking = both.repartitionByRange(tasks, "entry").groupBy("entry").agg(*merged).where(F.isnotnull("filled"))
+    refresh = partial(_refresh, index=index, unused=unused, depth=depth)
+    return asking.sortWithinPartitions("entry").mapInArrow(refresh, _LISTS)
 
 
 def fill_windows(index: str, texts: DataFrame, window: int) -> DataFrame:
@@ -133,15 +160,18 @@ def fill_windows(index: str, texts: DataFrame, window: int) -> DataFrame:
     texts = by_length.rows.selectExpr("entry", "lot", "tail", *untouched)
 
     homeless = F.sum(F.least(left, tail * _COPIES_PLANNED) - (window - filled) % window)
-    rounds, released = [], wave
-    while True:
-        seeded = _with_new_seeds(texts, released)
-        texts, state = materialise_measured(seeded, seeds=F.count_if(filled > 0), homeless=homeless)
-        pieces, placed = _play_round(index, texts, state["seeds"], window, depth)
-        rounds.append(pieces)
-        more = max(min(wave, corpus["count"] - released, math.ceil((state["homeless"] or 0) / window)), 0)
-        if placed * STALLED_AT < wave and more < wave:
-            break
-        texts, released = _after(texts, pieces, window), released + more
+    rounds, released, lists = [], wave, texts.sparkSession.createDataFrame([], _LISTS).limit(0)
+    with ExitStack() as held:
+        while True:
+            seeded = _with_new_seeds(texts, released)
+            texts, state = materialise_measured(seeded, seeds=F.count_if(filled > 0), homeless=homeless)
+            with held.pop_all(), checkpoint_scope(texts.sparkSession):
+                lists = held.enter_context(staged(_lists(index, texts, lists, state["seeds"], depth)))
+            pieces, placed = materialise_measured(_pieces(texts, lists, window), count=F.count("*"))
+            rounds.append(pieces)
+            more = max(min(wave, corpus["count"] - released, math.ceil((state["homeless"] or 0) / window)), 0)
+            if placed["count"] * STALLED_AT < wave and more < wave:
+                break
+            texts, released = _after(texts, pieces, window), released + more
     copy, from_end = (quotient(left - 1, tail) + 1).alias("copy"), _on_offer().alias("from_end")
     return reduce(DataFrame.union, rounds).select("entry", copy, from_end, "length", "window_id", "offset")
