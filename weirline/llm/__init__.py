@@ -3,6 +3,7 @@
 Each takes a DataFrame of documents with an integer `doc_id` and a `text`. Unless its docstring says otherwise:
 
 - a null text counts as an empty one, and a null `doc_id` comes after all others;
+- a text is processed whole, however long it is, as long as it fits a task's memory;
 - every input row is a document, even if it repeats another;
 - other columns pass through, except that a result column replaces an input column of the same name;
 - an empty table gives an empty result with the usual columns.

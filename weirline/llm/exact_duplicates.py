@@ -31,7 +31,7 @@ def exact_duplicate_groups(docs: DataFrame, spare_bits: int = SPARE_BITS) -> Dat
     """For every row: `doc_id`, the `keep_id` and `group_size` of its text, `kept`, and the normalised `text_sha256`.
 
     Exactly one row of each group is kept, also among repeated rows: one with the smallest id, where null is last.
-    A null text equals an empty one. Other columns are ignored.
+    A null text equals an empty one, and very long texts are compared to the last byte. Other columns are ignored.
     """
     carried, text = Carried(docs), F.col("text")
     row = F.struct(carried.doc_id.isNull(), carried.doc_id.alias("doc_id"), F.monotonically_increasing_id())

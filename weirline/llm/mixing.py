@@ -108,7 +108,8 @@ def mix_sources(
     can miss its target by half a document. With `trim`, its last one is cut short to meet the target to the word.
 
     The null source is a source like any other, and one without a positive weight gives nothing. Documents without
-    words are never taken. Repeated rows count separately. The same rows and `seed` always give the same mix.
+    words are never taken, and a very long one goes whole to the shard of its middle word. Repeated rows count
+    separately. The same rows and `seed` always give the same mix.
     """
     if scale < 0 or max_repeats < 0 or block_words < 1 or shard_words < 1:
         raise ValueError("scale and max_repeats must not be negative, and blocks and shards must hold words")

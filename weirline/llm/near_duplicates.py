@@ -100,7 +100,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     texts form one class.
 
     Exactly one row of each class is kept, also among repeated rows: one with the smallest id, where null is last.
-    Other columns are ignored.
+    Even a very long text counts with all its shingles. Other columns are ignored.
     """
 
     def doc_id(row: str) -> Column:
