@@ -142,8 +142,10 @@ def union_sources(legacy: DataFrame, api: DataFrame, rules: Rules, details: bool
 
 @built_once
 def _guarded_detail_steps(only_where: str) -> Steps:
-    wanted = F.col(only_where)
-    return [{name: F.when(wanted, value) for name, value in step.items()} for step in _detail_steps(*LAYOUTS)]
+    strip, parse = (list(step.items()) for step in _detail_steps(*LAYOUTS))
+    # Stripping the details of both layouts in one step would make a method too long to be compiled.
+    steps = strip[::2], strip[1::2], parse
+    return [{name: F.when(F.col(only_where), value) for name, value in step} for step in steps]
 
 
 def with_details(outline: DataFrame, only_where: str) -> DataFrame:
