@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -16,8 +17,14 @@ from tests.comparing import assert_rows
 from weirline.functions.geo import sphere_point
 from weirline.operators.statistics import describe
 from weirline.scaling.components import with_component
-from weirline.scaling.execution import shared_folder
-from weirline.scaling.execution import checkpoint_scope, estimated_bytes, in_parallel, materialise
+from weirline.scaling.execution import (
+    checkpoint_scope,
+    estimated_bytes,
+    in_parallel,
+    materialise,
+    release_shuffles,
+    shared_folder,
+)
 from weirline.scaling.groups import by_group_size
 from weirline.scaling.joins import lookup
 from weirline.scaling.nearest import neighbours_within, snapped
@@ -130,3 +137,18 @@ def test_a_scope_removes_its_checkpoints_but_for_the_retained_one(spark):
         (step,) = in_parallel(spark, lambda: materialise(spark.range(5)))
         result = retain(step.where("id > 1"))
     assert not folder_of(step).exists() and result.count() == 3
+
+
+def test_the_shuffle_behind_a_checkpoint_can_be_released(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    stored = materialise(spark.range(100).repartition(3, "id"))
+    for _ in range(30):
+        release_shuffles(spark)
+        time.sleep(0.3)
+        if shuffle_files() <= before:
+            break
+    assert shuffle_files() <= before and stored.count() == 100

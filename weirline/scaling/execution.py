@@ -1,5 +1,6 @@
 """Control over when and where a plan's work is done."""
 
+import gc
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -117,6 +118,15 @@ def as_scratch_table(rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files that no DataFrame needs any more, which pile up in a long loop.
+
+    It does so only after the driver's garbage is collected, and by itself sees to that just every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def keep(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly derived columns without deriving them again.
 
