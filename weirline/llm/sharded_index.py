@@ -50,7 +50,8 @@ def _write(shards: DataFrame, path: str) -> None:
 def _read(path: str, columns: Sequence[str]) -> Iterator[list[pa.Buffer]]:
     filesystem, inner = open_location(path)
     for file in filesystem.get_file_info(FileSelector(inner, recursive=True, allow_not_found=True)):
-        if file.base_name.startswith("part-"):
+        # An attempt on a lost executor may leave a file behind in the writer's temporary folder.
+        if file.base_name.startswith("part-") and "/_temporary/" not in file.path:
             row = pq.ParquetFile(file.path, filesystem=filesystem).read(columns, use_threads=False)
             yield [row[name][0].as_buffer() for name in columns]
 
