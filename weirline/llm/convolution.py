@@ -140,14 +140,17 @@ def _texts_of(parts: Sequence[Hashed]) -> Iterator[tuple[int, np.ndarray]]:
 
 def _count_examples(parts: Sequence[Hashed], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted buckets that are worth storing, with how many examples have each, and how many of label 1."""
-    seen = [np.unique(parts[place].buckets[text[:-_SPAN]]) for place, text in _texts_of(parts)]
-    nothing = np.zeros(0, np.int32)
-    buckets, counts = np.unique(np.concatenate([nothing, *seen]), return_counts=True)
+    buckets = np.sort(pc.unique(pa.chunked_array([part.buckets.ravel() for part in parts], pa.int32())))
+    by_label, each_label = np.zeros((2, len(buckets)), np.int32), iter(labels)
+    for part in parts:
+        places = np.searchsorted(buckets, part.buckets)
+        for index, label in zip(range(len(part.bounds) - 1), each_label):
+            # An index that is listed several times is still raised only once.
+            by_label[label, places[part.text(index)[:-_SPAN]]] += 1
+    counts = by_label.sum(axis=0)
     commonest = np.argsort(-counts, kind="stable")[:_MAX_STORED_ROWS]
     kept = np.sort(commonest[counts[commonest] >= _MIN_EXAMPLES_PER_ROW])
-    buckets, counts = buckets[kept], counts[kept]
-    positive = np.sort(np.concatenate([nothing, *(own for own, label in zip(seen, labels) if label)]))
-    return buckets, counts, np.searchsorted(positive, buckets, "right") - np.searchsorted(positive, buckets)
+    return buckets[kept], counts[kept], by_label[1, kept]
 
 
 def _evidence(counts: np.ndarray, positives: np.ndarray) -> np.ndarray:
