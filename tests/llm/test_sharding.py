@@ -1,9 +1,11 @@
+import zlib
 from collections import Counter
 from itertools import groupby
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import assert_extras_survive, documents, nulls_last, odd_rows, prose
-from weirline.llm.sharding import assign_shards
+from tests.plans import shuffles_of
+from weirline.llm.sharding import assign_shards, shard_catalogue
 
 
 def check_shards(result, rows, shards):
@@ -33,6 +35,13 @@ def test_odd_rows_match_a_sequential_cut(spark):
     check_shards(result, rows, 16)
 
 
+def test_the_catalogue_lists_the_same_places_without_shuffling_the_documents(spark):
+    docs = documents(spark, [(index, prose(index, index)) for index in range(100)] + odd_rows())
+    placed, catalogue = assign_shards(docs, 5).collect(), shard_catalogue(docs, 5)
+    assert_rows(catalogue, [(r.doc_id, r.size, zlib.crc32((r.text or "").encode()), r.shard, r.slot) for r in placed])
+    assert not [name for columns, _ in shuffles_of(catalogue) for name in columns if name.startswith("_in")]
+
+
 def test_a_row_that_makes_up_most_of_the_table_is_spread_over_shards(spark, as_if_large):
     rows = [(7, "same")] * 200 + [(index, "other") for index in range(30)]
     check_shards(assign_shards(documents(spark, rows), shards=5), rows, 5)

@@ -13,7 +13,7 @@ from weirline.llm.packing import pack_documents
 from weirline.llm.personal_data import DISCOVERED, find_personal_data
 from weirline.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from weirline.llm.repetition import apply_repetition_rules
-from weirline.llm.sharding import assign_shards
+from weirline.llm.sharding import shard_catalogue
 from weirline.llm.toxicity import score_toxicity, train_toxicity_model
 from weirline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, starter_labels, train_url_model
 
@@ -92,10 +92,10 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 16 contiguous shards of nearly equal bytes."""
-    return assign_shards(read_table(spark, sf_dir, "documents"), shards=16).select(
+    return shard_catalogue(read_table(spark, sf_dir, "documents"), shards=16).select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

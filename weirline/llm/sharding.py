@@ -1,6 +1,6 @@
 """Contiguous shards of nearly equal size in bytes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm.columns import Carried, quotient
@@ -8,6 +8,20 @@ from weirline.llm.prefix_sums import PrefixSums
 from weirline.scaling.joins import lookup
 
 
+def _placed(carried: Carried, shards: int, *moved: Column | str) -> DataFrame:
+    """The `moved` columns, which alone are shuffled, with `size`, `shard` and `slot`."""
+    if shards < 1:
+        raise ValueError("shards must be at least 1")
+    size = F.octet_length(carried.text).cast("long") + 1
+    sums = PrefixSums(carried.rows.select(*moved, carried.key.alias("doc"), size.alias("size")), ["doc"], "size")
+
+    twice_middle = (2 * F.col("amount_before") + F.col("size")).cast("decimal(20, 0)")
+    shard = quotient(twice_middle * shards, max(2 * sums.total, 1)).cast("int")
+    first_rows = sums.outline.groupBy(shard.alias("shard")).agg(F.min("rows_before").alias("first_row"))
+    placed = lookup(sums.rows.withColumn("shard", shard), first_rows, ["shard"])
+    return placed.withColumn("slot", F.col("rows_before") - F.col("first_row"))
+
+
 def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Add `size` (the text's UTF-8 bytes plus one for a separator), `shard` and the gapless `slot` within it.
 
@@ -18,14 +32,12 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     repeated rows get neighbouring places. A shard stays empty only if there are too few documents, or one is longer
     than a whole shard.
     """
-    if shards < 1:
-        raise ValueError("shards must be at least 1")
     carried = Carried(docs)
-    rows = carried.rows.withColumns({"doc": carried.key, "size": F.octet_length(carried.text).cast("long") + 1})
-    sums = PrefixSums(rows, ["doc"], "size")
+    return carried.restore(_placed(carried, shards, *carried.private), size="size", shard="shard", slot="slot")
 
-    twice_middle = (2 * F.col("amount_before") + F.col("size")).cast("decimal(20, 0)")
-    shard = quotient(twice_middle * shards, max(2 * sums.total, 1)).cast("int")
-    first_rows = sums.outline.groupBy(shard.alias("shard")).agg(F.min("rows_before").alias("first_row"))
-    placed = lookup(sums.rows.withColumn("shard", shard), first_rows, ["shard"])
-    return carried.restore(placed, size="size", shard="shard", slot=F.col("rows_before") - F.col("first_row"))
+
+def shard_catalogue(docs: DataFrame, shards: int = 16) -> DataFrame:
+    """Where `assign_shards` puts each `doc_id`, with the `text_crc32` to verify it by. No text is shuffled."""
+    carried = Carried(docs)
+    placed = _placed(carried, shards, carried.doc_id.alias("doc_id"), F.crc32(carried.text).alias("text_crc32"))
+    return placed.select("doc_id", "size", "text_crc32", "shard", "slot")
