@@ -24,7 +24,7 @@ from weirline.llm.arrays import bounds_of, cut, utf8
 from weirline.llm.columns import first_of_each, quotient
 from weirline.llm.prefix_sums import PrefixSums
 from weirline.llm.sharded_index import HIT, MEMBER, members_of, restrict_index, search, terms_of
-from weirline.scaling.execution import checkpoint_scope, materialise_measured, staged
+from weirline.scaling.execution import checkpoint_scope, materialise_measured, release_shuffles, staged
 
 # The windows that are needed are opened over this many rounds.
 WAVES = 10
@@ -163,6 +163,7 @@ def fill_windows(index: str, texts: DataFrame, window: int) -> DataFrame:
     rounds, released, lists = [], wave, texts.sparkSession.createDataFrame([], _LISTS).limit(0)
     with ExitStack() as held:
         while True:
+            release_shuffles(texts.sparkSession)
             seeded = _with_new_seeds(texts, released)
             texts, state = materialise_measured(seeded, seeds=F.count_if(filled > 0), homeless=homeless)
             with held.pop_all(), checkpoint_scope(texts.sparkSession):
