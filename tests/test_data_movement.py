@@ -1,18 +1,25 @@
 """How much the jobs on records shuffle, and how much one of their tasks is given."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import rows
 from tests.comparing import assert_rows
 from tests.plans import shuffles_of
 from weirline.config import Settings
+from weirline.plans.publication import DATASET_ONLY
+from weirline.plans.release import publish_release
 from weirline.plans.snapshot import Snapshot
+from weirline.scaling import execution
 from weirline.scaling.execution import materialise
+from weirline.sources import datasets
 
 UNIQUE, PAIRS = 2000, 100
 ALL, RECORDS = UNIQUE + 2 * PAIRS, UNIQUE + PAIRS
 EVERY_TEST = Settings(min_test_count=0)
+SPLIT = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +43,45 @@ def broadcast_limit(request, spark):
     spark.conf.unset("spark.weirline.maxBroadcastBytes")
 
 
+@pytest.fixture
+def splits(spark, monkeypatch) -> list[str]:
+    """The share of files that a task was given in each write of Parquet."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        seen.append(spark.conf.get(SPLIT))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return seen
+
+
+def rows_per_file(folder) -> list[int]:
+    return [pq.read_metadata(part).num_rows for part in folder.glob("**/clean_*.parquet/part-*")]
+
+
 def test_final_records_shuffle_only_the_records_with_copies(spark, legacy, broadcast_limit):
     records = Snapshot(legacy, rows.api(spark), settings=EVERY_TEST).final_records
     assert max(moved for _, moved in shuffles_of(records)) < 3 * PAIRS
     expected = [("2024.csv", 1, "2024.csv", UNIQUE), ("2024.csv", 2, "2024.csv;again.csv", PAIRS)]
     assert_rows(records.groupBy("source_file", "copy_count", "source_files").count(), expected)
+
+
+def test_a_release_scans_and_sorts_in_bounded_tasks(spark, legacy, tmp_path, splits, monkeypatch):
+    monkeypatch.setattr(execution, "SORT_ROWS", 150)
+    release = publish_release(Snapshot(legacy, rows.api(spark)), str(tmp_path), DATASET_ONLY).raise_if_refused()
+    assert sum(rows_per_file(tmp_path)) == datasets.read_csv(release.run).count() == RECORDS
+    assert max(rows_per_file(tmp_path)) < 300
+    assert set(splits) == {str(execution.SCAN_BYTES)} and spark.conf.get(SPLIT, None) is None
+
+
+@pytest.mark.parametrize("own, inside", [("1g", str(16 << 20)), ("64MB", str(16 << 20)), ("4k", "4k")])
+def test_the_share_of_a_task_is_only_lowered_and_is_put_back_after_a_failure(spark, own, inside):
+    session = spark.newSession()
+    session.conf.set(SPLIT, own)
+    with pytest.raises(ZeroDivisionError), execution.small_scan_tasks(session):
+        with execution.small_scan_tasks(session):
+            pass
+        assert session.conf.get(SPLIT) == inside
+        raise ZeroDivisionError
+    assert session.conf.get(SPLIT) == own
