@@ -67,9 +67,11 @@ def test_final_records_shuffle_only_the_records_with_copies(spark, legacy, broad
     assert_rows(records.groupBy("source_file", "copy_count", "source_files").count(), expected)
 
 
-def test_a_release_scans_and_sorts_in_bounded_tasks(spark, legacy, tmp_path, splits, monkeypatch):
+@pytest.mark.parametrize("mode", ["full", "electrochemistry"])
+def test_a_release_scans_and_sorts_in_bounded_tasks(spark, legacy, tmp_path, splits, monkeypatch, mode):
     monkeypatch.setattr(execution, "SORT_ROWS", 150)
-    release = publish_release(Snapshot(legacy, rows.api(spark)), str(tmp_path), DATASET_ONLY).raise_if_refused()
+    snapshot = Snapshot(legacy, rows.api(spark), settings=Settings(mode=mode))
+    release = publish_release(snapshot, str(tmp_path), DATASET_ONLY).raise_if_refused()
     assert sum(rows_per_file(tmp_path)) == datasets.read_csv(release.run).count() == RECORDS
     assert max(rows_per_file(tmp_path)) < 300
     assert set(splits) == {str(execution.SCAN_BYTES)} and spark.conf.get(SPLIT, None) is None
