@@ -9,12 +9,14 @@ from tests import rows
 from tests.comparing import assert_rows
 from tests.plans import shuffles_of
 from weirline.config import Settings
+from weirline.plans import incremental
 from weirline.plans.publication import DATASET_ONLY
 from weirline.plans.release import publish_release
 from weirline.plans.snapshot import Snapshot
 from weirline.scaling import execution
 from weirline.scaling.execution import materialise
 from weirline.sources import datasets
+from weirline.sources.store import Store
 
 UNIQUE, PAIRS = 2000, 100
 ALL, RECORDS = UNIQUE + 2 * PAIRS, UNIQUE + PAIRS
@@ -56,6 +58,19 @@ def splits(spark, monkeypatch) -> list[str]:
     return seen
 
 
+@pytest.fixture
+def moved(monkeypatch) -> list[int]:
+    """The rows in each shuffle of whole records that a write of Parquet needed."""
+    seen, write = [0], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        seen.extend(count for columns, count in shuffles_of(writer._df.select("*")) if "point_label" in columns)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return seen
+
+
 def rows_per_file(folder) -> list[int]:
     return [pq.read_metadata(part).num_rows for part in folder.glob("**/clean_*.parquet/part-*")]
 
@@ -87,3 +102,13 @@ def test_the_share_of_a_task_is_only_lowered_and_is_put_back_after_a_failure(spa
         assert session.conf.get(SPLIT) == inside
         raise ZeroDivisionError
     assert session.conf.get(SPLIT) == own
+
+
+def test_years_are_stored_and_rebuilt_without_shuffling_single_records(spark, legacy, tmp_path, moved, broadcast_limit):
+    store, earlier = Store(spark, str(tmp_path)), F.when(F.col("row_id").between(1000, 1099), "2011-01-01")
+    raw = legacy.withColumn("sample_time", F.coalesce(earlier, "sample_time"))
+    incremental.replace_years(store, Snapshot(raw, rows.api(spark), settings=EVERY_TEST))
+    incremental.replace_years(store, Snapshot(raw, rows.api(spark), settings=Settings(years=[2011], min_test_count=0)))
+    assert max(moved) < 3 * PAIRS
+    stored = store.published().read(incremental.RECORDS)
+    assert_rows(stored.groupBy("source_year").count(), [(2011, 100), (2024, RECORDS - 100)])
