@@ -112,3 +112,11 @@ def test_years_are_stored_and_rebuilt_without_shuffling_single_records(spark, le
     assert max(moved) < 3 * PAIRS
     stored = store.published().read(incremental.RECORDS)
     assert_rows(stored.groupBy("source_year").count(), [(2011, 100), (2024, RECORDS - 100)])
+
+
+def test_appending_shuffles_only_the_records_with_copies(spark, legacy, tmp_path, moved, broadcast_limit):
+    dataset = incremental.GrowingDataset(Store(spark, str(tmp_path)), settings=EVERY_TEST)
+    for name in ("2024.csv", "again.csv"):
+        dataset.add(legacy.where(F.col("source_file") == name), rows.api(spark))
+    assert max(moved) < 3 * PAIRS
+    assert_rows(dataset.records().groupBy("copy_count").count(), [(1, UNIQUE), (2, PAIRS)])
