@@ -120,3 +120,11 @@ def test_appending_shuffles_only_the_records_with_copies(spark, legacy, tmp_path
         dataset.add(legacy.where(F.col("source_file") == name), rows.api(spark))
     assert max(moved) < 3 * PAIRS
     assert_rows(dataset.records().groupBy("copy_count").count(), [(1, UNIQUE), (2, PAIRS)])
+
+
+def test_withdrawing_takes_small_tasks_and_shuffles_only_affected_records(spark, legacy, tmp_path, moved, splits):
+    dataset = incremental.GrowingDataset(Store(spark, str(tmp_path)), settings=EVERY_TEST)
+    dataset.add(legacy, rows.api(spark))
+    assert dataset.withdraw(dataset.downloads().where("source_file = 'again.csv'"), "legacy")
+    assert max(moved) < 3 * PAIRS and set(splits) == {str(execution.SCAN_BYTES)}
+    assert_rows(dataset.records().groupBy("copy_count").count(), [(1, RECORDS)])
