@@ -13,6 +13,7 @@ from weirline.plans import incremental
 from weirline.plans.publication import DATASET_ONLY
 from weirline.plans.release import publish_release
 from weirline.plans.snapshot import Snapshot
+from weirline.queries.analyses import backfill_regions
 from weirline.scaling import execution
 from weirline.scaling.execution import materialise
 from weirline.sources import datasets
@@ -128,3 +129,8 @@ def test_withdrawing_takes_small_tasks_and_shuffles_only_affected_records(spark,
     assert dataset.withdraw(dataset.downloads().where("source_file = 'again.csv'"), "legacy")
     assert max(moved) < 3 * PAIRS and set(splits) == {str(execution.SCAN_BYTES)}
     assert_rows(dataset.records().groupBy("copy_count").count(), [(1, RECORDS)])
+
+
+def test_regions_are_filled_in_without_shuffling_every_record(spark, small_dir, tmp_path, moved):
+    backfill_regions(spark, small_dir, str(tmp_path))
+    assert max(moved) < Store(spark, str(tmp_path)).published().read("regional_records").count() / 2

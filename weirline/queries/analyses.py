@@ -18,7 +18,7 @@ from weirline.analysis import (
     synonyms,
 )
 from weirline.plans.snapshot import Snapshot
-from weirline.scaling.execution import checkpoint_scope, fresh_folder, staged
+from weirline.scaling.execution import checkpoint_scope, fresh_folder, small_scan_tasks, staged
 from weirline.sources.store import Store
 from weirline.sources.tables import Tables
 
@@ -41,9 +41,10 @@ def colocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every clean record with its point's region, reported or borrowed, and return the region of each point."""
     run = Store(spark, output or fresh_folder(spark, "regions")).begin()
-    with checkpoint_scope(spark):
+    with checkpoint_scope(spark), small_scan_tasks(spark):
         snapshot = Snapshot.from_tables(spark, data_dir)
-        with staged(snapshot.final_records) as records:
+        # Most of the bytes are hashes in hex, which the default compression leaves as they are.
+        with staged(snapshot.final_records, compression="zstd") as records:
             found = regions.backfill_regions(stations.station_register(records), snapshot.api)
             points = run.replace("point_regions", found)
             run.replace("regional_records", regions.with_regions(records, points))
