@@ -12,7 +12,8 @@ from weirline.config import Settings
 from weirline.plans import incremental
 from weirline.plans.publication import DATASET_ONLY
 from weirline.plans.release import publish_release
-from weirline.plans.snapshot import Snapshot
+from weirline.plans.snapshot import Snapshot, V1Snapshot
+from weirline.plans.v1_release import publish_v1_release
 from weirline.queries.analyses import backfill_regions
 from weirline.scaling import execution
 from weirline.scaling.execution import materialise
@@ -134,3 +135,11 @@ def test_withdrawing_takes_small_tasks_and_shuffles_only_affected_records(spark,
 def test_regions_are_filled_in_without_shuffling_every_record(spark, small_dir, tmp_path, moved):
     backfill_regions(spark, small_dir, str(tmp_path))
     assert max(moved) < Store(spark, str(tmp_path)).published().read("regional_records").count() / 2
+
+
+def test_a_first_generation_release_sorts_in_bounded_tasks(legacy, tmp_path, splits, monkeypatch):
+    monkeypatch.setattr(execution, "SORT_ROWS", 150)
+    raw = legacy.withColumn("point_label", F.concat(F.lit("Site "), "row_id"))
+    _, records = publish_v1_release(V1Snapshot(raw), str(tmp_path), DATASET_ONLY)
+    assert [row.row_id for row in records.collect()] == list(range(ALL))
+    assert max(rows_per_file(tmp_path)) < 300 and set(splits) == {str(execution.SCAN_BYTES)}
