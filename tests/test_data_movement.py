@@ -17,6 +17,7 @@ from weirline.plans.v1_release import publish_v1_release
 from weirline.queries.analyses import backfill_regions
 from weirline.scaling import execution
 from weirline.scaling.execution import materialise
+from weirline.scaling.joins import HashSet
 from weirline.sources import datasets
 from weirline.sources.store import Store
 
@@ -43,8 +44,10 @@ def legacy(spark):
 def broadcast_limit(request, spark):
     """Limits under which the repeated ids fit, and only a bitmap of them does."""
     spark.conf.set("spark.weirline.maxBroadcastBytes", str(request.param))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.weirline.maxBroadcastBytes")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture
@@ -143,3 +146,20 @@ def test_a_first_generation_release_sorts_in_bounded_tasks(legacy, tmp_path, spl
     _, records = publish_v1_release(V1Snapshot(raw), str(tmp_path), DATASET_ONLY)
     assert [row.row_id for row in records.collect()] == list(range(ALL))
     assert max(rows_per_file(tmp_path)) < 300 and set(splits) == {str(execution.SCAN_BYTES)}
+
+
+def test_a_large_delivery_is_taken_in_without_shuffling_its_rows(spark, legacy, tmp_path, moved, broadcast_limit):
+    dataset = incremental.GrowingDataset(Store(spark, str(tmp_path)), settings=EVERY_TEST)
+    is_early = F.col("row_id") < 50
+    dataset.add(legacy.where(is_early).withColumn("source_file", F.lit("0.csv")), rows.api(spark))
+    dataset.add(legacy.where(~is_early), rows.api(spark))
+    assert max(moved) < 3 * PAIRS
+    assert_rows(dataset.records().groupBy("copy_count").count(), [(1, UNIQUE), (2, PAIRS)])
+
+
+@pytest.mark.parametrize("members", [10, 300, 5000])
+def test_rows_are_divided_exactly_however_many_pass_the_bitmap(spark, broadcast_limit, members):
+    numbers, key = spark.range(6000), F.xxhash64("id")
+    inside, outside = HashSet(spark.range(members), key).divide(numbers, key)
+    assert_rows(inside, [(number,) for number in range(members)])
+    assert_rows(outside, [(number,) for number in range(members, 6000)])
