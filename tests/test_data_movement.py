@@ -10,8 +10,9 @@ from tests.comparing import assert_rows
 from tests.plans import shuffles_of
 from weirline.config import Settings
 from weirline.plans import incremental
-from weirline.plans.publication import DATASET_ONLY
+from weirline.plans.publication import DATASET_ONLY, IDENTIFIED_RECORDS
 from weirline.plans.release import publish_release
+from weirline.plans.release_diff import release_changes
 from weirline.plans.snapshot import Snapshot, V1Snapshot
 from weirline.plans.v1_release import publish_v1_release
 from weirline.queries.analyses import backfill_regions
@@ -163,3 +164,17 @@ def test_rows_are_divided_exactly_however_many_pass_the_bitmap(spark, broadcast_
     inside, outside = HashSet(spark.range(members), key).divide(numbers, key)
     assert_rows(inside, [(number,) for number in range(members)])
     assert_rows(outside, [(number,) for number in range(members, 6000)])
+
+
+def test_comparing_releases_shuffles_only_hashes_of_the_unchanged_records(spark, tmp_path, broadcast_limit):
+    def stored(name: str, first: int, *values: str):
+        run, numbers = Store(spark, f"{tmp_path}/{name}").begin(), spark.range(first, first + UNIQUE)
+        run.replace(IDENTIFIED_RECORDS, numbers.selectExpr("'api' source_format", "string(id) record_id", *values))
+        return run
+
+    # In the first hundred records, a value moves into the column that was null.
+    old = stored("old", 0, "'x' AS unit", "string(NULL) AS qualifier")
+    new = stored("new", 1, "if(id > 100, 'x', NULL) AS unit", "if(id > 100, NULL, 'x') AS qualifier")
+    changes = release_changes(old, new)
+    assert max(count for _, count in shuffles_of(changes)) < 150
+    assert_rows(changes.groupBy("change_kind").count(), [("added", 1), ("changed", 200), ("removed", 1)])
