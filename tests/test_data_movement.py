@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from tests.comparing import assert_rows
-from tests.plans import shuffles_of
-from weirline.config import Settings
+from tests.plans import plan_of, shuffles_of
+from weirline.config import Rules, Settings
 from weirline.plans import incremental
 from weirline.plans.publication import DATASET_ONLY, IDENTIFIED_RECORDS
-from weirline.plans.release import publish_release
+from weirline.plans.release import publish_release, work_id
 from weirline.plans.release_diff import release_changes
 from weirline.plans.snapshot import Snapshot, V1Snapshot
 from weirline.plans.v1_release import publish_v1_release
@@ -178,3 +178,13 @@ def test_comparing_releases_shuffles_only_hashes_of_the_unchanged_records(spark,
     changes = release_changes(old, new)
     assert max(count for _, count in shuffles_of(changes)) < 150
     assert_rows(changes.groupBy("change_kind").count(), [("added", 1), ("changed", 200), ("removed", 1)])
+
+
+def test_inputs_are_fingerprinted_without_writing_their_rows_out_as_text(spark, monkeypatch):
+    plans, first = [], type(spark.range(1)).first
+    monkeypatch.setattr(type(spark.range(1)), "first", lambda table: plans.append(plan_of(table)) or first(table))
+    contents = [[("x", None)], [(None, "x")], [("x", "")], [("x", None)] * 2, [("x", None)]]
+    tables = [rows.table(spark, "unit string, `odd.name` string", content).repartition(2) for content in contents]
+    *different, again = (work_id(Settings(), Rules(), DATASET_ONLY, table) for table in tables)
+    assert len(set(different)) == 4 and again == different[0]
+    assert plans and not [plan for plan in plans if "struct(unit" in plan]
