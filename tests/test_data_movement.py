@@ -188,3 +188,32 @@ def test_inputs_are_fingerprinted_without_writing_their_rows_out_as_text(spark,
     *different, again = (work_id(Settings(), Rules(), DATASET_ONLY, table) for table in tables)
     assert len(set(different)) == 4 and again == different[0]
     assert plans and not [plan for plan in plans if "struct(unit" in plan]
+
+
+@pytest.mark.parametrize("mode", ["full", "electrochemistry"])
+def test_a_release_sorts_no_more_than_one_of_its_files_in_a_task(spark, legacy, tmp_path, monkeypatch, mode):
+    monkeypatch.setattr(execution, "SORT_ROWS", 40)
+    sorted_rows, divide = [], DataFrameWriter.partitionBy
+
+    def divided(writer, *columns):
+        writer.is_divided = bool(columns)
+        return divide(writer, *columns)
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            write(writer, *arguments, **options)
+            # Before a divided write, each task sorts all its rows.
+            if getattr(writer, "is_divided", False):
+                tasks = writer._df.groupBy(F.spark_partition_id()).count()
+                sorted_rows.extend(task["count"] for task in tasks.collect())
+
+        return noted
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", divided)
+    for form in ("csv", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, form, noting(getattr(DataFrameWriter, form)))
+    snapshot = Snapshot(legacy, rows.api(spark), settings=Settings(mode=mode))
+    release = publish_release(snapshot, str(tmp_path), DATASET_ONLY).raise_if_refused()
+    assert datasets.read_csv(release.run).count() == RECORDS
+    assert max(sorted_rows) == max(rows_per_file(tmp_path))
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
