@@ -19,7 +19,8 @@ from weirline.queries.analyses import backfill_regions
 from weirline.scaling import execution
 from weirline.scaling.execution import materialise
 from weirline.scaling.joins import HashSet
-from weirline.sources import datasets
+from weirline.sources import csv_files, datasets, folders
+from weirline.sources.layouts import API, LEGACY
 from weirline.sources.store import Store
 
 UNIQUE, PAIRS = 2000, 100
@@ -217,3 +218,20 @@ def test_a_release_sorts_no_more_than_one_of_its_files_in_a_task(spark, legacy,
     assert datasets.read_csv(release.run).count() == RECORDS
     assert max(sorted_rows) == max(rows_per_file(tmp_path))
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_parsed_files_are_staged_compactly_and_without_sorting_their_records(spark, tmp_path):
+    for layout, count in ((LEGACY, 300), (API, 200)):
+        (tmp_path / layout.folder).mkdir()
+        records = ({"record_id": f"id-{number}"} for number in range(count))
+        (tmp_path / layout.folder / "2024.csv").write_bytes(rows.csv_bytes(layout, *records))
+    listing = folders.list_files(spark, {layout.folder: f"{tmp_path}/{layout.folder}" for layout in (LEGACY, API)})
+    parsed = csv_files.stage_files(folders.read_pieces(folders.scan_files(listing, 4096)))
+    files = [file.removeprefix("file:") for file in parsed.inputFiles()]
+    stored = [part for part in map(pq.read_metadata, files) if part.num_rows]
+    # A table that is divided by a column doesn't store it, and its writers sort by it.
+    assert all(part.schema.to_arrow_schema().names == parsed.columns for part in stored)
+    assert {part.row_group(0).column(0).compression for part in stored} == {"ZSTD"}
+    for layout, count in ((LEGACY, 300), (API, 200)):
+        read = csv_files.rows_of(parsed, layout).orderBy("row_id").collect()
+        assert [row.record_id for row in read] == [f"id-{number}" for number in range(count)]
