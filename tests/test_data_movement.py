@@ -235,3 +235,28 @@ def test_parsed_files_are_staged_compactly_and_without_sorting_their_records(spa
     for layout, count in ((LEGACY, 300), (API, 200)):
         read = csv_files.rows_of(parsed, layout).orderBy("row_id").collect()
         assert [row.record_id for row in read] == [f"id-{number}" for number in range(count)]
+
+
+@pytest.mark.parametrize("days, is_sampled", [(60, False), (3, True)])
+def test_a_release_samples_its_records_only_if_a_day_is_crowded(spark, legacy, tmp_path, monkeypatch, days, is_sampled):
+    monkeypatch.setattr(execution, "SORT_ROWS", 150)
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    number = F.col("row_id") % RECORDS
+    day = F.date_add(F.lit("2023-12-30").cast("date"), (number % days * 3).cast("int")).cast("string")
+    changes = {"sample_time": day, "raw_result": number, "point_code": F.when(number % 7 > 0, number % 7)}
+    raw = legacy.withColumns({name: value.cast("string") for name, value in changes.items()})
+    release = publish_release(Snapshot(raw, rows.api(spark)), str(tmp_path), DATASET_ONLY).raise_if_refused()
+    assert any("rangepartitioning" in plan for plan in plans) == is_sampled
+    assert max(rows_per_file(tmp_path)) <= (300 if is_sampled else 150)
+
+    written = datasets.with_file_position(datasets.read_parquet(release.run)).orderBy("file_position").collect()
+    assert [row.result for row in written] == sorted(range(RECORDS), key=lambda n: (n % days, n % 7 or 7, str(n)))
+    quality = release.summary["data_quality"]
+    assert release.run.info["dataset"] == "clean_full_2023_2024"
+    assert [quality[name] for name in ("final_rows", "point_count", "located_rows")] == [RECORDS, 6, RECORDS]
