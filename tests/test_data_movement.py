@@ -16,7 +16,7 @@ from weirline.plans.release_diff import release_changes
 from weirline.plans.snapshot import Snapshot, V1Snapshot
 from weirline.plans.v1_release import publish_v1_release
 from weirline.queries.analyses import backfill_regions
-from weirline.scaling import execution
+from weirline.scaling import blocks, execution
 from weirline.scaling.execution import materialise
 from weirline.scaling.joins import HashSet
 from weirline.sources import csv_files, datasets, folders
@@ -260,3 +260,20 @@ def test_a_release_samples_its_records_only_if_a_day_is_crowded(spark, legacy, t
     quality = release.summary["data_quality"]
     assert release.run.info["dataset"] == "clean_full_2023_2024"
     assert [quality[name] for name in ("final_rows", "point_count", "located_rows")] == [RECORDS, 6, RECORDS]
+
+
+@pytest.mark.parametrize("gathered_bytes", [1, blocks.GATHERED_BYTES])
+def test_rows_travel_to_their_days_in_blocks_and_arrive_unchanged(spark, monkeypatch, gathered_bytes):
+    monkeypatch.setattr(execution, "SORT_ROWS", 150)
+    monkeypatch.setattr(blocks, "GATHERED_BYTES", gathered_bytes)
+    readings = spark.range(900, numPartitions=2).selectExpr(
+        "id",
+        "timestamp_ntz'2024-03-25 01:30:00.000001' + make_dt_interval(id % 9) AS moment",
+        "array('µg/l', '', null, 'mg/l')[id % 4] AS unit",
+        "array(double('-0'), 0D, double('nan'), null, id / 7, double('inf'), 1D)[id % 7] AS value",
+    )
+    days = dict(readings.groupBy(F.col("moment").cast("date")).count().collect())
+    ordered = execution.in_day_order(readings, ["moment", "id"], F.col("moment"), days)
+    assert [count for _, count in shuffles_of(ordered)] == [2 * len(days)]
+    assert ordered.schema == readings.schema
+    assert repr(ordered.collect()) == repr(readings.orderBy("moment", "id").collect())
